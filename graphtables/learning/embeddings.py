@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import repeatable_sum, sum_of
 from graphtables.graph import Graph
-from graphtables.operators.structure import undirected_edges
-from graphtables.plans.layout import EdgeLayout
+from graphtables.operators.structure import edge_ends, undirected_edges
+from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import repeat
 from graphtables.plans.scratch import Scratch
 
+# Keeping some of its own vector stops two vertices from swapping theirs back and forth.
+_OWN_WEIGHT = 0.5
+
 
 def embed_vertices(
     graph: Graph, dimensions: int = 16, max_iter: int = 5, seed: int = 0
@@ -25,7 +28,7 @@ def embed_vertices(
         raise ValueError("dimensions and max_iter must be at least 1")
     axes = [f"axis_{i}" for i in range(dimensions)]
     noise = {axis: F.xxhash64("id", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in axes}
-    pull = F.coalesce(F.sqrt("share"), F.lit(0.5))
+    pull = F.when(is_anchor(), _OWN_WEIGHT).otherwise(F.sqrt("share"))
     sums = [repeatable_sum(F.col(axis) * F.col("pull")).alias(axis) for axis in axes]
     length = F.sqrt(sum_of(F.col(axis) * F.col(axis) for axis in axes))
     # Vectors that cancel exactly have no direction, so they get the diagonal.
@@ -33,13 +36,12 @@ def embed_vertices(
     units = [F.coalesce(F.try_divide(axis, "length"), diagonal).alias(axis) for axis in axes]
     with Scratch(graph.spark) as scratch:
         arcs = scratch.store(undirected_edges(graph).withColumn("share", F.lit(1.0)))
-        layout = EdgeLayout(scratch, arcs, normalize=["share"])
+        layout = EdgeLayout(scratch, arcs, edge_ends(arcs.rows), normalize=["share"])
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            sent = layout.send_and_stay(vectors, F.lit(True)).withColumn("pull", pull)
-            summed = sent.groupBy(F.coalesce("dst", "id").alias("id")).agg(*sums)
+            summed = layout.send(vectors).withColumn("pull", pull).groupBy(receiver()).agg(*sums)
             return summed.withColumn("length", length).select("id", *units)
 
-        start = layout.edges.select(F.col("src").alias("id")).distinct().withColumns(noise)
+        start = layout.ids.withColumns(noise)
         vectors = scratch.keep(repeat(scratch, start, smooth, max_iter))
     return vectors.select("id", F.array(*axes).alias("embedding"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
 from graphtables.operators.structure import undirected_edges
-from graphtables.plans.layout import EdgeLayout
+from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import ACTIVE, repeat, until_stable
 from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import skew_join, with_group_size
@@ -30,11 +30,10 @@ def label_communities(graph: Graph, max_iter: int = 5) -> DataFrame:
         raise ValueError(f"max_iter must not be negative, not {max_iter}")
     winner = F.min(F.struct(-F.col("count"), "community"))["community"].alias("community")
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(undirected_edges(graph)))
+        layout = EdgeLayout(scratch, scratch.store(undirected_edges(graph)), graph.ids())
 
         def vote(labels: DataFrame) -> DataFrame:
-            votes = layout.send_and_stay(labels, F.lit(True))
-            tally = votes.groupBy(F.coalesce("dst", "id").alias("id"), "community").count()
+            tally = layout.send(labels).groupBy(receiver(), "community").count()
             return tally.groupBy("id").agg(winner)
 
         start = graph.ids().withColumn("community", F.col("id"))
@@ -48,24 +47,24 @@ def core_numbers(graph: Graph) -> DataFrame:
     falls to the core number (Lu et al., 2016). The h-index comes from a count per value, and E edges
     allow only about sqrt(2E) different values, so even a hub's window is small.
     """
-    stays = F.col("dst").isNull()
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
     h_index = F.max(F.least("core", "at_least"))
     lowered = h_index < F.max(F.when(F.col("own"), F.col("core")))
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(undirected_edges(graph)))
+        arcs = scratch.store(undirected_edges(graph))
+        layout = EdgeLayout(scratch, arcs, graph.ids())
 
         def lower(cores: DataFrame) -> DataFrame:
             return (
-                layout.send_and_stay(cores, F.lit(True))
-                .groupBy(F.coalesce("dst", "id").alias("id"), "core")
-                .agg(F.count("dst").alias("neighbours"), F.bool_or(stays).alias("own"))
+                layout.send(cores)
+                .groupBy(receiver(), "core")
+                .agg(F.count_if(~is_anchor()).alias("neighbours"), F.bool_or(is_anchor()).alias("own"))
                 .withColumn("at_least", at_least)
                 .groupBy("id")
                 .agg(h_index.alias("core"), lowered.alias(ACTIVE))
             )
 
-        start = neighbour_counts(layout.edges).toDF("id", "core")
+        start = neighbour_counts(arcs.rows).toDF("id", "core")
         cores = scratch.keep(until_stable(scratch, start, lower))
     return graph.ids().join(cores, "id", "left").select("id", F.zeroifnull("core").alias("core"))
 

@@ -105,17 +105,15 @@ def _describe(members: DataFrame) -> DataFrame:
 
 def _lowest_up_and_downstream(edges: Stored) -> DataFrame:
     """Only nodes with edges both in and out can be on a cycle, so only their numbers spread."""
-    forward, node = F.col("forward"), F.col("src")
+    forward = F.col("forward")
     arcs = edges.derive(both_ways, growth=2)
-    seeds = (
-        arcs.rows.groupBy("src")
-        .agg((F.bool_or(forward) & F.bool_or(~forward)).alias("inner"))
-        .where(F.col("inner"))
-        .select(node.alias("id"), node.alias("upstream"), node.alias("downstream"))
+    nodes = arcs.rows.groupBy(F.col("src").alias("id")).agg(
+        (F.bool_or(forward) & F.bool_or(~forward)).alias("on_a_way")
     )
+    seeds = nodes.where("on_a_way").select("id", "id", "id").toDF("id", "upstream", "downstream")
     offers = {
         "upstream": F.when(forward, F.col("upstream")),
         "downstream": F.when(~forward, F.col("downstream")),
     }
     with Scratch(edges.rows.sparkSession) as scratch:
-        return Relaxation(EdgeLayout(scratch, arcs), offers).run(scratch, seeds)
+        return Relaxation(EdgeLayout(scratch, arcs, nodes), offers).run(scratch, seeds)

@@ -1,87 +1,48 @@
 """Searches from several sources at once.
 
-`landmarks` is a table with an `id`; ids that are no vertex are ignored. Up to `LANES` landmarks
-share one search, each in its own state column, so they cost one shuffle per step between them.
+`landmarks` is a table with an `id`; ids that are no vertex are ignored. All landmarks advance in
+the same steps over the same edges, so ten of them take no more passes than one.
 """
 
-from collections.abc import Iterator, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.functions.scalars import any_of, sum_of
-from graphtables.graph import Graph, VertexId, reverse
-from graphtables.operators.paths import store_cheapest_edges, zero_cost
+from graphtables.functions.scalars import total
+from graphtables.graph import Graph, reverse
+from graphtables.operators.paths import cost_layout, zero_cost
 from graphtables.operators.relaxation import Relaxation
-from graphtables.operators.structure import both_ways, simple_edges
-from graphtables.plans.layout import EdgeLayout
+from graphtables.operators.structure import simple_edges
+from graphtables.plans.layout import EdgeLayout, is_anchor, own, receiver
 from graphtables.plans.loops import ACTIVE, repeat, until_stable
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
-LANES = 16
-
-
-def landmark_batches(graph: Graph, landmarks: DataFrame) -> Iterator[list[VertexId]]:
-    """The landmarks that are vertices, fetched `LANES` at a time in id order."""
-    remaining = known = _known(graph, landmarks)
-    while batch := [row["id"] for row in remaining.orderBy("id").take(LANES)]:
-        yield batch
-        if len(batch) < LANES:
-            return
-        remaining = known.where(F.col("id") > batch[-1])
-
-
-class CostSearch:
-    """Cheapest costs between a few sources and all vertices, over stored cheapest edges."""
-
-    def __init__(self, scratch: Scratch, graph: Graph, edges: Stored, and_back: bool) -> None:
-        self._scratch, self._graph = scratch, graph
-        self._zero = F.lit(0).cast(edges.rows.schema["weight"].dataType)
-        self._follows = {"out": F.lit(True)}
-        if and_back:
-            edges = edges.derive(both_ways, growth=2)
-            self._follows = {"out": F.col("forward"), "back": ~F.col("forward")}
-        self._layout = EdgeLayout(scratch, edges)
-
-    def run(self, sources: Sequence[VertexId]) -> DataFrame:
-        """`id` with the array `out` of costs from each source and, if asked for, `back` to each."""
-        lanes = range(len(sources))
-        offers, starts = {}, {}
-        for way, follows in self._follows.items():
-            for i in lanes:
-                offers[f"{way}_{i}"] = F.when(follows, F.col(f"{way}_{i}") + F.col("weight"))
-                starts[f"{way}_{i}"] = _in_lane(i, self._zero)
-        seeds = _lanes(self._graph, sources).withColumns(starts)
-        costs = Relaxation(self._layout, offers).run(self._scratch, seeds)
-        arrays = [F.array(*(f"{way}_{i}" for i in lanes)).alias(way) for way in self._follows]
-        return costs.select("id", *arrays)
+
+def landmark_seeds(graph: Graph, landmarks: DataFrame) -> DataFrame:
+    """`landmark, id` with both set to each landmark that is a vertex."""
+    known = graph.ids().join(landmarks.select("id").distinct(), "id", "left_semi")
+    return known.select(F.col("id").alias("landmark"), "id")
 
 
 def landmark_costs(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
     """`landmark, id, cost` for every vertex that a landmark reaches, itself included."""
-    zero = zero_cost(graph, weight)
-    parts = [graph.ids("landmark").withColumns({"id": F.col("landmark"), "cost": zero}).limit(0)]
+    seeds = landmark_seeds(graph, landmarks).withColumn("cost", zero_cost(graph, weight))
+    offers = {"cost": F.col("cost") + F.col("weight")}
     with Scratch(graph.spark) as scratch:
-        edges = store_cheapest_edges(scratch, graph, weight)
-        search = CostSearch(scratch, graph, edges, and_back=False)
-        for batch in landmark_batches(graph, landmarks):
-            costs = search.run(batch).select("id", F.posexplode("out").alias("lane", "cost"))
-            landmark = _id_array(graph, batch)[F.col("lane")]
-            parts.append(costs.dropna().select(landmark.alias("landmark"), "id", "cost"))
-    return union_all(parts)
+        layout = cost_layout(scratch, graph, weight)
+        return Relaxation(layout, offers, keys=["landmark"]).run(scratch, seeds)
 
 
 def nearest_landmark(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
     """`id, landmark, cost`: the landmark that reaches each vertex most cheaply, then the lowest.
 
-    All landmarks compete in one search with one state per vertex, however many there are.
+    The landmarks compete for one state per vertex, however many there are.
     """
-    own = F.struct(zero_cost(graph, weight).alias("cost"), F.col("id").alias("landmark"))
-    offer = F.col("best").withField("cost", F.col("best.cost") + F.col("weight"))
-    seeds = _known(graph, landmarks).withColumn("best", own)
+    start = F.struct(zero_cost(graph, weight).alias("cost"), "landmark")
+    offer = F.struct((F.col("best.cost") + F.col("weight")).alias("cost"), "best.landmark")
+    seeds = landmark_seeds(graph, landmarks).select("id", start.alias("best"))
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, store_cheapest_edges(scratch, graph, weight))
+        layout = cost_layout(scratch, graph, weight)
         reached = Relaxation(layout, {"best": offer}).run(scratch, seeds)
     return graph.ids().join(reached, "id", "left").select("id", "best.landmark", "best.cost")
 
@@ -92,79 +53,49 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     This is Brandes' algorithm (2001) with the landmarks as sources: count the paths level by level
     on the way out, then add up the shares on the way back. Weights are ignored.
     """
-    parts = [graph.ids().withColumn("betweenness", F.lit(0.0))]
     with Scratch(graph.spark) as scratch:
         edges = scratch.store(simple_edges(graph))
-        along, against = EdgeLayout(scratch, edges), EdgeLayout(scratch, edges.derive(reverse))
-        for batch in landmark_batches(graph, landmarks):
-            counted = _count_paths(scratch, along, _lanes(graph, batch), len(batch))
-            parts.append(_sum_shares(scratch, against, counted, len(batch)))
-    return union_all(parts).groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
-
-
-def _count_paths(scratch: Scratch, layout: EdgeLayout, sources: DataFrame, lanes: int) -> Stored:
-    """Per lane, each reached vertex's `depth` and its number of fewest-edge `paths`."""
-    stays = F.col("dst").isNull()
-    starts, merged, reached = {ACTIVE: F.lit(True)}, [], []
-    for i in range(lanes):
-        depth, paths = F.col(f"depth_{i}"), F.col(f"paths_{i}")
-        known_paths = F.max(F.when(stays, paths))
-        starts |= {f"depth_{i}": _in_lane(i, F.lit(0)), f"paths_{i}": _in_lane(i, F.lit(1.0))}
-        merged += [
-            F.min(F.when(stays, depth).otherwise(depth + 1)).alias(f"depth_{i}"),
-            F.coalesce(known_paths, F.sum(paths)).alias(f"paths_{i}"),
-        ]
-        reached.append(known_paths.isNull() & F.sum(paths).isNotNull())
-    merged.append(any_of(reached).alias(ACTIVE))
+        along = EdgeLayout(scratch, edges, graph.ids())
+        counted = _count_paths(scratch, along, landmark_seeds(graph, landmarks))
+        against = EdgeLayout(scratch, edges.derive(reverse), graph.ids())
+        shares = _sum_shares(scratch, against, counted)
+    everyone = union_all([shares, graph.ids()])
+    return everyone.groupBy("id").agg(total("share").alias("betweenness"))
+
+
+def _count_paths(scratch: Scratch, along: EdgeLayout, seeds: DataFrame) -> Stored:
+    """Per landmark, each reached vertex's `depth` and its number of fewest-edge `paths`."""
+    merged = [
+        F.coalesce(own("depth"), F.min("depth") + 1).alias("depth"),
+        F.coalesce(own("paths"), F.sum("paths")).alias("paths"),
+        own("depth").isNull().alias(ACTIVE),
+    ]
 
     def next_level(state: DataFrame) -> DataFrame:
-        sent = layout.send_and_stay(state, F.col(ACTIVE))
-        return sent.groupBy(F.coalesce("dst", "id").alias("id")).agg(*merged)
-
-    deepest = F.max(F.greatest(F.lit(0), *(f"depth_{i}" for i in range(lanes))))
-    return until_stable(scratch, sources.withColumns(starts), next_level, deepest=deepest)
-
-
-def _sum_shares(scratch: Scratch, against: EdgeLayout, counted: Stored, lanes: int) -> DataFrame:
-    """Walk back from the deepest level; `below` is a vertex's betweenness per path that it ends."""
-    stays, level = F.col("dst").isNull(), F.col("level")
-    merged, sending, shares = [(F.max(level) - 1).alias("level")], [], []
-    for i in range(lanes):
-        depth, paths, below = (F.col(f"{name}_{i}") for name in ("depth", "paths", "below"))
-        own_depth = F.max(F.when(stays, depth))
-        arriving = F.sum(F.when(~stays & (depth == level), 1 / paths + below).otherwise(0.0))
-        updated = F.when(own_depth == F.max(level) - 1, arriving)
-        merged += [
-            own_depth.alias(f"depth_{i}"),
-            F.max(F.when(stays, paths)).alias(f"paths_{i}"),
-            updated.otherwise(F.max(F.when(stays, below))).alias(f"below_{i}"),
-        ]
-        sending.append(depth == level)
-        shares.append(F.coalesce(paths * below, F.lit(0.0)))
-    at_level = any_of(sending)
-
-    def previous_level(state: DataFrame) -> DataFrame:
-        sent = against.send_and_stay(state, at_level)
-        return sent.groupBy(F.coalesce("dst", "id").alias("id")).agg(*merged)
-
-    deepest = counted.metrics["deepest"]
-    starts = {"level": F.lit(deepest), **{f"below_{i}": F.lit(0.0) for i in range(lanes)}}
-    summed = repeat(scratch, counted.rows.withColumns(starts), previous_level, deepest - 1)
-    return scratch.keep(summed).select("id", sum_of(shares).alias("betweenness"))
+        return along.send(state, F.col(ACTIVE)).groupBy("landmark", receiver()).agg(*merged)
 
+    start = seeds.withColumns({"depth": F.lit(0), "paths": F.lit(1.0), ACTIVE: F.lit(True)})
+    return until_stable(scratch, start, next_level, deepest=F.zeroifnull(F.max("depth")))
 
-def _known(graph: Graph, landmarks: DataFrame) -> DataFrame:
-    return graph.ids().join(landmarks.select("id").distinct(), "id", "left_semi")
 
+def _sum_shares(scratch: Scratch, against: EdgeLayout, counted: Stored) -> DataFrame:
+    """`id, share` per landmark, found by walking back from the deepest level.
 
-def _id_array(graph: Graph, sources: Sequence[VertexId]) -> Column:
-    return F.array(*map(graph.id_literal, sources))
-
-
-def _lanes(graph: Graph, sources: Sequence[VertexId]) -> DataFrame:
-    row = graph.spark.range(1, numPartitions=1)
-    return row.select(F.posexplode(_id_array(graph, sources)).alias("lane", "id"))
+    `wait` counts down the steps until a vertex's level has its turn to send, and `onward` is its
+    share per path that leads to it. The walk ends before the landmarks would receive anything.
+    """
+    wait, paths, onward = F.col("wait"), F.col("paths"), F.col("onward")
+    arriving = total(F.when(~is_anchor(), 1 / paths + onward))
+    merged = [
+        (own(wait) - 1).alias("wait"),
+        own(paths).alias("paths"),
+        F.when(own(wait) == 1, arriving).otherwise(own(onward)).alias("onward"),
+    ]
 
+    def previous_level(state: DataFrame) -> DataFrame:
+        return against.send(state, wait == 0).groupBy("landmark", receiver()).agg(*merged)
 
-def _in_lane(lane: int, value: Column) -> Column:
-    return F.when(F.col("lane") == lane, value)
+    deepest = counted.metrics["deepest"]
+    start = counted.rows.withColumns({"wait": deepest - F.col("depth"), "onward": F.lit(0.0)})
+    summed = repeat(scratch, start, previous_level, max(deepest - 1, 0))
+    return scratch.keep(summed).select("id", (paths * onward).alias("share"))

@@ -3,15 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.functions.scalars import any_of
-from graphtables.graph import Graph, VertexId
-from graphtables.operators.landmarks import LANES, CostSearch, landmark_batches
-from graphtables.operators.paths import cost_type, is_usable, store_cheapest_edges, zero_cost
+from graphtables.graph import Graph
+from graphtables.operators.landmarks import landmark_seeds
+from graphtables.operators.paths import (
+    cost_type,
+    costs_out_and_back,
+    is_usable,
+    store_cheapest_edges,
+    zero_cost,
+)
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import both_ways
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.scratch import Scratch, Stored
-from graphtables.plans.skew import skew_join, union_all
+from graphtables.plans.skew import skew_join, top_k, union_all
+
+HUBS = 12
+
+# Stands for an infinite cost: above any real one, with room to add to it.
+_FAR = 2**62
+_ANSWER = ("src", "dst", "best_cost")
 
 
 def reach_within_budget(graph: Graph, budget: float, weight: str = "weight") -> DataFrame:
@@ -22,8 +33,9 @@ def reach_within_budget(graph: Graph, budget: float, weight: str = "weight") ->
     affordable = graph.where_edges((F.col(weight) <= budget) | ~is_usable(weight))
     further = F.col("cost") + F.col("weight")
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, store_cheapest_edges(scratch, affordable, weight), pinned=False)
-        search = Relaxation(layout, {"cost": F.when(further <= budget, further)}, keys=["origin"])
+        edges = store_cheapest_edges(scratch, affordable, weight)
+        layout = EdgeLayout(scratch, edges, graph.ids(), pinned=False)
+        search = Relaxation(layout, {"cost": further}, keys=["origin"], where=further <= budget)
         seeds = graph.ids().withColumns({"origin": F.col("id"), "cost": zero_cost(graph, weight)})
         within = search.run(scratch, seeds)
     return within.groupBy(F.col("origin").alias("id")).agg(
@@ -39,23 +51,28 @@ def estimate_pair_costs(
     It is never below the true cost, 0 for equal ends, and null if no landmark lies between them.
     After the landmark searches, a pair costs two lookups.
     """
-    estimates = pairs.withColumn("estimate", _cost_of_staying(graph, weight))
     with Scratch(graph.spark) as scratch:
+        pairs = scratch.result(pairs)
         edges = store_cheapest_edges(scratch, graph, weight)
-        search = CostSearch(scratch, graph, edges, and_back=True)
-        for batch in landmark_batches(graph, landmarks):
-            estimates = _lowered_by_sources(estimates, "estimate", search.run(batch)).drop("out")
-    return estimates.select(*pairs.columns, "estimate")
+        seeds = landmark_seeds(graph, landmarks)
+        costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
+    estimate = F.least("through", _cost_of_staying(graph, weight)).alias("estimate")
+    priced = skew_join(pairs, _through_landmarks(pairs, costs), ["src", "dst"], "left")
+    return priced.select(*pairs.columns, estimate)
 
 
 def pair_costs(
-    graph: Graph, pairs: DataFrame, known_cost: str | None = None, weight: str = "weight"
+    graph: Graph,
+    pairs: DataFrame,
+    known_cost: str | None = None,
+    weight: str = "weight",
+    hubs: int = HUBS,
 ) -> DataFrame:
-    """Add to rows of `src, dst` their exact `best_cost`; null if there is no path.
+    """Add to rows of `src, dst` their exact `best_cost`: 0 for equal ends, null without a path.
 
     `known_cost` may name a column with the cost of some real path, which narrows the search.
 
-    A full search per pair would be quadratic. Instead the best-connected vertices are searched
+    A full search per pair would be quadratic. Instead the best-connected `hubs` are searched
     fully, which settles all routes through them. Each pair then looks for a cheaper route around
     them, and gives up a branch once the triangle inequality shows that it cannot win (the landmark
     bounds of Goldberg and Harrelson, 2005). The choice of hubs affects the work, never the result.
@@ -64,14 +81,18 @@ def pair_costs(
     bound = F.least(known.cast(cost_type(graph.edges, weight)), _cost_of_staying(graph, weight))
     with Scratch(graph.spark) as scratch:
         pairs = scratch.result(pairs)
-        answers = pairs.groupBy("src", "dst").agg(F.min(bound).alias("best_cost"))
         edges = store_cheapest_edges(scratch, graph, weight)
-        if hubs := _best_connected(edges):
-            hub_costs = CostSearch(scratch, graph, edges, and_back=True).run(hubs)
-            through = scratch.result(_lowered_by_sources(answers, "best_cost", hub_costs))
-            around = _search_around_hubs(scratch, edges, hub_costs, len(hubs), through)
-            answers = union_all([through, around]).groupBy("src", "dst")
-            answers = answers.agg(F.min("best_cost").alias("best_cost"))
+        seeds = _best_connected(edges, hubs)
+        costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
+        through = _through_landmarks(pairs, costs).toDF(*_ANSWER)
+        bounds = scratch.result(_cheapest([pairs.select("src", "dst", bound).toDF(*_ANSWER), through]))
+
+        by_hub = [F.max(F.when(F.col("landmark") == i, F.col("cost_out"))) for i in range(hubs)]
+        from_hubs = scratch.store(costs.groupBy("id").agg(F.array(*by_hub).alias("costs"))).rows
+        guided = edges.derive(lambda e: skew_join(e, from_hubs.toDF("dst", "to_next"), "dst", "left"))
+        questions = skew_join(bounds, from_hubs.toDF("dst", "to_target"), "dst", "left")
+        layout = EdgeLayout(scratch, guided, graph.ids(), pinned=False)
+        answers = _cheapest([bounds, _search_around_hubs(scratch, layout, hubs, questions)])
     return skew_join(pairs, answers, ["src", "dst"], "left").select(*pairs.columns, "best_cost")
 
 
@@ -79,45 +100,47 @@ def _cost_of_staying(graph: Graph, weight: str) -> Column:
     return F.when(F.col("src") == F.col("dst"), zero_cost(graph, weight))
 
 
-def _best_connected(edges: Stored) -> list[VertexId]:
+def _cheapest(answers: list[DataFrame]) -> DataFrame:
+    return union_all(answers).groupBy("src", "dst").agg(F.min("best_cost").alias("best_cost"))
+
+
+def _best_connected(edges: Stored, count: int) -> DataFrame:
+    """`id` of the vertices with the most ways in and out, numbered from 0 as `landmark`."""
     passages = F.count_if("forward").cast("double") * F.count_if(~F.col("forward"))
-    scored = both_ways(edges.rows).groupBy("src").agg(passages.alias("passages"))
-    return [row["src"] for row in scored.orderBy(F.desc("passages"), "src").take(LANES)]
+    scored = both_ways(edges.rows).groupBy("src").agg(passages).toDF("id", "passages")
+    leaders = top_k(scored, [F.desc("passages"), "id"], count)
+    return leaders.select((F.col("position") - 1).alias("landmark"), "id")
 
 
-def _lowered_by_sources(pairs: DataFrame, cost: str, source_costs: DataFrame) -> DataFrame:
-    """Lower `cost` to the best route through a searched source, and add the `out` of `dst`."""
-    pairs = skew_join(pairs, source_costs.select(F.col("id").alias("src"), "back"), "src", "left")
-    pairs = skew_join(pairs, source_costs.select(F.col("id").alias("dst"), "out"), "dst", "left")
-    through = F.array_min(F.zip_with("back", "out", lambda back, out: back + out))
-    return pairs.withColumn(cost, F.least(cost, through)).drop("back")
+def _through_landmarks(pairs: DataFrame, costs: DataFrame) -> DataFrame:
+    """`src, dst, through`: the cheapest cost by way of a landmark, for pairs that have one."""
+    there = costs.select("landmark", F.col("id").alias("src"), "cost_back").dropna()
+    onward = costs.select("landmark", F.col("id").alias("dst"), "cost_out").dropna()
+    routes = skew_join(pairs.select("src", "dst").distinct(), there, "src")
+    cheapest = F.min(F.col("cost_back") + F.col("cost_out")).alias("through")
+    return skew_join(routes, onward, ["landmark", "dst"]).groupBy("src", "dst").agg(cheapest)
 
 
 def _search_around_hubs(
-    scratch: Scratch, edges: Stored, hub_costs: DataFrame, hubs: int, pairs: DataFrame
+    scratch: Scratch, layout: EdgeLayout, hubs: int, pairs: DataFrame
 ) -> DataFrame:
     """`src, dst, best_cost` for the pairs that have a route cheaper than their `best_cost`."""
     further, bound = F.col("cost") + F.col("weight"), F.col("bound")
-    hopeless = [further >= bound, F.col("id") == F.col("target")]
-    for hub in range(hubs):
-        to_next, to_target = F.col("to_next")[hub], F.col("to_target")[hub]
-        hopeless += [
-            further + to_target - to_next >= bound,
-            to_next.isNotNull() & to_target.isNull(),
-        ]
-    offer = F.when(any_of(hopeless), None).otherwise(further)
-
-    next_costs = hub_costs.select(F.col("id").alias("dst"), F.col("out").alias("to_next"))
-    guided = scratch.store(skew_join(edges.rows, next_costs, "dst", "left"))
+    to_next, to_target = F.col("to_next"), F.col("to_target")
+    # A hub that reaches the next vertex but not the target proves that the target is out of reach.
+    least_remaining = F.greatest(
+        F.lit(0), *(F.coalesce(to_target[hub], F.lit(_FAR)) - to_next[hub] for hub in range(hubs))
+    )
+    promising = further + least_remaining < F.coalesce(bound, F.lit(_FAR // 2))
     seeds = pairs.select(
         F.col("src").alias("origin"),
         F.col("dst").alias("target"),
         F.col("best_cost").alias("bound"),
-        F.col("out").alias("to_target"),
+        "to_target",
         F.col("src").alias("id"),
         F.lit(0).cast(pairs.schema["best_cost"].dataType).alias("cost"),
     ).where(F.col("origin") != F.col("target"))
-    layout = EdgeLayout(scratch, guided, pinned=False)
-    search = Relaxation(layout, {"cost": offer}, keys=["origin", "target", "bound", "to_target"])
+    keys = ["origin", "target", "bound", "to_target"]
+    search = Relaxation(layout, {"cost": further}, keys=keys, where=promising)
     arrived = search.run(scratch, seeds).where(F.col("id") == F.col("target"))
-    return arrived.select("origin", "target", "cost").toDF("src", "dst", "best_cost")
+    return arrived.select("origin", "target", "cost").toDF(*_ANSWER)

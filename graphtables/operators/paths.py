@@ -5,19 +5,15 @@ A null, NaN or negative weight raises `ValueError`: remove such edges first with
 Where `source` is left out, the lowest vertex id is the source.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from graphtables.graph import Graph, VertexId, require_columns
-from graphtables.operators.relaxation import Relaxation
-from graphtables.operators.structure import (
-    both_ways,
-    lowest_id,
-    merged_edges,
-    require_vertex,
-    simple_edges,
-)
+from graphtables.operators.relaxation import Relaxation, hop_layout
+from graphtables.operators.structure import both_ways, lowest_id, merged_edges, require_vertex
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE
 from graphtables.plans.scratch import Scratch, Stored
@@ -52,6 +48,11 @@ def store_cheapest_edges(scratch: Scratch, graph: Graph, weight: str = "weight")
     return edges
 
 
+def cost_layout(scratch: Scratch, graph: Graph, weight: str = "weight") -> EdgeLayout:
+    """The graph's cheapest edges, laid out for a relaxation."""
+    return EdgeLayout(scratch, store_cheapest_edges(scratch, graph, weight), graph.ids())
+
+
 def resolve_source(graph: Graph, source: VertexId | None) -> VertexId | None:
     """`source` once it is known to be a vertex, or by default the lowest id."""
     if source is None:
@@ -74,7 +75,7 @@ def zero_cost(graph: Graph, weight: str = "weight") -> Column:
 
 def cost_relaxation(scratch: Scratch, graph: Graph, weight: str = "weight") -> Relaxation:
     """The rule that lowers a state column `cost` along the graph's edges."""
-    layout = EdgeLayout(scratch, store_cheapest_edges(scratch, graph, weight))
+    layout = cost_layout(scratch, graph, weight)
     return Relaxation(layout, {"cost": F.col("cost") + F.col("weight")})
 
 
@@ -110,7 +111,7 @@ def shortest_paths(
     )
     start = seed(graph, resolve_source(graph, source), best=at_source)
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, store_cheapest_edges(scratch, graph, weight))
+        layout = cost_layout(scratch, graph, weight)
         reached = Relaxation(layout, {"best": extended}).run(scratch, start)
     return (
         graph.ids()
@@ -127,20 +128,29 @@ def route_load(paths: DataFrame) -> DataFrame:
     return parents.join(stops.groupBy("id").agg(F.count("*").alias("routes")), "id")
 
 
+def costs_out_and_back(
+    scratch: Scratch, ids: DataFrame, edges: Stored, seeds: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """`cost_out` from the seeds and `cost_back` to them, by one search that runs both ways."""
+    forward, weight = F.col("forward"), F.col("weight")
+    zero = F.lit(0).cast(cost_type(edges.rows))
+    offers = {
+        "cost_out": F.when(forward, F.col("cost_out") + weight),
+        "cost_back": F.when(~forward, F.col("cost_back") + weight),
+    }
+    layout = EdgeLayout(scratch, edges.derive(both_ways, growth=2), ids)
+    search = Relaxation(layout, offers, keys=keys, where=F.coalesce(*offers.values()).isNotNull())
+    return search.run(scratch, seeds.withColumns(dict.fromkeys(offers, zero)))
+
+
 def round_trip_costs(
     graph: Graph, source: VertexId | None = None, weight: str = "weight"
 ) -> DataFrame:
     """`id, cost_out, cost_back, round_trip`: from the source, back to it, and their sum."""
-    zero, forward = zero_cost(graph, weight), F.col("forward")
-    start = seed(graph, resolve_source(graph, source), cost_out=zero, cost_back=zero)
-    offers = {
-        "cost_out": F.when(forward, F.col("cost_out") + F.col("weight")),
-        "cost_back": F.when(~forward, F.col("cost_back") + F.col("weight")),
-    }
+    start = seed(graph, resolve_source(graph, source))
     with Scratch(graph.spark) as scratch:
         edges = store_cheapest_edges(scratch, graph, weight)
-        layout = EdgeLayout(scratch, edges.derive(both_ways, growth=2))
-        reached = Relaxation(layout, offers).run(scratch, start)
+        reached = costs_out_and_back(scratch, graph.ids(), edges, start)
     costs = graph.ids().join(reached, "id", "left")
     return costs.withColumn("round_trip", F.col("cost_out") + F.col("cost_back"))
 
@@ -161,7 +171,7 @@ def outage_costs(
         "cost_after": F.when(is_open, after + F.col("weight")),
     }
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, store_cheapest_edges(scratch, graph, weight))
+        layout = cost_layout(scratch, graph, weight)
         reached = Relaxation(layout, offers).run(scratch, start)
     effect = (
         F.when(before.isNull(), "unreachable")
@@ -198,6 +208,6 @@ def breadth_first_tree(graph: Graph, source: VertexId | None = None) -> DataFram
     child = F.struct((F.col("best.depth") + 1).alias("depth"), F.col("src").alias("via"))
     start = seed(graph, resolve_source(graph, source), best=root)
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(simple_edges(graph)))
+        layout = hop_layout(scratch, graph)
         reached = Relaxation(layout, {"best": child}).run(scratch, start)
     return graph.ids().join(reached, "id", "left").select("id", "best.depth", "best.via")

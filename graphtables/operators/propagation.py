@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
-from graphtables.operators.relaxation import Relaxation
-from graphtables.operators.structure import simple_edges
-from graphtables.plans.layout import EdgeLayout
+from graphtables.operators.relaxation import Relaxation, hop_layout
 from graphtables.plans.scratch import Scratch
 
 
@@ -19,7 +17,7 @@ def propagate_max(graph: Graph, column: str = "value") -> Graph:
     """Set `column` to the largest non-null value of the vertex and all vertices that reach it."""
     seeds = graph.vertices.select("id", F.col(column).alias("_largest")).dropna()
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(simple_edges(graph)))
+        layout = hop_layout(scratch, graph)
         spread = Relaxation(layout, {"_largest": F.col("_largest")}, F.max).run(scratch, seeds)
     vertices = graph.vertices.join(spread, "id", "left").withColumn(column, F.col("_largest"))
     return graph.with_vertices(vertices.select(*graph.vertices.columns))
@@ -41,7 +39,7 @@ def max_value_origins(graph: Graph, column: str = "value") -> DataFrame:
     seeds = graph.vertices.where(F.col(column).isNotNull()).select("id", own.alias("best"))
     best = F.col("best")
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(simple_edges(graph)))
+        layout = hop_layout(scratch, graph)
         one_further = best.withField("hops", best["hops"] + 1)
         spread = Relaxation(layout, {"best": one_further}).run(scratch, seeds)
     return (

@@ -20,7 +20,7 @@ from graphtables.graph import Graph, VertexId, reverse
 from graphtables.operators.degrees import busiest_vertex
 from graphtables.operators.paths import is_usable
 from graphtables.operators.structure import drop_orphan_edges, merged_edges, require_vertex
-from graphtables.plans.layout import EdgeLayout
+from graphtables.plans.layout import EdgeLayout, own, receiver
 from graphtables.plans.loops import COUNTED_BLOCK, Step, chain, repeat
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, top_k, union_all
@@ -46,51 +46,40 @@ class Transitions:
 
     `weights` maps the name of each rank column to the edge column that divides it, or to None for
     an even division. Rank columns that are divided alike use the same shares.
-
-    Every vertex also gets an anchor: a self-loop that carries nothing. It keeps vertices without
-    incoming edges in the state, so an iteration needs no join back to the vertex table.
     """
 
     def __init__(self, scratch: Scratch, graph: Graph, weights: Mapping[str, str | None]) -> None:
         self._shares = {rank: f"share_{weight or ''}" for rank, weight in weights.items()}
         totals = {self._shares[rank]: _total_weight(weight) for rank, weight in weights.items()}
-        links = merged_edges(graph, **totals).withColumn("anchor", F.lit(False))
-        anchors = graph.vertices.select("id", "id", F.lit(True)).toDF("src", "dst", "anchor")
-        edges = scratch.store(
-            union_all([links, anchors]), unusable=F.count_if(any_of(map(F.isnan, totals)))
-        )
+        unusable = F.count_if(any_of(map(F.isnan, totals)))
+        edges = scratch.store(merged_edges(graph, **totals), unusable=unusable)
         if edges.metrics["unusable"]:
             raise ValueError("some edges have a null, NaN or negative weight")
-        self._layout = EdgeLayout(scratch, edges, normalize=list(totals))
+        self._layout = EdgeLayout(scratch, edges, graph.ids(), normalize=list(totals))
 
     def start(self, rank: Column | None = None) -> DataFrame:
         """Every vertex `id` with `rank`, by default 1, in all rank columns."""
-        anchors = self._layout.edges.where(F.col("anchor")).select(F.col("src").alias("id"))
-        return anchors.withColumns(dict.fromkeys(self._shares, F.lit(1.0) if rank is None else rank))
+        rank = F.lit(1.0) if rank is None else rank
+        return self._layout.ids.withColumns(dict.fromkeys(self._shares, rank))
 
     def step(
         self,
         reset_probs: Mapping[str, float],
-        restart: Column | None = None,
+        restart_at: Column | None = None,
         remember: Mapping[str, str] | None = None,
     ) -> Step:
         """One iteration for each rank column named in `reset_probs`.
 
-        `restart` limits the reset term to the vertices whose `id` meets it. `remember` maps new
+        `restart_at` limits the reset term to the vertex with that id. `remember` maps new
         column names to the state columns whose values before the iteration they keep.
         """
+        restarts = F.lit(1.0) if restart_at is None else (F.col("dst") == restart_at).cast("double")
         columns = []
         for name, p in reset_probs.items():
-            reset = F.lit(p) if restart is None else F.when(restart, p).otherwise(0.0)
             inflow = total(F.col(name) * F.col(self._shares[name]))
-            columns.append((reset + (1 - p) * inflow).alias(name))
-        for name, old in (remember or {}).items():
-            columns.append(F.max(F.when(F.col("anchor"), F.col(old))).alias(name))
-
-        def iterate(ranks: DataFrame) -> DataFrame:
-            return self._layout.send(ranks).withColumn("id", F.col("dst")).groupBy("id").agg(*columns)
-
-        return iterate
+            columns.append((p * restarts + (1 - p) * inflow).alias(name))
+        columns += [own(old).alias(name) for name, old in (remember or {}).items()]
+        return lambda ranks: self._layout.send(ranks).groupBy(receiver()).agg(*columns)
 
 
 def _total_weight(weight: str | None) -> Column:
@@ -109,7 +98,7 @@ def scaled(ranks: Stored, column: str, to: float | None = None) -> Column:
 
 def pass_along(layout: EdgeLayout, scores: DataFrame) -> DataFrame:
     """`id, score`: what arrives when each edge carries its source's `score` times its `share`."""
-    arriving = layout.send(scores).groupBy(F.col("dst").alias("id"))
+    arriving = layout.send(scores).groupBy(receiver())
     return arriving.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
 
 
@@ -210,11 +199,11 @@ def personalized_pagerank(
         source = busiest_vertex(graph, "in_degree")
     else:
         require_vertex(graph, source)
-    is_source = F.col("id") == graph.id_literal(source)
+    source_id = graph.id_literal(source)
     with Scratch(graph.spark) as scratch:
         transitions = Transitions(scratch, graph, {"rank": None})
-        step = transitions.step({"rank": reset_prob}, restart=is_source)
-        start = transitions.start(is_source.cast("double"))
+        step = transitions.step({"rank": reset_prob}, restart_at=source_id)
+        start = transitions.start((F.col("id") == source_id).cast("double"))
         ranks = repeat(scratch, start, step, max_iter, rank=F.sum("rank"))
         return scratch.keep(ranks).select("id", scaled(ranks, "rank", to=1).alias("score"))
 

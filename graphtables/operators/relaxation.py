@@ -10,18 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import any_of
-from graphtables.plans.layout import EdgeLayout
+from graphtables.graph import Graph
+from graphtables.operators.structure import simple_edges
+from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import ACTIVE, until_stable
 from graphtables.plans.scratch import Scratch, Stored
 
 
+def hop_layout(scratch: Scratch, graph: Graph) -> EdgeLayout:
+    """The graph laid out for a relaxation that needs no edge properties."""
+    return EdgeLayout(scratch, scratch.store(simple_edges(graph)), graph.ids())
+
+
 class Relaxation:
-    """Improves vertex state along the edges of `layout`.
+    """Improves vertex state along the edges of `layout`, which must anchor every vertex.
 
     `offers` maps each state column to what an edge offers its `dst`, as an expression over the
     sender's state and the edge's columns; null offers nothing. The columns improve independently,
     so several searches can share one pass over the edges. `best` is `F.min` or `F.max`. With
-    `keys`, a vertex holds separate state for each key, such as the origin of a search.
+    `keys`, a vertex holds separate state for each key, such as the origin of a search. `where`
+    prunes the search: only an edge that meets it makes its offers.
 
     The state has rows only for vertices that were reached, and only rows that improved in the
     last step send.
@@ -33,33 +41,23 @@ class Relaxation:
         offers: Mapping[str, Column],
         best: Callable[[Column], Column] = F.min,
         keys: Sequence[str] = (),
+        where: Column | None = None,
     ) -> None:
-        stays = F.col("dst").isNull()
-        values = {name: F.col(name) for name in offers}
-        self._layout = layout
-        self._group = [*keys, "id"]
-        self._addressed = [
-            *keys,
-            F.coalesce("dst", "id").alias("id"),
-            stays.alias("_held"),
-            *(F.when(stays, values[n]).otherwise(offer).alias(n) for n, offer in offers.items()),
-        ]
-        self._has_value = any_of(value.isNotNull() for value in values.values())
-        improved = any_of(
-            ~best(value).eqNullSafe(best(F.when(F.col("_held"), value)))
-            for value in values.values()
-        )
-        self._merged = [*(best(v).alias(n) for n, v in values.items()), improved.alias(ACTIVE)]
+        self._layout, self._where = layout, where
+        self._group = [*keys, receiver()]
+        self._merged, improved = [], []
+        for name, offer in offers.items():
+            held = F.when(is_anchor(), F.col(name))
+            self._merged.append(best(held.otherwise(offer)).alias(name))
+            improved.append(~best(held.otherwise(offer)).eqNullSafe(best(held)))
+        self._merged.append(any_of(improved).alias(ACTIVE))
 
     def step(self, state: DataFrame) -> DataFrame:
         """Let every `ACTIVE` row make its offers once."""
-        return (
-            self._layout.send_and_stay(state, F.col(ACTIVE))
-            .select(*self._addressed)
-            .where(self._has_value)
-            .groupBy(*self._group)
-            .agg(*self._merged)
-        )
+        sent = self._layout.send(state, F.col(ACTIVE))
+        if self._where is not None:
+            sent = sent.where(is_anchor() | self._where)
+        return sent.groupBy(*self._group).agg(*self._merged)
 
     def settle(self, scratch: Scratch, seeds: DataFrame) -> Stored:
         """Step until nothing improves. Seeds without an `ACTIVE` column all send."""

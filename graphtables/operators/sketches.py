@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.graph import Graph, reverse
-from graphtables.operators.structure import simple_edges
-from graphtables.plans.layout import EdgeLayout
+from graphtables.graph import Graph
+from graphtables.operators.relaxation import hop_layout
+from graphtables.plans.layout import own, receiver
 from graphtables.plans.scratch import Scratch
 
 # The sketches of the scan tasks are merged in this many groups before the one final merge.
@@ -78,21 +78,16 @@ def approx_reach_sizes(graph: Graph, max_hops: int = 3, lg_entries: int = 8) ->
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
-    stays = F.col("dst").isNull()
-    state, sizes = graph.ids(), []
+    state, sketch, sizes = graph.ids(), _sketch_of("src", lg_entries), []
     with Scratch(graph.spark) as scratch:
-        against = EdgeLayout(scratch, scratch.store(reverse(simple_edges(graph))))
+        against = hop_layout(scratch, graph.reversed())
         for hops in range(1, max_hops + 1):
-            sketch = F.theta_union_agg("sketch", lg_entries) if sizes else _sketch_of("id", lg_entries)
-            earlier = [F.max(F.when(stays, F.col(size))).alias(size) for size in sizes]
+            merged = [sketch.alias("sketch"), *(own(size).alias(size) for size in sizes)]
             estimate = F.greatest(F.theta_sketch_estimate("sketch"), F.lit(1), *sizes)
             sizes.append(f"within_{hops}")
-            state = (
-                against.send_and_stay(state, F.lit(True))
-                .groupBy(F.coalesce("dst", "id").alias("id"))
-                .agg(sketch.alias("sketch"), *earlier)
-                .withColumn(sizes[-1], estimate)
-            )
+            state = against.send(state).groupBy(receiver()).agg(*merged)
+            state = state.withColumn(sizes[-1], estimate)
+            sketch = F.theta_union_agg("sketch", lg_entries)
         return scratch.result(state.drop("sketch"))
 
 

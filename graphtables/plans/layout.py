@@ -7,25 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.graph import VertexId
 from graphtables.plans.scratch import Scratch, Stored
+from graphtables.plans.skew import union_all
 
 # A source with fewer edges than this is never split: one task handles it faster than the extra
 # shuffle that splitting costs.
 MIN_HUB_EDGES_SETTING = "spark.graphtables.minHubEdges"
 MIN_HUB_EDGES = 100_000
 
+# The edge column that tells anchors from real edges.
+ANCHOR = "_anchor"
+
 _SHARD, _TICKET = "_shard", "_ticket"
-_STAY = -1
+_ANCHOR_SHARD = -1
 
 
 class EdgeLayout:
     """Edges partitioned and sorted by `src`, with hubs salted over several partitions.
 
-    The arranged edges are cached, so a step shuffles only vertex state and pre-aggregated
-    messages. A lost executor's share is rebuilt from the stored table. A hub is a source with more
-    edges than an average partition holds; its edges are split into shards by `dst`, and its state
-    is copied to each shard. Merge parallel edges first, since they all fall into one shard.
+    The arranged edges are cached, so a step shuffles only pre-aggregated messages, and a lost
+    executor's share is rebuilt from the stored table. A hub is a source with more edges than an
+    average partition holds; its edges are split into shards by `dst`, and its state is copied to
+    each shard. Merge parallel edges first, since they all fall into one shard.
+
+    Each id in `anchors` gets an extra self-loop with null properties. It carries a vertex's own
+    state to where its messages are merged, so a step is one join and one aggregation, with no
+    second join back to the old state.
 
     `normalize` names columns to divide by their totals per source. `pinned=False` leaves the edges
     uncached and the join to adaptive execution, which suits state with many rows per vertex: the
@@ -33,57 +40,53 @@ class EdgeLayout:
     """
 
     def __init__(
-        self, scratch: Scratch, edges: Stored, normalize: Sequence[str] = (), pinned: bool = True
+        self,
+        scratch: Scratch,
+        edges: Stored,
+        anchors: DataFrame | None = None,
+        normalize: Sequence[str] = (),
+        pinned: bool = True,
     ) -> None:
         self._hubs = _hubs_by_shard_count(edges)
-        self._by_source_only = pinned and not self._hubs
-        keys = ["src"] if self._by_source_only else ["src", _SHARD]
-        arranged = edges.rows
-        if not self._by_source_only:
-            arranged = arranged.withColumn(_SHARD, F.pmod(F.hash("dst"), self._shards("src")))
+        self._sharded = bool(self._hubs) or not pinned
+        keys = ["src", _SHARD] if self._sharded else ["src"]
+        arranged = edges.rows.withColumn(ANCHOR, F.lit(False))
+        if anchors is not None:
+            loops = anchors.select("id", "id", F.lit(True)).toDF("src", "dst", ANCHOR)
+            arranged = union_all([arranged, loops])
+        if self._sharded:
+            salt = F.pmod(F.hash("dst"), self._shards("src"))
+            arranged = arranged.withColumn(_SHARD, F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salt))
         if pinned:
             arranged = arranged.repartition(_shuffle_partitions(arranged), *keys)
         if normalize:
             arranged = self._normalized(arranged, keys, normalize)
         if pinned:
-            arranged = scratch.cache(arranged.sortWithinPartitions(*keys))
-            arranged.write.format("noop").mode("append").save()
-            arranged = arranged.hint("merge")
-        self._arranged = arranged
-        self._all_shards = self._each_shard("id")
-        self._last_shard = self._shards("id") - 1
+            self._arranged = scratch.cache(arranged.sortWithinPartitions(*keys)).hint("merge")
+        else:
+            self._arranged = scratch.store(arranged).rows
 
     @property
-    def edges(self) -> DataFrame:
-        """The arranged edges."""
-        return self._arranged.drop(_SHARD)
-
-    def send(self, state: DataFrame) -> DataFrame:
-        """One row per state row and edge that leaves its `id`, with the columns of both."""
-        leaves = F.col("src") == F.col("id")
-        if self._by_source_only:
-            return self._arranged.join(state, leaves)
-        copies = state.withColumn(_TICKET, self._all_shards)
-        sent = self._arranged.join(copies, leaves & (F.col(_SHARD) == F.col(_TICKET)))
-        return sent.drop(_SHARD, _TICKET)
+    def ids(self) -> DataFrame:
+        """The anchored vertices, as `id`."""
+        return self._arranged.where(is_anchor()).select(F.col("src").alias("id"))
 
-    def send_and_stay(self, state: DataFrame, sending: Column) -> DataFrame:
-        """As `send` for the rows that meet `sending`, plus every state row with a null `dst`.
+    def send(self, state: DataFrame, sending: Column | None = None) -> DataFrame:
+        """One row per state row and edge that leaves its `id`, with the columns of both.
 
-        Old state and messages thus come out of one join, and a step reads its input only once.
+        A state row that does not meet `sending` takes only its anchor.
         """
-        ticket = F.col(_TICKET)
-        tickets = F.sequence(F.lit(_STAY), F.when(sending, self._last_shard).otherwise(_STAY))
-        boards = ticket != _STAY if self._by_source_only else ticket == F.col(_SHARD)
-        return (
-            state.withColumn(_TICKET, F.explode(tickets))
-            .join(self._arranged, (F.col("id") == F.col("src")) & boards, "left")
-            .where((ticket == _STAY) | F.col("dst").isNotNull())
-        )
+        leaves = F.col("src") == F.col("id")
+        if self._sharded:
+            state = state.withColumn(_TICKET, self._each_shard("id", sending))
+            leaves &= F.col(_SHARD) == F.col(_TICKET)
+        elif sending is not None:
+            leaves &= is_anchor() | sending
+        return self._arranged.join(state, leaves)
 
     def _normalized(self, edges: DataFrame, keys: list[str], names: Sequence[str]) -> DataFrame:
         totals = edges.groupBy("src").agg(*(F.sum(name).alias(f"_all_{name}") for name in names))
-        if not self._by_source_only:
+        if self._sharded:
             totals = totals.withColumn(_SHARD, self._each_shard("src"))
         shares = {name: F.try_divide(name, f"_all_{name}") for name in names}
         return edges.join(totals.hint("merge"), keys).withColumns(shares).select(*edges.columns)
@@ -91,24 +94,42 @@ class EdgeLayout:
     def _shards(self, vertex: str) -> Column:
         shards = F.lit(1)
         for count, hubs in self._hubs.items():
-            shards = F.when(F.col(vertex).isin(hubs), count).otherwise(shards)
+            shards = F.when(F.xxhash64(vertex).isin(hubs), count).otherwise(shards)
         return shards
 
-    def _each_shard(self, vertex: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), self._shards(vertex) - 1))
+    def _each_shard(self, vertex: str, sending: Column | None = None) -> Column:
+        last = self._shards(vertex) - 1
+        if sending is not None:
+            last = F.when(sending, last).otherwise(_ANCHOR_SHARD)
+        return F.explode(F.sequence(F.lit(_ANCHOR_SHARD), last))
+
+
+def is_anchor() -> Column:
+    """Whether a row from `EdgeLayout.send` is a vertex's own state and not a message."""
+    return F.col(ANCHOR)
+
+
+def receiver() -> Column:
+    """The grouping key that gathers the rows from `EdgeLayout.send` at their destinations."""
+    return F.col("dst").alias("id")
+
+
+def own(value: Column | str) -> Column:
+    """An aggregate over a receiver's rows: the `value` that the receiver itself held."""
+    return F.max(F.when(is_anchor(), F.col(value) if isinstance(value, str) else value))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hubs_by_shard_count(edges: Stored) -> dict[int, list[VertexId]]:
-    """Each hub outweighs an average partition, so there are fewer hubs than partitions."""
+def _hubs_by_shard_count(edges: Stored) -> dict[int, list[int]]:
+    """The hashes of the hubs' ids. Each outweighs a partition, so there are fewer than partitions."""
     smallest = int(edges.rows.sparkSession.conf.get(MIN_HUB_EDGES_SETTING, str(MIN_HUB_EDGES)))
     limit = max(smallest, edges.count / _shuffle_partitions(edges.rows))
     hubs = defaultdict(list)
     if edges.count > limit:
-        degrees = edges.rows.groupBy("src").count()
+        degrees = edges.rows.groupBy(F.xxhash64("src")).count()
         for hub, degree in degrees.where(F.col("count") > limit).collect():
             # Shards are hashed to partitions, so keep them well below a partition's size.
             hubs[4 * 2 ** math.ceil(math.log2(degree / limit))].append(hub)

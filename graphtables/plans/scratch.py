@@ -99,8 +99,9 @@ class Scratch:
         return self.keep(self.store(rows))
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Persist `rows` until the block ends."""
+        """Persist `rows` until the block ends; they are loaded now, so plans know their layout."""
         self._cached.append(rows.persist())
+        rows.write.format("noop").mode("append").save()
         return rows
 
     def _discard(self, path: str) -> None:

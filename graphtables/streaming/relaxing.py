@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from graphtables.graph import Graph, VertexId
 from graphtables.operators.paths import resolve_source, seed, usable_edges, zero_cost
 from graphtables.operators.relaxation import Relaxation
-from graphtables.operators.structure import simple_edges
+from graphtables.operators.structure import edge_ends, simple_edges
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE
 from graphtables.plans.scratch import Scratch
@@ -62,7 +62,7 @@ class ShortestCostStream(StreamJob):
             (F.col("best.hops") + 1).alias("hops"),
         )
         with Scratch(self.spark) as scratch:
-            layout = EdgeLayout(scratch, scratch.store(self.edges.read(draft)))
+            layout = EdgeLayout(scratch, scratch.store(self.edges.read(draft)), self._graph.ids())
             settled = Relaxation(layout, {"best": offer}).settle(scratch, seeds)
             self._costs.add(draft, _improved(settled.rows, stored))
 
@@ -91,7 +91,9 @@ class MaxSpreadStream(StreamJob):
         stored = self._values.read()
         with Scratch(self.spark) as scratch:
             readings = scratch.store(batch).rows.withColumn(ACTIVE, F.lit(True))
-            layout = EdgeLayout(scratch, scratch.store(self._edges))
+            edges = scratch.store(self._edges)
+            ids = edge_ends(edges.rows).union(readings.select("id")).distinct()
+            layout = EdgeLayout(scratch, edges, ids)
             spreading = Relaxation(layout, {"value": F.col("value")}, F.max)
             settled = spreading.settle(scratch, _seeds([stored, readings], F.max, "value"))
             self._values.add(draft, _improved(settled.rows, stored))

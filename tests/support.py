@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from graphtables import Graph
-from graphtables.sources.tables import SCHEMAS
+from graphtables.sources.tables import SCHEMAS, table_schema
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -32,6 +34,14 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Store rows as the input tables of those names, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, table_schema(name)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def graph_of(spark: SparkSession, ids: Iterable[int], edges: Iterable[Sequence]) -> Graph:
     """A graph with integer ids from `(src, dst)` or `(src, dst, weight)` tuples."""
     weighted = [(*edge, 1)[:3] for edge in edges]
