@@ -38,14 +38,15 @@ class Progress:
         """The last iteration that was saved completely; 0 before the first save."""
         return self.last.notes["iteration"] if self.last else 0
 
-    def advance(self, start: DataFrame, step: Step, times: int, **metrics: Column) -> None:
-        """Take `times` steps from the last save, or else from `start`, and save the state."""
-        if times < 1:
-            raise ValueError(f"saves must lie at least one iteration apart, not {times}")
-        state = chain(self.last.read("state") if self.last else start, step, times)
-        with self._store.publish(iteration=self.iteration + times, settings=self._settings) as save:
-            written = save.write("state", state, **metrics)
-            save.notes.update(written.metrics, rows=written.count)
+    def state(self) -> DataFrame:
+        """The vertex state in the last save."""
+        return self.last.read("state")
+
+    def save(self, state: DataFrame, iterations: int, **metrics: Column) -> None:
+        """Save the state that lies so many `iterations` further on; `metrics` go into its notes."""
+        notes = {"iteration": self.iteration + iterations, "settings": self._settings}
+        with self._store.publish(**notes) as save:
+            save.notes.update(save.write("state", state, **metrics).metrics)
         self.last = save
         self._store.drop_superseded()
 
@@ -64,6 +65,7 @@ def rank_articles(
     Publishes `ranks` (id, pagerank); its note `resumed_after` is the iteration this run found.
     """
     check_settings([reset_prob], [max_iter])
+    _check_interval(save_every)
     progress = Progress(spark, output_dir, reset_prob=reset_prob)
     resumed_after = progress.iteration
     if resumed_after > max_iter:
@@ -72,16 +74,16 @@ def rank_articles(
     if progress.iteration < stop:
         with Scratch(spark) as scratch:
             transitions = Transitions(scratch, link_graph(spark, input_dir), {"rank": None})
-            start = transitions.start()
-            step = transitions.step({"rank": reset_prob})
+            numbering, step = transitions.numbering, transitions.step({"rank": reset_prob})
             while progress.iteration < stop:
                 times = min(save_every, stop - progress.iteration)
-                progress.advance(start, step, times, mean=F.avg("rank"))
+                state = numbering.encode(progress.state()) if progress.last else transitions.start()
+                progress.save(numbering.decode(chain(state, step, times)), times, mean=F.avg("rank"))
     if progress.iteration < max_iter:
         return None
     pagerank = F.col("rank") / F.lit(progress.last.notes["mean"])
     with SnapshotStore(spark, output_dir).publish(resumed_after=resumed_after) as output:
-        output.write("ranks", progress.last.read("state").select("id", pagerank.alias("pagerank")))
+        output.write("ranks", progress.state().select("id", pagerank.alias("pagerank")))
     return output
 
 
@@ -97,6 +99,7 @@ def compute_costs(
 
     Publishes `costs` (id, cost), and only once no cost can improve.
     """
+    _check_interval(save_every)
     graph = cost_graph(spark, input_dir)
     source = resolve_source(graph, source)
     progress = Progress(spark, output_dir, source=source)
@@ -111,10 +114,16 @@ def compute_costs(
             start = seed(graph, source, cost=zero_cost(graph))
             while unsettled() and progress.iteration < stop:
                 times = min(save_every, stop - progress.iteration)
-                progress.advance(start, relaxation.step, times, improved=F.count_if(ACTIVE))
+                state = chain(progress.state() if progress.last else start, relaxation.step, times)
+                progress.save(state, times, improved=F.count_if(ACTIVE))
     if unsettled():
         return None
-    reached = progress.last.read("state").select("id", "cost")
+    reached = progress.state().select("id", "cost")
     with SnapshotStore(spark, output_dir).publish(source=source) as output:
         output.write("costs", graph.ids().join(reached, "id", "left"))
     return output
+
+
+def _check_interval(save_every: int) -> None:
+    if save_every < 1:
+        raise ValueError(f"save_every must be at least 1, not {save_every}")

@@ -1,16 +1,18 @@
 """Connected and strongly connected components.
 
-Both algorithms work on unique pseudo-random 64-bit node numbers instead of the ids. That keeps
-shuffles narrow, and no order of the ids can slow them down.
+Both algorithms spread the hashes of vertex numbers. Hashing one 64-bit integer is a bijection, so
+the hashes are unique, and being pseudo-random they leave no order of the ids that is slow.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
+from graphtables.operators.numbering import Numbering
 from graphtables.operators.relaxation import Relaxation
-from graphtables.operators.structure import both_ways
+from graphtables.operators.structure import both_ways, edge_ends, rename_ends
 from graphtables.plans.layout import EdgeLayout
+from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, repeat
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, union_all
 
@@ -18,29 +20,27 @@ from graphtables.plans.skew import skew_join, union_all
 def connected_components(graph: Graph) -> DataFrame:
     """`id, component, size`, ignoring direction; a component is named by its least id.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    member of its neighbourhood with the lowest hash. The graph shrinks by a constant factor per
-    level, so even a long chain needs only a logarithmic number of ever smaller passes.
+    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): vertices that see the same lowest
+    hash within a few edges merge into one. The graph shrinks several times over at each level, so
+    even a long chain needs only a logarithmic number of ever smaller passes.
     """
+    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        nodes = _number_vertices(scratch, graph)
-        edges = scratch.store(_contract(graph.edges, nodes))
-        levels = [nodes]
-        while edges.count:
-            leader = F.least(F.xxhash64("src"), F.min(F.xxhash64("dst")))
-            merges = both_ways(edges.rows).groupBy("src").agg(leader).toDF("id", "node")
-            levels.append(scratch.store(merges).rows)
-            edges = scratch.store(_contract(edges.rows, levels[-1]), edges)
+        edges = scratch.store(numbering.edges())
+        levels = [_lowest_nearby(edges, numbering.ids)]
+        while levels[-1].metrics["active"]:
+            edges = scratch.store(_contract(edges.rows, levels[-1].rows.drop(ACTIVE)), edges)
+            levels.append(_lowest_nearby(edges, edge_ends(edges.rows)))
 
-        # A component is known by the level at which it became one node, and that node.
+        # A component is known by the last level that it took part in, and its hash there.
         groups = None
-        for level, merges in reversed(list(enumerate(levels))):
-            group = F.struct(F.lit(level).alias("level"), "node")
+        for level, merged in reversed(list(enumerate(levels))):
+            rows, group = merged.rows, F.struct(F.lit(level).alias("level"), "lowest")
             if groups is not None:
-                merges = skew_join(merges, groups.toDF("node", "group"), "node", "left")
+                rows = skew_join(rows, groups.toDF("lowest", "group"), "lowest", "left")
                 group = F.coalesce("group", group)
-            groups = merges.select("id", group.alias("group"))
-        members = scratch.result(groups)
+            groups = rows.select("id", group.alias("group"))
+        members = scratch.result(numbering.decode(groups))
     return skew_join(members, _describe(members), "group").drop("group")
 
 
@@ -49,71 +49,69 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A component is named by its least id, and is `closed` if no edge leaves it.
 
-    Each pass gives every node the lowest number that reaches it and the lowest that it reaches.
-    Where the two agree, the node is in that number's component. Members of any other component
-    agree with each other, so edges between nodes that differ are cut, and the rest falls apart
+    Each pass gives every vertex the lowest hash that reaches it and the lowest that it reaches.
+    Where the two agree, the vertex is in that hash's component. Members of any other component
+    agree with each other, so edges between vertices that differ are cut, and the rest falls apart
     into ever smaller pieces.
     """
+    numbering = Numbering(graph)
     upstream, downstream = F.col("upstream"), F.col("downstream")
     with Scratch(graph.spark) as scratch:
-        nodes = _number_vertices(scratch, graph)
-        edges = scratch.store(_contract(graph.edges, nodes))
-        found = [nodes.select("node", F.col("node").alias("group")).limit(0)]
+        edges = scratch.store(numbering.edges().where(F.col("src") != F.col("dst")))
+        all_edges = scratch.keep(edges)
+        found = [numbering.ids.withColumn("group", _hashed_id())]
         while edges.count:
             lowest = _lowest_up_and_downstream(edges)
-            found.append(
-                lowest.where(upstream == downstream).select("id", upstream).toDF("node", "group")
-            )
-            pieces = lowest.where(upstream != downstream)
-            ends = _at_both_ends(edges.rows, pieces.select("id", F.struct(upstream, downstream)))
-            uncut = ends.where(F.col("at_src") == F.col("at_dst")).select("src", "dst")
-            edges = scratch.store(uncut, edges)
-        grouped = nodes.join(union_all(found), "node", "left")
-        members = scratch.result(grouped.select("id", F.coalesce("group", "node").alias("group")))
-    leaking = _contract(graph.edges, members).select(F.col("src").alias("group")).distinct()
-    components = (
-        _describe(members)
-        .join(leaking.withColumn("closed", F.lit(False)), "group", "left")
-        .fillna(True, "closed")
-    )
+            found.append(lowest.where(upstream == downstream).select("id", upstream.alias("group")))
+            pieces = lowest.where(upstream != downstream).select("id", F.struct(upstream, downstream))
+            edges = scratch.store(_edges_within(edges.rows, pieces), edges)
+        groups = scratch.result(union_all(found).groupBy("id").agg(F.min("group").alias("group")))
+    members = numbering.decode(groups)
+    leaking = _contract(all_edges, groups).select("src", F.lit(False)).toDF("group", "closed")
+    components = _describe(members).join(leaking.distinct(), "group", "left").fillna(True, "closed")
     return skew_join(members, components, "group").drop("group")
 
 
-def _number_vertices(scratch: Scratch, graph: Graph) -> DataFrame:
-    """`id, node`. Hashing one 64-bit integer is a bijection, so the numbers stay unique."""
-    node = F.xxhash64(F.monotonically_increasing_id())
-    return scratch.store(graph.ids().withColumn("node", node)).rows
+def _hashed_id() -> Column:
+    return F.xxhash64(F.col("id").cast("bigint"))
 
 
-def _at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Look up both ends in a table of id and value, as `at_src` and `at_dst`."""
-    edges = edges.select("src", "dst")
-    for end in ("src", "dst"):
-        edges = skew_join(edges, values.toDF(end, f"at_{end}"), end)
-    return edges
+def _contract(edges: DataFrame, new_ids: DataFrame) -> DataFrame:
+    return rename_ends(edges, new_ids).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _contract(edges: DataFrame, new_ids: DataFrame) -> DataFrame:
-    """The distinct edges that are no self-loops once each end is replaced by its new id."""
-    renamed = _at_both_ends(edges, new_ids).select("at_src", "at_dst").toDF("src", "dst")
-    return renamed.where(F.col("src") != F.col("dst")).distinct()
+def _edges_within(edges: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The edges whose two ends lie in the same piece, given a table of id and piece."""
+    placed = skew_join(edges, pieces.toDF("src", "piece"), "src")
+    inside = skew_join(placed, pieces.toDF("dst", "piece"), ["dst", "piece"], "left_semi")
+    return inside.select("src", "dst")
 
 
 def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("size"))
 
 
+def _lowest_nearby(edges: Stored, ids: DataFrame) -> Stored:
+    """Each vertex's `lowest` hash within a few edges; none is `active` if all have their last."""
+    with Scratch(ids.sparkSession) as scratch:
+        layout = EdgeLayout(scratch, edges.derive(both_ways, growth=2), ids)
+        start = layout.ids.withColumns({"lowest": _hashed_id(), ACTIVE: F.lit(True)})
+        step = Relaxation(layout, {"lowest": F.col("lowest")}).step
+        spread = repeat(scratch, start, step, OPEN_BLOCK, active=F.count_if(ACTIVE))
+        scratch.keep(spread)
+    return spread
+
+
 def _lowest_up_and_downstream(edges: Stored) -> DataFrame:
-    """Only nodes with edges both in and out can be on a cycle, so only their numbers spread."""
+    """Only vertices with edges both in and out can be on a cycle, so only their hashes spread."""
     forward = F.col("forward")
     arcs = edges.derive(both_ways, growth=2)
-    nodes = arcs.rows.groupBy(F.col("src").alias("id")).agg(
-        (F.bool_or(forward) & F.bool_or(~forward)).alias("on_a_way")
-    )
-    seeds = nodes.where("on_a_way").select("id", "id", "id").toDF("id", "upstream", "downstream")
+    is_passable = F.bool_or(forward) & F.bool_or(~forward)
+    ends = arcs.rows.groupBy("src").agg(is_passable).toDF("id", "passable")
     offers = {
         "upstream": F.when(forward, F.col("upstream")),
         "downstream": F.when(~forward, F.col("downstream")),
     }
-    with Scratch(edges.rows.sparkSession) as scratch:
-        return Relaxation(EdgeLayout(scratch, arcs, nodes), offers).run(scratch, seeds)
+    seeds = ends.where("passable").withColumns(dict.fromkeys(offers, _hashed_id()))
+    with Scratch(ends.sparkSession) as scratch:
+        return Relaxation(EdgeLayout(scratch, arcs, ends), offers).run(scratch, seeds)

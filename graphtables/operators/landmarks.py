@@ -7,13 +7,12 @@ the same steps over the same edges, so ten of them take no more passes than one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.functions.scalars import total
 from graphtables.graph import Graph, reverse
 from graphtables.operators.paths import cost_layout, zero_cost
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import simple_edges
-from graphtables.plans.layout import EdgeLayout, is_anchor, own, receiver
-from graphtables.plans.loops import ACTIVE, repeat, until_stable
+from graphtables.plans.layout import EdgeLayout, own, receiver
+from graphtables.plans.loops import ACTIVE, until_stable
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
@@ -57,10 +56,10 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
         edges = scratch.store(simple_edges(graph))
         along = EdgeLayout(scratch, edges, graph.ids())
         counted = _count_paths(scratch, along, landmark_seeds(graph, landmarks))
-        against = EdgeLayout(scratch, edges.derive(reverse), graph.ids())
+        against = EdgeLayout(scratch, edges.derive(reverse))
         shares = _sum_shares(scratch, against, counted)
-    everyone = union_all([shares, graph.ids()])
-    return everyone.groupBy("id").agg(total("share").alias("betweenness"))
+    everyone = union_all([*shares, graph.ids().withColumn("share", F.lit(0.0))])
+    return everyone.groupBy("id").agg(F.sum("share").alias("betweenness"))
 
 
 def _count_paths(scratch: Scratch, along: EdgeLayout, seeds: DataFrame) -> Stored:
@@ -78,24 +77,19 @@ def _count_paths(scratch: Scratch, along: EdgeLayout, seeds: DataFrame) -> Store
     return until_stable(scratch, start, next_level, deepest=F.zeroifnull(F.max("depth")))
 
 
-def _sum_shares(scratch: Scratch, against: EdgeLayout, counted: Stored) -> DataFrame:
-    """`id, share` per landmark, found by walking back from the deepest level.
+def _sum_shares(scratch: Scratch, against: EdgeLayout, counted: Stored) -> list[DataFrame]:
+    """`id, share` per landmark, level by level from the deepest to just short of the landmarks.
 
-    `wait` counts down the steps until a vertex's level has its turn to send, and `onward` is its
-    share per path that leads to it. The walk ends before the landmarks would receive anything.
+    `onward` is a vertex's share for each one of the paths that lead to it.
     """
-    wait, paths, onward = F.col("wait"), F.col("paths"), F.col("onward")
-    arriving = total(F.when(~is_anchor(), 1 / paths + onward))
-    merged = [
-        (own(wait) - 1).alias("wait"),
-        own(paths).alias("paths"),
-        F.when(own(wait) == 1, arriving).otherwise(own(onward)).alias("onward"),
-    ]
-
-    def previous_level(state: DataFrame) -> DataFrame:
-        return against.send(state, wait == 0).groupBy("landmark", receiver()).agg(*merged)
-
+    key, paths, onward = ["landmark", "id"], F.col("paths"), F.col("onward")
     deepest = counted.metrics["deepest"]
-    start = counted.rows.withColumns({"wait": deepest - F.col("depth"), "onward": F.lit(0.0)})
-    summed = repeat(scratch, start, previous_level, max(deepest - 1, 0))
-    return scratch.keep(summed).select("id", (paths * onward).alias("share"))
+    level = counted.rows.where(F.col("depth") == deepest).withColumn("onward", F.lit(0.0))
+    shares = []
+    for depth in range(deepest - 1, 0, -1):
+        arriving = against.send(level).groupBy("landmark", receiver())
+        arriving = arriving.agg(F.sum(1 / paths + onward).alias("onward"))
+        level = counted.rows.where(F.col("depth") == depth).join(arriving, key, "left")
+        level = scratch.result(level.select(*key, paths, F.zeroifnull(onward).alias("onward")))
+        shares.append(level.select("id", (paths * onward).alias("share")))
+    return shares

@@ -15,6 +15,7 @@ from graphtables.operators.paths import (
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import both_ways
 from graphtables.plans.layout import EdgeLayout
+from graphtables.plans.loops import ACTIVE, until_each_stable
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, top_k, union_all
 
@@ -32,12 +33,12 @@ def reach_within_budget(graph: Graph, budget: float, weight: str = "weight") ->
     """
     affordable = graph.where_edges((F.col(weight) <= budget) | ~is_usable(weight))
     further = F.col("cost") + F.col("weight")
+    start = {"origin": F.col("id"), "cost": zero_cost(graph, weight), ACTIVE: F.lit(True)}
     with Scratch(graph.spark) as scratch:
         edges = store_cheapest_edges(scratch, affordable, weight)
         layout = EdgeLayout(scratch, edges, graph.ids(), pinned=False)
         search = Relaxation(layout, {"cost": further}, keys=["origin"], where=further <= budget)
-        seeds = graph.ids().withColumns({"origin": F.col("id"), "cost": zero_cost(graph, weight)})
-        within = search.run(scratch, seeds)
+        within = until_each_stable(scratch, graph.ids().withColumns(start), search.step, ["origin"])
     return within.groupBy(F.col("origin").alias("id")).agg(
         (F.count("*") - 1).alias("reached"), F.sum("cost").alias("total_cost")
     )
@@ -139,8 +140,10 @@ def _search_around_hubs(
         "to_target",
         F.col("src").alias("id"),
         F.lit(0).cast(pairs.schema["best_cost"].dataType).alias("cost"),
+        F.lit(True).alias(ACTIVE),
     ).where(F.col("origin") != F.col("target"))
     keys = ["origin", "target", "bound", "to_target"]
     search = Relaxation(layout, {"cost": further}, keys=keys, where=promising)
-    arrived = search.run(scratch, seeds).where(F.col("id") == F.col("target"))
+    searched = until_each_stable(scratch, seeds, search.step, ["origin", "target"])
+    arrived = searched.where(F.col("id") == F.col("target"))
     return arrived.select("origin", "target", "cost").toDF(*_ANSWER)

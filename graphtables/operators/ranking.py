@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from graphtables.functions.scalars import any_of, comparable, total
 from graphtables.graph import Graph, VertexId, reverse
 from graphtables.operators.degrees import busiest_vertex
-from graphtables.operators.paths import is_usable
-from graphtables.operators.structure import drop_orphan_edges, merged_edges, require_vertex
+from graphtables.operators.numbering import Numbering
+from graphtables.operators.paths import is_usable, seed
+from graphtables.operators.structure import drop_orphan_edges, require_vertex
 from graphtables.plans.layout import EdgeLayout, own, receiver
 from graphtables.plans.loops import COUNTED_BLOCK, Step, chain, repeat
 from graphtables.plans.scratch import Scratch, Stored
@@ -32,6 +33,9 @@ MAX_ITER = 10
 SWEEP_RESET_PROBS = (0.15, 0.30, 0.45)
 SWEEP_MAX_ITERS = (5, 10, 15)
 
+# Cycles of 1, 2, 3 and 6 edges all return to their start after this many iterations.
+_PERIOD = 6
+
 
 def check_settings(reset_probs: Sequence[float], max_iters: Sequence[int]) -> None:
     """Raise `ValueError` for a reset probability outside (0, 1] or fewer than one iteration."""
@@ -45,17 +49,19 @@ class Transitions:
     """The share of its source's rank that each edge carries, laid out for iteration.
 
     `weights` maps the name of each rank column to the edge column that divides it, or to None for
-    an even division. Rank columns that are divided alike use the same shares.
+    an even division. Rank columns that are divided alike use the same shares. The state
+    holds vertex numbers, which `numbering` turns back into ids.
     """
 
     def __init__(self, scratch: Scratch, graph: Graph, weights: Mapping[str, str | None]) -> None:
         self._shares = {rank: f"share_{weight or ''}" for rank, weight in weights.items()}
         totals = {self._shares[rank]: _total_weight(weight) for rank, weight in weights.items()}
         unusable = F.count_if(any_of(map(F.isnan, totals)))
-        edges = scratch.store(merged_edges(graph, **totals), unusable=unusable)
+        self.numbering = Numbering(graph)
+        edges = scratch.store(self.numbering.edges(**totals), unusable=unusable)
         if edges.metrics["unusable"]:
             raise ValueError("some edges have a null, NaN or negative weight")
-        self._layout = EdgeLayout(scratch, edges, graph.ids(), normalize=list(totals))
+        self._layout = EdgeLayout(scratch, edges, self.numbering.ids, normalize=list(totals))
 
     def start(self, rank: Column | None = None) -> DataFrame:
         """Every vertex `id` with `rank`, by default 1, in all rank columns."""
@@ -138,7 +144,8 @@ def pageranks(
         transitions = Transitions(scratch, graph, weights)
         step = transitions.step(dict.fromkeys(weights, reset_prob))
         ranks = repeat(scratch, transitions.start(), step, max_iter, **sums)
-        return scratch.keep(ranks).withColumns({name: scaled(ranks, name) for name in weights})
+        named = transitions.numbering.decode(scratch.keep(ranks))
+    return named.withColumns({name: scaled(ranks, name) for name in weights})
 
 
 def top_ranked(ranks: DataFrame, k: int = 10, per: Sequence[str] = ()) -> DataFrame:
@@ -180,7 +187,7 @@ def pagerank_sweep(
                 )
                 for i, (name, p) in enumerate(columns.items())
             ]
-            results.append(state.select(F.inline(F.array(*settings))))
+            results.append(transitions.numbering.decode(state).select(F.inline(F.array(*settings))))
     return union_all(results)
 
 
@@ -199,13 +206,14 @@ def personalized_pagerank(
         source = busiest_vertex(graph, "in_degree")
     else:
         require_vertex(graph, source)
-    source_id = graph.id_literal(source)
     with Scratch(graph.spark) as scratch:
         transitions = Transitions(scratch, graph, {"rank": None})
-        step = transitions.step({"rank": reset_prob}, restart_at=source_id)
-        start = transitions.start((F.col("id") == source_id).cast("double"))
+        number = F.lit(transitions.numbering.encode(seed(graph, source)).agg(F.min("id")).first()[0])
+        step = transitions.step({"rank": reset_prob}, restart_at=number)
+        start = transitions.start((F.col("id") == number).cast("double"))
         ranks = repeat(scratch, start, step, max_iter, rank=F.sum("rank"))
-        return scratch.keep(ranks).select("id", scaled(ranks, "rank", to=1).alias("score"))
+        named = transitions.numbering.decode(scratch.keep(ranks))
+    return named.select("id", scaled(ranks, "rank", to=1).alias("score"))
 
 
 def converged_pagerank(
@@ -225,13 +233,31 @@ def converged_pagerank(
         transitions = Transitions(scratch, graph, {"rank": None})
         step = transitions.step({"rank": reset_prob})
         last_step = transitions.step({"rank": reset_prob}, remember={"before": "rank"})
-        state, ranks = transitions.start(), None
+
+        def advance(state: DataFrame, replaces: Stored | None = None) -> Stored:
+            return scratch.store(last_step(chain(state, step, _PERIOD - 1)), replaces, **metrics)
+
+        earlier = advance(transitions.start())
+        ranks = advance(earlier.rows)
+        state = _extrapolated(earlier.rows, ranks.rows, reset_prob)
         # An error of e before scaling is at most 2e / (1 - e) after it.
-        while ranks is None or _error_bound(ranks, reset_prob) > tolerance / (2 + tolerance):
-            block = last_step(chain(state, step, COUNTED_BLOCK - 1))
-            ranks = scratch.store(block, ranks, **metrics)
+        while _error_bound(ranks, reset_prob) > tolerance / (2 + tolerance):
+            ranks = advance(state, replaces=ranks)
             state = ranks.rows
-        return scratch.keep(ranks).select("id", scaled(ranks, "rank").alias("pagerank"))
+        named = transitions.numbering.decode(scratch.keep(ranks))
+    return named.select("id", scaled(ranks, "rank").alias("pagerank"))
+
+
+def _extrapolated(earlier: DataFrame, later: DataFrame, p: float) -> DataFrame:
+    """A better guess from two states that lie `_PERIOD` iterations apart.
+
+    The slowest errors circle in closed groups and shrink by exactly 1 - p per iteration, so they
+    can be subtracted (Haveliwala et al., "Computing PageRank using power extrapolation", 2003).
+    """
+    left = (1 - p) ** _PERIOD
+    guess = F.greatest((F.col("rank") - left * F.col("earlier")) / (1 - left), F.lit(p))
+    both = later.join(earlier.select("id", F.col("rank").alias("earlier")), "id")
+    return both.select("id", guess.alias("rank"))
 
 
 def _error_bound(ranks: Stored, p: float) -> float:
@@ -261,11 +287,12 @@ def hubs_and_authorities(graph: Graph, max_iter: int = MAX_ITER) -> DataFrame:
     def normalized(scores: Stored, name: str = "score") -> DataFrame:
         return scores.rows.select("id", scaled(scores, "score", to=1).alias(name))
 
+    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(merged_edges(graph, share=F.count("*")))
+        edges = scratch.store(numbering.edges(share=F.count("*")))
         along, against = EdgeLayout(scratch, edges), EdgeLayout(scratch, edges.derive(reverse))
         passes = [along, *[against, along] * (max_iter - 1)]
-        scores, authorities = graph.ids().withColumn("score", F.lit(1.0)), None
+        scores, authorities = numbering.ids.withColumn("score", F.lit(1.0)), None
         for block in batched(passes, COUNTED_BLOCK):
             for layout in block:
                 scores = pass_along(layout, scores)
@@ -274,9 +301,8 @@ def hubs_and_authorities(graph: Graph, max_iter: int = MAX_ITER) -> DataFrame:
         hubs = scratch.store(pass_along(against, scores), score=F.sum("score"))
         scratch.keep(hubs)
         scratch.keep(authorities)
-    return (
-        graph.ids()
-        .join(normalized(hubs, "hub"), "id", "left")
+    return numbering.decode(
+        numbering.ids.join(normalized(hubs, "hub"), "id", "left")
         .join(normalized(authorities, "authority"), "id", "left")
         .fillna(0.0, ["hub", "authority"])
     )

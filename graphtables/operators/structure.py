@@ -13,12 +13,12 @@ from graphtables.plans.skew import skew_join, union_all
 def distinct_vertices(graph: Graph, **properties: Column) -> Graph:
     """Keep one vertex per non-null id; each keyword gives the aggregate for one property."""
     known = graph.vertices.where(F.col("id").isNotNull())
-    return graph.with_vertices(_one_row_per(known, ["id"], properties))
+    return graph.with_vertices(one_row_per(known, ["id"], properties))
 
 
 def merged_edges(graph: Graph, **properties: Column) -> DataFrame:
     """One edge per `src, dst` pair of vertices; each keyword gives the aggregate for a property."""
-    pairs = _one_row_per(graph.edges, ["src", "dst"], properties)
+    pairs = one_row_per(graph.edges, ["src", "dst"], properties)
     return drop_orphan_edges(graph.with_edges(pairs)).edges
 
 
@@ -71,6 +71,15 @@ def drop_orphan_edges(graph: Graph) -> Graph:
     return graph.with_edges(edges.select(*graph.edges.columns))
 
 
+def rename_ends(edges: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """Replace both ends by a table of old and new id; edges with an end that it lacks are dropped."""
+    renamed = edges
+    for end in ("dst", "src"):
+        renamed = skew_join(renamed, new_ids.toDF(end, "_new"), end)
+        renamed = renamed.withColumn(end, F.col("_new")).select(*edges.columns)
+    return renamed
+
+
 def with_known_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add `src_known` and `dst_known`: whether each end is an id in `vertices`."""
     known, flagged = vertices.select("id", F.lit(True)).distinct(), edges
@@ -133,7 +142,8 @@ def require_vertex(graph: Graph, vertex: VertexId) -> None:
         raise ValueError(f"{vertex!r} is not a vertex of the graph")
 
 
-def _one_row_per(rows: DataFrame, keys: list[str], properties: Mapping[str, Column]) -> DataFrame:
+def one_row_per(rows: DataFrame, keys: list[str], properties: Mapping[str, Column]) -> DataFrame:
+    """The distinct `keys`, with one column for each aggregate in `properties`."""
     if not properties:
         return rows.select(*keys).distinct()
     return rows.groupBy(*keys).agg(*(merge.alias(name) for name, merge in properties.items()))

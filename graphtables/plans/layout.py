@@ -60,7 +60,7 @@ class EdgeLayout:
         if pinned:
             arranged = arranged.repartition(_shuffle_partitions(arranged), *keys)
         if normalize:
-            arranged = self._normalized(arranged, keys, normalize)
+            arranged = self._normalized(arranged, edges.rows, keys, normalize)
         if pinned:
             self._arranged = scratch.cache(arranged.sortWithinPartitions(*keys)).hint("merge")
         else:
@@ -84,12 +84,15 @@ class EdgeLayout:
             leaves &= is_anchor() | sending
         return self._arranged.join(state, leaves)
 
-    def _normalized(self, edges: DataFrame, keys: list[str], names: Sequence[str]) -> DataFrame:
+    def _normalized(
+        self, arranged: DataFrame, edges: DataFrame, keys: list[str], names: Sequence[str]
+    ) -> DataFrame:
         totals = edges.groupBy("src").agg(*(F.sum(name).alias(f"_all_{name}") for name in names))
         if self._sharded:
             totals = totals.withColumn(_SHARD, self._each_shard("src"))
         shares = {name: F.try_divide(name, f"_all_{name}") for name in names}
-        return edges.join(totals.hint("merge"), keys).withColumns(shares).select(*edges.columns)
+        joined = arranged.join(totals.hint("merge"), keys, "left")
+        return joined.withColumns(shares).select(*arranged.columns)
 
     def _shards(self, vertex: str) -> Column:
         shards = F.lit(1)

@@ -4,12 +4,13 @@ A step must read its input once. Several steps then chain into one plan of linea
 as one query, so the state goes to shared storage only between such blocks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.plans.scratch import Scratch, Stored
+from graphtables.plans.skew import skew_join, union_all
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -52,3 +53,22 @@ def until_stable(scratch: Scratch, state: DataFrame, step: Step, **metrics: Colu
         saved = scratch.store(block, saved, active=F.count_if(ACTIVE), **metrics)
         state = saved.rows
     return saved
+
+
+def until_each_stable(
+    scratch: Scratch, state: DataFrame, step: Step, keys: Sequence[str]
+) -> DataFrame:
+    """As `until_stable`, for many independent computations that `keys` tell apart.
+
+    One without an `ACTIVE` row is set aside at the next checkpoint, so the few that take long do
+    not carry all the others along. The result is kept beyond the life of `scratch`.
+    """
+    finished = []
+    while True:
+        saved = scratch.store(chain(state, step, OPEN_BLOCK), active=F.count_if(ACTIVE))
+        rows = scratch.keep(saved)
+        if not saved.metrics["active"]:
+            return union_all([*finished, rows])
+        running = rows.where(ACTIVE).select(*keys).distinct()
+        finished.append(skew_join(rows, running, keys, "left_anti"))
+        state = skew_join(rows, running, keys, "left_semi")
