@@ -19,7 +19,7 @@ from graphtables.plans.loops import ACTIVE, until_each_stable
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, top_k, union_all
 
-HUBS = 12
+HUBS = 16
 
 # Stands for an infinite cost: above any real one, with room to add to it.
 _FAR = 2**62
