@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtables.datasets import cost_graph, link_graph
+from graphtables.operators.numbering import Numbering
 from graphtables.operators.paths import cost_relaxation, resolve_source, seed, zero_cost
 from graphtables.operators.ranking import RESET_PROB, Transitions, check_settings
-from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, Step, chain
+from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, chain
 from graphtables.plans.scratch import Scratch
 from graphtables.sources.snapshots import Snapshot, SnapshotStore
 
@@ -72,9 +73,10 @@ def rank_articles(
         raise ValueError(f"the save in {output_dir} is already past iteration {max_iter}")
     stop = max_iter if stop_after is None else min(stop_after, max_iter)
     if progress.iteration < stop:
+        numbering = Numbering(link_graph(spark, input_dir))
         with Scratch(spark) as scratch:
-            transitions = Transitions(scratch, link_graph(spark, input_dir), {"rank": None})
-            numbering, step = transitions.numbering, transitions.step({"rank": reset_prob})
+            transitions = Transitions(scratch, numbering, {"rank": None})
+            step = transitions.step({"rank": reset_prob})
             while progress.iteration < stop:
                 times = min(save_every, stop - progress.iteration)
                 state = numbering.encode(progress.state()) if progress.last else transitions.start()

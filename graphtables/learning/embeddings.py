@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import repeatable_sum, sum_of
 from graphtables.graph import Graph
-from graphtables.operators.structure import edge_ends, undirected_edges
+from graphtables.operators.structure import drop_orphan_edges, edge_ends, undirected
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import repeat
 from graphtables.plans.scratch import Scratch
@@ -35,7 +35,8 @@ def embed_vertices(
     diagonal = F.lit(dimensions**-0.5)
     units = [F.coalesce(F.try_divide(axis, "length"), diagonal).alias(axis) for axis in axes]
     with Scratch(graph.spark) as scratch:
-        arcs = scratch.store(undirected_edges(graph).withColumn("share", F.lit(1.0)))
+        edges = drop_orphan_edges(graph).edges
+        arcs = scratch.store(undirected(edges).withColumn("share", F.lit(1.0)))
         layout = EdgeLayout(scratch, arcs, edge_ends(arcs.rows), normalize=["share"])
 
         def smooth(vectors: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
-from graphtables.operators.structure import undirected_edges
+from graphtables.operators.numbering import Numbering
+from graphtables.operators.structure import undirected
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import ACTIVE, repeat, until_stable
 from graphtables.plans.scratch import Scratch, materialize
@@ -16,7 +17,7 @@ from graphtables.plans.skew import skew_join, with_group_size
 
 
 def neighbour_counts(arcs: DataFrame) -> DataFrame:
-    """`id, neighbours` from the result of `undirected_edges`."""
+    """`id, neighbours` from `undirected` edges."""
     return arcs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
 
 
@@ -29,15 +30,17 @@ def label_communities(graph: Graph, max_iter: int = 5) -> DataFrame:
     if max_iter < 0:
         raise ValueError(f"max_iter must not be negative, not {max_iter}")
     winner = F.min(F.struct(-F.col("count"), "community"))["community"].alias("community")
+    numbering = Numbering(graph, ordered=True)
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(undirected_edges(graph)), graph.ids())
+        layout = EdgeLayout(scratch, scratch.store(undirected(numbering.edges)), numbering.ids)
 
         def vote(labels: DataFrame) -> DataFrame:
             tally = layout.send(labels).groupBy(receiver(), "community").count()
             return tally.groupBy("id").agg(winner)
 
-        start = graph.ids().withColumn("community", F.col("id"))
-        return with_group_size(scratch.keep(repeat(scratch, start, vote, max_iter)), "community")
+        start = layout.ids.withColumn("community", F.col("id"))
+        labels = scratch.keep(repeat(scratch, start, vote, max_iter))
+    return numbering.decode(with_group_size(labels, "community"), "community")
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -50,9 +53,10 @@ def core_numbers(graph: Graph) -> DataFrame:
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
     h_index = F.max(F.least("core", "at_least"))
     lowered = h_index < F.max(F.when(F.col("own"), F.col("core")))
+    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        arcs = scratch.store(undirected_edges(graph))
-        layout = EdgeLayout(scratch, arcs, graph.ids())
+        arcs = scratch.store(undirected(numbering.edges))
+        layout = EdgeLayout(scratch, arcs, numbering.ids)
 
         def lower(cores: DataFrame) -> DataFrame:
             return (
@@ -66,11 +70,12 @@ def core_numbers(graph: Graph) -> DataFrame:
 
         start = neighbour_counts(arcs.rows).toDF("id", "core")
         cores = scratch.keep(until_stable(scratch, start, lower))
-    return graph.ids().join(cores, "id", "left").select("id", F.zeroifnull("core").alias("core"))
+    everyone = numbering.ids.join(cores, "id", "left")
+    return numbering.decode(everyone.select("id", F.zeroifnull("core").alias("core")))
 
 
 def triangles(arcs: DataFrame) -> DataFrame:
-    """`a, b, c` once for each triangle in the result of `undirected_edges`.
+    """`a, b, c` once for each triangle in `undirected` edges.
 
     Each edge is pointed at its better-connected end. No vertex then has more than sqrt(2E) edges
     leaving it, hubs least of all, so those lists are safe to gather and to intersect.
@@ -92,12 +97,12 @@ def triangle_counts(graph: Graph) -> DataFrame:
 
     `clustering` is the share of its pairs of neighbours that are joined; null with fewer than two.
     """
-    arcs = materialize(undirected_edges(graph))
+    numbering = Numbering(graph)
+    arcs = materialize(undirected(numbering.edges))
     corners = triangles(arcs).select(F.explode(F.array("a", "b", "c")).alias("id"))
     neighbour_pairs = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
-    return (
-        graph.ids()
-        .join(neighbour_counts(arcs), "id", "left")
+    return numbering.decode(
+        numbering.ids.join(neighbour_counts(arcs), "id", "left")
         .join(corners.groupBy("id").agg(F.count("*").alias("triangles")), "id", "left")
         .fillna(0, ["neighbours", "triangles"])
         .withColumn("clustering", F.try_divide("triangles", neighbour_pairs))

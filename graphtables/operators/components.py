@@ -26,7 +26,7 @@ def connected_components(graph: Graph) -> DataFrame:
     """
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.edges())
+        edges = scratch.store(numbering.merged_edges())
         levels = [_lowest_nearby(edges, numbering.ids)]
         while levels[-1].metrics["active"]:
             edges = scratch.store(_contract(edges.rows, levels[-1].rows.drop(ACTIVE)), edges)
@@ -57,7 +57,7 @@ def strong_components(graph: Graph) -> DataFrame:
     numbering = Numbering(graph)
     upstream, downstream = F.col("upstream"), F.col("downstream")
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.edges().where(F.col("src") != F.col("dst")))
+        edges = scratch.store(numbering.merged_edges().where(F.col("src") != F.col("dst")))
         all_edges = scratch.keep(edges)
         found = [numbering.ids.withColumn("group", _hashed_id())]
         while edges.count:

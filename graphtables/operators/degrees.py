@@ -1,8 +1,6 @@
 """Counting the edges at each vertex."""
 
-from typing import Literal
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph, VertexId
@@ -58,10 +56,11 @@ def degree_distribution(graph: Graph) -> DataFrame:
     return histogram.withColumn("at_least", F.sum("vertices").over(from_the_top))
 
 
-def busiest_vertex(
-    graph: Graph, by: Literal["in_degree", "out_degree"], other_than: VertexId | None = None
-) -> VertexId | None:
-    """The vertex with the highest degree, then the lowest id; None if there is none."""
-    candidates = degrees(graph).where(~F.col("id").eqNullSafe(graph.id_literal(other_than)))
-    leader = candidates.orderBy(F.desc(by), "id").first()
+def busiest_vertex(ids: DataFrame, edges: DataFrame, end: str, copies: Column) -> VertexId | None:
+    """Of `ids`, the one that is the `end` of the most edges, then the lowest; None if there is none.
+
+    Each edge row counts `copies` times.
+    """
+    counts = edges.groupBy(F.col(end).alias("id")).agg(F.sum(copies).alias("edges"))
+    leader = ids.join(counts, "id", "left").orderBy(F.desc_nulls_last("edges"), "id").first()
     return leader["id"] if leader else None

@@ -1,51 +1,59 @@
-"""Numbers that stand in for string ids while a loop runs."""
+"""Numbers that stand in for string ids while an algorithm runs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from graphtables.graph import Graph
-from graphtables.operators.structure import merged_edges, one_row_per, rename_ends
+from graphtables.graph import Graph, VertexId
+from graphtables.operators.structure import drop_orphan_edges, one_row_per, rename_ends
 from graphtables.plans.scratch import materialize
+from graphtables.plans.skew import skew_join
 
 
 class Numbering:
-    """A graph's vertices under unique integers; integer ids simply stay as they are.
+    """A graph's vertex `ids` and its non-orphan `edges`, with unique integers in place of ids.
 
     Steps that join and group on integers run nearly twice as fast as on strings, and shuffle less.
     The joins that number the edges' ends replace those that would drop the orphans anyway.
+    `ordered` numbers compare as their ids do, at the price of a sort. Integer ids stay as they are.
     """
 
-    def __init__(self, graph: Graph) -> None:
-        self._graph = graph
-        self._numbers = None
+    def __init__(self, graph: Graph, ordered: bool = False) -> None:
+        self._graph, self._numbers = graph, None
         if isinstance(graph.id_type, StringType):
+            ids = graph.ids().orderBy("id") if ordered else graph.ids()
             # Stored at once, because a recomputation could hand out the numbers differently.
-            numbered = graph.ids().withColumn("_number", F.monotonically_increasing_id())
-            self._numbers = materialize(numbered)
-
-    @property
-    def ids(self) -> DataFrame:
-        """The numbers of all vertices, as `id`."""
-        if self._numbers is None:
-            return self._graph.ids()
-        return self._numbers.select(F.col("_number").alias("id"))
-
-    def edges(self, **properties: Column) -> DataFrame:
-        """The graph's `merged_edges`, between numbers."""
-        if self._numbers is None:
-            return merged_edges(self._graph, **properties)
-        return one_row_per(rename_ends(self._graph.edges, self._numbers), ["src", "dst"], properties)
+            self._numbers = materialize(ids.withColumn("number", F.monotonically_increasing_id()))
+            self.ids = self._numbers.select(F.col("number").alias("id"))
+            self.edges = rename_ends(graph.edges, self._numbers)
+        else:
+            self.ids, self.edges = graph.ids(), drop_orphan_edges(graph).edges
+
+    def merged_edges(self, **properties: Column) -> DataFrame:
+        """One edge per `src, dst` pair; each keyword gives the aggregate for a property."""
+        return one_row_per(self.edges, ["src", "dst"], properties)
+
+    def number_of(self, vertex: VertexId) -> int:
+        """The number of one vertex; raises `ValueError` if it is not in the graph."""
+        found = self.encode(self._graph.ids().where(F.col("id") == self._graph.id_literal(vertex)))
+        row = found.first()
+        if row is None:
+            raise ValueError(f"{vertex!r} is not a vertex of the graph")
+        return row["id"]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each vertex's `id` by its number."""
-        if self._numbers is None:
-            return rows
-        return rows.join(self._numbers, "id").withColumn("id", F.col("_number")).select(*rows.columns)
+        return self._translate(rows, ["id"], "id", "number")
+
+    def decode(self, rows: DataFrame, *further: str) -> DataFrame:
+        """Replace the numbers in `id` and in the `further` columns by the ids they stand for."""
+        return self._translate(rows, ["id", *further], "number", "id")
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Replace each number in `id` by the id that it stands for."""
+    def _translate(self, rows: DataFrame, columns: list[str], old: str, new: str) -> DataFrame:
         if self._numbers is None:
             return rows
-        named = rows.withColumnRenamed("id", "_number").join(self._numbers, "_number")
-        return named.select(*rows.columns)
+        for column in columns:
+            dictionary = self._numbers.select(old, new).toDF(column, "_new")
+            joined = skew_join(rows, dictionary, column, "left")
+            rows = joined.withColumn(column, F.col("_new")).select(*rows.columns)
+        return rows

@@ -1,4 +1,4 @@
-"""Cheapest costs for as many origins as the graph has vertices."""
+"""Cheapest costs between many pairs of vertices at once, estimated or exact."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from graphtables.operators.landmarks import landmark_seeds
 from graphtables.operators.paths import (
     cost_type,
     costs_out_and_back,
-    is_usable,
     store_cheapest_edges,
     zero_cost,
 )
@@ -26,24 +25,6 @@ _FAR = 2**62
 _ANSWER = ("src", "dst", "best_cost")
 
 
-def reach_within_budget(graph: Graph, budget: float, weight: str = "weight") -> DataFrame:
-    """`id, reached, total_cost`: how many other vertices lie within `budget`, and at what sum.
-
-    Every vertex searches its own surroundings, so the work follows the sum of `reached`.
-    """
-    affordable = graph.where_edges((F.col(weight) <= budget) | ~is_usable(weight))
-    further = F.col("cost") + F.col("weight")
-    start = {"origin": F.col("id"), "cost": zero_cost(graph, weight), ACTIVE: F.lit(True)}
-    with Scratch(graph.spark) as scratch:
-        edges = store_cheapest_edges(scratch, affordable, weight)
-        layout = EdgeLayout(scratch, edges, graph.ids(), pinned=False)
-        search = Relaxation(layout, {"cost": further}, keys=["origin"], where=further <= budget)
-        within = until_each_stable(scratch, graph.ids().withColumns(start), search.step, ["origin"])
-    return within.groupBy(F.col("origin").alias("id")).agg(
-        (F.count("*") - 1).alias("reached"), F.sum("cost").alias("total_cost")
-    )
-
-
 def estimate_pair_costs(
     graph: Graph, pairs: DataFrame, landmarks: DataFrame, weight: str = "weight"
 ) -> DataFrame:
@@ -107,7 +88,7 @@ def _cheapest(answers: list[DataFrame]) -> DataFrame:
 
 def _best_connected(edges: Stored, count: int) -> DataFrame:
     """`id` of the vertices with the most ways in and out, numbered from 0 as `landmark`."""
-    passages = F.count_if("forward").cast("double") * F.count_if(~F.col("forward"))
+    passages = (F.count_if("forward") + 1.0) * (F.count_if(~F.col("forward")) + 1.0)
     scored = both_ways(edges.rows).groupBy("src").agg(passages).toDF("id", "passages")
     leaders = top_k(scored, [F.desc("passages"), "id"], count)
     return leaders.select((F.col("position") - 1).alias("landmark"), "id")

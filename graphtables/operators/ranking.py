@@ -19,8 +19,8 @@ from graphtables.functions.scalars import any_of, comparable, total
 from graphtables.graph import Graph, VertexId, reverse
 from graphtables.operators.degrees import busiest_vertex
 from graphtables.operators.numbering import Numbering
-from graphtables.operators.paths import is_usable, seed
-from graphtables.operators.structure import drop_orphan_edges, require_vertex
+from graphtables.operators.paths import is_usable
+from graphtables.operators.structure import drop_orphan_edges
 from graphtables.plans.layout import EdgeLayout, own, receiver
 from graphtables.plans.loops import COUNTED_BLOCK, Step, chain, repeat
 from graphtables.plans.scratch import Scratch, Stored
@@ -53,15 +53,21 @@ class Transitions:
     holds vertex numbers, which `numbering` turns back into ids.
     """
 
-    def __init__(self, scratch: Scratch, graph: Graph, weights: Mapping[str, str | None]) -> None:
+    def __init__(
+        self, scratch: Scratch, numbering: Numbering, weights: Mapping[str, str | None]
+    ) -> None:
         self._shares = {rank: f"share_{weight or ''}" for rank, weight in weights.items()}
         totals = {self._shares[rank]: _total_weight(weight) for rank, weight in weights.items()}
         unusable = F.count_if(any_of(map(F.isnan, totals)))
-        self.numbering = Numbering(graph)
-        edges = scratch.store(self.numbering.edges(**totals), unusable=unusable)
+        edges = scratch.store(numbering.merged_edges(**totals), unusable=unusable)
         if edges.metrics["unusable"]:
             raise ValueError("some edges have a null, NaN or negative weight")
-        self._layout = EdgeLayout(scratch, edges, self.numbering.ids, normalize=list(totals))
+        self._layout = EdgeLayout(scratch, edges, numbering.ids, normalize=list(totals))
+        self._ids, self._edges = numbering.ids, edges.rows
+
+    def most_linked(self, rank: str) -> int | None:
+        """The vertex with the most incoming edges, weighted as for `rank`; then the lowest."""
+        return busiest_vertex(self._ids, self._edges, "dst", F.col(self._shares[rank]))
 
     def start(self, rank: Column | None = None) -> DataFrame:
         """Every vertex `id` with `rank`, by default 1, in all rank columns."""
@@ -140,11 +146,12 @@ def pageranks(
     """
     check_settings([reset_prob], [max_iter])
     sums = {name: F.sum(name) for name in weights}
+    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, graph, weights)
+        transitions = Transitions(scratch, numbering, weights)
         step = transitions.step(dict.fromkeys(weights, reset_prob))
         ranks = repeat(scratch, transitions.start(), step, max_iter, **sums)
-        named = transitions.numbering.decode(scratch.keep(ranks))
+        named = numbering.decode(scratch.keep(ranks))
     return named.withColumns({name: scaled(ranks, name) for name in weights})
 
 
@@ -170,8 +177,9 @@ def pagerank_sweep(
     stops = sorted(set(max_iters))
     sums = {name: F.sum(name) for name in columns}
     results = []
+    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, graph, dict.fromkeys(columns))
+        transitions = Transitions(scratch, numbering, dict.fromkeys(columns))
         step = transitions.step(columns)
         state, done = transitions.start(), 0
         for stop_no, stop in enumerate(stops, start=1):
@@ -187,7 +195,7 @@ def pagerank_sweep(
                 )
                 for i, (name, p) in enumerate(columns.items())
             ]
-            results.append(transitions.numbering.decode(state).select(F.inline(F.array(*settings))))
+            results.append(numbering.decode(state).select(F.inline(F.array(*settings))))
     return union_all(results)
 
 
@@ -202,17 +210,16 @@ def personalized_pagerank(
     By default the source is the vertex with the most incoming edges.
     """
     check_settings([reset_prob], [max_iter])
-    if source is None:
-        source = busiest_vertex(graph, "in_degree")
-    else:
-        require_vertex(graph, source)
+    numbering = Numbering(graph, ordered=True)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, graph, {"rank": None})
-        number = F.lit(transitions.numbering.encode(seed(graph, source)).agg(F.min("id")).first()[0])
+        transitions = Transitions(scratch, numbering, {"rank": None})
+        number = F.lit(
+            transitions.most_linked("rank") if source is None else numbering.number_of(source)
+        )
         step = transitions.step({"rank": reset_prob}, restart_at=number)
         start = transitions.start((F.col("id") == number).cast("double"))
         ranks = repeat(scratch, start, step, max_iter, rank=F.sum("rank"))
-        named = transitions.numbering.decode(scratch.keep(ranks))
+        named = numbering.decode(scratch.keep(ranks))
     return named.select("id", scaled(ranks, "rank", to=1).alias("score"))
 
 
@@ -229,8 +236,9 @@ def converged_pagerank(
         "change": F.max(change),
         "relative_change": F.max(change / F.col("rank")),
     }
+    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, graph, {"rank": None})
+        transitions = Transitions(scratch, numbering, {"rank": None})
         step = transitions.step({"rank": reset_prob})
         last_step = transitions.step({"rank": reset_prob}, remember={"before": "rank"})
 
@@ -244,7 +252,7 @@ def converged_pagerank(
         while _error_bound(ranks, reset_prob) > tolerance / (2 + tolerance):
             ranks = advance(state, replaces=ranks)
             state = ranks.rows
-        named = transitions.numbering.decode(scratch.keep(ranks))
+        named = numbering.decode(scratch.keep(ranks))
     return named.select("id", scaled(ranks, "rank").alias("pagerank"))
 
 
@@ -289,7 +297,7 @@ def hubs_and_authorities(graph: Graph, max_iter: int = MAX_ITER) -> DataFrame:
 
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.edges(share=F.count("*")))
+        edges = scratch.store(numbering.merged_edges(share=F.count("*")))
         along, against = EdgeLayout(scratch, edges), EdgeLayout(scratch, edges.derive(reverse))
         passes = [along, *[against, along] * (max_iter - 1)]
         scores, authorities = numbering.ids.withColumn("score", F.lit(1.0)), None

@@ -47,6 +47,8 @@ def approx_heavy_targets(edges: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(dst, {tracked})").alias("sketch"),
             F.count("*").alias("edges"),
         )
+        # A constant key gives no row at all for no edges, where the merge would have no sketch.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("edges").alias("edges"),

@@ -27,12 +27,12 @@ def simple_edges(graph: Graph, **properties: Column) -> DataFrame:
     return merged_edges(graph.where_edges(F.col("src") != F.col("dst")), **properties)
 
 
-def undirected_edges(graph: Graph) -> DataFrame:
-    """`src, dst` once in each direction for every two different vertices that an edge joins."""
-    ordered = graph.edges.where(F.col("src") != F.col("dst")).select(
+def undirected(edges: DataFrame) -> DataFrame:
+    """`src, dst` once in each direction for every two different ends that an edge joins."""
+    ordered = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     )
-    return both_ways(merged_edges(graph.with_edges(ordered))).drop("forward")
+    return both_ways(ordered.distinct()).drop("forward")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

@@ -1,99 +1,88 @@
 """Exact friend-of-friend suggestions that do not pair up all the friends of a hub.
 
-Friends shared through an ordinary person are counted by a join, which is small because that
-person has few friends. Popular friends are counted per *circle*, the people who have the very same
-popular friends: two people share as many popular friends as their circles do. A candidate who
-shares only popular friends ranks by that number and then by id, alike for the whole circle. So each
-circle has one ranked list, and a person needs only enough of its head to get past their own friends.
+Friends shared through ordinary people are counted by a join. The most popular people, the hubs,
+are left out of it. Instead everyone gets a bit mask of the hubs that they are friends with, and two
+people share as many hubs as their masks share bits.
+
+That leaves the candidates who share nothing but hubs. Such a candidate is a friend of the least
+popular hub they share, and scores by the bits of that hub and the more popular ones. All people who
+agree in those bits rank that hub's friends alike, so one list serves them all, and each reads only
+far enough to get past their own friends. The biggest hub thus has one list, the next at most two.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
 from graphtables.operators.cohesion import neighbour_counts
-from graphtables.operators.structure import undirected_edges
-from graphtables.plans.scratch import Scratch
+from graphtables.operators.numbering import Numbering
+from graphtables.operators.structure import undirected
+from graphtables.plans.scratch import materialize
 from graphtables.plans.skew import join_list_heads, skew_join, top_k, union_all
 
-POPULAR_ABOVE = 128
+POPULAR_ABOVE = 1000
+
+# One hub per bit of a non-negative 64-bit mask. Any further ones are counted by the join.
+_MAX_HUBS = 63
 
 
 def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_ABOVE) -> DataFrame:
     """`id, position, candidate, shared_friends`: each vertex's `k` best non-neighbours.
 
     Candidates rank by shared neighbours, then by id; edge direction is ignored. `popular_above` is
-    the degree above which a neighbour is counted by circles. It changes the work, not the result.
+    the degree above which a vertex may count as a hub. It changes the work, not the result.
     """
-    with Scratch(graph.spark) as scratch:
-        arcs = scratch.result(undirected_edges(graph))
-        degrees = neighbour_counts(arcs)
-        is_popular = F.col("neighbours") > popular_above
-        popular = scratch.store(degrees.where(is_popular).select(F.col("id").alias("src")))
-        ordinary = skew_join(arcs, scratch.keep(popular), "src", "left_anti")
-        shared = (
-            ordinary.toDF("via", "id")
-            .join(ordinary.toDF("via", "candidate"), "via")
-            .select("id", "candidate", F.lit(1).alias("shared_friends"))
-        )
-        if popular.count:
-            fans = skew_join(arcs, popular.rows, "src", "left_semi").toDF("via", "id")
-            members, overlaps = _circles(scratch, fans, degrees, popular_above)
-            shared = _sum_per_pair(union_all([shared, _shortlists(members, overlaps, k)]))
-            shared = _add_popular_friends(shared, members, overlaps)
-        else:
-            shared = _sum_per_pair(shared)
-    strangers = shared.where(F.col("id") != F.col("candidate")).join(
-        arcs.toDF("id", "candidate"), ["id", "candidate"], "left_anti"
-    )
+    numbering = Numbering(graph, ordered=True)
+    arcs = materialize(undirected(numbering.edges))
+    degrees = neighbour_counts(arcs)
+    popular = degrees.where(F.col("neighbours") > popular_above).orderBy(F.desc("neighbours"), "id")
+    hubs = [row["id"] for row in popular.take(_MAX_HUBS)]
+
+    ordinary = arcs.where(~F.col("src").isin(hubs))
+    wedges = skew_join(ordinary.toDF("via", "id"), ordinary.toDF("via", "candidate"), "via")
+    evidence = [wedges, arcs.toDF("id", "candidate").withColumn("are_friends", F.lit(True))]
+    if hubs:
+        bit = F.lit([1 << i for i in range(len(hubs))])[F.array_position(F.lit(hubs), arcs.src) - 1]
+        fans = arcs.where(F.col("src").isin(hubs)).select("dst", bit).toDF("id", "bit")
+        masks = materialize(fans.groupBy("id").agg(F.bit_or("bit").alias("mask")))
+        evidence.append(_shortlists(fans.join(masks, "id"), degrees, k))
+        strangers = _add_shared_hubs(_strangers(evidence), masks)
+    else:
+        strangers = _strangers(evidence)
     best = top_k(strangers, [F.desc("shared_friends"), "candidate"], k, per=["id"])
-    return best.select("id", "position", "candidate", "shared_friends")
+    return numbering.decode(best.select("id", "position", "candidate", "shared_friends"), "candidate")
 
 
-def _sum_per_pair(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("id", "candidate").agg(F.sum("shared_friends").alias("shared_friends"))
-
+def _strangers(evidence: list[DataFrame]) -> DataFrame:
+    """The pairs who are not friends, with the number of ordinary friends that they share."""
+    return (
+        union_all(evidence)
+        .where(F.col("id") != F.col("candidate"))
+        .groupBy("id", "candidate")
+        .agg(F.count("via").alias("shared_friends"), F.count("are_friends").alias("are_friends"))
+        .where(F.col("are_friends") == 0)
+    )
 
-def _circles(
-    scratch: Scratch, fans: DataFrame, degrees: DataFrame, popular_above: int
-) -> tuple[DataFrame, DataFrame]:
-    """`id, neighbours, circle` for each fan, and `circle, other, overlap` for circles that meet.
 
-    Only ordinary people, whose lists are short, gather their popular friends to find their like.
-    A popular person is a circle alone. A circle is named after its least member.
-    """
-    is_popular = F.col("neighbours") > popular_above
-    signature = F.struct(
-        F.when(is_popular, F.col("id")).alias("alone"),
-        F.sort_array(F.collect_list(F.when(~is_popular, F.col("via")))).alias("popular_friends"),
-    )
-    signed = skew_join(fans, degrees, "id").groupBy("id", "neighbours").agg(signature.alias("kind"))
-    names = signed.groupBy("kind").agg(F.min("id").alias("circle"))
-    members = scratch.result(skew_join(signed, names, "kind").drop("kind"))
-
-    namesakes = members.where(F.col("id") == F.col("circle")).select("id")
-    followed = skew_join(fans, namesakes, "id", "left_semi").select("via", "id")
-    meetings = skew_join(followed.toDF("via", "circle"), followed.toDF("via", "other"), "via")
-    overlaps = meetings.groupBy("circle", "other").agg(F.count("*").alias("overlap"))
-    return members, scratch.result(overlaps)
-
-
-def _shortlists(members: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
-    """Every `id, candidate` that popular friends alone could lift into the first `k`."""
-    needs = members.select("id", "circle", (F.col("neighbours") + k + 1).alias("depth"))
-    deepest = needs.groupBy("circle").agg(F.max("depth").alias("depth"))
-    others = members.select(F.col("circle").alias("other"), F.col("id").alias("candidate"))
-    lists = join_list_heads(
-        skew_join(overlaps, deepest, "circle"), others, ["other"], ["candidate"], "depth"
+def _shortlists(fans: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+    """Every `id, candidate` that shared hubs alone could lift into the first `k`."""
+    bit = F.col("bit")
+    asking = fans.select("id", bit, F.col("mask").bitwiseAND(bit + (bit - 1)).alias("prefix"))
+    lists = asking.select("bit", "prefix").distinct()
+    entries = skew_join(fans.withColumnRenamed("id", "candidate"), lists, "bit").select(
+        "prefix", "candidate", _shared_bits("prefix", "mask").alias("score")
     )
-    heads = join_list_heads(needs, lists, ["circle"], [F.desc("overlap"), "candidate"], "depth")
-    return heads.select("id", "candidate", F.lit(0).alias("shared_friends"))
+    requests = asking.join(degrees, "id").withColumn("depth", F.col("neighbours") + k + 1)
+    heads = join_list_heads(requests, entries, ["prefix"], [F.desc("score"), "candidate"], "depth")
+    return heads.select("id", "candidate")
+
+
+def _add_shared_hubs(pairs: DataFrame, masks: DataFrame) -> DataFrame:
+    pairs = skew_join(pairs, masks, "id", "left")
+    pairs = skew_join(pairs, masks.toDF("candidate", "other_mask"), "candidate", "left")
+    shared_hubs = F.zeroifnull(_shared_bits("mask", "other_mask"))
+    return pairs.withColumn("shared_friends", F.col("shared_friends") + shared_hubs)
 
 
-def _add_popular_friends(shared: DataFrame, members: DataFrame, overlaps: DataFrame) -> DataFrame:
-    circles = members.select("id", "circle")
-    shared = skew_join(shared, circles, "id", "left")
-    shared = skew_join(shared, circles.toDF("candidate", "other"), "candidate", "left")
-    shared = skew_join(shared, overlaps, ["circle", "other"], "left")
-    both_kinds = F.col("shared_friends") + F.zeroifnull("overlap")
-    return shared.select("id", "candidate", both_kinds.alias("shared_friends"))
+def _shared_bits(mask: str, other: str) -> Column:
+    return F.bit_count(F.col(mask).bitwiseAND(F.col(other)))

@@ -27,8 +27,8 @@ class EdgeLayout:
 
     The arranged edges are cached, so a step shuffles only pre-aggregated messages, and a lost
     executor's share is rebuilt from the stored table. A hub is a source with more edges than an
-    average partition holds; its edges are split into shards by `dst`, and its state is copied to
-    each shard. Merge parallel edges first, since they all fall into one shard.
+    average partition holds; its edges are split into shards by the column `salt`, and its state is
+    copied to each shard. The default, `dst`, suits edges whose parallel ones have been merged.
 
     Each id in `anchors` gets an extra self-loop with null properties. It carries a vertex's own
     state to where its messages are merged, so a step is one join and one aggregation, with no
@@ -46,6 +46,7 @@ class EdgeLayout:
         anchors: DataFrame | None = None,
         normalize: Sequence[str] = (),
         pinned: bool = True,
+        salt: str = "dst",
     ) -> None:
         self._hubs = _hubs_by_shard_count(edges)
         self._sharded = bool(self._hubs) or not pinned
@@ -55,8 +56,9 @@ class EdgeLayout:
             loops = anchors.select("id", "id", F.lit(True)).toDF("src", "dst", ANCHOR)
             arranged = union_all([arranged, loops])
         if self._sharded:
-            salt = F.pmod(F.hash("dst"), self._shards("src"))
-            arranged = arranged.withColumn(_SHARD, F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salt))
+            salted = F.pmod(F.xxhash64(salt), self._shards("src")).cast("int")
+            shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salted)
+            arranged = arranged.withColumn(_SHARD, shard)
         if pinned:
             arranged = arranged.repartition(_shuffle_partitions(arranged), *keys)
         if normalize:

@@ -10,7 +10,7 @@ from graphtables.datasets import (
     raw_valued_graph,
     social_graph,
 )
-from graphtables.operators import audit, components, degrees, paths, sketches, structure
+from graphtables.operators import audit, components, degrees, depth, sketches, structure
 from graphtables.plans.skew import union_all
 from graphtables.queries import sql
 from graphtables.sources.tables import read_table
@@ -213,8 +213,7 @@ FROM members"""
 
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links each article lies from the most linked one, and by way of which article."""
-    graph = link_graph(spark, data_dir)
-    return paths.breadth_first_tree(graph, degrees.busiest_vertex(graph, "in_degree"))
+    return depth.breadth_first_tree(link_graph(spark, data_dir))
 
 
 LINK_DEPTH_SQL = f"""

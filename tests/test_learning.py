@@ -15,7 +15,7 @@ from graphtables.learning.embeddings import embed_vertices
 from graphtables.learning.regression import LinearModels
 from graphtables.learning.relationships import predict_relationships
 from graphtables.operators.social import friendships
-from graphtables.operators.structure import simple_edges, undirected_edges
+from graphtables.operators.structure import simple_edges, undirected
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, graph_of, table
 
@@ -73,7 +73,8 @@ def test_friendships_outscore_follows_and_never_depend_on_the_own_type(social):
 
 def test_embeddings_bring_held_out_friends_together(spark, social):
     rng = random.Random(15)
-    friends = sorted((a, b) for a, b in undirected_edges(friendships(social)).collect() if a < b)
+    arcs = undirected(simple_edges(friendships(social))).collect()
+    friends = sorted((a, b) for a, b in arcs if a < b)
     held_out = set(rng.sample(friends, len(friends) // 10))
     seen = social.with_edges(table(spark, sorted(set(friends) - held_out), "src string, dst string"))
     vectors = by_id(embed_vertices(seen), "embedding")

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from graphtables import Graph
-from graphtables.operators import landmarks, pairs, paths, reports, walks
+from graphtables.operators import landmarks, pairs, paths, reach, reports, walks
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, graph_of, table
 
@@ -82,9 +82,11 @@ def test_betweenness_matches_listing_all_paths(spark, as_on_a_cluster):
     assert max(found.values()) > 0
 
 
-def test_reach_within_a_budget_matches_dijkstra(spark, as_on_a_cluster):
+@pytest.mark.parametrize("hub_above", [6, 1000], ids=["with_hubs", "without"])
+def test_reach_within_a_budget_matches_dijkstra(spark, as_on_a_cluster, hub_above):
     ids, edges = brute_force.messy_graph(seed=3)
-    found = by_id(pairs.reach_within_budget(graph_of(spark, ids, edges), 6), "reached", "total_cost")
+    result = reach.reach_within_budget(graph_of(spark, ids, edges), 6, hub_above=hub_above)
+    found = by_id(result, "reached", "total_cost")
     for source in ids:
         within = [cost for cost in brute_force.costs(ids, edges, source).values() if cost <= 6]
         assert found[source] == (len(within) - 1, sum(within))
