@@ -19,33 +19,31 @@ def predict_ages(graph: Graph, folds: int = 3) -> DataFrame:
     """
     fold = fold_of(folds, "id")
     people = graph.vertices.select("id", known_age().alias("known_age"), fold.alias("fold"))
-    labelled = people.where(F.col("known_age").isNotNull())
+    has_age = F.col("known_age").isNotNull()
     contacts = (
         both_ways(graph.edges.where(F.col("src") != F.col("dst")))
         .groupBy(F.col("dst").alias("id"), "src")
         .agg(F.bool_or(F.col("relationship").eqNullSafe(FRIEND)).alias("is_friend"))
     )
-    evidence = materialize(skew_join(contacts, labelled.toDF("src", "age", "fold"), "src").drop("src"))
+    evidence = skew_join(contacts, people.where(has_age).toDF("src", "age", "fold"), "src")
+    # View i leaves out the contacts in fold i, so the last view has them all.
+    views = F.array(*(_summary(F.col("fold") != view) for view in range(folds + 1))).alias("views")
+    people = materialize(people.join(evidence.groupBy("id").agg(views), "id", "left"))
 
-    model = each_model_but(F.col("fold"), folds)
-    masked = _summarise(evidence.withColumn("model", model), "id", "model")
-    examples = labelled.withColumn("model", model).join(masked, ["id", "model"], "left")
+    examples = people.where(has_age).withColumn("model", each_model_but(F.col("fold"), folds))
     models = LinearModels(_features(), folds)
-    models.fit(examples, F.col("known_age"))
+    models.fit(examples.withColumn("seen", F.col("views")[F.col("model")]), F.col("known_age"))
 
     plausible = F.least(F.greatest(models.predict(), F.lit(MIN_AGE)), F.lit(MAX_AGE))
-    return (
-        people.withColumnRenamed("fold", "model")
-        .join(_summarise(evidence, "id"), "id", "left")
-        .select("id", "known_age", plausible.alias("predicted_age"))
-    )
+    scored = people.withColumns({"model": F.col("fold"), "seen": F.col("views")[folds]})
+    return scored.select("id", "known_age", plausible.alias("predicted_age"))
 
 
-def _summarise(evidence: DataFrame, *keys: str) -> DataFrame:
+def _summary(visible: Column) -> Column:
     """The median keeps a count per distinct age, so it stays small for any number of friends."""
-    friend_age = F.when(F.col("is_friend"), F.col("age"))
-    other_age = F.when(~F.col("is_friend"), F.col("age"))
-    return evidence.groupBy(*keys).agg(
+    friend_age = F.when(visible & F.col("is_friend"), F.col("age"))
+    other_age = F.when(visible & ~F.col("is_friend"), F.col("age"))
+    return F.struct(
         F.count(friend_age).alias("friends"),
         F.median(friend_age).alias("friend_median"),
         F.avg(friend_age).alias("friend_mean"),
@@ -56,13 +54,13 @@ def _summarise(evidence: DataFrame, *keys: str) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     """Each kind of evidence is weighted by its amount; other contacts matter where friends lack."""
-    friends, others = F.zeroifnull("friends"), F.zeroifnull("others")
+    friends, others = F.zeroifnull("seen.friends"), F.zeroifnull("seen.others")
     trust_friends = friends / (friends + 1)
     trust_others = (1 - trust_friends) * others / (others + 1)
     return {
         "trust_friends": trust_friends,
-        "friend_median": trust_friends * F.zeroifnull("friend_median"),
-        "friend_mean": trust_friends * F.zeroifnull("friend_mean"),
+        "friend_median": trust_friends * F.zeroifnull("seen.friend_median"),
+        "friend_mean": trust_friends * F.zeroifnull("seen.friend_mean"),
         "trust_others": trust_others,
-        "other_mean": trust_others * F.zeroifnull("other_mean"),
+        "other_mean": trust_others * F.zeroifnull("seen.other_mean"),
     }

@@ -40,7 +40,7 @@ def label_communities(graph: Graph, max_iter: int = 5) -> DataFrame:
 
         start = layout.ids.withColumn("community", F.col("id"))
         labels = scratch.keep(repeat(scratch, start, vote, max_iter))
-    return numbering.decode(with_group_size(labels, "community"), "community")
+    return numbering.decode(with_group_size(labels, "community"), "id", "community")
 
 
 def core_numbers(graph: Graph) -> DataFrame:

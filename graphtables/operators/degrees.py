@@ -22,9 +22,14 @@ def top_in_degrees(edges: DataFrame, k: int = 10) -> DataFrame:
 
 def degrees(graph: Graph) -> DataFrame:
     """`id, in_degree, out_degree` for every vertex, counting only edges between vertices."""
-    ends = both_ways(drop_orphan_edges(graph).edges).select(F.col("src").alias("id"), "forward")
+    return count_ends(graph.ids(), drop_orphan_edges(graph).edges)
+
+
+def count_ends(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """`degrees` for edges that are known to run between `ids`."""
+    ends = both_ways(edges).select(F.col("src").alias("id"), "forward")
     return (
-        union_all([ends, graph.ids()])
+        union_all([ends, ids])
         .groupBy("id")
         .agg(
             F.count_if(~F.col("forward")).alias("in_degree"),

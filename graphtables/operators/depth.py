@@ -32,4 +32,4 @@ def breadth_first_tree(graph: Graph, source: VertexId | None = None) -> DataFram
         parent = F.when(own("depth") > 0, F.min(F.struct("depth", "src"))["src"])
         arriving = layout.send(depths).groupBy(receiver())
         tree = scratch.result(arriving.agg(own("depth").alias("depth"), parent.alias("via")))
-    return numbering.decode(numbering.ids.join(tree, "id", "left"), "via")
+    return numbering.decode(numbering.ids.join(tree, "id", "left"), "id", "via")

@@ -45,9 +45,9 @@ class Numbering:
         """Replace each vertex's `id` by its number."""
         return self._translate(rows, ["id"], "id", "number")
 
-    def decode(self, rows: DataFrame, *further: str) -> DataFrame:
-        """Replace the numbers in `id` and in the `further` columns by the ids they stand for."""
-        return self._translate(rows, ["id", *further], "number", "id")
+    def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the numbers in `columns`, by default `id`, by the ids that they stand for."""
+        return self._translate(rows, list(columns) or ["id"], "number", "id")
 
     def _translate(self, rows: DataFrame, columns: list[str], old: str, new: str) -> DataFrame:
         if self._numbers is None:

@@ -4,7 +4,7 @@ Cheapest paths, maximum spreading and reachability all have this form. A sender
 receiver's state, so a step is one join against edges that stay in place, and one shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from graphtables.functions.scalars import any_of
 from graphtables.graph import Graph
 from graphtables.operators.structure import simple_edges
-from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
+from graphtables.plans.layout import EdgeLayout, is_anchor, partitioned, pin, receiver, task_rows
 from graphtables.plans.loops import ACTIVE, until_stable
 from graphtables.plans.scratch import Scratch, Stored
+from graphtables.plans.skew import union_all
+
+# Most of a search's steps come after all but this share of its rows have stopped changing.
+_STRAGGLER_SHARE = 0.15
 
 
 def hop_layout(scratch: Scratch, graph: Graph) -> EdgeLayout:
@@ -26,10 +30,10 @@ class Relaxation:
     """Improves vertex state along the edges of `layout`, which must anchor every vertex.
 
     `offers` maps each state column to what an edge offers its `dst`, as an expression over the
-    sender's state and the edge's columns; null offers nothing. The columns improve independently,
-    so several searches can share one pass over the edges. `best` is `F.min` or `F.max`. With
-    `keys`, a vertex holds separate state for each key, such as the origin of a search. `where`
-    prunes the search: only an edge that meets it makes its offers.
+    sender's state and the edge's columns; null offers nothing. The smallest offer wins, or the
+    `largest`. The columns improve independently, so several searches can share one pass over the
+    edges. With `keys`, a vertex holds separate state for each key, such as the origin of a search.
+    `where` prunes the search: only an edge that meets it makes its offers.
 
     The state has rows only for vertices that were reached, and only rows that improved in the
     last step send.
@@ -39,12 +43,12 @@ class Relaxation:
         self,
         layout: EdgeLayout,
         offers: Mapping[str, Column],
-        best: Callable[[Column], Column] = F.min,
+        largest: bool = False,
         keys: Sequence[str] = (),
         where: Column | None = None,
     ) -> None:
-        self._layout, self._where = layout, where
-        self._group = [*keys, receiver()]
+        best, self._better = (F.max, F.greatest) if largest else (F.min, F.least)
+        self._layout, self._names, self._keys, self._where = layout, list(offers), keys, where
         self._merged, improved = [], []
         for name, offer in offers.items():
             held = F.when(is_anchor(), F.col(name))
@@ -57,14 +61,35 @@ class Relaxation:
         sent = self._layout.send(state, F.col(ACTIVE))
         if self._where is not None:
             sent = sent.where(is_anchor() | self._where)
-        return sent.groupBy(*self._group).agg(*self._merged)
+        return sent.groupBy(*self._keys, receiver()).agg(*self._merged)
 
     def settle(self, scratch: Scratch, seeds: DataFrame) -> Stored:
         """Step until nothing improves. Seeds without an `ACTIVE` column all send."""
         if ACTIVE not in seeds.columns:
             seeds = seeds.withColumn(ACTIVE, F.lit(True))
-        return until_stable(scratch, seeds, self.step)
+        saved = until_stable(scratch, seeds, self.step, or_until=_mostly_settled)
+        return self._settle_stragglers(scratch, saved) if saved.metrics["active"] else saved
 
     def run(self, scratch: Scratch, seeds: DataFrame) -> DataFrame:
         """The settled state, kept beyond the life of `scratch`."""
         return scratch.keep(self.settle(scratch, seeds)).drop(ACTIVE)
+
+    def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
+        """Finish with the state pinned in place, shuffling and saving only the rows that beat it."""
+        key = [*self._keys, "id"]
+        old = {name: f"_old_{name}" for name in self._names}
+        pinned = pin(scratch, partitioned(bulk.rows.drop(ACTIVE).withColumnsRenamed(old), key), key)
+        better = {name: self._better(name, old[name]) for name in old}
+        beats_bulk = any_of(~better[name].eqNullSafe(F.col(old[name])) for name in old)
+
+        def step(changes: DataFrame) -> DataFrame:
+            compared = self.step(changes).join(pinned, key, "left")
+            return compared.where(beats_bulk).withColumns(better).drop(*old.values())
+
+        changes = until_stable(scratch, bulk.rows.where(ACTIVE), step).rows
+        return scratch.store(union_all([changes, bulk.rows.join(changes, key, "left_anti")]), bulk)
+
+
+def _mostly_settled(state: Stored) -> bool:
+    is_large = state.count > task_rows(state.rows.sparkSession)
+    return is_large and state.metrics["active"] < _STRAGGLER_SHARE * state.count

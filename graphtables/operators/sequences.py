@@ -14,7 +14,7 @@ from graphtables.operators.ranking import (
 )
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import COUNTED_BLOCK, repeat
-from graphtables.plans.scratch import Scratch
+from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import skew_join
 
 CROWDED_ABOVE = 16
@@ -39,25 +39,20 @@ def rank_successors(
     check_settings([reset_prob], [max_iter])
     ids = items.select("id")
     entries = entries.select("sequence", F.col("place").cast("bigint"), "id").dropna()
-    with Scratch(items.sparkSession) as scratch:
-        known = skew_join(entries, ids, "id", "left_semi")
-        counted = scratch.result(known.groupBy(*_PLACE, "id").agg(F.count("*").alias("copies")))
-        places = scratch.store(
-            counted.groupBy(*_PLACE).agg(F.sum("copies").alias("size"), F.count("*").alias("items")),
-            crowded=F.count_if(F.col("items") > crowded_above),
-        )
-        sizes = scratch.keep(places).drop("items")
-        if places.metrics["crowded"]:
-            ranks = _relayed_pagerank(scratch, ids, counted, sizes, reset_prob, max_iter)
-        else:
-            ranks = pagerank(Graph(ids, _spelled_out(counted)), reset_prob, max_iter, "weight")
-    in_degrees = (
-        skew_join(counted, _moved_on(sizes), _PLACE)
-        .groupBy("id")
-        .agg(F.sum(F.col("copies") * F.col("size")).alias("in_degree"))
-    )
+    known = skew_join(entries, ids, "id", "left_semi")
+    counted = materialize(known.groupBy(*_PLACE, "id").agg(F.count("*").alias("copies")))
+    if counted.groupBy(*_PLACE).count().where(F.col("count") > crowded_above).isEmpty():
+        edges = materialize(_spelled_out(counted))
+        ranks = pagerank(Graph(ids, edges), reset_prob, max_iter, "weight")
+        arrivals = edges.select("dst", "weight")
+    else:
+        sizes = counted.groupBy(*_PLACE).agg(F.sum("copies").alias("size"))
+        ranks = _relayed_pagerank(ids, counted, sizes, reset_prob, max_iter)
+        arrivals = skew_join(counted, _moved_on(sizes), _PLACE)
+        arrivals = arrivals.select("id", F.col("copies") * F.col("size"))
+    in_degrees = arrivals.toDF("id", "edges").groupBy("id").agg(F.sum("edges").alias("edges"))
     return ranks.join(in_degrees, "id", "left").select(
-        "id", F.zeroifnull("in_degree").alias("in_degree"), "pagerank"
+        "id", F.zeroifnull("edges").alias("in_degree"), "pagerank"
     )
 
 
@@ -72,26 +67,20 @@ def _spelled_out(counted: DataFrame) -> DataFrame:
 
 
 def _relayed_pagerank(
-    scratch: Scratch,
-    ids: DataFrame,
-    counted: DataFrame,
-    sizes: DataFrame,
-    reset_prob: float,
-    max_iter: int,
+    ids: DataFrame, counted: DataFrame, sizes: DataFrame, reset_prob: float, max_iter: int
 ) -> DataFrame:
     place, copies = F.struct(*_PLACE), F.col("copies").cast("double")
-    entering = skew_join(_moved_on(counted), sizes, _PLACE).select("id", place, copies * F.col("size"))
-    leaving = counted.select(place, "id", copies)
-    into_places, out_of_places = (
-        EdgeLayout(scratch, scratch.store(edges.toDF("src", "dst", "share")), normalize=["share"])
-        for edges in (entering, leaving)
-    )
+    senders = skew_join(_moved_on(counted), sizes, _PLACE)
+    relays = senders.select("id", place, copies * F.col("size")), counted.select(place, "id", copies)
     rank = reset_prob + (1 - reset_prob) * F.zeroifnull("score")
+    with Scratch(ids.sparkSession) as scratch:
+        stored = [scratch.store(edges.toDF("src", "dst", "share")) for edges in relays]
+        into, out_of = (EdgeLayout(scratch, edges, normalize=["share"]) for edges in stored)
 
-    def step(ranks: DataFrame) -> DataFrame:
-        inflow = pass_along(out_of_places, pass_along(into_places, ranks))
-        return ids.join(inflow, "id", "left").select("id", rank.alias("score"))
+        def step(ranks: DataFrame) -> DataFrame:
+            inflow = pass_along(out_of, pass_along(into, ranks))
+            return ids.join(inflow, "id", "left").select("id", rank.alias("score"))
 
-    start = ids.withColumn("score", F.lit(1.0))
-    ranks = repeat(scratch, start, step, max_iter, block=COUNTED_BLOCK // 2, score=F.sum("score"))
-    return scratch.keep(ranks).select("id", scaled(ranks, "score").alias("pagerank"))
+        start = ids.withColumn("score", F.lit(1.0))
+        ranks = repeat(scratch, start, step, max_iter, COUNTED_BLOCK // 2, score=F.sum("score"))
+        return scratch.keep(ranks).select("id", scaled(ranks, "score").alias("pagerank"))

@@ -1,13 +1,14 @@
 """Estimates from mergeable sketches, for questions whose exact answers need far larger shuffles.
 
-Distinct counts use theta sketches: they are exact and tiny for the many small sets, bounded for
-the few huge ones, and independent of row order.
+The distinct counts are tiny and all but exact for the many small sets, bounded in size for the few
+huge ones, and independent of row order. Their sketches would skip the empty text, which is an id
+like any other, so ids are hashed first.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
@@ -25,7 +26,7 @@ def approx_distinct_referrers(edges: DataFrame, lg_entries: int = 12) -> DataFra
     Counts up to 2^`lg_entries` are exact; above that the standard error is 1.6% by default.
     """
     complete = edges.select("src", F.col("dst").alias("id")).dropna()
-    sketch = _sketch_of("src", lg_entries)
+    sketch = F.theta_sketch_agg(F.xxhash64("src"), lg_entries)
     return complete.groupBy("id").agg(F.theta_sketch_estimate(sketch).alias("referrers"))
 
 
@@ -71,28 +72,24 @@ def approx_percentiles(
     )
 
 
-def approx_reach_sizes(graph: Graph, max_hops: int = 3, lg_entries: int = 8) -> DataFrame:
+def approx_reach_sizes(graph: Graph, max_hops: int = 3, lg_registers: int = 9) -> DataFrame:
     """`id, within_1, ...`: about how many vertices lie within so many edges, itself included.
 
-    Each vertex merges the sketches of its successors once per hop (Palmer, Gibbons and Faloutsos,
-    2002), so a hub costs one sketch per edge and its neighbourhood is never listed. Sizes up to
-    2^`lg_entries` are exact; above that the standard error is 6% by default.
+    Each vertex merges the HyperLogLog sketches of its successors once per hop (Boldi, Rosa and
+    Vigna, "HyperANF", 2011), so a hub costs one sketch per edge and its neighbourhood is never
+    listed. The standard error is 4.6% by default.
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
-    state, sketch, sizes = graph.ids(), _sketch_of("src", lg_entries), []
+    # Merged with itself, a sketch forgets the order of its insertions, which would sway the estimate.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    state, sketch, sizes = graph.ids(), F.hll_sketch_agg(F.xxhash64("src"), lg_registers), []
     with Scratch(graph.spark) as scratch:
         against = hop_layout(scratch, graph.reversed())
         for hops in range(1, max_hops + 1):
             merged = [sketch.alias("sketch"), *(own(size).alias(size) for size in sizes)]
-            estimate = F.greatest(F.theta_sketch_estimate("sketch"), F.lit(1), *sizes)
-            sizes.append(f"within_{hops}")
             state = against.send(state).groupBy(receiver()).agg(*merged)
-            state = state.withColumn(sizes[-1], estimate)
-            sketch = F.theta_union_agg("sketch", lg_entries)
+            state = state.withColumn(f"within_{hops}", F.greatest(estimate, F.lit(1), *sizes))
+            sizes.append(f"within_{hops}")
+            sketch = F.hll_union_agg("sketch")
         return scratch.result(state.drop("sketch"))
-
-
-def _sketch_of(vertex: str, lg_entries: int) -> Column:
-    # Sketches skip empty strings, but the empty text is an id like any other, so hash it first.
-    return F.theta_sketch_agg(F.xxhash64(vertex), lg_entries)

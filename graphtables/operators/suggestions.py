@@ -50,7 +50,8 @@ def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_A
     else:
         strangers = _strangers(evidence)
     best = top_k(strangers, [F.desc("shared_friends"), "candidate"], k, per=["id"])
-    return numbering.decode(best.select("id", "position", "candidate", "shared_friends"), "candidate")
+    best = best.select("id", "position", "candidate", "shared_friends")
+    return numbering.decode(best, "id", "candidate")
 
 
 def _strangers(evidence: list[DataFrame]) -> DataFrame:

@@ -4,16 +4,16 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
-# A source with fewer edges than this is never split: one task handles it faster than the extra
-# shuffle that splitting costs.
-MIN_HUB_EDGES_SETTING = "spark.graphtables.minHubEdges"
-MIN_HUB_EDGES = 100_000
+# One task gets through this many rows in less time than an extra stage costs. Below it, sources
+# are not salted and settled state is not set aside.
+TASK_ROWS_SETTING = "spark.graphtables.taskRows"
+TASK_ROWS = 100_000
 
 # The edge column that tells anchors from real edges.
 ANCHOR = "_anchor"
@@ -60,13 +60,10 @@ class EdgeLayout:
             shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salted)
             arranged = arranged.withColumn(_SHARD, shard)
         if pinned:
-            arranged = arranged.repartition(_shuffle_partitions(arranged), *keys)
+            arranged = partitioned(arranged, keys)
         if normalize:
             arranged = self._normalized(arranged, edges.rows, keys, normalize)
-        if pinned:
-            self._arranged = scratch.cache(arranged.sortWithinPartitions(*keys)).hint("merge")
-        else:
-            self._arranged = scratch.store(arranged).rows
+        self._arranged = pin(scratch, arranged, keys) if pinned else scratch.store(arranged).rows
 
     @property
     def ids(self) -> DataFrame:
@@ -124,14 +121,28 @@ def own(value: Column | str) -> Column:
     return F.max(F.when(is_anchor(), F.col(value) if isinstance(value, str) else value))
 
 
+def partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` in the partitions that an aggregation by `keys` would put them in."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def pin(scratch: Scratch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cache `partitioned` rows in key order, so that joins on `keys` neither move nor sort them."""
+    return scratch.cache(rows.sortWithinPartitions(*keys)).hint("merge")
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The session's value of `TASK_ROWS_SETTING`."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hubs_by_shard_count(edges: Stored) -> dict[int, list[int]]:
     """The hashes of the hubs' ids. Each outweighs a partition, so there are fewer than partitions."""
-    smallest = int(edges.rows.sparkSession.conf.get(MIN_HUB_EDGES_SETTING, str(MIN_HUB_EDGES)))
-    limit = max(smallest, edges.count / _shuffle_partitions(edges.rows))
+    limit = max(task_rows(edges.rows.sparkSession), edges.count / _shuffle_partitions(edges.rows))
     hubs = defaultdict(list)
     if edges.count > limit:
         degrees = edges.rows.groupBy(F.xxhash64("src")).count()

@@ -45,10 +45,19 @@ def repeat(
     return saved
 
 
-def until_stable(scratch: Scratch, state: DataFrame, step: Step, **metrics: Column) -> Stored:
-    """The state once no row is `ACTIVE`. There is no step limit, so it is never cut short."""
+def until_stable(
+    scratch: Scratch,
+    state: DataFrame,
+    step: Step,
+    or_until: Callable[[Stored], bool] = lambda _: False,
+    **metrics: Column,
+) -> Stored:
+    """The state once no row is `ACTIVE`, which its metric `active` counts; there is no step limit.
+
+    A caller that can finish by other means may take over at the checkpoint that meets `or_until`.
+    """
     saved = None
-    while saved is None or saved.metrics["active"]:
+    while saved is None or (saved.metrics["active"] and not or_until(saved)):
         block = chain(state, step, OPEN_BLOCK)
         saved = scratch.store(block, saved, active=F.count_if(ACTIVE), **metrics)
         state = saved.rows

@@ -77,11 +77,11 @@ def with_running_total(
         .select(*piece, F.sum("_amount").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    within = F.sum(amount).over(Window.partitionBy(*piece).orderBy(*order))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Only a range's first group can have begun earlier: at most one offset per shuffle partition.
     return (
         ranged.join(F.broadcast(offsets), piece, "left")
-        .withColumn(name, F.zeroifnull("_offset") + within)
+        .withColumn(name, F.zeroifnull("_offset") + F.sum(amount).over(so_far))
         .drop("_range", "_offset")
     )
 

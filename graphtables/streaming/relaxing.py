@@ -94,7 +94,7 @@ class MaxSpreadStream(StreamJob):
             edges = scratch.store(self._edges)
             ids = edge_ends(edges.rows).union(readings.select("id")).distinct()
             layout = EdgeLayout(scratch, edges, ids)
-            spreading = Relaxation(layout, {"value": F.col("value")}, F.max)
+            spreading = Relaxation(layout, {"value": F.col("value")}, largest=True)
             settled = spreading.settle(scratch, _seeds([stored, readings], F.max, "value"))
             self._values.add(draft, _improved(settled.rows, stored))
 

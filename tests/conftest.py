@@ -5,7 +5,7 @@ import os
 import pytest
 
 from graphtables import Graph
-from graphtables.plans.layout import MIN_HUB_EDGES_SETTING
+from graphtables.plans.layout import TASK_ROWS_SETTING
 from graphtables.session import build_session
 from tests.support import table
 
@@ -55,7 +55,7 @@ def configure(spark):
 @pytest.fixture
 def as_on_a_cluster(configure):
     """Give small graphs the plans of large ones: hubs are salted, and nothing is auto-broadcast."""
-    configure({MIN_HUB_EDGES_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({TASK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

@@ -74,6 +74,18 @@ def test_paths_through_a_salted_hub_match_dijkstra(spark, as_on_a_cluster):
     assert found == dict.fromkeys(ids, (None, None, [])) | brute_force.best_paths(ids, edges, 0)
 
 
+def test_a_late_cheap_route_still_corrects_a_mostly_settled_graph(spark, as_on_a_cluster):
+    # Everything is reached at once over dear edges, and then improved along one long cheap chain.
+    ids = list(range(100))
+    edges = [(0, i, 500) for i in ids] + [(i, 0, 300) for i in ids]
+    edges += [(i, i + 1, 1) for i in range(15)] + [(15, 0, 1), (15, 200, 1), (12, 50, 1)]
+    ids.append(200)
+    there = brute_force.costs(ids, edges, 0)
+    back = brute_force.costs(ids, [(dst, src, weight) for src, dst, weight in edges], 0)
+    found = by_id(paths.round_trip_costs(graph_of(spark, ids, edges)), "cost_out", "cost_back")
+    assert found == {vertex: (there[vertex], back.get(vertex)) for vertex in ids}
+
+
 def test_betweenness_matches_listing_all_paths(spark, as_on_a_cluster):
     ids, edges = brute_force.messy_graph(seed=2)
     sources = table(spark, [(4,), (9,), (9,), (17,), (999,)], "id bigint")

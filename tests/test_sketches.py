@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphtables.operators import sketches
-from tests.support import by_id, graph_of, table
+from tests.support import assert_same_rows, by_id, graph_of, table
 
 LINKS = "src string, dst string"
 
@@ -40,7 +40,7 @@ def test_percentiles_are_real_values_near_their_place(spark):
         assert threshold == pytest.approx(1000 * percentile, abs=100)
 
 
-def test_reach_sizes_are_exact_when_small_and_close_through_hubs(spark, as_on_a_cluster):
+def test_reach_sizes_are_exact_when_small_and_close_through_hubs(spark, configure, as_on_a_cluster):
     rng, ids = random.Random(14), range(1500)
     edges = [(rng.choice(ids), rng.choice(ids)) for _ in range(2000)] + [(5, 5), (5, 9999)]
     edges += [(0, dst) for dst in rng.sample(ids, 900)] + [(src, 0) for src in rng.sample(ids, 100)]
@@ -52,5 +52,9 @@ def test_reach_sizes_are_exact_when_small_and_close_through_hubs(spark, as_on_a_
             within[src] |= before.get(dst, set())
         for vertex, estimate in by_id(found, column).items():
             true = len(within[vertex])
-            assert estimate == (true if true <= 256 else pytest.approx(true, rel=0.2))
+            assert estimate == (true if true <= 30 else pytest.approx(true, rel=0.2))
     assert found.where("within_1 > within_2 OR within_2 > within_3").isEmpty()
+
+    configure({"spark.sql.shuffle.partitions": "3"})
+    again = sketches.approx_reach_sizes(graph_of(spark, ids, edges[::-1] + edges))
+    assert_same_rows(again, found.collect())
