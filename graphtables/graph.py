@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,14 @@ class Graph:
     and orphan edges (with an end that is no vertex) are allowed. Algorithms expect one row per
     non-null vertex id, which `operators.structure.distinct_vertices` provides, and ignore orphan
     edges. Building a graph checks only schemas and runs no Spark job.
+
+    `ends_known` promises that every non-null end is a vertex, which spares the algorithms the two
+    joins that look for orphans. The operators that make this true also set it.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    ends_known: bool = False
 
     def __post_init__(self) -> None:
         require_columns(self.vertices, ["id"], "the vertex table")
@@ -74,10 +79,18 @@ class Graph:
         """The same vertices with other edges."""
         return Graph(self.vertices, edges)
 
+    def map_vertices(self, change: Callable[[DataFrame], DataFrame]) -> Graph:
+        """The graph after a `change` to its vertex table that keeps every id."""
+        return replace(self, vertices=change(self.vertices))
+
+    def map_edges(self, change: Callable[[DataFrame], DataFrame]) -> Graph:
+        """The graph after a `change` to its edge table that brings in no new end."""
+        return replace(self, edges=change(self.edges))
+
     def where_edges(self, condition: Column) -> Graph:
         """The same vertices with only the edges that meet `condition`."""
-        return self.with_edges(self.edges.where(condition))
+        return self.map_edges(lambda edges: edges.where(condition))
 
     def reversed(self) -> Graph:
         """The graph with every edge turned around."""
-        return self.with_edges(reverse(self.edges))
+        return self.map_edges(reverse)

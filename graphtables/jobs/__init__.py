@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from graphtables.jobs import analysis, loading, resumable
+from graphtables.plans.scratch import temporary_results
 from graphtables.sources.snapshots import Snapshot
 
 JOBS: dict[str, Callable[..., Snapshot | None]] = {
@@ -26,8 +27,9 @@ JOBS: dict[str, Callable[..., Snapshot | None]] = {
 def run_job(
     name: str | None, spark: SparkSession, input_dir: str, output_dir: str, **options: Any
 ) -> Snapshot | None:
-    """Run the job called `name`; returns what it published, or None if it was told to stop early."""
+    """Run the job called `name`; returns what it published, or None if told to stop early."""
     if name not in JOBS:
         problem = f"unknown job {name!r}" if name else "no job name given"
         raise ValueError(f"{problem}; choose one of {', '.join(JOBS)}")
-    return JOBS[name](spark, input_dir, output_dir, **options)
+    with temporary_results():
+        return JOBS[name](spark, input_dir, output_dir, **options)

@@ -35,7 +35,7 @@ def spread_max_value(
     graph = _completed_graph(spark, input_dir, default_value)
     maximum = graph_max_value(graph)
     graph_max = F.lit(maximum.first()["max_value"]).cast("int").alias("graph_max")
-    remembering = graph.with_vertices(graph.vertices.withColumn("start_value", F.col("value")))
+    remembering = graph.map_vertices(lambda rows: rows.withColumn("start_value", F.col("value")))
     values = propagate_max(remembering).vertices.select("id", "start_value", "value", graph_max)
     with SnapshotStore(spark, output_dir).publish() as output:
         output.write("values", values)
@@ -79,7 +79,8 @@ def analyse_links(
     is by in-degree and the others are the PageRank settings, and the skipped `malformed_lines`.
     """
     graph = distinct_vertices(read_dump(spark, input_dir, malformed="drop"))
-    by_rank = top_ranked(pagerank_sweep(graph, reset_probs, max_iters), top, per=["setting"]).select(
+    sweep = pagerank_sweep(graph, reset_probs, max_iters)
+    by_rank = top_ranked(sweep, top, per=["setting"]).select(
         F.col("setting").alias("ranking"),
         "reset_prob",
         (1 - F.col("reset_prob")).alias("damping"),
@@ -89,7 +90,10 @@ def analyse_links(
         F.col("pagerank").alias("score"),
     )
     by_degree = top_in_degrees(graph.edges, top).select(
-        F.lit(0).alias("ranking"), "position", "id", F.col("in_degree").cast("double").alias("score")
+        F.lit(0).alias("ranking"),
+        "position",
+        "id",
+        F.col("in_degree").cast("double").alias("score"),
     )
     lines = union_all(read_lines(spark, f"{input_dir}/{part}") for part in ("vertices", "edges"))
     with SnapshotStore(spark, output_dir).publish() as output:
@@ -100,7 +104,7 @@ def analyse_links(
 
 def _completed_graph(spark: SparkSession, input_dir: str, value: int = DEFAULT_VALUE) -> Graph:
     graph = fill_missing_vertices(valued_graph(spark, input_dir), {"value": value})
-    return graph.with_vertices(materialize(graph.vertices))
+    return graph.map_vertices(materialize)
 
 
 def _report_routes(

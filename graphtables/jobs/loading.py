@@ -134,7 +134,9 @@ def merge_link_changes(spark: SparkSession, input_dir: str, output_dir: str) ->
     """
     changes = read_table(spark, input_dir, "link_changes")
     store = SnapshotStore(spark, output_dir)
-    stored = _current_table(store, "links", lambda: link_table(read_table(spark, input_dir, "links")))
+    stored = _current_table(
+        store, "links", lambda: link_table(read_table(spark, input_dir, "links"))
+    )
     with store.publish() as output:
         output.write("links", apply_changes(stored, changes))
         output.write("quarantine", invalid_changes(changes))

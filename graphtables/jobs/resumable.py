@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from graphtables.datasets import cost_graph, link_graph
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.paths import cost_relaxation, resolve_source, seed, zero_cost
-from graphtables.operators.ranking import RESET_PROB, Transitions, check_settings
+from graphtables.operators.ranking import RESET_PROB, check_settings
+from graphtables.operators.transitions import Transitions
 from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, chain
 from graphtables.plans.scratch import Scratch
 from graphtables.sources.snapshots import Snapshot, SnapshotStore
@@ -75,12 +76,13 @@ def rank_articles(
     if progress.iteration < stop:
         numbering = Numbering(link_graph(spark, input_dir))
         with Scratch(spark) as scratch:
-            transitions = Transitions(scratch, numbering, {"rank": None})
+            transitions = Transitions(scratch, numbering.graph, {"rank": None})
             step = transitions.step({"rank": reset_prob})
             while progress.iteration < stop:
                 times = min(save_every, stop - progress.iteration)
                 state = numbering.encode(progress.state()) if progress.last else transitions.start()
-                progress.save(numbering.decode(chain(state, step, times)), times, mean=F.avg("rank"))
+                ranks = numbering.decode(chain(state, step, times))
+                progress.save(ranks, times, mean=F.avg("rank"))
     if progress.iteration < max_iter:
         return None
     pagerank = F.col("rank") / F.lit(progress.last.notes["mean"])

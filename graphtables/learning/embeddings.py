@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import repeatable_sum, sum_of
 from graphtables.graph import Graph
-from graphtables.operators.structure import drop_orphan_edges, edge_ends, undirected
+from graphtables.operators.structure import edge_ends, undirected_edges
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import repeat
 from graphtables.plans.scratch import Scratch
@@ -21,8 +21,8 @@ def embed_vertices(
 
     Vectors start as hashes of the ids. Each iteration replaces a vector by the normalised weighted
     sum of its own and its neighbours', a projected gradient step on the total similarity of
-    neighbours (Rychalska et al., "Cleora", 2021). A neighbour weighs one over the square root of its
-    degree, so hubs do not pull everyone together. Many iterations would blur the communities.
+    neighbours (Rychalska et al., "Cleora", 2021). A neighbour weighs one over the square root of
+    its degree, so hubs do not pull everyone together. Many iterations would blur the communities.
     """
     if dimensions < 1 or max_iter < 1:
         raise ValueError("dimensions and max_iter must be at least 1")
@@ -35,8 +35,7 @@ def embed_vertices(
     diagonal = F.lit(dimensions**-0.5)
     units = [F.coalesce(F.try_divide(axis, "length"), diagonal).alias(axis) for axis in axes]
     with Scratch(graph.spark) as scratch:
-        edges = drop_orphan_edges(graph).edges
-        arcs = scratch.store(undirected(edges).withColumn("share", F.lit(1.0)))
+        arcs = scratch.store(undirected_edges(graph).withColumn("share", F.lit(1.0)))
         layout = EdgeLayout(scratch, arcs, edge_ends(arcs.rows), normalize=["share"])
 
         def smooth(vectors: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Telling friendships from follows by the shape of the graph and by ages."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +69,8 @@ def _describe_pairs(graph: Graph) -> DataFrame:
 def _shared_contacts(arcs: DataFrame) -> DataFrame:
     """`src, dst, shared`: the number of triangles on each edge, in both directions."""
     sides = [
-        F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ("ab", "ac", "bc")
+        F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        for src, dst in combinations("abc", 2)
     ]
     per_side = triangles(arcs.select("src", "dst")).select(F.inline(F.array(*sides)))
     counts = per_side.groupBy("src", "dst").agg(F.count("*").alias("shared"))

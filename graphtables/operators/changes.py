@@ -112,7 +112,8 @@ def upsert_titles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(F.col("old.title").eqNullSafe(F.col("new.title")), "unchanged")
         .otherwise("updated")
     )
-    return both.select("id", F.coalesce("new", "old")["title"].alias("title"), action.alias("action"))
+    title = F.coalesce("new", "old")["title"]
+    return both.select("id", title.alias("title"), action.alias("action"))
 
 
 def link_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
 from graphtables.operators.numbering import Numbering
-from graphtables.operators.structure import undirected
+from graphtables.operators.structure import undirected_edges
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import ACTIVE, repeat, until_stable
 from graphtables.plans.scratch import Scratch, materialize
@@ -17,7 +17,7 @@ from graphtables.plans.skew import skew_join, with_group_size
 
 
 def neighbour_counts(arcs: DataFrame) -> DataFrame:
-    """`id, neighbours` from `undirected` edges."""
+    """`id, neighbours` from `undirected_edges`."""
     return arcs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
 
 
@@ -32,7 +32,8 @@ def label_communities(graph: Graph, max_iter: int = 5) -> DataFrame:
     winner = F.min(F.struct(-F.col("count"), "community"))["community"].alias("community")
     numbering = Numbering(graph, ordered=True)
     with Scratch(graph.spark) as scratch:
-        layout = EdgeLayout(scratch, scratch.store(undirected(numbering.edges)), numbering.ids)
+        arcs = scratch.store(undirected_edges(numbering.graph))
+        layout = EdgeLayout(scratch, arcs, numbering.graph.ids())
 
         def vote(labels: DataFrame) -> DataFrame:
             tally = layout.send(labels).groupBy(receiver(), "community").count()
@@ -47,22 +48,25 @@ def core_numbers(graph: Graph) -> DataFrame:
     """`id, core`: the largest k such that the vertex is in a set where all have k neighbours.
 
     Starting from the degrees, each vertex keeps taking the h-index of its neighbours' values, which
-    falls to the core number (Lu et al., 2016). The h-index comes from a count per value, and E edges
-    allow only about sqrt(2E) different values, so even a hub's window is small.
+    falls to the core number (Lu et al., 2016). The h-index comes from a count per value, and
+    E edges allow only about sqrt(2E) different values, so even a hub's window is small.
     """
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
     h_index = F.max(F.least("core", "at_least"))
     lowered = h_index < F.max(F.when(F.col("own"), F.col("core")))
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        arcs = scratch.store(undirected(numbering.edges))
-        layout = EdgeLayout(scratch, arcs, numbering.ids)
+        arcs = scratch.store(undirected_edges(numbering.graph))
+        layout = EdgeLayout(scratch, arcs, numbering.graph.ids())
 
         def lower(cores: DataFrame) -> DataFrame:
             return (
                 layout.send(cores)
                 .groupBy(receiver(), "core")
-                .agg(F.count_if(~is_anchor()).alias("neighbours"), F.bool_or(is_anchor()).alias("own"))
+                .agg(
+                    F.count_if(~is_anchor()).alias("neighbours"),
+                    F.bool_or(is_anchor()).alias("own"),
+                )
                 .withColumn("at_least", at_least)
                 .groupBy("id")
                 .agg(h_index.alias("core"), lowered.alias(ACTIVE))
@@ -70,12 +74,12 @@ def core_numbers(graph: Graph) -> DataFrame:
 
         start = neighbour_counts(arcs.rows).toDF("id", "core")
         cores = scratch.keep(until_stable(scratch, start, lower))
-    everyone = numbering.ids.join(cores, "id", "left")
+    everyone = numbering.graph.ids().join(cores, "id", "left")
     return numbering.decode(everyone.select("id", F.zeroifnull("core").alias("core")))
 
 
 def triangles(arcs: DataFrame) -> DataFrame:
-    """`a, b, c` once for each triangle in `undirected` edges.
+    """`a, b, c` once for each triangle in `undirected_edges`.
 
     Each edge is pointed at its better-connected end. No vertex then has more than sqrt(2E) edges
     leaving it, hubs least of all, so those lists are safe to gather and to intersect.
@@ -98,11 +102,12 @@ def triangle_counts(graph: Graph) -> DataFrame:
     `clustering` is the share of its pairs of neighbours that are joined; null with fewer than two.
     """
     numbering = Numbering(graph)
-    arcs = materialize(undirected(numbering.edges))
+    arcs = materialize(undirected_edges(numbering.graph))
     corners = triangles(arcs).select(F.explode(F.array("a", "b", "c")).alias("id"))
     neighbour_pairs = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
     return numbering.decode(
-        numbering.ids.join(neighbour_counts(arcs), "id", "left")
+        numbering.graph.ids()
+        .join(neighbour_counts(arcs), "id", "left")
         .join(corners.groupBy("id").agg(F.count("*").alias("triangles")), "id", "left")
         .fillna(0, ["neighbours", "triangles"])
         .withColumn("clustering", F.try_divide("triangles", neighbour_pairs))

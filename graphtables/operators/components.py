@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphtables.graph import Graph
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.relaxation import Relaxation
-from graphtables.operators.structure import both_ways, edge_ends, rename_ends
+from graphtables.operators.structure import both_ways, edge_ends, rename_ends, simple_edges
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, repeat
 from graphtables.plans.scratch import Scratch, Stored
@@ -20,14 +20,14 @@ from graphtables.plans.skew import skew_join, union_all
 def connected_components(graph: Graph) -> DataFrame:
     """`id, component, size`, ignoring direction; a component is named by its least id.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): vertices that see the same lowest
-    hash within a few edges merge into one. The graph shrinks several times over at each level, so
-    even a long chain needs only a logarithmic number of ever smaller passes.
+    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): vertices that see the same
+    lowest hash within a few edges merge into one. The graph shrinks several times over at each
+    level, so even a long chain needs only a logarithmic number of ever smaller passes.
     """
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.merged_edges())
-        levels = [_lowest_nearby(edges, numbering.ids)]
+        edges = scratch.store(simple_edges(numbering.graph))
+        levels = [_lowest_nearby(edges, numbering.graph.ids())]
         while levels[-1].metrics["active"]:
             edges = scratch.store(_contract(edges.rows, levels[-1].rows.drop(ACTIVE)), edges)
             levels.append(_lowest_nearby(edges, edge_ends(edges.rows)))
@@ -57,13 +57,14 @@ def strong_components(graph: Graph) -> DataFrame:
     numbering = Numbering(graph)
     upstream, downstream = F.col("upstream"), F.col("downstream")
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.merged_edges().where(F.col("src") != F.col("dst")))
+        edges = scratch.store(simple_edges(numbering.graph))
         all_edges = scratch.keep(edges)
-        found = [numbering.ids.withColumn("group", _hashed_id())]
+        found = [numbering.graph.ids().withColumn("group", _hashed_id())]
         while edges.count:
             lowest = _lowest_up_and_downstream(edges)
             found.append(lowest.where(upstream == downstream).select("id", upstream.alias("group")))
-            pieces = lowest.where(upstream != downstream).select("id", F.struct(upstream, downstream))
+            undecided = lowest.where(upstream != downstream)
+            pieces = undecided.select("id", F.struct(upstream, downstream))
             edges = scratch.store(_edges_within(edges.rows, pieces), edges)
         groups = scratch.result(union_all(found).groupBy("id").agg(F.min("group").alias("group")))
     members = numbering.decode(groups)

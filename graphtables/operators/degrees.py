@@ -22,14 +22,9 @@ def top_in_degrees(edges: DataFrame, k: int = 10) -> DataFrame:
 
 def degrees(graph: Graph) -> DataFrame:
     """`id, in_degree, out_degree` for every vertex, counting only edges between vertices."""
-    return count_ends(graph.ids(), drop_orphan_edges(graph).edges)
-
-
-def count_ends(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """`degrees` for edges that are known to run between `ids`."""
-    ends = both_ways(edges).select(F.col("src").alias("id"), "forward")
+    ends = both_ways(drop_orphan_edges(graph).edges).select(F.col("src").alias("id"), "forward")
     return (
-        union_all([ends, ids])
+        union_all([ends, graph.ids()])
         .groupBy("id")
         .agg(
             F.count_if(~F.col("forward")).alias("in_degree"),
@@ -62,9 +57,9 @@ def degree_distribution(graph: Graph) -> DataFrame:
 
 
 def busiest_vertex(ids: DataFrame, edges: DataFrame, end: str, copies: Column) -> VertexId | None:
-    """Of `ids`, the one that is the `end` of the most edges, then the lowest; None if there is none.
+    """Of `ids`, the one that is the `end` of the most edges, then the lowest.
 
-    Each edge row counts `copies` times.
+    Each edge row counts `copies` times. The result is None only if there are no ids.
     """
     counts = edges.groupBy(F.col(end).alias("id")).agg(F.sum(copies).alias("edges"))
     leader = ids.join(counts, "id", "left").orderBy(F.desc_nulls_last("edges"), "id").first()

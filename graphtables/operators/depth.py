@@ -7,6 +7,7 @@ from graphtables.graph import Graph, VertexId
 from graphtables.operators.degrees import busiest_vertex
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.relaxation import Relaxation
+from graphtables.operators.structure import merged_edges
 from graphtables.plans.layout import EdgeLayout, own, receiver
 from graphtables.plans.scratch import Scratch
 
@@ -19,12 +20,12 @@ def breadth_first_tree(graph: Graph, source: VertexId | None = None) -> DataFram
     """
     numbering = Numbering(graph, ordered=True)
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.merged_edges(copies=F.count("*")))
+        edges = scratch.store(merged_edges(numbering.graph, copies=F.count("*")))
         if source is None:
-            root = busiest_vertex(numbering.ids, edges.rows, "dst", F.col("copies"))
+            root = busiest_vertex(numbering.graph.ids(), edges.rows, "dst", F.col("copies"))
         else:
             root = numbering.number_of(source)
-        layout = EdgeLayout(scratch, edges, numbering.ids)
+        layout = EdgeLayout(scratch, edges, numbering.graph.ids())
         start = layout.ids.where(F.col("id") == F.lit(root))
         search = Relaxation(layout, {"depth": F.col("depth") + 1})
         depths = search.settle(scratch, start.withColumn("depth", F.lit(0).cast("bigint"))).rows
@@ -32,4 +33,4 @@ def breadth_first_tree(graph: Graph, source: VertexId | None = None) -> DataFram
         parent = F.when(own("depth") > 0, F.min(F.struct("depth", "src"))["src"])
         arriving = layout.send(depths).groupBy(receiver())
         tree = scratch.result(arriving.agg(own("depth").alias("depth"), parent.alias("via")))
-    return numbering.decode(numbering.ids.join(tree, "id", "left"), "id", "via")
+    return numbering.decode(numbering.graph.ids().join(tree, "id", "left"), "id", "via")

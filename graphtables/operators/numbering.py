@@ -1,17 +1,17 @@
 """Numbers that stand in for string ids while an algorithm runs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from graphtables.graph import Graph, VertexId
-from graphtables.operators.structure import drop_orphan_edges, one_row_per, rename_ends
+from graphtables.operators.structure import rename_ends, require_vertex
 from graphtables.plans.scratch import materialize
 from graphtables.plans.skew import skew_join
 
 
 class Numbering:
-    """A graph's vertex `ids` and its non-orphan `edges`, with unique integers in place of ids.
+    """Offers as `graph` a copy of a graph with integers for ids, less its vertex properties.
 
     Steps that join and group on integers run nearly twice as fast as on strings, and shuffle less.
     The joins that number the edges' ends replace those that would drop the orphans anyway.
@@ -19,27 +19,20 @@ class Numbering:
     """
 
     def __init__(self, graph: Graph, ordered: bool = False) -> None:
-        self._graph, self._numbers = graph, None
+        self._original, self._numbers = graph, None
+        self.graph = graph.map_vertices(lambda vertices: vertices.select("id"))
         if isinstance(graph.id_type, StringType):
             ids = graph.ids().orderBy("id") if ordered else graph.ids()
             # Stored at once, because a recomputation could hand out the numbers differently.
             self._numbers = materialize(ids.withColumn("number", F.monotonically_increasing_id()))
-            self.ids = self._numbers.select(F.col("number").alias("id"))
-            self.edges = rename_ends(graph.edges, self._numbers)
-        else:
-            self.ids, self.edges = graph.ids(), drop_orphan_edges(graph).edges
-
-    def merged_edges(self, **properties: Column) -> DataFrame:
-        """One edge per `src, dst` pair; each keyword gives the aggregate for a property."""
-        return one_row_per(self.edges, ["src", "dst"], properties)
+            vertices = self._numbers.select(F.col("number").alias("id"))
+            self.graph = Graph(vertices, rename_ends(graph.edges, self._numbers), ends_known=True)
 
     def number_of(self, vertex: VertexId) -> int:
         """The number of one vertex; raises `ValueError` if it is not in the graph."""
-        found = self.encode(self._graph.ids().where(F.col("id") == self._graph.id_literal(vertex)))
-        row = found.first()
-        if row is None:
-            raise ValueError(f"{vertex!r} is not a vertex of the graph")
-        return row["id"]
+        require_vertex(self._original, vertex)
+        row = self._original.ids().where(F.col("id") == self._original.id_literal(vertex))
+        return self.encode(row).first()["id"]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each vertex's `id` by its number."""

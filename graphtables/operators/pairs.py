@@ -67,11 +67,13 @@ def pair_costs(
         seeds = _best_connected(edges, hubs)
         costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
         through = _through_landmarks(pairs, costs).toDF(*_ANSWER)
-        bounds = scratch.result(_cheapest([pairs.select("src", "dst", bound).toDF(*_ANSWER), through]))
+        given = pairs.select("src", "dst", bound).toDF(*_ANSWER)
+        bounds = scratch.result(_cheapest([given, through]))
 
         by_hub = [F.max(F.when(F.col("landmark") == i, F.col("cost_out"))) for i in range(hubs)]
         from_hubs = scratch.store(costs.groupBy("id").agg(F.array(*by_hub).alias("costs"))).rows
-        guided = edges.derive(lambda e: skew_join(e, from_hubs.toDF("dst", "to_next"), "dst", "left"))
+        to_next = from_hubs.toDF("dst", "to_next")
+        guided = edges.derive(lambda rows: skew_join(rows, to_next, "dst", "left"))
         questions = skew_join(bounds, from_hubs.toDF("dst", "to_target"), "dst", "left")
         layout = EdgeLayout(scratch, guided, graph.ids(), pinned=False)
         answers = _cheapest([bounds, _search_around_hubs(scratch, layout, hubs, questions)])

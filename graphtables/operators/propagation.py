@@ -18,9 +18,10 @@ def propagate_max(graph: Graph, column: str = "value") -> Graph:
     seeds = graph.vertices.select("id", F.col(column).alias("_largest")).dropna()
     with Scratch(graph.spark) as scratch:
         layout = hop_layout(scratch, graph)
-        spread = Relaxation(layout, {"_largest": F.col("_largest")}, largest=True).run(scratch, seeds)
-    vertices = graph.vertices.join(spread, "id", "left").withColumn(column, F.col("_largest"))
-    return graph.with_vertices(vertices.select(*graph.vertices.columns))
+        spreading = Relaxation(layout, {"_largest": F.col("_largest")}, largest=True)
+        spread = spreading.run(scratch, seeds)
+    joined = graph.vertices.join(spread, "id", "left").withColumn(column, F.col("_largest"))
+    return graph.map_vertices(lambda vertices: joined.select(*vertices.columns))
 
 
 def max_value_origins(graph: Graph, column: str = "value") -> DataFrame:

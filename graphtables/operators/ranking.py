@@ -1,4 +1,4 @@
-"""PageRank and its relatives.
+"""PageRank for a fixed number of iterations: plain, weighted, personalized and swept.
 
 Ranks start at 1, and with reset probability p each iteration sets
 
@@ -8,22 +8,18 @@ Parallel edges and self-loops count. Rank that drains into vertices without outg
 handed back along the way; the final ranks are scaled to total the number of vertices.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.functions.scalars import any_of, comparable, total
-from graphtables.graph import Graph, VertexId, reverse
-from graphtables.operators.degrees import busiest_vertex
+from graphtables.functions.scalars import comparable
+from graphtables.graph import Graph, VertexId
 from graphtables.operators.numbering import Numbering
-from graphtables.operators.paths import is_usable
 from graphtables.operators.structure import drop_orphan_edges
-from graphtables.plans.layout import EdgeLayout, own, receiver
-from graphtables.plans.loops import COUNTED_BLOCK, Step, chain, repeat
-from graphtables.plans.scratch import Scratch, Stored
+from graphtables.operators.transitions import Transitions, scaled
+from graphtables.plans.loops import repeat
+from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join, top_k, union_all
 
 RESET_PROB = 0.15
@@ -33,9 +29,6 @@ MAX_ITER = 10
 SWEEP_RESET_PROBS = (0.15, 0.30, 0.45)
 SWEEP_MAX_ITERS = (5, 10, 15)
 
-# Cycles of 1, 2, 3 and 6 edges all return to their start after this many iterations.
-_PERIOD = 6
-
 
 def check_settings(reset_probs: Sequence[float], max_iters: Sequence[int]) -> None:
     """Raise `ValueError` for a reset probability outside (0, 1] or fewer than one iteration."""
@@ -45,75 +38,6 @@ def check_settings(reset_probs: Sequence[float], max_iters: Sequence[int]) -> No
         raise ValueError(f"there must be at least one iteration, not {list(max_iters)}")
 
 
-class Transitions:
-    """The share of its source's rank that each edge carries, laid out for iteration.
-
-    `weights` maps the name of each rank column to the edge column that divides it, or to None for
-    an even division. Rank columns that are divided alike use the same shares. The state
-    holds vertex numbers, which `numbering` turns back into ids.
-    """
-
-    def __init__(
-        self, scratch: Scratch, numbering: Numbering, weights: Mapping[str, str | None]
-    ) -> None:
-        self._shares = {rank: f"share_{weight or ''}" for rank, weight in weights.items()}
-        totals = {self._shares[rank]: _total_weight(weight) for rank, weight in weights.items()}
-        unusable = F.count_if(any_of(map(F.isnan, totals)))
-        edges = scratch.store(numbering.merged_edges(**totals), unusable=unusable)
-        if edges.metrics["unusable"]:
-            raise ValueError("some edges have a null, NaN or negative weight")
-        self._layout = EdgeLayout(scratch, edges, numbering.ids, normalize=list(totals))
-        self._ids, self._edges = numbering.ids, edges.rows
-
-    def most_linked(self, rank: str) -> int | None:
-        """The vertex with the most incoming edges, weighted as for `rank`; then the lowest."""
-        return busiest_vertex(self._ids, self._edges, "dst", F.col(self._shares[rank]))
-
-    def start(self, rank: Column | None = None) -> DataFrame:
-        """Every vertex `id` with `rank`, by default 1, in all rank columns."""
-        rank = F.lit(1.0) if rank is None else rank
-        return self._layout.ids.withColumns(dict.fromkeys(self._shares, rank))
-
-    def step(
-        self,
-        reset_probs: Mapping[str, float],
-        restart_at: Column | None = None,
-        remember: Mapping[str, str] | None = None,
-    ) -> Step:
-        """One iteration for each rank column named in `reset_probs`.
-
-        `restart_at` limits the reset term to the vertex with that id. `remember` maps new
-        column names to the state columns whose values before the iteration they keep.
-        """
-        restarts = F.lit(1.0) if restart_at is None else (F.col("dst") == restart_at).cast("double")
-        columns = []
-        for name, p in reset_probs.items():
-            inflow = total(F.col(name) * F.col(self._shares[name]))
-            columns.append((p * restarts + (1 - p) * inflow).alias(name))
-        columns += [own(old).alias(name) for name, old in (remember or {}).items()]
-        return lambda ranks: self._layout.send(ranks).groupBy(receiver()).agg(*columns)
-
-
-def _total_weight(weight: str | None) -> Column:
-    """The weight of a pair's parallel edges together; NaN if any of them is unusable."""
-    if weight is None:
-        return F.count("*").cast("double")
-    return F.sum(F.when(is_usable(weight), F.col(weight).cast("double")).otherwise(math.nan))
-
-
-def scaled(ranks: Stored, column: str, to: float | None = None) -> Column:
-    """`column` scaled to total `to`, by default the row count; its sum must be in the metrics."""
-    found = ranks.metrics[column]
-    wanted = ranks.count if to is None else to
-    return F.col(column) * (wanted / found if found else 0.0)
-
-
-def pass_along(layout: EdgeLayout, scores: DataFrame) -> DataFrame:
-    """`id, score`: what arrives when each edge carries its source's `score` times its `share`."""
-    arriving = layout.send(scores).groupBy(receiver())
-    return arriving.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-
-
 def edge_shares(graph: Graph) -> DataFrame:
     """`src, dst, share` for each edge between vertices: 1 over the out-degree of `src`."""
     edges = drop_orphan_edges(graph).edges.select("src", "dst")
@@ -148,7 +72,7 @@ def pageranks(
     sums = {name: F.sum(name) for name in weights}
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, numbering, weights)
+        transitions = Transitions(scratch, numbering.graph, weights)
         step = transitions.step(dict.fromkeys(weights, reset_prob))
         ranks = repeat(scratch, transitions.start(), step, max_iter, **sums)
         named = numbering.decode(scratch.keep(ranks))
@@ -179,7 +103,7 @@ def pagerank_sweep(
     results = []
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, numbering, dict.fromkeys(columns))
+        transitions = Transitions(scratch, numbering.graph, dict.fromkeys(columns))
         step = transitions.step(columns)
         state, done = transitions.start(), 0
         for stop_no, stop in enumerate(stops, start=1):
@@ -212,7 +136,7 @@ def personalized_pagerank(
     check_settings([reset_prob], [max_iter])
     numbering = Numbering(graph, ordered=True)
     with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, numbering, {"rank": None})
+        transitions = Transitions(scratch, numbering.graph, {"rank": None})
         number = F.lit(
             transitions.most_linked("rank") if source is None else numbering.number_of(source)
         )
@@ -221,96 +145,3 @@ def personalized_pagerank(
         ranks = repeat(scratch, start, step, max_iter, rank=F.sum("rank"))
         named = numbering.decode(scratch.keep(ranks))
     return named.select("id", scaled(ranks, "rank", to=1).alias("score"))
-
-
-def converged_pagerank(
-    graph: Graph, tolerance: float = 1e-3, reset_prob: float = RESET_PROB
-) -> DataFrame:
-    """`id, pagerank` with every rank provably within a relative `tolerance` of the fixpoint."""
-    check_settings([reset_prob], [1])
-    if not 1e-9 <= tolerance < 1:
-        raise ValueError(f"tolerance must lie in [1e-9, 1), not {tolerance}")
-    change = F.abs(F.col("rank") - F.col("before"))
-    metrics = {
-        "rank": F.sum("rank"),
-        "change": F.max(change),
-        "relative_change": F.max(change / F.col("rank")),
-    }
-    numbering = Numbering(graph)
-    with Scratch(graph.spark) as scratch:
-        transitions = Transitions(scratch, numbering, {"rank": None})
-        step = transitions.step({"rank": reset_prob})
-        last_step = transitions.step({"rank": reset_prob}, remember={"before": "rank"})
-
-        def advance(state: DataFrame, replaces: Stored | None = None) -> Stored:
-            return scratch.store(last_step(chain(state, step, _PERIOD - 1)), replaces, **metrics)
-
-        earlier = advance(transitions.start())
-        ranks = advance(earlier.rows)
-        state = _extrapolated(earlier.rows, ranks.rows, reset_prob)
-        # An error of e before scaling is at most 2e / (1 - e) after it.
-        while _error_bound(ranks, reset_prob) > tolerance / (2 + tolerance):
-            ranks = advance(state, replaces=ranks)
-            state = ranks.rows
-        named = numbering.decode(scratch.keep(ranks))
-    return named.select("id", scaled(ranks, "rank").alias("pagerank"))
-
-
-def _extrapolated(earlier: DataFrame, later: DataFrame, p: float) -> DataFrame:
-    """A better guess from two states that lie `_PERIOD` iterations apart.
-
-    The slowest errors circle in closed groups and shrink by exactly 1 - p per iteration, so they
-    can be subtracted (Haveliwala et al., "Computing PageRank using power extrapolation", 2003).
-    """
-    left = (1 - p) ** _PERIOD
-    guess = F.greatest((F.col("rank") - left * F.col("earlier")) / (1 - left), F.lit(p))
-    both = later.join(earlier.select("id", F.col("rank").alias("earlier")), "id")
-    return both.select("id", guess.alias("rank"))
-
-
-def _error_bound(ranks: Stored, p: float) -> float:
-    """A bound on the relative error of every unscaled rank, given the last iteration's changes.
-
-    The error still to come is the last change carried on through all further iterations.
-    True ranks are the constant p carried on likewise, so changes of at most c give c / p.
-    If changes are instead at most a fraction f of the true ranks, the i-th further iteration adds
-    to a vertex at most f * min(its true rank, N * (1 - p)^i), and no true rank is below p. That
-    gives the second bound, which is far tighter when hubs hold much of the rank.
-    """
-    if not ranks.count or p == 1:
-        return 0.0
-    horizon = math.log(p / ranks.count) / math.log(1 - p) + 1 / p
-    drift = ranks.metrics["relative_change"] * horizon
-    return min(ranks.metrics["change"] / p, drift / (1 - drift) if drift < 1 else math.inf)
-
-
-def hubs_and_authorities(graph: Graph, max_iter: int = MAX_ITER) -> DataFrame:
-    """`id, hub, authority` by HITS (Kleinberg, 1999); each score totals 1, or 0 without edges.
-
-    Hub scores start at 1. An iteration sums them into the authority of their targets, then sums
-    those back. Scaling commutes with the sums, so it is done only at checkpoints, to stay in range.
-    """
-    check_settings([RESET_PROB], [max_iter])
-
-    def normalized(scores: Stored, name: str = "score") -> DataFrame:
-        return scores.rows.select("id", scaled(scores, "score", to=1).alias(name))
-
-    numbering = Numbering(graph)
-    with Scratch(graph.spark) as scratch:
-        edges = scratch.store(numbering.merged_edges(share=F.count("*")))
-        along, against = EdgeLayout(scratch, edges), EdgeLayout(scratch, edges.derive(reverse))
-        passes = [along, *[against, along] * (max_iter - 1)]
-        scores, authorities = numbering.ids.withColumn("score", F.lit(1.0)), None
-        for block in batched(passes, COUNTED_BLOCK):
-            for layout in block:
-                scores = pass_along(layout, scores)
-            authorities = scratch.store(scores, authorities, score=F.sum("score"))
-            scores = normalized(authorities)
-        hubs = scratch.store(pass_along(against, scores), score=F.sum("score"))
-        scratch.keep(hubs)
-        scratch.keep(authorities)
-    return numbering.decode(
-        numbering.ids.join(normalized(hubs, "hub"), "id", "left")
-        .join(normalized(authorities, "authority"), "id", "left")
-        .fillna(0.0, ["hub", "authority"])
-    )

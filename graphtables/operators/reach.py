@@ -56,7 +56,7 @@ def _search(
 def _totals_through_hubs(
     nearby: DataFrame, behind: DataFrame, hubs: list[VertexId], budget: float
 ) -> DataFrame:
-    """Per origin, the count and cost sum of what is behind its hubs, corrected by what is nearby."""
+    """Per origin, the count and cost sum of what is behind its hubs, corrected by what is near."""
     gateway = F.struct(F.col("id").alias("hub"), F.col("cost").alias("spent"))
     access = materialize(
         nearby.groupBy("origin").agg(

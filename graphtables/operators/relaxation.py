@@ -75,7 +75,7 @@ class Relaxation:
         return scratch.keep(self.settle(scratch, seeds)).drop(ACTIVE)
 
     def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
-        """Finish with the state pinned in place, shuffling and saving only the rows that beat it."""
+        """Finish with the state pinned in place, shuffling and saving only rows that beat it."""
         key = [*self._keys, "id"]
         old = {name: f"_old_{name}" for name in self._names}
         pinned = pin(scratch, partitioned(bulk.rows.drop(ACTIVE).withColumnsRenamed(old), key), key)

@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
-from graphtables.operators.ranking import (
-    MAX_ITER,
-    RESET_PROB,
-    check_settings,
-    pagerank,
-    pass_along,
-    scaled,
-)
+from graphtables.operators.ranking import MAX_ITER, RESET_PROB, check_settings, pagerank
+from graphtables.operators.transitions import pass_along, scaled
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import COUNTED_BLOCK, repeat
 from graphtables.plans.scratch import Scratch, materialize
@@ -43,7 +37,7 @@ def rank_successors(
     counted = materialize(known.groupBy(*_PLACE, "id").agg(F.count("*").alias("copies")))
     if counted.groupBy(*_PLACE).count().where(F.col("count") > crowded_above).isEmpty():
         edges = materialize(_spelled_out(counted))
-        ranks = pagerank(Graph(ids, edges), reset_prob, max_iter, "weight")
+        ranks = pagerank(Graph(ids, edges, ends_known=True), reset_prob, max_iter, "weight")
         arrivals = edges.select("dst", "weight")
     else:
         sizes = counted.groupBy(*_PLACE).agg(F.sum("copies").alias("size"))
@@ -71,7 +65,10 @@ def _relayed_pagerank(
 ) -> DataFrame:
     place, copies = F.struct(*_PLACE), F.col("copies").cast("double")
     senders = skew_join(_moved_on(counted), sizes, _PLACE)
-    relays = senders.select("id", place, copies * F.col("size")), counted.select(place, "id", copies)
+    relays = (
+        senders.select("id", place, copies * F.col("size")),
+        counted.select(place, "id", copies),
+    )
     rank = reset_prob + (1 - reset_prob) * F.zeroifnull("score")
     with Scratch(ids.sparkSession) as scratch:
         stored = [scratch.store(edges.toDF("src", "dst", "share")) for edges in relays]

@@ -81,7 +81,7 @@ def approx_reach_sizes(graph: Graph, max_hops: int = 3, lg_registers: int = 9) -
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, not {max_hops}")
-    # Merged with itself, a sketch forgets the order of its insertions, which would sway the estimate.
+    # Merged with itself, a sketch forgets its insertion order, which would sway the estimate.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     state, sketch, sizes = graph.ids(), F.hll_sketch_agg(F.xxhash64("src"), lg_registers), []
     with Scratch(graph.spark) as scratch:

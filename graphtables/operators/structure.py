@@ -13,13 +13,13 @@ from graphtables.plans.skew import skew_join, union_all
 def distinct_vertices(graph: Graph, **properties: Column) -> Graph:
     """Keep one vertex per non-null id; each keyword gives the aggregate for one property."""
     known = graph.vertices.where(F.col("id").isNotNull())
-    return graph.with_vertices(one_row_per(known, ["id"], properties))
+    return graph.with_vertices(_one_row_per(known, ["id"], properties))
 
 
 def merged_edges(graph: Graph, **properties: Column) -> DataFrame:
     """One edge per `src, dst` pair of vertices; each keyword gives the aggregate for a property."""
-    pairs = one_row_per(graph.edges, ["src", "dst"], properties)
-    return drop_orphan_edges(graph.with_edges(pairs)).edges
+    merged = graph.map_edges(lambda edges: _one_row_per(edges, ["src", "dst"], properties))
+    return drop_orphan_edges(merged).edges
 
 
 def simple_edges(graph: Graph, **properties: Column) -> DataFrame:
@@ -27,19 +27,20 @@ def simple_edges(graph: Graph, **properties: Column) -> DataFrame:
     return merged_edges(graph.where_edges(F.col("src") != F.col("dst")), **properties)
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """`src, dst` once in each direction for every two different ends that an edge joins."""
-    ordered = edges.where(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    )
-    return both_ways(ordered.distinct()).drop("forward")
+def undirected_edges(graph: Graph) -> DataFrame:
+    """`src, dst` once in each direction for every two different vertices that an edge joins."""
+    upward = {"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}
+    loopless = graph.where_edges(F.col("src") != F.col("dst"))
+    pairs = merged_edges(loopless.map_edges(lambda edges: edges.withColumns(upward)))
+    return both_ways(pairs).drop("forward")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as it is (`forward` true) and turned around (false), in one pass."""
+    src, dst = F.col("src"), F.col("dst")
     ways = F.array(
-        F.struct("src", "dst", F.lit(True).alias("forward")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("forward")),
+        F.struct(src, dst, F.lit(True).alias("forward")),
+        F.struct(dst.alias("src"), src.alias("dst"), F.lit(False).alias("forward")),
     )
     return edges.select(F.inline(ways), *edges.drop("src", "dst").columns)
 
@@ -60,19 +61,22 @@ def fill_missing_vertices(graph: Graph, defaults: Mapping[str, Any] | None = Non
     schema = graph.vertices.schema
     values = {name: F.lit(value).cast(schema[name].dataType) for name, value in defaults.items()}
     missing = edge_ends(graph.edges).join(graph.ids().distinct(), "id", "left_anti")
-    return graph.with_vertices(union_all([graph.vertices, missing.withColumns(values)]))
+    vertices = union_all([graph.vertices, missing.withColumns(values)])
+    return Graph(vertices, graph.edges, ends_known=True)
 
 
 def drop_orphan_edges(graph: Graph) -> Graph:
     """Keep the edges whose two ends are vertices. Repeated vertex ids do not multiply edges."""
-    edges, ids = graph.edges, graph.ids().distinct()
-    for end in ("dst", "src"):
-        edges = skew_join(edges, ids.toDF(end), end, "left_semi")
-    return graph.with_edges(edges.select(*graph.edges.columns))
+    edges = graph.edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    if not graph.ends_known:
+        ids = graph.ids().distinct()
+        for end in ("dst", "src"):
+            edges = skew_join(edges, ids.toDF(end), end, "left_semi")
+    return Graph(graph.vertices, edges.select(*graph.edges.columns), ends_known=True)
 
 
 def rename_ends(edges: DataFrame, new_ids: DataFrame) -> DataFrame:
-    """Replace both ends by a table of old and new id; edges with an end that it lacks are dropped."""
+    """Replace both ends by a table of old and new id, dropping edges with an end that it lacks."""
     renamed = edges
     for end in ("dst", "src"):
         renamed = skew_join(renamed, new_ids.toDF(end, "_new"), end)
@@ -142,8 +146,7 @@ def require_vertex(graph: Graph, vertex: VertexId) -> None:
         raise ValueError(f"{vertex!r} is not a vertex of the graph")
 
 
-def one_row_per(rows: DataFrame, keys: list[str], properties: Mapping[str, Column]) -> DataFrame:
-    """The distinct `keys`, with one column for each aggregate in `properties`."""
+def _one_row_per(rows: DataFrame, keys: list[str], properties: Mapping[str, Column]) -> DataFrame:
     if not properties:
         return rows.select(*keys).distinct()
     return rows.groupBy(*keys).agg(*(merge.alias(name) for name, merge in properties.items()))

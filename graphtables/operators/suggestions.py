@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from graphtables.graph import Graph
 from graphtables.operators.cohesion import neighbour_counts
 from graphtables.operators.numbering import Numbering
-from graphtables.operators.structure import undirected
+from graphtables.operators.structure import undirected_edges
 from graphtables.plans.scratch import materialize
 from graphtables.plans.skew import join_list_heads, skew_join, top_k, union_all
 
@@ -33,7 +33,7 @@ def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_A
     the degree above which a vertex may count as a hub. It changes the work, not the result.
     """
     numbering = Numbering(graph, ordered=True)
-    arcs = materialize(undirected(numbering.edges))
+    arcs = materialize(undirected_edges(numbering.graph))
     degrees = neighbour_counts(arcs)
     popular = degrees.where(F.col("neighbours") > popular_above).orderBy(F.desc("neighbours"), "id")
     hubs = [row["id"] for row in popular.take(_MAX_HUBS)]

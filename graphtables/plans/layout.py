@@ -141,7 +141,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hubs_by_shard_count(edges: Stored) -> dict[int, list[int]]:
-    """The hashes of the hubs' ids. Each outweighs a partition, so there are fewer than partitions."""
+    """The hubs' hashed ids. Each outweighs a partition, so there are fewer hubs than partitions."""
     limit = max(task_rows(edges.rows.sparkSession), edges.count / _shuffle_partitions(edges.rows))
     hubs = defaultdict(list)
     if edges.count > limit:

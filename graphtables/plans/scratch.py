@@ -8,7 +8,9 @@ where a checkpoint inherits an estimate that every join multiplies, and it suppo
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 from graphtables.sources.folders import Location
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -32,12 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one, removed when the application ends."""
+    """A new folder inside the shared one, removed at the latest when the application ends."""
     folder = f"{shared_folder(spark)}/graphtables-{uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
+    location = Location(spark, folder)
+    location.create_temporary_folder()
+    if cleanup := _cleanup.get():
+        cleanup.callback(location.remove)
     return folder
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what operators stored inside the block, including their results, when it ends.
+
+    A long-running application should compute and write out each result in such a block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @dataclass(frozen=True)
 class Stored:
     """A written table: its rows read back, their number, and the metrics measured on them."""

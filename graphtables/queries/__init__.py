@@ -2,5 +2,6 @@
 
 Every query takes a session and the folder of input tables (see `sources.tables`) and returns a
 DataFrame. The `*_SQL` constant beside a query states the same result in DuckDB's SQL, as plainly
-as possible and with no regard for scale; the tests hold each query to it.
+as possible and with no regard for scale; the tests hold each query to it. Beside an estimate,
+it states the exact answer.
 """

@@ -108,7 +108,8 @@ WITH
 dumped AS (
   SELECT src, list(DISTINCT dst) AS targets
   FROM {sql.split_lines(sql.table_lines("link_lines"), "src", "dst")} GROUP BY src),
-earlier AS (SELECT src, list(DISTINCT dst) AS targets FROM links WHERE dst IS NOT NULL GROUP BY src),
+earlier AS (
+  SELECT src, list(DISTINCT dst) AS targets FROM links WHERE dst IS NOT NULL GROUP BY src),
 compared AS (
   SELECT src, len(dumped.targets) AS now, coalesce(len(earlier.targets), 0) AS was,
          len(list_intersect(dumped.targets, coalesce(earlier.targets, []))) AS kept

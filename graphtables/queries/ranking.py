@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graphtables.datasets import link_graph, valued_graph
 from graphtables.functions.scalars import comparable
 from graphtables.learning import links
-from graphtables.operators import changes, rank_analysis, ranking
+from graphtables.operators import changes, converged, hits, rank_analysis, ranking
 from graphtables.operators.degrees import degrees, in_degrees
 from graphtables.operators.sequences import rank_successors
 from graphtables.operators.sketches import approx_percentiles
@@ -41,7 +41,7 @@ PAGERANK_SQL = f"{_RANKED_ARTICLES} SELECT id, pagerank FROM ranks"
 def top_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant articles, with their titles and the number of all links to them."""
     graph = link_graph(spark, data_dir)
-    leaders = ranking.top_ranked(ranking.pagerank(graph), k=10)
+    leaders = materialize(ranking.top_ranked(ranking.pagerank(graph), k=10))
     # Knowing the ten ids lets the scans skip all other titles and links.
     is_leader = F.col("id").isin([row["id"] for row in leaders.collect()])
     return (
@@ -108,7 +108,12 @@ GROUP BY a.p, a.iteration"""
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's PageRank to within 0.1% of its limit."""
-    return ranking.converged_pagerank(link_graph(spark, data_dir), tolerance=1e-3)
+    return converged.converged_pagerank(link_graph(spark, data_dir), tolerance=1e-3)
+
+
+# After so many iterations the ranks are at their limit to about ten digits.
+LIMIT_PAGERANK_SQL = f"""
+WITH RECURSIVE {sql.LINK_GRAPH}, {sql.pagerank(max_iters="150")} SELECT id, pagerank FROM ranks"""
 
 
 def rank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +147,9 @@ passed AS (
   SELECT src, dst, 0.85::DOUBLE * pagerank * count(*) / out_degree AS contribution
   FROM e JOIN ranks ON ranks.id = src JOIN degrees ON degrees.id = src
   GROUP BY src, dst, pagerank, out_degree)
-SELECT dst,
-       row_number() OVER (PARTITION BY dst ORDER BY round(contribution, 6) DESC, src)::INT AS position,
-       src, contribution
-FROM passed QUALIFY position <= 3"""
+SELECT dst, row_number() OVER largest_first::INT AS position, src, contribution
+FROM passed WINDOW largest_first AS (PARTITION BY dst ORDER BY round(contribution, 6) DESC, src)
+QUALIFY position <= 3"""
 
 
 def rank_shift_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +197,7 @@ SELECT id, pagerank FROM ranks"""
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's merit as a list of links and as a link target."""
-    return ranking.hubs_and_authorities(link_graph(spark, data_dir))
+    return hits.hubs_and_authorities(link_graph(spark, data_dir))
 
 
 # Odd passes give authority scores, and even passes hub scores.
@@ -214,7 +218,7 @@ FROM scores GROUP BY id"""
 
 
 def part_sequence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-degree and PageRank of each part, where a part links to the part on the next order line."""
+    """In-degree and PageRank of each part, which links to the part on the next order line."""
     parts = read_table(spark, data_dir, "part").toDF("id")
     order_lines = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS sequence", "l_linenumber AS place", "l_partkey AS id"
@@ -224,7 +228,8 @@ def part_sequence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PART_SEQUENCE_RANKING_SQL = f"""
 WITH RECURSIVE v AS (SELECT p_partkey AS id FROM part),
-order_lines AS (SELECT l_orderkey, l_linenumber, l_partkey, count(*) AS n FROM lineitem GROUP BY ALL),
+order_lines AS (
+  SELECT l_orderkey, l_linenumber, l_partkey, count(*) AS n FROM lineitem GROUP BY ALL),
 e AS (
   SELECT a.l_partkey AS src, b.l_partkey AS dst, a.n * b.n AS copies
   FROM order_lines a JOIN order_lines b

@@ -24,7 +24,8 @@ def stream_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_lines(lines, partial(InDegreeStream, spark), temporary_folder(spark))
 
 
-STREAM_IN_DEGREES_SQL = f"SELECT dst AS id, count(*) AS in_degree FROM {sql.EDGE_FILES} GROUP BY dst"
+STREAM_IN_DEGREES_SQL = f"""
+SELECT dst AS id, count(*) AS in_degree FROM {sql.EDGE_FILES} GROUP BY dst"""
 
 
 def stream_top_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,10 @@ FROM gained QUALIFY position <= 10"""
 def stream_screen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every change, from the accepted table and the quarantine together."""
     feed = read_table(spark, data_dir, "link_changes")
-    new_job = partial(ChangeScreeningStream, spark, vertices=read_table(spark, data_dir, "articles"))
-    return replay_rows(feed, new_job, temporary_folder(spark)).select("change_id", "verdict", "late")
+    articles = read_table(spark, data_dir, "articles")
+    new_job = partial(ChangeScreeningStream, spark, vertices=articles)
+    screened = replay_rows(feed, new_job, temporary_folder(spark))
+    return screened.select("change_id", "verdict", "late")
 
 
 STREAM_SCREEN_CHANGES_SQL = f"""

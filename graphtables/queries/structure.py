@@ -21,7 +21,7 @@ HIGH_VALUE = 500
 def fill_missing_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valued vertices, plus one `added` with the default value for each end they lack."""
     graph = raw_valued_graph(spark, data_dir)
-    marked = graph.with_vertices(graph.vertices.withColumn("added", F.lit(False)))
+    marked = graph.map_vertices(lambda vertices: vertices.withColumn("added", F.lit(False)))
     return structure.fill_missing_vertices(marked, {"value": DEFAULT_VALUE, "added": True}).vertices
 
 
@@ -231,6 +231,10 @@ def approx_distinct_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_referrers(read_table(spark, data_dir, "links"))
 
 
+EXACT_DISTINCT_REFERRERS_SQL = """
+SELECT dst, count(DISTINCT src) FROM links WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY dst"""
+
+
 def approx_heavy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets of at least one in 500 of all links, with estimated in-degrees."""
     return sketches.approx_heavy_targets(read_table(spark, data_dir, "links"), share=0.002)
@@ -239,3 +243,9 @@ def approx_heavy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reach_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many articles lie within one, two and three links of each article."""
     return sketches.approx_reach_sizes(link_graph(spark, data_dir), max_hops=3)
+
+
+EXACT_REACH_SIZES_SQL = f"""
+WITH RECURSIVE {sql.LINK_GRAPH},
+{sql.costs("near", "SELECT id FROM v", "(SELECT *, 1 AS weight FROM e)", "offer.cost <= 3")}
+SELECT origin, [count_if(cost <= 1), count_if(cost <= 2), count(*)] FROM near GROUP BY origin"""

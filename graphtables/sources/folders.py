@@ -29,6 +29,7 @@ class Location:
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller made itself in this run."""
+        self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
     def read_text(self) -> str:

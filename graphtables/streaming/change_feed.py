@@ -91,7 +91,7 @@ class DailyTopTargetsStream(StreamJob):
             )
             self._counts.add(draft, gained.rows)
         first_day, last_day = gained.metrics["first_day"], gained.metrics["last_day"]
-        touched = F.col("change_date").between(first_day, last_day) if gained.count else F.lit(False)
+        touched = F.col("change_date").between(first_day, last_day).eqNullSafe(True)
         counts = self._counts.read(draft).where(touched)
         ranked = top_k(counts, [F.desc("additions"), "dst"], self._k, per=["change_date"])
         self._ranking.replace(draft, union_all([self._ranking.read().where(~touched), ranked]))

@@ -68,7 +68,9 @@ class TopPageRankStream(EdgeFileJob):
         check_settings([reset_prob], [max_iter])
         self._k, self._reset_prob, self._max_iter = k, reset_prob, max_iter
         self.edges = GrowingTable(self.store, "edges", "src string, dst string")
-        self._leaders = GrowingTable(self.store, "leaders", "position int, id string, pagerank double")
+        self._leaders = GrowingTable(
+            self.store, "leaders", "position int, id string, pagerank double"
+        )
 
     def apply_edges(self, edges: DataFrame, draft: Snapshot) -> None:
         self.edges.add(draft, edges)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from graphtables.plans.scratch import temporary_results
 from graphtables.sources.snapshots import Snapshot, SnapshotStore
 
 COMPACT_EVERY = 16
@@ -88,7 +89,7 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow `stream` from where the job last stopped, with `DataStreamWriter.trigger` options."""
+        """Follow `stream` from where the job last stopped; keywords set Spark's trigger."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_once)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -102,7 +103,7 @@ class StreamJob(ABC):
         latest = self.store.latest()
         expected = latest.number + 1 if latest else 0
         if number == expected:
-            with self.store.publish() as draft:
+            with temporary_results(), self.store.publish() as draft:
                 self.apply(batch, draft)
         elif number == expected - 1:
             # Stateful operators save their state only when the batch is read to its end.

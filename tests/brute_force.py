@@ -14,7 +14,8 @@ def messy_graph(seed, size=40, edge_count=70):
     """
     rng = random.Random(seed)
     ids = list(range(size))
-    edges = [(rng.randrange(size - 1), rng.randrange(size - 1), rng.randrange(4)) for _ in range(edge_count)]
+    linked = ids[:-1]
+    edges = [(rng.choice(linked), rng.choice(linked), rng.randrange(4)) for _ in range(edge_count)]
     edges += [(0, dst, rng.randrange(3, 12)) for dst in rng.sample(ids[:-1], edge_count // 2)]
     edges += [(rng.randrange(size - 1), 0, 5) for _ in range(5)]
     edges += [*edges[:5], (3, 3, 0), (4, 5, 0), (5, 4, 0), (size + 1, 2, 0), (2, size + 2, 0)]
@@ -84,7 +85,8 @@ def betweenness(ids, edges, sources):
     for source in sources:
         depth, paths = depths(ids, edges, source), [[source]]
         for path in paths:
-            paths += [[*path, dst] for src, dst in pairs if src == path[-1] and depth[dst] == len(path)]
+            onward = [dst for src, dst in pairs if src == path[-1] and depth[dst] == len(path)]
+            paths += [[*path, dst] for dst in onward]
         ending_at = Counter(path[-1] for path in paths)
         for path in paths:
             for vertex in path[1:-1]:
@@ -95,5 +97,5 @@ def betweenness(ids, edges, sources):
 def area_under_curve(positives, negatives):
     """The chance that a positive score beats a negative one, with ties counting half."""
     ordered = np.sort(negatives)
-    beaten = np.searchsorted(ordered, positives, "left") + np.searchsorted(ordered, positives, "right")
+    beaten = sum(np.searchsorted(ordered, positives, side) for side in ("left", "right"))
     return beaten.mean() / 2 / len(ordered)

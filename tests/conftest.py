@@ -7,7 +7,7 @@ import pytest
 from graphtables import Graph
 from graphtables.plans.layout import TASK_ROWS_SETTING
 from graphtables.session import build_session
-from tests.support import table
+from tests.support import LINKS, table
 
 
 @pytest.fixture(scope="session")
@@ -72,4 +72,4 @@ def roads(spark):
 def circle(spark):
     """Seven vertices with string ids, one of them isolated."""
     edges = ["ab", "bc", "cb", "fc", "ef", "ed", "da", "ae"]
-    return Graph(table(spark, "abcdefg", "id string"), table(spark, edges, "src string, dst string"))
+    return Graph(table(spark, "abcdefg", "id string"), table(spark, edges, LINKS))

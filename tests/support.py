@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from graphtables import Graph
 from graphtables.sources.tables import SCHEMAS, table_schema
 
+LINKS = table_schema("links")
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",

@@ -44,7 +44,9 @@ def test_a_missing_or_unknown_job_name_is_refused(spark, name):
         run_job(name, spark, "in", "out")
 
 
-@pytest.mark.parametrize("arguments", [[], ["no_such_job", "a", "b"], ["pagerank", "a", "b", "--top=3"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["no_such_job", "a", "b"], ["pagerank", "a", "b", "--top=3"]]
+)
 def test_the_command_line_refuses_what_no_job_takes(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments)
@@ -57,7 +59,7 @@ def test_the_command_line_runs_a_job_with_its_options(spark, chain_tables, out):
     assert set(by_id(output.read("values"), "value").values()) == {7}
 
 
-def test_the_cost_report_is_in_numeric_id_order_across_its_files(spark, configure, chain_tables, out):
+def test_the_cost_report_is_in_id_order_across_its_files(spark, configure, chain_tables, out):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     output = run_job("shortest_cost_report", spark, chain_tables, out)
     endings = [f"v{i} is {2 * i - 2}" for i in range(1, 10)]
@@ -97,7 +99,10 @@ def test_pagerank_resumes_from_the_last_complete_save(spark, tmp_path, out):
 
 def test_every_dump_line_has_one_outcome_however_often_it_is_loaded(spark, tmp_path, out):
     # Deliberately damaged dump files, made up for the test.
-    files = {"vertices": "1\tB\n1\tA\n1\tA\n\tempty id\ncut\n", "edges": "1\t\r\n1\t\r\n1\t2\tx\r\n"}
+    files = {
+        "vertices": "1\tB\n1\tA\n1\tA\n\tempty id\ncut\n",
+        "edges": "1\t\r\n1\t\r\n1\t2\tx\r\n",
+    }
     for part, text in files.items():
         (tmp_path / part).mkdir()
         (tmp_path / part / "0.txt").write_bytes(text.encode())
@@ -124,8 +129,10 @@ def test_merging_a_dump_again_changes_no_title(spark, tmp_path, out):
         article_lines=[(i, "f", line) for i, line in enumerate(lines)],
     )
     first, second = (run_job("upsert_articles", spark, tables, out).read("articles") for _ in "12")
-    assert by_id(first, "action") == {"a": "updated", "b": "unchanged", "c": "kept", "d": "inserted"}
-    assert by_id(first, "title") == by_id(second, "title") == {"a": "", "b": "B", "c": None, "d": "D"}
+    actions = {"a": "updated", "b": "unchanged", "c": "kept", "d": "inserted"}
+    titles = {"a": "", "b": "B", "c": None, "d": "D"}
+    assert by_id(first, "action") == actions
+    assert by_id(first, "title") == by_id(second, "title") == titles
     assert set(by_id(second, "action").values()) == {"unchanged", "kept"}
 
 

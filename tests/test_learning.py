@@ -15,9 +15,9 @@ from graphtables.learning.embeddings import embed_vertices
 from graphtables.learning.regression import LinearModels
 from graphtables.learning.relationships import predict_relationships
 from graphtables.operators.social import friendships
-from graphtables.operators.structure import simple_edges, undirected
+from graphtables.operators.structure import simple_edges, undirected_edges
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, graph_of, table
+from tests.support import LINKS, assert_same_rows, by_id, graph_of, table
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,8 @@ def test_ages_beat_the_median_and_never_depend_on_the_own_age(social):
 
     person = min(known)
     altered = F.when(F.col("id") == person, 120).otherwise(F.col("age"))
-    again = predict_ages(social.with_vertices(social.vertices.withColumn("age", altered).repartition(3)))
+    people = social.vertices.withColumn("age", altered).repartition(3)
+    again = predict_ages(social.with_vertices(people))
     assert by_id(again, "known_age", "predicted_age")[person] == (120, known[person][1])
 
 
@@ -60,23 +61,25 @@ def test_friendships_outscore_follows_and_never_depend_on_the_own_type(social):
         return {(src, dst): (known, score) for src, dst, known, score in rows}
 
     found = scores(social)
-    friends, follows = ([s for k, s in found.values() if k == kind] for kind in ("friend", "follow"))
+    friends = [score for known, score in found.values() if known == "friend"]
+    follows = [score for known, score in found.values() if known == "follow"]
     assert brute_force.area_under_curve(friends, follows) >= 0.75
     assert all(0 <= score <= 1 for _, score in found.values())
 
-    pair = min(pair for pair, (known, _) in found.items() if known == "friend" and pair[::-1] in found)
+    pair = min(pair for pair in found if found[pair][0] == "friend" and pair[::-1] in found)
     within_pair = F.col("src").isin(*pair) & F.col("dst").isin(*pair)
     altered = F.when(within_pair, "follow").otherwise(F.col("relationship"))
-    again = scores(social.with_edges(social.edges.withColumn("relationship", altered).repartition(3)))
+    relationships = social.edges.withColumn("relationship", altered).repartition(3)
+    again = scores(social.with_edges(relationships))
     assert again[pair] == ("follow", found[pair][1])
 
 
 def test_embeddings_bring_held_out_friends_together(spark, social):
     rng = random.Random(15)
-    arcs = undirected(simple_edges(friendships(social))).collect()
+    arcs = undirected_edges(friendships(social)).collect()
     friends = sorted((a, b) for a, b in arcs if a < b)
     held_out = set(rng.sample(friends, len(friends) // 10))
-    seen = social.with_edges(table(spark, sorted(set(friends) - held_out), "src string, dst string"))
+    seen = social.with_edges(table(spark, sorted(set(friends) - held_out), LINKS))
     vectors = by_id(embed_vertices(seen), "embedding")
     assert all(len(v) == 16 and math.hypot(*v) == pytest.approx(1) for v in vectors.values())
 
@@ -95,7 +98,7 @@ def test_recommendations_find_more_held_out_links_than_popularity_alone(spark, d
     edges = sorted(map(tuple, simple_edges(graph).collect()))
     held_out = set(rng.sample(edges, len(edges) // 10))
     seen = set(edges) - held_out
-    found = links.recommend_links(graph.with_edges(table(spark, sorted(seen), "src string, dst string")))
+    found = links.recommend_links(graph.with_edges(table(spark, sorted(seen), LINKS)))
     proposed = {(row["src"], row["dst"]) for row in found.collect()}
 
     ids = [row["id"] for row in graph.ids().collect()]

@@ -52,7 +52,8 @@ def fractional(spark, edges):
 
 def test_string_ids_and_fractional_weights(spark):
     graph = fractional(spark, [("a", "b", 0.5), ("b", "c", 0.25)])
-    assert by_id(paths.shortest_costs(graph, "a", "length"), "cost") == {"a": 0, "b": 0.5, "c": 0.75}
+    costs = paths.shortest_costs(graph, "a", weight="length")
+    assert by_id(costs, "cost") == {"a": 0, "b": 0.5, "c": 0.75}
 
 
 @pytest.mark.parametrize("weight", [-1.0, math.nan, None])
@@ -89,7 +90,8 @@ def test_a_late_cheap_route_still_corrects_a_mostly_settled_graph(spark, as_on_a
 def test_betweenness_matches_listing_all_paths(spark, as_on_a_cluster):
     ids, edges = brute_force.messy_graph(seed=2)
     sources = table(spark, [(4,), (9,), (9,), (17,), (999,)], "id bigint")
-    found = by_id(landmarks.landmark_betweenness(graph_of(spark, ids, edges), sources), "betweenness")
+    graph = graph_of(spark, ids, edges)
+    found = by_id(landmarks.landmark_betweenness(graph, sources), "betweenness")
     assert found == pytest.approx(brute_force.betweenness(ids, edges, [4, 9, 17]))
     assert max(found.values()) > 0
 
@@ -106,7 +108,8 @@ def test_reach_within_a_budget_matches_dijkstra(spark, as_on_a_cluster, hub_abov
 
 def test_exact_costs_for_all_pairs_match_dijkstra(spark, as_on_a_cluster):
     ids, edges = brute_force.messy_graph(seed=4)
-    asked = table(spark, [*product(ids, ids), (1, 2), (1, 999), (None, 1)], "src bigint, dst bigint")
+    questions = [*product(ids, ids), (1, 2), (1, 999), (None, 1)]
+    asked = table(spark, questions, "src bigint, dst bigint")
     true = {source: brute_force.costs(ids, edges, source) for source in ids}
     expected = [(src, dst, true.get(src, {}).get(dst)) for src, dst in asked.collect()]
     assert_same_rows(pairs.pair_costs(graph_of(spark, ids, edges), asked, hubs=3), expected)
@@ -119,9 +122,11 @@ def test_estimates_are_the_best_costs_by_way_of_a_landmark(spark):
     true = {source: brute_force.costs(ids, edges, source) for source in ids}
     expected = []
     for src, dst in product(ids, ids):
-        ways = [true[src][by] + true[by][dst] for by in (0, 7) if by in true[src] and dst in true[by]]
+        between = [by for by in (0, 7) if by in true[src] and dst in true[by]]
+        ways = [true[src][by] + true[by][dst] for by in between]
         expected.append((src, dst, 0 if src == dst else min(ways, default=None)))
-    assert_same_rows(pairs.estimate_pair_costs(graph_of(spark, ids, edges), asked, sources), expected)
+    found = pairs.estimate_pair_costs(graph_of(spark, ids, edges), asked, sources)
+    assert_same_rows(found, expected)
 
 
 def test_walks_are_priced_across_gaps_repeats_and_stretches(spark, roads):

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphtables.operators.ranking import pagerank
+from graphtables.operators.structure import fill_missing_vertices, merged_edges
 from graphtables.plans import skew
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import chain
-from graphtables.plans.scratch import Scratch, shared_folder
+from graphtables.plans.scratch import Scratch, shared_folder, temporary_results
 from graphtables.queries import structure
 from tests.support import assert_same_rows, by_id, table
 
@@ -87,7 +88,7 @@ def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, configur
 
 def test_each_request_gets_exactly_the_head_that_it_asks_for(spark):
     depths = [1, 31, 32, 33, 64, 65, 500]
-    requests = table(spark, [("a", depth, depth) for depth in depths], "list string, who int, n int")
+    requests = table(spark, [("a", n, n) for n in depths], "list string, who int, n int")
     entries = table(spark, [(name, i) for name in "ab" for i in range(200)], "list string, i int")
     heads = skew.join_list_heads(requests, entries, ["list"], ["i"], "n")
     assert_same_rows(heads, [("a", depth, i) for depth in depths for i in range(min(depth, 200))])
@@ -108,6 +109,20 @@ def test_an_operator_leaves_only_its_result_behind(spark, roads):
     assert ranks.count() == 6
 
 
+def test_temporary_results_leave_nothing_behind(spark, circle):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with temporary_results():
+        assert pagerank(circle, max_iter=1).count() == 7
+    assert set(shared.iterdir()) == before
+
+
+def test_a_completed_graph_is_not_searched_for_orphans_again(roads, plan_of):
+    completed = fill_missing_vertices(roads).where_edges(F.col("weight") > 2).reversed()
+    assert "Join" not in plan_of(merged_edges(completed))
+    assert "Join" in plan_of(merged_edges(completed.with_vertices(roads.vertices)))
+
+
 def test_a_loop_survives_the_loss_of_its_cached_edges(spark):
     with Scratch(spark) as scratch:
         layout = EdgeLayout(scratch, scratch.store(lopsided_edges(spark, 90)))

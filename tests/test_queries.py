@@ -1,4 +1,4 @@
-"""Every query with an exact result agrees with the SQL statement beside it."""
+"""Every query agrees with the SQL beside it: exactly, or within the error that it allows."""
 
 import pytest
 
@@ -12,7 +12,7 @@ from graphtables.queries import (
     streams,
     structure,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, by_id, database
 
 CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -25,3 +25,61 @@ CASES = [
 @pytest.mark.parametrize(("query", "statement"), CASES)
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+
+@pytest.fixture
+def exact(data_dir):
+    """Run a statement with two columns and return it as a dict."""
+    with database(data_dir) as connection:
+        yield lambda statement: dict(connection.sql(statement).fetchall())
+
+
+def share_within(found, true, relative, absolute):
+    assert found.keys() == true.keys()
+    close = [abs(found[key] - true[key]) <= max(relative * true[key], absolute) for key in true]
+    return sum(close) / len(close)
+
+
+def test_distinct_referrers_are_close(spark, data_dir, exact):
+    found = by_id(structure.approx_distinct_referrers(spark, data_dir), "referrers")
+    assert share_within(found, exact(structure.EXACT_DISTINCT_REFERRERS_SQL), 0.1, 0) == 1
+
+
+def test_heavy_targets_are_all_found(spark, data_dir, exact):
+    found = by_id(structure.approx_heavy_targets(spark, data_dir), "in_degree")
+    true = exact(structure.IN_DEGREES_SQL)
+    unit = sum(true.values()) / 1000
+    assert found.keys() >= {target for target, degree in true.items() if degree >= 2 * unit}
+    assert all(true[target] >= unit for target in found)
+    assert found == pytest.approx({target: true[target] for target in found}, abs=unit)
+
+
+def test_reach_sizes_are_close(spark, data_dir, exact):
+    result = structure.approx_reach_sizes(spark, data_dir)
+    sizes = exact(structure.EXACT_REACH_SIZES_SQL)
+    for hops in (1, 2, 3):
+        found = by_id(result, f"within_{hops}")
+        true = {vertex: within[hops - 1] for vertex, within in sizes.items()}
+        assert share_within(found, true, 0.2, 2) >= 0.95
+        assert share_within(found, true, 0.5, 5) == 1
+
+
+def test_converged_ranks_are_close_to_their_limit(spark, data_dir, exact):
+    found = by_id(ranking.pagerank_converged(spark, data_dir), "pagerank")
+    assert found == pytest.approx(exact(ranking.LIMIT_PAGERANK_SQL), rel=1e-3)
+
+
+def test_rank_percentiles_divide_the_articles(spark, data_dir, exact):
+    found = by_id(ranking.approx_rank_percentiles(spark, data_dir), "threshold", key="percentile")
+    ranks = exact(ranking.PAGERANK_SQL).values()
+    assert sorted(found) == [25, 50, 75, 90, 95, 99]
+    for percentile, threshold in found.items():
+        below = sum(rank < threshold * (1 - 1e-9) for rank in ranks) / len(ranks)
+        up_to = sum(rank <= threshold * (1 + 1e-9) for rank in ranks) / len(ranks)
+        assert below < up_to
+        assert 100 * below - 0.1 <= percentile <= 100 * up_to + 0.1
+
+
+def test_pair_estimates_take_the_best_landmark(spark, data_dir):
+    result = routes.approx_pair_costs(spark, data_dir)
+    assert_matches_sql(result, routes.PAIR_COSTS_THROUGH_LANDMARKS_SQL, data_dir)

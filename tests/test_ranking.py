@@ -7,6 +7,8 @@ from itertools import product
 import pytest
 
 from graphtables.operators import ranking
+from graphtables.operators.converged import converged_pagerank
+from graphtables.operators.hits import hubs_and_authorities
 from graphtables.operators.sequences import rank_successors
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, graph_of, table
@@ -44,7 +46,7 @@ def test_plain_and_weighted_ranks_through_a_salted_hub(spark, as_on_a_cluster):
 def test_without_edges_every_rank_is_one_and_every_hub_score_zero(spark):
     graph = graph_of(spark, [1, 2, 3], [])
     assert_same_rows(ranking.pagerank(graph, max_iter=2), [(i, 1.0) for i in (1, 2, 3)])
-    assert_same_rows(ranking.hubs_and_authorities(graph, 2), [(i, 0.0, 0.0) for i in (1, 2, 3)])
+    assert_same_rows(hubs_and_authorities(graph, 2), [(i, 0.0, 0.0) for i in (1, 2, 3)])
 
 
 def test_parallel_edges_and_self_loops_take_their_shares(spark):
@@ -53,7 +55,8 @@ def test_parallel_edges_and_self_loops_take_their_shares(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"reset_prob": 0}, {"reset_prob": 1.1}, {"reset_prob": float("nan")}, {"max_iter": 0}]
+    "settings",
+    [{"reset_prob": 0}, {"reset_prob": 1.1}, {"reset_prob": float("nan")}, {"max_iter": 0}],
 )
 def test_impossible_settings_are_refused(roads, settings):
     with pytest.raises(ValueError):
@@ -65,7 +68,7 @@ def test_converged_ranks_are_within_tolerance_inside_closed_cycles(spark):
     ids += [100, 101, 200, 201, 202]
     edges += [(100, 101), (101, 100), (200, 201), (201, 202), (202, 200), (0, 200)]
     edges += [(src, 100) for src in range(0, 40, 2)]
-    found = by_id(ranking.converged_pagerank(graph_of(spark, ids, edges), 1e-3), "pagerank")
+    found = by_id(converged_pagerank(graph_of(spark, ids, edges), 1e-3), "pagerank")
     assert found == pytest.approx(brute_force.pagerank(ids, edges, max_iter=None), rel=1e-3)
     assert sum(found.values()) == pytest.approx(len(ids))
 

@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphtables.operators import sketches
-from tests.support import assert_same_rows, by_id, graph_of, table
-
-LINKS = "src string, dst string"
+from tests.support import LINKS, assert_same_rows, by_id, graph_of, table
 
 
 def test_distinct_referrers_ignore_repeats_and_count_the_empty_id(spark):

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from graphtables import Graph
 from graphtables.operators import audit, degrees, structure
-from tests.support import assert_same_rows, by_id, graph_of, table
+from tests.support import LINKS, assert_same_rows, by_id, graph_of, table
 
 
 @pytest.fixture(scope="module")
 def dirty(spark):
     vertices = [("7", 1), ("7", 2), ("07", None), ("", 4), (None, 5), ("alone", 6)]
     edges = [("7", "07"), ("7", "07"), ("", ""), ("7", "7 "), (None, "07"), ("x", None), ("x", "7")]
-    return Graph(
-        table(spark, vertices, "id string, value int"), table(spark, edges, "src string, dst string")
-    )
+    return Graph(table(spark, vertices, "id string, value int"), table(spark, edges, LINKS))
 
 
 @pytest.mark.parametrize(
