@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graphtables.graph import Graph
 from graphtables.learning.regression import LinearModels, each_model_but, fold_of
 from graphtables.operators.cohesion import triangles
+from graphtables.operators.numbering import Numbering
 from graphtables.operators.social import FOLLOW, FRIEND, known_age
 from graphtables.operators.structure import both_ways, simple_edges
 from graphtables.plans.scratch import Scratch
@@ -46,9 +47,11 @@ def _describe_pairs(graph: Graph) -> DataFrame:
     is_friend, is_follow = (
         F.bool_or(forward & F.col("relationship").eqNullSafe(kind)) for kind in (FRIEND, FOLLOW)
     )
+    numbering = Numbering(graph)
+    ages = numbering.encode(graph.vertices.select("id", known_age().alias("age")))
     with Scratch(graph.spark) as scratch:
         arcs = simple_edges(
-            graph.with_edges(both_ways(graph.edges)),
+            numbering.graph.map_edges(both_ways),
             recorded=F.bool_or(forward),
             returned=F.bool_or(~forward),
             known=F.when(is_friend & ~is_follow, FRIEND).when(is_follow & ~is_friend, FOLLOW),
@@ -57,13 +60,14 @@ def _describe_pairs(graph: Graph) -> DataFrame:
         people = (
             arcs.groupBy(F.col("src").alias("id"))
             .agg(F.count_if("recorded"), F.count_if("returned"))
-            .join(graph.vertices.select("id", known_age()), "id")
+            .join(ages, "id")
         )
         pairs = arcs.where("recorded").join(_shared_contacts(arcs), ["src", "dst"], "left")
         for end in ("src", "dst"):
             named = people.toDF(end, f"{end}_out_degree", f"{end}_in_degree", f"{end}_age")
             pairs = skew_join(pairs, named, end)
-        return scratch.result(pairs.withColumn("age_gap", F.abs(pairs.src_age - pairs.dst_age)))
+        pairs = pairs.withColumn("age_gap", F.abs(F.col("src_age") - F.col("dst_age")))
+        return scratch.result(numbering.decode(pairs, "src", "dst"))
 
 
 def _shared_contacts(arcs: DataFrame) -> DataFrame:

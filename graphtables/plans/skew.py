@@ -49,12 +49,17 @@ def top_k(rows: DataFrame, order: Order, k: int, per: Sequence[str] = ()) -> Dat
 
     Every task cuts its own rows to `k` per group before anything is shuffled
     (`TakeOrderedAndProject`, or a partial `WindowGroupLimit`), so a huge group costs no more
-    than a small one. Make `order` total if the result must be repeatable.
+    than a small one. Where `k` is too large for Spark to do that, groups are numbered by ranges.
+    Make `order` total if the result must be repeatable.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     if not per:
         rows = rows.orderBy(*order).limit(k)
+    elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = with_running_total(rows, order, F.lit(1), "position", per)
+        position = F.col("position")
+        return numbered.where(position <= k).withColumn("position", position.cast("int"))
     position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
@@ -66,6 +71,7 @@ def with_running_total(
 
     A plain window would sort a whole group in one task. Here the rows are range-partitioned, each
     range sums its own rows, and a group that spans ranges adds its totals from the earlier ones.
+    The `per` columns must not be null.
     """
     ranged = rows.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)

@@ -1,7 +1,9 @@
 """Helpers for building small graphs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -61,6 +63,24 @@ def by_id(result: DataFrame, *columns: str, key: str = "id") -> dict[Any, Any]:
     return found
 
 
+@contextmanager
+def running_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[Callable, Future]]:
+    """Start the `query` parameters of a module's selected tests, a few at a time.
+
+    On tiny tables a query mostly waits for Spark's planner, so this saves most of the time.
+    Streams get a lane of their own, as PySpark cannot start its first two at once.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = dict.fromkeys(t.callspec.params["query"] for t in tests if "query" in t.fixturenames)
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    lanes = {query: streams if "stream" in query.__name__ else batches for query in queries}
+    try:
+        yield {query: lane.submit(query, spark, folder) for query, lane in lanes.items()}
+    finally:
+        batches.shutdown(cancel_futures=True)
+        streams.shutdown(cancel_futures=True)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in `folder`."""
     connection = duckdb.connect()

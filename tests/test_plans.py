@@ -77,6 +77,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     assert "row_number(), 3, Partial" in plan_of(skew.top_k(edges, ["dst"], 3, per=["src"]))
 
 
+def test_very_long_top_lists_are_numbered_by_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    leaders = skew.top_k(lopsided_edges(spark, 9000), ["dst"], 2000, per=["src"])
+    assert_same_rows(leaders.where("src = 0"), [(0, 3 * i, i + 1) for i in range(2000)])
+
+
 def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     totals = skew.with_running_total(

@@ -12,7 +12,7 @@ from graphtables.queries import (
     streams,
     structure,
 )
-from tests.support import assert_matches_sql, by_id, database
+from tests.support import assert_matches_sql, by_id, database, running_ahead
 
 CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -22,9 +22,15 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    with running_ahead(request, spark, data_dir) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_query_matches_its_sql(started, data_dir, query, statement):
+    assert_matches_sql(started[query].result(), statement, data_dir)
 
 
 @pytest.fixture
