@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from graphtables.functions.scalars import any_of
 from graphtables.graph import Graph
 from graphtables.operators.structure import simple_edges
-from graphtables.plans.layout import EdgeLayout, is_anchor, partitioned, pin, receiver, task_rows
+from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import ACTIVE, until_stable
+from graphtables.plans.partitioning import Partitioning, task_rows
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
@@ -78,12 +79,14 @@ class Relaxation:
         """Finish with the state pinned in place, shuffling and saving only rows that beat it."""
         key = [*self._keys, "id"]
         old = {name: f"_old_{name}" for name in self._names}
-        pinned = pin(scratch, partitioned(bulk.rows.drop(ACTIVE).withColumnsRenamed(old), key), key)
+        partitioning = Partitioning(scratch.spark, bulk.count)
+        settled = bulk.rows.drop(ACTIVE).withColumnsRenamed(old)
+        pinned = partitioning.pin(scratch, settled, key)
         better = {name: self._better(name, old[name]) for name in old}
         beats_bulk = any_of(~better[name].eqNullSafe(F.col(old[name])) for name in old)
 
         def step(changes: DataFrame) -> DataFrame:
-            compared = self.step(changes).join(pinned, key, "left")
+            compared = partitioning.align(self.step(changes), key).join(pinned, key, "left")
             return compared.where(beats_bulk).withColumns(better).drop(*old.values())
 
         changes = until_stable(scratch, bulk.rows.where(ACTIVE), step).rows

@@ -4,17 +4,13 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.plans.partitioning import Partitioning, shuffle_partitions, task_rows
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
-# One task gets through this many rows in less time than an extra stage costs. Below it, sources
-# are not salted and settled state is not set aside.
-TASK_ROWS_SETTING = "spark.graphtables.taskRows"
-TASK_ROWS = 100_000
-
 # The edge column that tells anchors from real edges.
 ANCHOR = "_anchor"
 
@@ -59,11 +55,13 @@ class EdgeLayout:
             salted = F.pmod(F.xxhash64(salt), self._shards("src")).cast("int")
             shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salted)
             arranged = arranged.withColumn(_SHARD, shard)
-        if pinned:
-            arranged = partitioned(arranged, keys)
         if normalize:
             arranged = self._normalized(arranged, edges.rows, keys, normalize)
-        self._arranged = pin(scratch, arranged, keys) if pinned else scratch.store(arranged).rows
+        self._partitioning = Partitioning(scratch.spark, edges.count) if pinned else None
+        if self._partitioning:
+            self._arranged = self._partitioning.pin(scratch, arranged, keys)
+        else:
+            self._arranged = scratch.store(arranged).rows
 
     @property
     def ids(self) -> DataFrame:
@@ -81,6 +79,8 @@ class EdgeLayout:
             leaves &= F.col(_SHARD) == F.col(_TICKET)
         elif sending is not None:
             leaves &= is_anchor() | sending
+        if self._partitioning:
+            state = self._partitioning.align(state, ["id", _TICKET] if self._sharded else ["id"])
         return self._arranged.join(state, leaves)
 
     def _normalized(
@@ -121,28 +121,10 @@ def own(value: Column | str) -> Column:
     return F.max(F.when(is_anchor(), F.col(value) if isinstance(value, str) else value))
 
 
-def partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`rows` in the partitions that an aggregation by `keys` would put them in."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
-def pin(scratch: Scratch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cache `partitioned` rows in key order, so that joins on `keys` neither move nor sort them."""
-    return scratch.cache(rows.sortWithinPartitions(*keys)).hint("merge")
-
-
-def task_rows(spark: SparkSession) -> int:
-    """The session's value of `TASK_ROWS_SETTING`."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hubs_by_shard_count(edges: Stored) -> dict[int, list[int]]:
     """The hubs' hashed ids. Each outweighs a partition, so there are fewer hubs than partitions."""
-    limit = max(task_rows(edges.rows.sparkSession), edges.count / _shuffle_partitions(edges.rows))
+    spark = edges.rows.sparkSession
+    limit = max(task_rows(spark), edges.count / shuffle_partitions(spark))
     hubs = defaultdict(list)
     if edges.count > limit:
         degrees = edges.rows.groupBy(F.xxhash64("src")).count()

@@ -24,6 +24,13 @@ SETTINGS = {
 def build_session(
     app_name: str = "graphtables", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session with `SETTINGS`, overridden by `settings`."""
+    """Get or create a session with `SETTINGS`, overridden by `settings`.
+
+    On a single machine it has one shuffle partition per core, unless a number was chosen.
+    """
     merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and partitions not in spark.conf.getAll:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

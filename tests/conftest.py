@@ -5,7 +5,7 @@ import os
 import pytest
 
 from graphtables import Graph
-from graphtables.plans.layout import TASK_ROWS_SETTING
+from graphtables.plans.partitioning import TASK_ROWS_SETTING
 from graphtables.session import build_session
 from tests.support import LINKS, table
 

@@ -50,6 +50,26 @@ def test_a_step_shuffles_once_and_never_moves_the_edges(spark, plan_of):
     assert "Broadcast" not in plan
 
 
+def test_normalizing_and_partitioning_the_edges_share_one_shuffle(spark, plan_of):
+    with Scratch(spark) as scratch:
+        edges = scratch.store(lopsided_edges(spark, 90).withColumn("share", F.lit(1.0)))
+        layout = EdgeLayout(scratch, edges, spark.range(90), normalize=["share"])
+        step, _, building = plan_of(layout.send(layout.ids)).partition("InMemoryRelation")
+    assert "Exchange" not in step
+    assert "REPARTITION" not in building
+
+
+def test_a_small_graph_is_not_spread_over_all_shuffle_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    with Scratch(spark) as scratch:
+        edges = scratch.store(lopsided_edges(spark, 900).withColumn("share", F.lit(1.0)))
+        layout = EdgeLayout(scratch, edges, normalize=["share"])
+        sent = layout.send(edges.rows.groupBy(receiver()).count())
+        shares = sent.groupBy(F.spark_partition_id()).agg(F.sum("share").alias("sum")).collect()
+    assert len(shares) <= spark.sparkContext.defaultParallelism
+    assert sum(row["sum"] for row in shares) == pytest.approx(601)
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, plan_of):
     configure(
         {
