@@ -19,8 +19,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from graphtables.session import overridden
 from graphtables.sources.folders import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -81,10 +84,15 @@ def write_table(spark: SparkSession, rows: DataFrame, path: str, **metrics: Colu
 
 
 class Scratch:
-    """The tables and caches of one operator call, released when its `with` block ends."""
+    """The tables and caches of one operator call, released when its `with` block ends.
+
+    Spark keeps shuffle files until their plan is garbage-collected. `drop_shuffles` has them
+    removed as soon as a table is stored, which matters where they are as large as the input.
+    """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, drop_shuffles: bool = False) -> None:
         self.spark = spark
+        self._settings = {_SHUFFLE_CLEANUP: "true"} if drop_shuffles else {}
         self._folder = temporary_folder(spark)
         self._disposable: set[str] = set()
         self._cached: list[DataFrame] = []
@@ -102,7 +110,8 @@ class Scratch:
         """Write `rows`, then delete the table that it `replaces` unless that one was kept."""
         path = f"{self._folder}/{uuid4().hex}"
         self._disposable.add(path)
-        stored = write_table(self.spark, rows, path, **metrics)
+        with overridden(self.spark, self._settings):
+            stored = write_table(self.spark, rows, path, **metrics)
         if replaces is not None:
             self._discard(replaces.path)
         return stored
