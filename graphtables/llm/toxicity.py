@@ -76,7 +76,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_features: int = 4096,
-    l2: float = 10.0,
+    l2: float = 1.0,
     sample: SampleBound = SampleBound(),
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, and `toxic` as 0 or 1).
@@ -121,7 +121,7 @@ def _log_count_ratios(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.n
             return np.zeros(0, np.int32), np.zeros(0)
         # Smoothing in proportion to the classes gives an unseen n-gram the ratio zero.
         odds = totals["toxic"] / totals["other"]
-        toxic, other = F.col("toxic") + odds**0.5, F.col("other") + odds**-0.5
+        toxic, other = F.col("toxic") + 1, F.col("other") + 1 / odds
         ratio = F.log(toxic / other / odds)
         sure = F.abs(ratio) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / other)
         best = counts.where(sure > 0).orderBy(sure.desc(), "bucket").limit(limit)
