@@ -56,7 +56,7 @@ def map_texts(
                 yield batch.slice(start, stop - start)
 
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    narrow = rows.select(*map(column, keep), text)
+    narrow = rows.select(*keep, text)
     return map_batches(narrow, lambda batches: work(slices(batches)), schema)
 
 
@@ -87,13 +87,17 @@ def annotate_with(
     added = StructType.fromDDL(fields)
     keep = [name for name in keep if name.lower() not in added.names]
     schema = StructType([*docs.select(*map(column, keep)).schema, *added]).toNullable()
+    # Kept columns travel under plain names, since `mapInArrow` cannot quote a name.
+    carried = {name: f"kept_{number}" for number, name in enumerate(keep) if name != "text"}
 
     def work(slices: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         prepared = cache(prepare)
         for rows in slices:
-            yield *(rows[name] for name in keep), *describe(prepared(), rows["text"])
+            kept = [rows[carried.get(name, name)] for name in keep]
+            yield *kept, *describe(prepared(), rows["text"])
 
-    return map_texts(docs, work, schema, [name for name in keep if name != "text"], slice_bytes)
+    narrow = docs.select("text", *(column(name).alias(plain) for name, plain in carried.items()))
+    return map_texts(narrow, work, schema, list(carried.values()), slice_bytes)
 
 
 def _as_array(values, kind: pa.DataType) -> pa.Array:
