@@ -1,7 +1,8 @@
 """Cutting a slice of texts into words, so that per-word work is done once per distinct word."""
 
 from collections import deque
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,16 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def sorted(self) -> Self:
+        """The same texts with the distinct words in code point order."""
+        order = pc.sort_indices(self.distinct).to_numpy()
+        codes = np.argsort(order).astype(np.int32)[self.codes]
+        return replace(self, distinct=self.distinct.take(order), codes=codes)
+
+    def strings(self) -> np.ndarray:
+        """The distinct words as Python strings."""
+        return self.distinct.to_numpy(zero_copy_only=False)
+
     def shingles(self, size: int) -> np.ndarray:
         """At every word, the 64-bit hash of `size` words from it on, or of all that are left."""
         hashes = run_hashes(hash_strings(self.distinct)[self.codes], self.offsets, size)
@@ -46,11 +57,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the `wanted`."""
+    table = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
     """The longest runs of characters other than the ASCII `separators`."""
     data, offsets = utf8(texts)
-    table = bytes(byte not in separators for byte in range(256))
-    inside = np.frombuffer(data.tobytes().translate(table), bool)
+    inside = ~is_among(data, separators)
     begins = ~np.roll(inside, 1)
     begins[offsets[offsets < len(data)]] = True
     begins &= inside

@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from graphtables.llm.common.arrays import segment_sums
-from graphtables.llm.common.batches import MEGABYTE, annotate_with
-from graphtables.llm.tokens.lattice import COUNT, EMPTY_PREFIX, Lattice, PieceModel
+from graphtables.llm.common.batches import annotate_with
+from graphtables.llm.tokens.lattice import COUNT, EMPTY_PREFIX, SLICE_BYTES, Lattice, PieceModel
 
-# A trie with more nodes than this is started afresh, which costs time but changes no count.
-MAX_NODES = 300_000
+# A trie with more nodes than this is started afresh. Pre-tokens come sorted, so little is lost.
+MAX_NODES = 100_000
 
 _CODE_POINTS = 0x110000
 
@@ -48,11 +48,11 @@ def count_tokens(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc
     """
 
     def describe(lattice: Lattice, texts: pa.Array) -> Sequence:
-        words = lattice.marked_words(texts)
-        counts = _terminal_counts(lattice, words.distinct.to_numpy(zero_copy_only=False))
-        return [segment_sums(np.fromiter(counts, np.int64)[words.codes], words.offsets)]
+        words = lattice.marked_words(texts).sorted()
+        counts = np.fromiter(_terminal_counts(lattice, words.strings()), np.int64)
+        return [segment_sums(counts[words.codes], words.offsets)]
 
-    return annotate_with(docs, lambda: Lattice(model), describe, "n_tokens long", keep, 8 * MEGABYTE)
+    return annotate_with(docs, lambda: Lattice(model), describe, "n_tokens long", keep, SLICE_BYTES)
 
 
 def _terminal_counts(lattice: Lattice, pre_tokens: Iterable[str]) -> Iterator[int]:

@@ -9,6 +9,7 @@ piece only after one that merging would leave standing beside it. Exactly one pa
 rule, the model's own encoding, so both kinds of model give the ids that they were trained with.
 """
 
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,6 +27,10 @@ MARK = "▁"
 # How far a character outside the vocabulary scores below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+# Words are shared within this much text, and a task remembers this many answers of each kind.
+SLICE_BYTES = 14 * 2**20
+_MEMO_ENTRIES = 250_000
+
 # A prefix: its best score, the token count and last piece of that segmentation, and its longest
 # suffix that could still grow into a piece.
 Forward = tuple[float, int, str, str]
@@ -65,10 +70,8 @@ class Lattice:
 
     def marked_words(self, texts: pa.Array) -> Words:
         """Normalise texts, which marks their words, and cut them wherever no piece can span."""
-        self._endings.clear()
-        self._standing.clear()
-        marked = [self.processor.normalize(text) if text else "" for text in texts.to_pylist()]
-        data, offsets = utf8(pa.array(marked, pa.large_string()))
+        marked = (self.processor.normalize(text.as_py() or "").encode() for text in texts)
+        data, offsets = utf8(pa.array(marked, pa.large_binary()))
         return cut_words(data, offsets, ~self._joinable[_byte_pairs(data)])
 
     def extend(self, path: list[Forward], character: str) -> Forward:
@@ -98,11 +101,12 @@ class Lattice:
     def _find_endings(self, tail: str) -> tuple[str, list[tuple[str, int, float, int]]]:
         suffixes = [tail[start:] for start in range(len(tail) + 1)]
         still_open = next(suffix for suffix in suffixes if suffix in self._starts)
-        endings = [
-            (piece, len(piece), self._scores.get(piece, self._unknown_score), len(self.ids_of(piece)))
-            for piece in suffixes
-            if piece in self._scores or len(piece) == 1
-        ]
+        scores = {tail[-1]: self._unknown_score}
+        scores |= {piece: self._scores[piece] for piece in suffixes if piece in self._scores}
+        longest_first = (sys.intern(piece) for piece in suffixes if piece in scores)
+        endings = [(end, len(end), scores[end], len(self.ids_of(end))) for end in longest_first]
+        if len(self._endings) >= _MEMO_ENTRIES:
+            self._endings.clear()
         self._endings[tail] = still_open, endings
         return still_open, endings
 
@@ -115,6 +119,8 @@ class Lattice:
                 break
             at = gains.index(gain)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        if len(self._standing) >= _MEMO_ENTRIES:
+            self._standing.clear()
         self._standing[pair] = stands = symbols == [piece for piece in pair if piece]
         return stands
 

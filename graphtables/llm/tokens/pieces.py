@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from graphtables.llm.common.arrays import to_lists
-from graphtables.llm.common.batches import MEGABYTE, annotate_with, column, map_batches
-from graphtables.llm.tokens.lattice import EMPTY_PREFIX, MARK, PIECE, Lattice, PieceModel
+from graphtables.llm.common.batches import annotate_with, column, map_batches
+from graphtables.llm.tokens.lattice import (
+    EMPTY_PREFIX,
+    MARK,
+    PIECE,
+    SLICE_BYTES,
+    Lattice,
+    PieceModel,
+)
 
 
 class PieceCodec:
@@ -26,14 +33,12 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
-        words = self._lattice.marked_words(texts)
-        order = pc.sort_indices(words.distinct).to_numpy()
+        words = self._lattice.marked_words(texts).sorted()
         ids, offsets = array("i"), array("i", [0])
-        ordered = words.distinct.take(order).to_numpy(zero_copy_only=False)
-        for word_ids in segment_sorted(self._lattice, ordered):
+        for word_ids in segment_sorted(self._lattice, words.strings()):
             ids.extend(word_ids)
             offsets.append(len(ids))
-        return words.expand(to_lists(np.array(offsets), np.array(ids)).take(np.argsort(order)))
+        return words.expand(to_lists(np.array(offsets), np.array(ids)))
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text that each list of ids spells."""
@@ -93,7 +98,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("do
         return ids, ids.value_lengths(), pc.equal(decoded, texts.fill_null(""))
 
     fields = "ids array<int>, n_tokens long, lossless boolean"
-    return annotate_with(docs, lambda: PieceCodec(model), describe, fields, keep, 8 * MEGABYTE)
+    return annotate_with(docs, lambda: PieceCodec(model), describe, fields, keep, SLICE_BYTES)
 
 
 def decode_pieces(
