@@ -16,6 +16,11 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
+def digest(value: Column | str) -> Column:
+    """Sixteen bytes that stand for an array or struct as a key, however long it is."""
+    return F.unhex(F.md5(F.to_json(value)))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The logical OR of the conditions; false if there are none."""
     return reduce(or_, conditions, F.lit(False))

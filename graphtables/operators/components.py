@@ -17,20 +17,21 @@ from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, union_all
 
 
-def connected_components(graph: Graph) -> DataFrame:
+def connected_components(graph: Graph, smallest_hub: int | None = None) -> DataFrame:
     """`id, component, size`, ignoring direction; a component is named by its least id.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): vertices that see the same
     lowest hash within a few edges merge into one. The graph shrinks several times over at each
     level, so even a long chain needs only a logarithmic number of ever smaller passes.
+    `smallest_hub` is that of `EdgeLayout`.
     """
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
         edges = scratch.store(simple_edges(numbering.graph))
-        levels = [_lowest_nearby(edges, numbering.graph.ids())]
+        levels = [_lowest_nearby(edges, numbering.graph.ids(), smallest_hub)]
         while levels[-1].metrics["active"]:
             edges = scratch.store(_contract(edges.rows, levels[-1].rows.drop(ACTIVE)), edges)
-            levels.append(_lowest_nearby(edges, edge_ends(edges.rows)))
+            levels.append(_lowest_nearby(edges, edge_ends(edges.rows), smallest_hub))
 
         # A component is known by the last level that it took part in, and its hash there.
         groups = None
@@ -92,10 +93,11 @@ def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("size"))
 
 
-def _lowest_nearby(edges: Stored, ids: DataFrame) -> Stored:
+def _lowest_nearby(edges: Stored, ids: DataFrame, smallest_hub: int | None) -> Stored:
     """Each vertex's `lowest` hash within a few edges; none is `active` if all have their last."""
     with Scratch(ids.sparkSession) as scratch:
-        layout = EdgeLayout(scratch, edges.derive(both_ways, growth=2), ids)
+        arcs = edges.derive(both_ways, growth=2)
+        layout = EdgeLayout(scratch, arcs, ids, smallest_hub=smallest_hub)
         start = layout.ids.withColumns({"lowest": _hashed_id(), ACTIVE: F.lit(True)})
         step = Relaxation(layout, {"lowest": F.col("lowest")}).step
         spread = repeat(scratch, start, step, OPEN_BLOCK, active=F.count_if(ACTIVE))

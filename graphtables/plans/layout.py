@@ -3,11 +3,14 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from copy import copy
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.plans.partitioning import Partitioning, shuffle_partitions, task_rows
+from graphtables.plans.partitioning import Partitioning, task_rows
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
@@ -25,6 +28,7 @@ class EdgeLayout:
     executor's share is rebuilt from the stored table. A hub is a source with more edges than an
     average partition holds; its edges are split into shards by the column `salt`, and its state is
     copied to each shard. The default, `dst`, suits edges whose parallel ones have been merged.
+    No source up to `smallest_hub` edges is split; by default that is the session's `task_rows`.
 
     Each id in `anchors` gets an extra self-loop with null properties. It carries a vertex's own
     state to where its messages are merged, so a step is one join and one aggregation, with no
@@ -43,21 +47,21 @@ class EdgeLayout:
         normalize: Sequence[str] = (),
         pinned: bool = True,
         salt: str = "dst",
+        smallest_hub: int | None = None,
     ) -> None:
-        self._hubs = _hubs_by_shard_count(edges)
+        partitioning = Partitioning(scratch.spark, edges.count)
+        limit = max(smallest_hub or task_rows(scratch.spark), edges.count / partitioning.count)
+        self._hubs, self._salt = _hubs_by_shard_count(edges, limit), salt
         self._sharded = bool(self._hubs) or not pinned
-        keys = ["src", _SHARD] if self._sharded else ["src"]
+        self._keys = keys = ["src", _SHARD] if self._sharded else ["src"]
         arranged = edges.rows.withColumn(ANCHOR, F.lit(False))
         if anchors is not None:
             loops = anchors.select("id", "id", F.lit(True)).toDF("src", "dst", ANCHOR)
             arranged = union_all([arranged, loops])
-        if self._sharded:
-            salted = F.pmod(F.xxhash64(salt), self._shards("src")).cast("int")
-            shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salted)
-            arranged = arranged.withColumn(_SHARD, shard)
+        arranged = self._with_shards(arranged)
         if normalize:
             arranged = self._normalized(arranged, edges.rows, keys, normalize)
-        self._partitioning = Partitioning(scratch.spark, edges.count) if pinned else None
+        self._partitioning = partitioning if pinned else None
         if self._partitioning:
             self._arranged = self._partitioning.pin(scratch, arranged, keys)
         else:
@@ -68,6 +72,14 @@ class EdgeLayout:
         """The anchored vertices, as `id`."""
         return self._arranged.where(is_anchor()).select(F.col("src").alias("id"))
 
+    def with_edges(self, scratch: Scratch, edges: DataFrame) -> Self:
+        """This pinned layout with more edges merged into it; only those are shuffled."""
+        pin = partial(self._partitioning.pin, scratch, keys=self._keys)
+        added = pin(self._with_shards(edges.withColumn(ANCHOR, F.lit(False))))
+        grown = copy(self)
+        grown._arranged = pin(self._arranged.unionByName(added))
+        return grown
+
     def send(self, state: DataFrame, sending: Column | None = None) -> DataFrame:
         """One row per state row and edge that leaves its `id`, with the columns of both.
 
@@ -93,6 +105,11 @@ class EdgeLayout:
         joined = arranged.join(totals.hint("merge"), keys, "left")
         return joined.withColumns(shares).select(*arranged.columns)
 
+    def _with_shards(self, edges: DataFrame) -> DataFrame:
+        salted = F.pmod(F.xxhash64(self._salt), self._shards("src")).cast("int")
+        shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salted)
+        return edges.withColumn(_SHARD, shard) if self._sharded else edges
+
     def _shards(self, vertex: str) -> Column:
         shards = F.lit(1)
         for count, hubs in self._hubs.items():
@@ -121,10 +138,8 @@ def own(value: Column | str) -> Column:
     return F.max(F.when(is_anchor(), F.col(value) if isinstance(value, str) else value))
 
 
-def _hubs_by_shard_count(edges: Stored) -> dict[int, list[int]]:
+def _hubs_by_shard_count(edges: Stored, limit: float) -> dict[int, list[int]]:
     """The hubs' hashed ids. Each outweighs a partition, so there are fewer hubs than partitions."""
-    spark = edges.rows.sparkSession
-    limit = max(task_rows(spark), edges.count / shuffle_partitions(spark))
     hubs = defaultdict(list)
     if edges.count > limit:
         degrees = edges.rows.groupBy(F.xxhash64("src")).count()

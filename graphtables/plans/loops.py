@@ -5,8 +5,11 @@ as one query, so the state goes to shared storage only between such blocks.
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtables.plans.scratch import Scratch, Stored
@@ -72,12 +75,21 @@ def until_each_stable(
     One without an `ACTIVE` row is set aside at the next checkpoint, so the few that take long do
     not carry all the others along. The result is kept beyond the life of `scratch`.
     """
-    finished = []
+    finished, saved = [], None
     while True:
-        saved = scratch.store(chain(state, step, OPEN_BLOCK), active=F.count_if(ACTIVE))
-        rows = scratch.keep(saved)
+        saved = scratch.store(chain(state, step, OPEN_BLOCK), saved, active=F.count_if(ACTIVE))
         if not saved.metrics["active"]:
-            return union_all([*finished, rows])
-        running = rows.where(ACTIVE).select(*keys).distinct()
-        finished.append(skew_join(rows, running, keys, "left_anti"))
-        state = skew_join(rows, running, keys, "left_semi")
+            return union_all([*finished, scratch.keep(saved)])
+        running = saved.rows.where(ACTIVE).select(*keys).distinct()
+        finished.append(scratch.result(skew_join(saved.rows, running, keys, "left_anti")))
+        state = skew_join(saved.rows, running, keys, "left_semi")
+
+
+def side_by_side[T, R](spark: SparkSession, run: Callable[[T], R], cases: Sequence[T]) -> list[R]:
+    """Run independent computations at once, so that one's short stages fill the gaps of another."""
+    with ThreadPoolExecutor(len(cases)) as threads:
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(run), case)
+            for case in cases
+        ]
+        return [future.result() for future in started]

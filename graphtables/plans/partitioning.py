@@ -14,6 +14,9 @@ TASK_ROWS = 100_000
 
 _FAR_TOO_MANY = 4
 
+# A pinned partition is never planned to hold more rows than this.
+PARTITION_ROWS = 4_000_000
+
 
 def task_rows(spark: SparkSession) -> int:
     """The session's value of `TASK_ROWS_SETTING`."""
@@ -29,21 +32,23 @@ class Partitioning:
     """How to partition a table of `row_count` rows that is to be pinned.
 
     It normally gets the session's shuffle partitions, so that an aggregation's output joins it with
-    no further shuffle. Adaptive execution cannot merge pinned partitions, though, so where that
-    would be far too many the table gets fewer, and the other side is shuffled to match.
+    no further shuffle. Adaptive execution can neither merge nor split pinned partitions, though.
+    Where they would be far too many or too large, their `count` follows the rows instead, and the
+    other side is shuffled to match.
     """
 
     def __init__(self, spark: SparkSession, row_count: int) -> None:
         usual = shuffle_partitions(spark)
         enough = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows(spark)))
-        self._is_reduced = usual > _FAR_TOO_MANY * enough
-        self._count = enough if self._is_reduced else usual
+        needed = math.ceil(row_count / PARTITION_ROWS)
+        self.count = max(needed, enough if usual > _FAR_TOO_MANY * enough else usual)
+        self._is_usual = self.count == usual
 
     def pin(self, scratch: Scratch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cache the table so that joins on `keys` neither move nor sort it."""
-        arranged = rows.repartition(self._count, *keys).sortWithinPartitions(*keys)
+        arranged = rows.repartition(self.count, *keys).sortWithinPartitions(*keys)
         return scratch.cache(arranged).hint("merge")
 
     def align(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Prepare rows for a join on their `keys` that leaves the table where it is."""
-        return other.repartition(self._count, *keys) if self._is_reduced else other
+        return other if self._is_usual else other.repartition(self.count, *keys)

@@ -7,19 +7,17 @@ where a checkpoint inherits an estimate that every join multiplies, and it suppo
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.session import overridden
+from graphtables.session import overridden, shared_folder
 from graphtables.sources.folders import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,17 +25,6 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).as_uri()
-
-
 def temporary_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, removed at the latest when the application ends."""
     folder = f"{shared_folder(spark)}/graphtables-{uuid4().hex}"
@@ -101,8 +88,12 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for rows in self._cached:
-            rows.unpersist()
+        self.release()
+
+    def release(self) -> None:
+        """Drop all caches, and the tables that were not kept. The scratch can be used again."""
+        while self._cached:
+            self._cached.pop().unpersist()
         for path in list(self._disposable):
             self._discard(path)
 

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphtables.plans.partitioning import shuffle_partitions
 from graphtables.plans.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _FIRST_PAGE = 32
+_POSITIONS_AT_ONCE = 2**16
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -110,3 +112,25 @@ def join_list_heads(
     asking = requests.withColumn("_page", F.explode(F.sequence(F.lit(0), page(depth))))
     joined = skew_join(asking, paged, [*on, "_page"])
     return joined.where(F.col("_position") <= F.col(depth)).drop("_page", "_position", depth)
+
+
+def join_shared_head(
+    requests: DataFrame, entries: DataFrame, order: Order, depth: str
+) -> DataFrame:
+    """As `join_list_heads`, where all requests read one and the same list.
+
+    The join is on the position in the list. At most one in `p` of all the positions asked for can
+    be `p`, so salting it in that proportion over the partitions leaves no hot key.
+    """
+    salts = F.ceil(shuffle_partitions(requests.sparkSession) / F.col("_position"))
+    numbered = with_running_total(entries, order, F.lit(1), "_position")
+    copies = numbered.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    first = F.explode(F.sequence(F.lit(1), F.col(depth).cast("bigint"), F.lit(_POSITIONS_AT_ONCE)))
+    last = F.least(F.col("_first") + _POSITIONS_AT_ONCE - 1, depth)
+    asking = (
+        requests.where(F.col(depth) > 0)
+        .withColumn("_first", first)
+        .withColumn("_position", F.explode(F.sequence("_first", last)))
+        .withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), salts))
+    )
+    return asking.join(copies, ["_position", "_salt"]).drop("_first", "_position", "_salt", depth)

@@ -1,10 +1,12 @@
 """A Spark session with settings that suit iterative graph jobs.
 
-The library gives the same results on any session; these settings only make it faster.
+The library gives the same results on any session; these settings only make it scale better.
 """
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,11 @@ SETTINGS = {
     # Loops build many plans; skip recording call sites and rendering each plan in full.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # Streams remember every change id, which must not be limited by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -37,14 +44,32 @@ def build_session(
     return spark
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach: `spark.checkpoint.dir`.
+
+    A cluster must name it. Only a session on a single machine gets a default.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="graphtables-")).as_uri())
+    return context.getCheckpointDir()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings of the session for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

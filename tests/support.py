@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -81,6 +82,26 @@ def running_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[Ca
         streams.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells, after the block, how many rows its stages wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+
+    def total() -> int:
+        application, tracker = context._jsc.sc(), context.statusTracker()
+        application.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+        stages = [stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
+        attempts = map(application.statusStore().lastStageAttempt, set(stages))
+        return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in `folder`."""
     connection = duckdb.connect()

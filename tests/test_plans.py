@@ -10,10 +10,12 @@ from graphtables.operators.ranking import pagerank
 from graphtables.operators.structure import fill_missing_vertices, merged_edges
 from graphtables.plans import skew
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
-from graphtables.plans.loops import chain
-from graphtables.plans.scratch import Scratch, shared_folder, temporary_results
+from graphtables.plans.loops import ACTIVE, chain, until_each_stable
+from graphtables.plans.partitioning import Partitioning
+from graphtables.plans.scratch import Scratch, temporary_results
 from graphtables.queries import structure
-from tests.support import assert_same_rows, by_id, table
+from graphtables.session import shared_folder
+from tests.support import assert_same_rows, by_id, shuffled_rows, table
 
 
 @pytest.fixture
@@ -70,6 +72,32 @@ def test_a_small_graph_is_not_spread_over_all_shuffle_partitions(spark, configur
     assert sum(row["sum"] for row in shares) == pytest.approx(601)
 
 
+def test_pinned_partitions_grow_with_the_rows(spark):
+    assert [Partitioning(spark, rows).count for rows in (1000, 4 * 10**9)] == [8, 1000]
+
+
+def test_appended_edges_join_in_place(spark, as_on_a_cluster):
+    with Scratch(spark) as scratch:
+        layout = EdgeLayout(scratch, scratch.store(lopsided_edges(spark, 9000)))
+        with shuffled_rows(spark) as moved:
+            grown = layout.with_edges(scratch, lopsided_edges(spark, 90))
+            assert grown.send(spark.range(2)).count() == 3001 + 31
+    assert 90 < moved() < 180
+
+
+def test_finished_searches_are_stored_once_and_their_blocks_dropped(spark):
+    def count_down(state):
+        return state.withColumns({"left": F.col("left") - 1, ACTIVE: F.col("left") > 1})
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("graphtables-*/*"))
+    with Scratch(spark) as scratch:
+        start = spark.range(30).withColumn("left", F.col("id"))
+        assert until_each_stable(scratch, start, count_down, ["id"]).count() == 30
+    left_behind = set(shared.glob("graphtables-*/*")) - before
+    assert spark.read.parquet(*map(str, left_behind)).count() == 30
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, plan_of):
     configure(
         {
@@ -120,6 +148,13 @@ def test_each_request_gets_exactly_the_head_that_it_asks_for(spark):
     assert_same_rows(heads, [("a", depth, i) for depth in depths for i in range(min(depth, 200))])
 
 
+def test_requests_for_one_shared_list_get_their_heads(spark):
+    depths = [0, 1, 2, 9, 70_000]
+    requests = table(spark, [(n, n) for n in depths], "who int, n int")
+    heads = skew.join_shared_head(requests, spark.range(66_000), ["id"], "n")
+    assert_same_rows(heads, [(depth, i) for depth in depths for i in range(min(depth, 66_000))])
+
+
 def test_scans_read_only_what_a_query_needs(spark, data_dir, plan_of):
     assert "ReadSchema: struct<dst:string>" in plan_of(structure.in_degrees(spark, data_dir))
     assert "title" not in plan_of(structure.vertex_degrees(spark, data_dir))
