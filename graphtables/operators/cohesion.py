@@ -4,7 +4,9 @@ These operators read the graph as undirected and simple: direction, repeats and
 its edges make no difference.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
@@ -48,34 +50,51 @@ def core_numbers(graph: Graph) -> DataFrame:
     """`id, core`: the largest k such that the vertex is in a set where all have k neighbours.
 
     Starting from the degrees, each vertex keeps taking the h-index of its neighbours' values, which
-    falls to the core number (Lu et al., 2016). The h-index comes from a count per value, and
-    E edges allow only about sqrt(2E) different values, so even a hub's window is small.
+    falls to the core number (Lu et al., 2016). It remembers its `support`: for each level up to its
+    own value, how many neighbours reach it. So only the vertices that fell send anything. A core of
+    k needs k * k arcs, which bounds the levels, also at a hub.
     """
-    at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    h_index = F.max(F.least("core", "at_least"))
-    lowered = h_index < F.max(F.when(F.col("own"), F.col("core")))
+    core, was = F.col("core"), F.col("was")
+    news = F.array(_shift(core, 1), _shift(was, -1))
+    shifts = F.inline(F.when(is_anchor(), F.array(_shift(F.lit(0), 0))).otherwise(news))
+
+    def shifted(count: Column, index: Column) -> Column:
+        reaching = F.filter("shifts", lambda shift: shift["level"] > index)
+        return F.aggregate(reaching["by"], count, lambda total, by: total + by)
+
+    upheld = F.filter(F.transform("support", shifted), lambda count, index: count > index)
     numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
         arcs = scratch.store(undirected_edges(numbering.graph))
         layout = EdgeLayout(scratch, arcs, numbering.graph.ids())
 
         def lower(cores: DataFrame) -> DataFrame:
+            kept = F.when(is_anchor(), F.col("support")).alias("support")
             return (
-                layout.send(cores)
-                .groupBy(receiver(), "core")
-                .agg(
-                    F.count_if(~is_anchor()).alias("neighbours"),
-                    F.bool_or(is_anchor()).alias("own"),
-                )
-                .withColumn("at_least", at_least)
+                layout.send(cores, F.col(ACTIVE))
+                .select(receiver(), kept, shifts)
+                .groupBy("id", "level")
+                .agg(F.sum("by").alias("by"), F.max("support").alias("support"))
                 .groupBy("id")
-                .agg(h_index.alias("core"), lowered.alias(ACTIVE))
+                .agg(F.collect_list(F.struct("level", "by")), F.max("support"))
+                .toDF("id", "shifts", "support")
+                .select("id", F.size("support").alias("was"), upheld.alias("support"))
+                .withColumn("core", F.size("support"))
+                .withColumn(ACTIVE, core < was)
             )
 
-        start = neighbour_counts(arcs.rows).toDF("id", "core")
+        highest = F.least("neighbours", F.lit(math.isqrt(arcs.count))).cast("int")
+        unsupported = F.array_repeat(F.lit(0).cast("bigint"), highest)
+        start = neighbour_counts(arcs.rows).select("id", highest, F.lit(0), unsupported)
+        start = start.toDF("id", "core", "was", "support").withColumn(ACTIVE, F.lit(True))
         cores = scratch.keep(until_stable(scratch, start, lower))
     everyone = numbering.graph.ids().join(cores, "id", "left")
-    return numbering.decode(everyone.select("id", F.zeroifnull("core").alias("core")))
+    return numbering.decode(everyone.select("id", F.zeroifnull(core).cast("bigint").alias("core")))
+
+
+def _shift(level: Column, by: int) -> Column:
+    """The news that the number of neighbours at exactly this level changes."""
+    return F.struct(level.alias("level"), F.lit(by).alias("by"))
 
 
 def triangles(arcs: DataFrame) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.graph import Graph, VertexId
+from graphtables.functions.scalars import digest
+from graphtables.graph import Graph
 from graphtables.operators.paths import cost_type, is_usable, store_cheapest_edges
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import both_ways
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE, until_each_stable
-from graphtables.plans.scratch import Scratch, Stored, materialize
+from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import skew_join, union_all
 
-HUB_ABOVE = 1000
-_MAX_HUBS = 16
+HUB_ABOVE = 12
 
 
 def reach_within_budget(
@@ -21,62 +21,52 @@ def reach_within_budget(
 ) -> DataFrame:
     """`id, reached, total_cost`: how many other vertices lie within `budget`, and at what sum.
 
-    Every vertex searches its own surroundings, but stops at hubs: the vertices with the most
-    affordable edges, if they have more than `hub_above`. What lies behind the hubs is listed once
-    for all origins that reach the same hubs at the same costs, not once for each of them.
+    A hub is any vertex with more than `hub_above` affordable edges; that number changes the work,
+    not the result. Hubs search all their surroundings, and the others stop at hubs. What lies
+    behind those is listed once for all origins that reach the same hubs at the same costs.
     """
     affordable = graph.where_edges((F.col(weight) <= budget) | ~is_usable(weight))
-    ids = graph.ids()
+    further = F.col("cost") + F.col("weight")
     with Scratch(graph.spark) as scratch:
         edges = store_cheapest_edges(scratch, affordable, weight)
-        busy = both_ways(edges.rows).groupBy("src").count().where(F.col("count") > hub_above)
-        hubs = [row["src"] for row in busy.orderBy(F.desc("count"), "src").take(_MAX_HUBS)]
-        up_to_hubs = edges.derive(lambda rows: rows.where(~F.col("src").isin(hubs)))
-        nearby = _search(scratch, ids, up_to_hubs, ids, budget)
-        if hubs:
-            behind = _search(scratch, ids, edges, ids.where(F.col("id").isin(hubs)), budget)
-            totals = _totals_through_hubs(nearby, behind, hubs, budget)
-        else:
-            totals = nearby.groupBy("origin").agg(F.count("*"), F.sum("cost"))
-    return totals.toDF("id", "reached", "total_cost").withColumn("reached", F.col("reached") - 1)
+        degrees = both_ways(edges.rows).groupBy(F.col("src").alias("id")).count()
+        is_hub = (F.zeroifnull("count") > hub_above).alias("from_hub")
+        vertices = scratch.result(graph.ids().join(degrees, "id", "left").select("id", is_hub))
 
-
-def _search(
-    scratch: Scratch, ids: DataFrame, edges: Stored, origins: DataFrame, budget: float
-) -> DataFrame:
-    """`origin, id, cost` for everything within the budget of each origin, itself included."""
-    further = F.col("cost") + F.col("weight")
-    zero = F.lit(0).cast(cost_type(edges.rows))
-    layout = EdgeLayout(scratch, edges, ids, pinned=False)
-    search = Relaxation(layout, {"cost": further}, keys=["origin"], where=further <= budget)
-    start = origins.withColumns({"origin": F.col("id"), "cost": zero, ACTIVE: F.lit(True)})
-    return until_each_stable(scratch, start, search.step, ["origin"]).select("origin", "id", "cost")
+        marked = edges.derive(lambda rows: skew_join(rows, vertices.toDF("src", "at_hub"), "src"))
+        layout = EdgeLayout(scratch, marked, vertices, pinned=False)
+        goes_on = (further <= budget) & (F.col("from_hub") | ~F.col("at_hub"))
+        search = Relaxation(layout, {"cost": further}, keys=["origin", "from_hub"], where=goes_on)
+        zero = F.lit(0).cast(cost_type(edges.rows))
+        start = vertices.withColumns({"origin": F.col("id"), "cost": zero, ACTIVE: F.lit(True)})
+        found = until_each_stable(scratch, start, search.step, ["origin"])
+    totals = _totals_through_hubs(found, vertices.where("from_hub").select("id"), budget)
+    return totals.toDF("id", "reached", "total_cost").withColumn("reached", F.col("reached") - 1)
 
 
-def _totals_through_hubs(
-    nearby: DataFrame, behind: DataFrame, hubs: list[VertexId], budget: float
-) -> DataFrame:
-    """Per origin, the count and cost sum of what is behind its hubs, corrected by what is near."""
+def _totals_through_hubs(found: DataFrame, hubs: DataFrame, budget: float) -> DataFrame:
+    """Per origin, the count and cost sum of what is behind its hubs, corrected by what it found."""
+    # An origin reaches its gateways over ordinary vertices alone, so no hub's edges add to them.
+    stopped = skew_join(found.where(~F.col("from_hub")), hubs, "id", "left_semi")
     gateway = F.struct(F.col("id").alias("hub"), F.col("cost").alias("spent"))
-    access = materialize(
-        nearby.groupBy("origin").agg(
-            F.sort_array(F.collect_list(F.when(F.col("id").isin(hubs), gateway))).alias("gateways")
-        )
-    )
-    entered = access.select("gateways").distinct().select("gateways", F.inline("gateways"))
+    listed = stopped.groupBy("origin").agg(F.sort_array(F.collect_list(gateway)).alias("gateways"))
+    listed = materialize(listed.withColumn("access", digest("gateways")))
+    entered = listed.dropDuplicates(["access"]).select("access", F.inline("gateways"))
+    behind = found.where("from_hub").select(F.col("origin").alias("hub"), "id", "cost")
     via_hub = F.col("spent") + F.col("cost")
     through = materialize(
-        skew_join(behind.withColumnRenamed("origin", "hub"), entered, "hub")
+        skew_join(behind, entered, "hub")
         .where(via_hub <= budget)
-        .groupBy("gateways", "id")
+        .groupBy("access", "id")
         .agg(F.min(via_hub).alias("via_hub"))
     )
-    shared = through.groupBy("gateways").agg(F.count("*").alias("n"), F.sum("via_hub").alias("sum"))
-    compared = skew_join(skew_join(nearby, access, "origin"), through, ["gateways", "id"], "left")
-    corrections = compared.select(
+    access = listed.select("origin", "access")
+    shared = through.groupBy("access").agg(F.count("*").alias("n"), F.sum("via_hub").alias("sum"))
+    own = skew_join(found, access, "origin", "left")
+    corrections = skew_join(own, through, ["access", "id"], "left").select(
         "origin",
         F.col("via_hub").isNull().cast("bigint").alias("n"),
         (F.least("cost", "via_hub") - F.zeroifnull("via_hub")).alias("sum"),
     )
-    parts = [skew_join(access, shared, "gateways").drop("gateways"), corrections]
+    parts = [skew_join(access, shared, "access").drop("access"), corrections]
     return union_all(parts).groupBy("origin").agg(F.sum("n"), F.sum("sum"))

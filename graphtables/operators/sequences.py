@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.graph import Graph
-from graphtables.operators.ranking import MAX_ITER, RESET_PROB, check_settings, pagerank
+from graphtables.operators.ranking import MAX_ITER, RESET_PROB, check_settings
 from graphtables.operators.transitions import pass_along, scaled
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import COUNTED_BLOCK, repeat
 from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import skew_join
 
-CROWDED_ABOVE = 16
-
 _PLACE = ["sequence", "place"]
 
 
@@ -21,13 +18,11 @@ def rank_successors(
     entries: DataFrame,
     reset_prob: float = RESET_PROB,
     max_iter: int = MAX_ITER,
-    crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """`id, in_degree, pagerank` in the graph that links each item to those that come right after.
 
     `items` has a unique `id`, and `entries` has `sequence, place, id`. Every entry links to every
-    entry at the next place of its sequence. These edges are spelled out only if no place holds more
-    than `crowded_above` different items. Otherwise they could be quadratic in number, so the rank
+    entry at the next place of its sequence. These edges could be quadratic in number, so the rank
     is relayed through the places instead, which gives the same sums from two edges per entry.
     """
     check_settings([reset_prob], [max_iter])
@@ -35,16 +30,10 @@ def rank_successors(
     entries = entries.select("sequence", F.col("place").cast("bigint"), "id").dropna()
     known = skew_join(entries, ids, "id", "left_semi")
     counted = materialize(known.groupBy(*_PLACE, "id").agg(F.count("*").alias("copies")))
-    if counted.groupBy(*_PLACE).count().where(F.col("count") > crowded_above).isEmpty():
-        edges = materialize(_spelled_out(counted))
-        ranks = pagerank(Graph(ids, edges, ends_known=True), reset_prob, max_iter, "weight")
-        arrivals = edges.select("dst", "weight")
-    else:
-        sizes = counted.groupBy(*_PLACE).agg(F.sum("copies").alias("size"))
-        ranks = _relayed_pagerank(ids, counted, sizes, reset_prob, max_iter)
-        arrivals = skew_join(counted, _moved_on(sizes), _PLACE)
-        arrivals = arrivals.select("id", F.col("copies") * F.col("size"))
-    in_degrees = arrivals.toDF("id", "edges").groupBy("id").agg(F.sum("edges").alias("edges"))
+    sizes = counted.groupBy(*_PLACE).agg(F.sum("copies").alias("size"))
+    ranks = _relayed_pagerank(ids, counted, sizes, reset_prob, max_iter)
+    arrivals = skew_join(counted, _moved_on(sizes), _PLACE)
+    in_degrees = arrivals.groupBy("id").agg(F.sum(F.col("copies") * F.col("size")).alias("edges"))
     return ranks.join(in_degrees, "id", "left").select(
         "id", F.zeroifnull("edges").alias("in_degree"), "pagerank"
     )
@@ -54,12 +43,6 @@ def _moved_on(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", F.col("place") + 1)
 
 
-def _spelled_out(counted: DataFrame) -> DataFrame:
-    earlier = _moved_on(counted).toDF(*_PLACE, "src", "src_copies")
-    weight = F.col("src_copies") * F.col("copies")
-    return earlier.join(counted, _PLACE).select("src", "id", weight).toDF("src", "dst", "weight")
-
-
 def _relayed_pagerank(
     ids: DataFrame, counted: DataFrame, sizes: DataFrame, reset_prob: float, max_iter: int
 ) -> DataFrame:

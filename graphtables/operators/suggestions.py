@@ -1,18 +1,19 @@
 """Exact friend-of-friend suggestions that do not pair up all the friends of a hub.
 
-Friends shared through ordinary people are counted by a join. The most popular people, the hubs,
-are left out of it. Instead everyone gets a bit mask of the hubs that they are friends with, and two
-people share as many hubs as their masks share bits.
+Friends shared through ordinary people are counted by a join. The popular people, the hubs, are left
+out of it. Instead everyone lists the hubs that they are friends with, most popular first, and two
+people share as many hubs as their lists have in common. There may be any number of hubs.
 
 That leaves the candidates who share nothing but hubs. Such a candidate is a friend of the least
-popular hub they share, and scores by the bits of that hub and the more popular ones. All people who
-agree in those bits rank that hub's friends alike, so one list serves them all, and each reads only
-far enough to get past their own friends. The biggest hub thus has one list, the next at most two.
+popular hub they share, and scores by the prefix of the list that ends there. All people with the
+same prefix rank that hub's friends alike, so one ranking serves them all, and each reads only far
+enough to get past their own friends. The biggest hub thus has one ranking, the next at most two.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.functions.scalars import digest
 from graphtables.graph import Graph
 from graphtables.operators.cohesion import neighbour_counts
 from graphtables.operators.numbering import Numbering
@@ -20,35 +21,30 @@ from graphtables.operators.structure import undirected_edges
 from graphtables.plans.scratch import materialize
 from graphtables.plans.skew import join_list_heads, skew_join, top_k, union_all
 
-POPULAR_ABOVE = 1000
-
-# One hub per bit of a non-negative 64-bit mask. Any further ones are counted by the join.
-_MAX_HUBS = 63
+POPULAR_ABOVE = 128
 
 
 def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_ABOVE) -> DataFrame:
     """`id, position, candidate, shared_friends`: each vertex's `k` best non-neighbours.
 
     Candidates rank by shared neighbours, then by id; edge direction is ignored. `popular_above` is
-    the degree above which a vertex may count as a hub. It changes the work, not the result.
+    the degree above which a vertex counts as a hub. It changes the work, not the result.
     """
     numbering = Numbering(graph, ordered=True)
     arcs = materialize(undirected_edges(numbering.graph))
-    degrees = neighbour_counts(arcs)
-    popular = degrees.where(F.col("neighbours") > popular_above).orderBy(F.desc("neighbours"), "id")
-    hubs = [row["id"] for row in popular.take(_MAX_HUBS)]
-
-    ordinary = arcs.where(~F.col("src").isin(hubs))
-    wedges = skew_join(ordinary.toDF("via", "id"), ordinary.toDF("via", "candidate"), "via")
-    evidence = [wedges, arcs.toDF("id", "candidate").withColumn("are_friends", F.lit(True))]
-    if hubs:
-        bit = F.lit([1 << i for i in range(len(hubs))])[F.array_position(F.lit(hubs), arcs.src) - 1]
-        fans = arcs.where(F.col("src").isin(hubs)).select("dst", bit).toDF("id", "bit")
-        masks = materialize(fans.groupBy("id").agg(F.bit_or("bit").alias("mask")))
-        evidence.append(_shortlists(fans.join(masks, "id"), degrees, k))
-        strangers = _add_shared_hubs(_strangers(evidence), masks)
-    else:
-        strangers = _strangers(evidence)
+    degrees = materialize(neighbour_counts(arcs))
+    hubs = degrees.where(F.col("neighbours") > popular_above).withColumnRenamed("id", "src")
+    by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("neighbours"), "src")))
+    fans = skew_join(arcs, hubs, "src").groupBy(F.col("dst").alias("id"))
+    fans = materialize(fans.agg(by_popularity["src"].alias("hubs")))
+
+    ordinary = skew_join(arcs, hubs, "src", "left_anti")
+    evidence = [
+        skew_join(ordinary.toDF("via", "id"), ordinary.toDF("via", "candidate"), "via"),
+        arcs.toDF("id", "candidate").withColumn("are_friends", F.lit(True)),
+        _shortlists(fans, degrees, k),
+    ]
+    strangers = _add_shared_hubs(_strangers(evidence), fans)
     best = top_k(strangers, [F.desc("shared_friends"), "candidate"], k, per=["id"])
     best = best.select("id", "position", "candidate", "shared_friends")
     return numbering.decode(best, "id", "candidate")
@@ -67,23 +63,25 @@ def _strangers(evidence: list[DataFrame]) -> DataFrame:
 
 def _shortlists(fans: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
     """Every `id, candidate` that shared hubs alone could lift into the first `k`."""
-    bit = F.col("bit")
-    asking = fans.select("id", bit, F.col("mask").bitwiseAND(bit + (bit - 1)).alias("prefix"))
-    lists = asking.select("bit", "prefix").distinct()
-    entries = skew_join(fans.withColumnRenamed("id", "candidate"), lists, "bit").select(
-        "prefix", "candidate", _shared_bits("prefix", "mask").alias("score")
+    memberships = fans.select("id", "hubs", F.posexplode("hubs").alias("place", "hub"))
+    prefixed = memberships.withColumn("prefix", F.slice("hubs", 1, F.col("place") + 1))
+    asking = prefixed.withColumn("ranking", digest("prefix"))
+    rankings = asking.select("ranking", "hub", "prefix").dropDuplicates(["ranking"])
+    entries = skew_join(memberships.withColumnRenamed("id", "candidate"), rankings, "hub").select(
+        "ranking", "candidate", _in_common("prefix", "hubs").alias("score")
     )
-    requests = asking.join(degrees, "id").withColumn("depth", F.col("neighbours") + k + 1)
-    heads = join_list_heads(requests, entries, ["prefix"], [F.desc("score"), "candidate"], "depth")
+    depth = (F.col("neighbours") + k + 1).alias("depth")
+    requests = asking.join(degrees, "id").select("id", "ranking", depth)
+    heads = join_list_heads(requests, entries, ["ranking"], [F.desc("score"), "candidate"], "depth")
     return heads.select("id", "candidate")
 
 
-def _add_shared_hubs(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    pairs = skew_join(pairs, masks, "id", "left")
-    pairs = skew_join(pairs, masks.toDF("candidate", "other_mask"), "candidate", "left")
-    shared_hubs = F.zeroifnull(_shared_bits("mask", "other_mask"))
+def _add_shared_hubs(pairs: DataFrame, fans: DataFrame) -> DataFrame:
+    pairs = skew_join(pairs, fans, "id", "left")
+    pairs = skew_join(pairs, fans.toDF("candidate", "other_hubs"), "candidate", "left")
+    shared_hubs = F.zeroifnull(_in_common("hubs", "other_hubs"))
     return pairs.withColumn("shared_friends", F.col("shared_friends") + shared_hubs)
 
 
-def _shared_bits(mask: str, other: str) -> Column:
-    return F.bit_count(F.col(mask).bitwiseAND(F.col(other)))
+def _in_common(hubs: str, others: str) -> Column:
+    return F.array_size(F.array_intersect(hubs, others))

@@ -73,8 +73,7 @@ def test_converged_ranks_are_within_tolerance_inside_closed_cycles(spark):
     assert sum(found.values()) == pytest.approx(len(ids))
 
 
-@pytest.mark.parametrize("crowded_above", [1, 100], ids=["relayed", "spelled_out"])
-def test_successor_ranks_equal_those_of_all_pairs(spark, as_on_a_cluster, crowded_above):
+def test_successor_ranks_equal_those_of_all_pairs(spark, as_on_a_cluster):
     rng, ids = random.Random(8), list(range(20))
     entries = [(rng.choice([1, 1, 2, 3]), rng.randrange(4), rng.randrange(22)) for _ in range(90)]
     entries += [(1, None, 3), (1, 2, None), (4, 2**31 - 1, 5)]
@@ -87,7 +86,6 @@ def test_successor_ranks_equal_those_of_all_pairs(spark, as_on_a_cluster, crowde
         graph_of(spark, ids, []).vertices,
         table(spark, entries, "sequence int, place int, id bigint"),
         max_iter=3,
-        crowded_above=crowded_above,
     )
     in_degrees = Counter(dst for _, dst in brute_force.between(ids, edges))
     ranks = brute_force.pagerank(ids, edges, max_iter=3)
