@@ -20,9 +20,8 @@ from graphtables.plans.skew import skew_join, top_k, union_all
 
 HUBS = 16
 
-# Stands for an infinite cost: above any real one, with room to add to it.
-_FAR = 2**62
-_ANSWER = ("src", "dst", "best_cost")
+_ENDS = ("src", "dst")
+_ANSWER = (*_ENDS, "best_cost")
 
 
 def estimate_pair_costs(
@@ -55,28 +54,26 @@ def pair_costs(
     `known_cost` may name a column with the cost of some real path, which narrows the search.
 
     A full search per pair would be quadratic. Instead the best-connected `hubs` are searched
-    fully, which settles all routes through them. Each pair then looks for a cheaper route around
-    them, and gives up a branch once the triangle inequality shows that it cannot win (the landmark
-    bounds of Goldberg and Harrelson, 2005). The choice of hubs affects the work, never the result.
+    fully, which settles all routes through them and all pairs that start or end at one. Their
+    costs also prove many other answers final by the triangle inequality (the landmark bounds of
+    Goldberg and Harrelson, 2005). For the rest, each origin looks once for cheaper routes in the
+    graph without the hubs. The choice of hubs affects the work, never the result.
     """
     known = F.col(known_cost) if known_cost else F.lit(None)
     bound = F.least(known.cast(cost_type(graph.edges, weight)), _cost_of_staying(graph, weight))
     with Scratch(graph.spark) as scratch:
         pairs = scratch.result(pairs)
         edges = store_cheapest_edges(scratch, graph, weight)
-        seeds = _best_connected(edges, hubs)
+        seeds = scratch.store(_best_connected(edges, hubs)).rows
         costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
         through = _through_landmarks(pairs, costs).toDF(*_ANSWER)
         given = pairs.select("src", "dst", bound).toDF(*_ANSWER)
         bounds = scratch.result(_cheapest([given, through]))
 
-        by_hub = [F.max(F.when(F.col("landmark") == i, F.col("cost_out"))) for i in range(hubs)]
-        from_hubs = scratch.store(costs.groupBy("id").agg(F.array(*by_hub).alias("costs"))).rows
-        to_next = from_hubs.toDF("dst", "to_next")
-        guided = edges.derive(lambda rows: skew_join(rows, to_next, "dst", "left"))
-        questions = skew_join(bounds, from_hubs.toDF("dst", "to_target"), "dst", "left")
-        layout = EdgeLayout(scratch, guided, graph.ids(), pinned=False)
-        answers = _cheapest([bounds, _search_around_hubs(scratch, layout, hubs, questions)])
+        doubtful = scratch.result(_unproven(_avoiding(bounds.dropna(subset=_ENDS), seeds), costs))
+        side_roads = scratch.store(_avoiding(edges.rows, seeds))
+        layout = EdgeLayout(scratch, side_roads, graph.ids())
+        answers = _cheapest([bounds, _search_from_origins(scratch, layout, doubtful)])
     return skew_join(pairs, answers, ["src", "dst"], "left").select(*pairs.columns, "best_cost")
 
 
@@ -105,28 +102,37 @@ def _through_landmarks(pairs: DataFrame, costs: DataFrame) -> DataFrame:
     return skew_join(routes, onward, ["landmark", "dst"]).groupBy("src", "dst").agg(cheapest)
 
 
-def _search_around_hubs(
-    scratch: Scratch, layout: EdgeLayout, hubs: int, pairs: DataFrame
-) -> DataFrame:
-    """`src, dst, best_cost` for the pairs that have a route cheaper than their `best_cost`."""
+def _avoiding(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The edges or pairs that have no hub at either end."""
+    for end in _ENDS:
+        rows = skew_join(rows, hubs.select("id").toDF(end), end, "left_anti")
+    return rows
+
+
+def _unproven(bounds: DataFrame, costs: DataFrame) -> DataFrame:
+    """The pairs that might have a cheaper route than their `best_cost`.
+
+    A route costs at least as much as `dst` lies further from a hub than `src`. If a hub reaches
+    `src` but not `dst`, there is none.
+    """
+    from_hubs = costs.select("landmark", "id", "cost_out").dropna()
+    reached = skew_join(bounds, from_hubs.toDF("landmark", "src", "to_src"), "src")
+    onward = from_hubs.toDF("landmark", "dst", "to_dst")
+    compared = skew_join(reached, onward, ["landmark", "dst"], "left")
+    at_least = F.col("to_dst") - F.col("to_src")
+    proven = compared.where(at_least.isNull() | (at_least >= F.col("best_cost")))
+    return bounds.where(~F.col("best_cost").eqNullSafe(0)).join(proven, list(_ENDS), "left_anti")
+
+
+def _search_from_origins(scratch: Scratch, layout: EdgeLayout, pairs: DataFrame) -> DataFrame:
+    """`src, dst, best_cost` by one search per origin, as far as its dearest pair could gain."""
     further, bound = F.col("cost") + F.col("weight"), F.col("bound")
-    to_next, to_target = F.col("to_next"), F.col("to_target")
-    # A hub that reaches the next vertex but not the target proves that the target is out of reach.
-    least_remaining = F.greatest(
-        F.lit(0), *(F.coalesce(to_target[hub], F.lit(_FAR)) - to_next[hub] for hub in range(hubs))
-    )
-    promising = further + least_remaining < F.coalesce(bound, F.lit(_FAR // 2))
-    seeds = pairs.select(
-        F.col("src").alias("origin"),
-        F.col("dst").alias("target"),
-        F.col("best_cost").alias("bound"),
-        "to_target",
-        F.col("src").alias("id"),
-        F.lit(0).cast(pairs.schema["best_cost"].dataType).alias("cost"),
-        F.lit(True).alias(ACTIVE),
-    ).where(F.col("origin") != F.col("target"))
-    keys = ["origin", "target", "bound", "to_target"]
-    search = Relaxation(layout, {"cost": further}, keys=keys, where=promising)
-    searched = until_each_stable(scratch, seeds, search.step, ["origin", "target"])
-    arrived = searched.where(F.col("id") == F.col("target"))
-    return arrived.select("origin", "target", "cost").toDF(*_ANSWER)
+    dearest = F.when(F.count("best_cost") == F.count("*"), F.max("best_cost"))
+    zero = F.lit(0).cast(pairs.schema["best_cost"].dataType)
+    origins = pairs.groupBy(F.col("src").alias("origin")).agg(dearest.alias("bound"))
+    seeds = origins.withColumns({"id": F.col("origin"), "cost": zero, ACTIVE: F.lit(True)})
+    promising = bound.isNull() | (further < bound)
+    search = Relaxation(layout, {"cost": further}, keys=["origin", "bound"], where=promising)
+    searched = until_each_stable(scratch, seeds, search.step, ["origin"])
+    found = searched.select("origin", "id", "cost").toDF(*_ANSWER)
+    return found.join(pairs, list(_ENDS), "left_semi")

@@ -14,10 +14,10 @@ from pyspark.sql.types import IntegralType
 from graphtables.graph import Graph, VertexId, require_columns
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import both_ways, lowest_id, merged_edges, require_vertex
-from graphtables.plans.layout import EdgeLayout
-from graphtables.plans.loops import ACTIVE
+from graphtables.plans.layout import EdgeLayout, is_anchor
+from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, chain
 from graphtables.plans.scratch import Scratch, Stored
-from graphtables.plans.skew import union_all
+from graphtables.plans.skew import skew_join, union_all
 
 
 def is_usable(weight: str = "weight") -> Column:
@@ -97,29 +97,49 @@ def shortest_paths(
     The best path has the least cost, then the fewest edges, then the smallest id sequence, so the
     result does not depend on row order and zero-weight cycles cannot loop. An unreachable vertex
     has null cost and hops and an empty path.
+
+    The search carries only costs and hops. Each path is built once afterwards, along the edges that
+    turned out to be tight.
     """
-    best = F.col("best")
-    at_source = F.struct(
-        zero_cost(graph, weight).alias("cost"),
-        F.lit(0).cast("bigint").alias("hops"),
-        F.array("id").alias("path"),
-    )
-    extended = F.struct(
-        (best["cost"] + F.col("weight")).alias("cost"),
-        (best["hops"] + 1).alias("hops"),
-        F.concat(best["path"], F.array("dst")).alias("path"),
-    )
-    start = seed(graph, resolve_source(graph, source), best=at_source)
+    start = seed(graph, resolve_source(graph, source), best=no_edge_yet(graph, weight))
     with Scratch(graph.spark) as scratch:
         layout = cost_layout(scratch, graph, weight)
-        reached = Relaxation(layout, {"best": extended}).run(scratch, start)
+        reached = Relaxation(layout, {"best": one_edge_further()}).run(scratch, start)
+        offers = layout.send(reached).where(~is_anchor())
+        offers = offers.select("src", "dst", one_edge_further().alias("best"))
+        tight = skew_join(offers, reached.toDF("dst", "best"), ["dst", "best"], "left_semi")
+        tight = scratch.store(tight.select("src", "dst", "best.hops"), longest=F.max("hops"))
+        paths = _smallest_paths(scratch, tight, reached, start)
     return (
         graph.ids()
-        .join(reached, "id", "left")
-        .select("id", "best.cost", "best.hops", F.coalesce("best.path", F.array()).alias("path"))
+        .join(reached.join(paths, "id"), "id", "left")
+        .select("id", "best.cost", "best.hops", F.coalesce("path", F.array()).alias("path"))
     )
 
 
+def no_edge_yet(graph: Graph, weight: str = "weight") -> Column:
+    """The `cost, hops` of the empty path."""
+    return F.struct(zero_cost(graph, weight).alias("cost"), F.lit(0).cast("bigint").alias("hops"))
+
+
+def one_edge_further() -> Column:
+    """The `cost, hops` that an edge offers, given those of its source as `best`."""
+    cost, hops = F.col("best.cost") + F.col("weight"), F.col("best.hops") + 1
+    return F.struct(cost.alias("cost"), hops.alias("hops"))
+
+
+def _smallest_paths(scratch: Scratch, tight: Stored, ids: DataFrame, start: DataFrame) -> DataFrame:
+    """`id, path`. Tight edges lead from level to level, so a block needs only the last level."""
+    longer = {"path": F.concat("path", F.array("dst"))}
+    step = Relaxation(EdgeLayout(scratch, tight, ids), longer).step
+    frontier, finished = start.select("id", F.array("id").alias("path"), ACTIVE), []
+    for left in range(tight.metrics["longest"] or 0, 0, -OPEN_BLOCK):
+        block = scratch.result(chain(frontier, step, min(left, OPEN_BLOCK)))
+        finished.append(block.where(~F.col(ACTIVE)))
+        frontier = block.where(ACTIVE)
+    return union_all([*finished, frontier]).drop(ACTIVE)
+
+
 def route_load(paths: DataFrame) -> DataFrame:
     """From `shortest_paths`: each reached vertex's `parent` and the `routes` that contain it."""
     reached = paths.where(F.col("cost").isNotNull())

@@ -75,22 +75,28 @@ class Relaxation:
         """The settled state, kept beyond the life of `scratch`."""
         return scratch.keep(self.settle(scratch, seeds)).drop(ACTIVE)
 
-    def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
-        """Finish with the state pinned in place, shuffling and saving only rows that beat it."""
+    def improvements(self, scratch: Scratch, known: Stored, woken: DataFrame) -> DataFrame:
+        """The rows that beat the `known` state, once the offers of the `woken` rows have spread.
+
+        The known state stays pinned in place. Only improvements are shuffled and saved.
+        """
         key = [*self._keys, "id"]
         old = {name: f"_old_{name}" for name in self._names}
-        partitioning = Partitioning(scratch.spark, bulk.count)
-        settled = bulk.rows.drop(ACTIVE).withColumnsRenamed(old)
-        pinned = partitioning.pin(scratch, settled, key)
+        partitioning = Partitioning(scratch.spark, known.count)
+        pinned = partitioning.pin(scratch, known.rows.drop(ACTIVE).withColumnsRenamed(old), key)
         better = {name: self._better(name, old[name]) for name in old}
-        beats_bulk = any_of(~better[name].eqNullSafe(F.col(old[name])) for name in old)
+        beats_known = any_of(~better[name].eqNullSafe(F.col(old[name])) for name in old)
 
         def step(changes: DataFrame) -> DataFrame:
             compared = partitioning.align(self.step(changes), key).join(pinned, key, "left")
-            return compared.where(beats_bulk).withColumns(better).drop(*old.values())
+            return compared.where(beats_known).withColumns(better).drop(*old.values())
 
-        changes = until_stable(scratch, bulk.rows.where(ACTIVE), step).rows
-        return scratch.store(union_all([changes, bulk.rows.join(changes, key, "left_anti")]), bulk)
+        return until_stable(scratch, woken.withColumn(ACTIVE, F.lit(True)), step).rows
+
+    def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
+        changes = self.improvements(scratch, bulk, bulk.rows.where(ACTIVE))
+        unchanged = bulk.rows.join(changes, [*self._keys, "id"], "left_anti")
+        return scratch.store(union_all([changes, unchanged]), bulk)
 
 
 def _mostly_settled(state: Stored) -> bool:

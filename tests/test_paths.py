@@ -8,7 +8,7 @@ import pytest
 from graphtables import Graph
 from graphtables.operators import landmarks, pairs, paths, reach, reports, walks
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, graph_of, table
+from tests.support import assert_same_rows, by_id, graph_of, shuffled_rows, table
 
 STOPS = "path_id bigint, stop_no int, vertex_id bigint"
 
@@ -106,6 +106,30 @@ def test_reach_within_a_budget_matches_dijkstra(spark, as_on_a_cluster, hub_abov
         assert found[source] == (len(within) - 1, sum(within))
 
 
+def test_reach_around_forty_hubs_does_not_pair_their_spokes(spark):
+    spokes, ids = 1000, range(40 * 1001)
+    edges = [(i, i - i % 1001, 2) for i in ids] + [(i - i % 1001, i, 3) for i in ids]
+    with shuffled_rows(spark) as moved:
+        result = reach.reach_within_budget(graph_of(spark, ids, edges), 5)
+        found = by_id(result, "reached", "total_cost")
+    assert found == {i: (spokes, 2 + 5 * (spokes - 1) if i % 1001 else 3 * spokes) for i in ids}
+    assert 0 < moved() < 30 * len(edges)
+
+
+def test_thousands_of_pairs_from_two_hubs_take_no_search_each(spark):
+    # Only one of the two is searched in full as a hub; the other is an ordinary origin.
+    spokes = range(2, 3002)
+    edges = [(hub, spoke, 9 + spoke % 7 + hub) for hub in (0, 1) for spoke in spokes]
+    edges += [(spoke, spoke + 1, 0) for spoke in spokes[::2]]
+    ids = {0, 1, *spokes}
+    asked = table(spark, product((0, 1), spokes), "src bigint, dst bigint")
+    with shuffled_rows(spark) as moved:
+        found = pairs.pair_costs(graph_of(spark, ids, edges), asked, hubs=1).collect()
+    true = {hub: brute_force.costs(ids, edges, hub) for hub in (0, 1)}
+    assert_same_rows(found, [(hub, spoke, true[hub][spoke]) for hub in true for spoke in spokes])
+    assert 0 < moved() < 50 * len(edges)
+
+
 def test_exact_costs_for_all_pairs_match_dijkstra(spark, as_on_a_cluster):
     ids, edges = brute_force.messy_graph(seed=4)
     questions = [*product(ids, ids), (1, 2), (1, 999), (None, 1)]
