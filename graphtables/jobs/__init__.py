@@ -14,6 +14,8 @@ JOBS: dict[str, Callable[..., Snapshot | None]] = {
     "shortest_cost_report": analysis.report_shortest_costs,
     "shortest_path_report": analysis.report_shortest_paths,
     "link_analysis": analysis.analyse_links,
+    "cheapest_backbone": analysis.find_backbone,
+    "number_link_graph": loading.number_link_graph,
     "social_graph_listing": loading.store_social_graph,
     "social_subgraph": loading.store_friend_subgraph,
     "load_link_dump": loading.load_link_dump,

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.datasets import DEFAULT_VALUE, valued_graph
+from graphtables.datasets import DEFAULT_VALUE, cost_graph, valued_graph
 from graphtables.graph import Graph
 from graphtables.operators.degrees import top_in_degrees
 from graphtables.operators.paths import is_usable, shortest_costs, shortest_paths, usable_edges
@@ -17,6 +17,7 @@ from graphtables.operators.ranking import (
     top_ranked,
 )
 from graphtables.operators.reports import cost_report, maximum_report, path_report
+from graphtables.operators.spanning import minimum_spanning_forest
 from graphtables.operators.structure import distinct_vertices, fill_missing_vertices, lowest_id
 from graphtables.plans.scratch import materialize
 from graphtables.plans.skew import union_all
@@ -102,6 +103,17 @@ def analyse_links(
     return output
 
 
+def find_backbone(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+    """Find the cheapest edges that keep each piece of the weighted graph connected.
+
+    Direction is ignored. Publishes `backbone` (low_id, high_id, weight, tree, tree_weight).
+    """
+    forest = minimum_spanning_forest(cost_graph(spark, input_dir))
+    with SnapshotStore(spark, output_dir).publish() as output:
+        output.write("backbone", forest)
+    return output
+
+
 def _completed_graph(spark: SparkSession, input_dir: str, value: int = DEFAULT_VALUE) -> Graph:
     graph = fill_missing_vertices(valued_graph(spark, input_dir), {"value": value})
     return graph.map_vertices(materialize)

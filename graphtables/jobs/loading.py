@@ -5,11 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.datasets import social_graph
+from graphtables.datasets import link_graph, social_graph
 from graphtables.graph import Graph
 from graphtables.operators.changes import apply_changes, invalid_changes, link_table, upsert_titles
+from graphtables.operators.numbering import gapless_numbers
 from graphtables.operators.social import FRIEND, MAX_AGE
-from graphtables.operators.structure import drop_isolated_vertices, subgraph, with_known_ends
+from graphtables.operators.structure import (
+    drop_isolated_vertices,
+    rename_ends,
+    subgraph,
+    with_known_ends,
+)
 from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join, union_all
 from graphtables.sources.dumps import (
@@ -57,6 +63,19 @@ def store_friend_subgraph(
     return output
 
 
+def number_link_graph(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+    """Store the link graph with gapless integer ids in the order of its text ids.
+
+    Publishes the `dictionary` (id, number) and the `edges` (src, dst) between those numbers.
+    Repeated links and self-loops stay, and orphans go.
+    """
+    graph = link_graph(spark, input_dir)
+    with SnapshotStore(spark, output_dir).publish() as output:
+        dictionary = output.write("dictionary", gapless_numbers(graph)).rows
+        output.write("edges", rename_ends(graph.edges, dictionary))
+    return output
+
+
 def stored_graph(snapshot: Snapshot) -> Graph:
     """The graph in a snapshot with the tables `vertices` and `edges`."""
     return Graph(snapshot.read("vertices"), snapshot.read("edges"))

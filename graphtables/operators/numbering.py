@@ -1,4 +1,4 @@
-"""Numbers that stand in for string ids while an algorithm runs."""
+"""Numbers that stand in for string ids, for good or while an algorithm runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,12 @@ from pyspark.sql.types import StringType
 from graphtables.graph import Graph, VertexId
 from graphtables.operators.structure import rename_ends, require_vertex
 from graphtables.plans.scratch import materialize
-from graphtables.plans.skew import skew_join
+from graphtables.plans.skew import skew_join, with_running_total
+
+
+def gapless_numbers(graph: Graph) -> DataFrame:
+    """`id, number`: the vertices numbered 1, 2, 3 and so on in id order, by a distributed sort."""
+    return with_running_total(graph.ids(), ["id"], F.lit(1), "number")
 
 
 class Numbering:

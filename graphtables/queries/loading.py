@@ -1,6 +1,7 @@
 """Loading dumps, storing graphs and merging changes into them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphtables.jobs import run_job
 from graphtables.jobs.loading import load_summary, stored_graph
@@ -8,6 +9,7 @@ from graphtables.operators.changes import link_diff, present_links
 from graphtables.operators.degrees import degrees
 from graphtables.operators.structure import listing
 from graphtables.plans.scratch import temporary_folder
+from graphtables.plans.skew import union_all
 from graphtables.queries import sql
 from graphtables.sources.dumps import (
     EDGE_FIELDS,
@@ -117,6 +119,21 @@ compared AS (
 SELECT src, now - kept AS added, was - kept AS removed, kept FROM compared"""
 
 
+def number_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph with gapless integer ids: its stored dictionary and edges, read back."""
+    output = run_job("number_link_graph", spark, data_dir, temporary_folder(spark))
+    parts = {"vertex": output.read("dictionary"), "edge": output.read("edges")}
+    return union_all(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in parts.items())
+
+
+NUMBER_LINK_GRAPH_SQL = f"""
+WITH {sql.LINK_GRAPH}, numbers AS (SELECT id, row_number() OVER (ORDER BY id) AS number FROM v)
+SELECT 'vertex' AS kind, * FROM numbers
+UNION ALL BY NAME
+SELECT 'edge' AS kind, a.number AS src, b.number AS dst
+FROM e JOIN numbers a ON a.id = e.src JOIN numbers b ON b.id = e.dst"""
+
+
 def social_graph_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex and edge of the social graph, as read back after storing it."""
     output = run_job("social_graph_listing", spark, data_dir, temporary_folder(spark))

@@ -1,6 +1,7 @@
 """People and their relationships. Two people are friends if either recorded a friendship."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphtables.datasets import social_graph
 from graphtables.graph import Graph
@@ -8,6 +9,9 @@ from graphtables.learning.ages import predict_ages
 from graphtables.learning.embeddings import embed_vertices
 from graphtables.learning.relationships import predict_relationships
 from graphtables.operators import cohesion, social, suggestions
+from graphtables.operators.motifs import Edge, find_motif
+from graphtables.plans.loops import side_by_side
+from graphtables.plans.skew import union_all
 from graphtables.queries import sql
 
 
@@ -44,6 +48,50 @@ SELECT src AS first_id, dst AS second_id, relationship FROM e WHERE src < dst
 INTERSECT SELECT dst, src, relationship FROM e"""
 
 
+def motif_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All occurrences of two patterns, each once.
+
+    In a `ring`, a follows b, b follows c and c follows a. In a `diamond`, a calls b and c friends,
+    both follow d, and a has no relationship to d.
+    """
+    friend, follow = (F.col("relationship") == kind for kind in (social.FRIEND, social.FOLLOW))
+    a, b, c = map(F.col, "abc")
+    patterns = {
+        "ring": {
+            "required": [Edge(*ends, follow) for ends in ("ab", "bc", "ca")],
+            "conditions": {("a", "b"): a < b, ("a", "c"): a < c},
+        },
+        "diamond": {
+            "required": [Edge(*ends, friend) for ends in ("ab", "ac")]
+            + [Edge(*ends, follow) for ends in ("bd", "cd")],
+            "forbidden": [Edge("a", "d")],
+            "conditions": {("b", "c"): b < c},
+        },
+    }
+    graph = social_graph(spark, data_dir)
+
+    def matches(name: str) -> DataFrame:
+        return find_motif(graph, **patterns[name]).select(F.lit(name).alias("pattern"), "*")
+
+    return union_all(side_by_side(spark, matches, list(patterns)))
+
+
+MOTIF_MATCHES_SQL = f"""
+WITH v AS (SELECT id FROM people),
+e AS (SELECT DISTINCT * FROM relationships WHERE src <> dst AND {sql.BETWEEN_VERTICES}),
+friend AS (SELECT src, dst FROM e WHERE relationship = 'friend'),
+follow AS (SELECT src, dst FROM e WHERE relationship = 'follow'),
+sides AS (
+  SELECT friend.src AS a, friend.dst AS via, follow.dst AS d
+  FROM friend JOIN follow ON follow.src = friend.dst AND follow.dst <> friend.src)
+SELECT 'ring' AS pattern, x.src AS a, y.src AS b, z.src AS c, NULL::VARCHAR AS d
+FROM follow x JOIN follow y ON y.src = x.dst JOIN follow z ON z.src = y.dst AND z.dst = x.src
+WHERE x.src < least(y.src, z.src)
+UNION ALL
+SELECT 'diamond', a, x.via, y.via, d FROM sides x JOIN sides y USING (a, d)
+WHERE x.via < y.via AND NOT EXISTS (SELECT * FROM e WHERE src = x.a AND dst = x.d)"""
+
+
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the ten strangers with whom they share the most friends."""
     return suggestions.friend_suggestions(_friend_graph(spark, data_dir), k=10)

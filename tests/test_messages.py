@@ -1,12 +1,15 @@
 """Caller-defined message passing and maximum spreading."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from graphtables import Graph
-from graphtables.operators.messages import aggregate_messages, pregel
+from graphtables.operators.messages import DIRECTIONS, Messages, aggregate_messages, pregel
 from graphtables.operators.propagation import graph_max_value, max_value_origins, propagate_max
-from tests.support import by_id, table
+from tests import brute_force
+from tests.support import by_id, graph_of, table
 
 SPREAD_LARGEST = {
     "send": lambda src, _, dst: F.when(src["value"] > dst["value"], src["value"]),
@@ -48,6 +51,34 @@ def test_only_vertices_that_received_a_message_send_again(spark, as_on_a_cluster
     assert by_id(counted.vertices, "value") == {1: 100, 2: 101, 3: 104}
 
 
+@pytest.mark.parametrize("active", DIRECTIONS)
+def test_messages_to_both_ends_match_a_simulation(spark, as_on_a_cluster, active):
+    ids, edges = brute_force.messy_graph(seed=13)
+    values, woken = {vertex: vertex for vertex in ids}, set(ids)
+    for _ in range(3):
+        inbox = Counter()
+        for src, dst, weight in brute_force.between(ids, edges):
+            ends = [src in woken, dst in woken]
+            if {"out": ends[0], "in": ends[1], "either": any(ends), "both": all(ends)}[active]:
+                inbox.update({dst: weight + 1} if values[src] % 3 == 0 else {})
+                inbox.update({src: 100} if values[dst] % 4 == 0 else {})
+        values, woken = {vertex: values[vertex] + inbox[vertex] for vertex in ids}, set(inbox)
+
+    result = pregel(
+        graph_of(spark, ids, edges).map_vertices(lambda rows: rows.withColumn("value", rows["id"])),
+        "value",
+        send=lambda src, edge, dst: Messages(
+            to_dst=F.when(src["value"] % 3 == 0, edge["weight"] + 1),
+            to_src=F.when(dst["value"] % 4 == 0, 100),
+        ),
+        merge=F.sum,
+        update=lambda vertex, msg: vertex["value"] + msg,
+        max_iter=3,
+        active=active,
+    )
+    assert by_id(result.vertices, "value") == values
+
+
 def test_messages_to_one_vertex_are_merged(spark):
     graph = valued(spark, [5, 7, 0], [(1, 3), (2, 3)])
     merged = aggregate_messages(graph, SPREAD_LARGEST["send"], F.max)
