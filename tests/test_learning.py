@@ -39,6 +39,19 @@ def test_logistic_regression_recovers_the_odds(spark):
     assert models.weights[0] == pytest.approx([-1, 0.5], abs=0.01)
 
 
+def test_a_fit_that_needs_many_steps_ends_settled(spark):
+    rows = [(0, x, 1 / (1 + math.exp(22 - x))) for x in range(6)]
+    models = LinearModels({"x": F.col("x")}, count=1, logistic=True)
+    models.fit(table(spark, rows, "model int, x int, y double"), F.col("y"), copies=F.lit(1e12))
+    assert models.weights[0] == pytest.approx([-22, 1], abs=0.01)
+
+
+def test_a_fit_that_leaves_the_finite_numbers_is_refused(spark):
+    examples = table(spark, [(0, math.inf, 1.0)], "model int, x double, y double")
+    with pytest.raises(ArithmeticError, match="diverged"):
+        LinearModels({"x": F.col("x")}, count=1, logistic=True).fit(examples, F.col("y"))
+
+
 def test_ages_beat_the_median_and_never_depend_on_the_own_age(social):
     found = by_id(predict_ages(social), "known_age", "predicted_age")
     known = {person: ages for person, ages in found.items() if ages[0] is not None}
@@ -98,7 +111,8 @@ def test_recommendations_find_more_held_out_links_than_popularity_alone(spark, d
     edges = sorted(map(tuple, simple_edges(graph).collect()))
     held_out = set(rng.sample(edges, len(edges) // 10))
     seen = set(edges) - held_out
-    found = links.recommend_links(graph.with_edges(table(spark, sorted(seen), LINKS)))
+    thinned = graph.with_edges(table(spark, sorted(seen), LINKS))
+    found = links.recommend_links(thinned)
     proposed = {(row["src"], row["dst"]) for row in found.collect()}
 
     ids = [row["id"] for row in graph.ids().collect()]
@@ -110,7 +124,8 @@ def test_recommendations_find_more_held_out_links_than_popularity_alone(spark, d
     }
     assert len(proposed) == 5 * len(ids)
     assert not proposed & seen
-    assert len(proposed & held_out) > len(baseline & held_out)
+    assert len(proposed & held_out) >= max(1.5 * len(baseline & held_out), 0.25 * len(held_out))
+    assert_same_rows(links.recommend_links(thinned, k=20).where("position <= 5"), found.collect())
 
 
 def test_recommendations_are_the_exact_best_over_all_vertices(spark, as_on_a_cluster):
