@@ -27,13 +27,23 @@ _SNAPSHOT_NAME = re.compile(r"\d{10}-[0-9a-f]{8}")
 
 @dataclass
 class Snapshot:
-    """Tables that were written together, and JSON `notes` about them."""
+    """Tables that were written together, and JSON `notes` about them.
+
+    `parts` names, for each table that grows over several snapshots, all snapshots that hold a part
+    of it, each with the number of times that this part has been compacted.
+    """
 
     spark: SparkSession
     path: str
     number: int
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, Any] = field(default_factory=dict)
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        """The name of its folder, which no other snapshot has."""
+        return self.path.rpartition("/")[2]
 
     def folder(self, name: str) -> str:
         """Where the table or text folder `name` lies."""
@@ -63,33 +73,38 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._published_here: list[str] = []
+        self._published_here: list[Snapshot] = []
 
-    def newest_first(self) -> Iterator[Snapshot]:
-        """The complete snapshots, by falling number."""
+    def latest(self) -> Snapshot | None:
+        """The current snapshot, if any was ever completed."""
         names = filter(_SNAPSHOT_NAME.fullmatch, Location(self.spark, self.folder).names())
         for name in sorted(names, reverse=True):
             path = f"{self.folder}/{name}"
             manifest = Location(self.spark, f"{path}/{MANIFEST}")
             if manifest.exists():
-                yield Snapshot(self.spark, path, **json.loads(manifest.read_text()))
-
-    def latest(self) -> Snapshot | None:
-        """The current snapshot, if any was ever completed."""
-        return next(self.newest_first(), None)
+                return Snapshot(self.spark, path, **json.loads(manifest.read_text()))
+        return None
 
     @contextmanager
-    def publish(self, **notes: Any) -> Iterator[Snapshot]:
-        """Yield an empty snapshot that becomes the current one if the block succeeds."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 0
-        draft = Snapshot(self.spark, f"{self.folder}/{number:010}-{uuid4().hex[:8]}", number, notes)
+    def publish(self, after: Snapshot | None = None, **notes: Any) -> Iterator[Snapshot]:
+        """Yield an empty snapshot that becomes the current one if the block succeeds.
+
+        A writer that knows the latest snapshot passes it as `after`, which saves looking for it.
+        """
+        after = after or self.latest()
+        number, parts = (after.number + 1, dict(after.parts)) if after else (0, {})
+        path = f"{self.folder}/{number:010}-{uuid4().hex[:8]}"
+        draft = Snapshot(self.spark, path, number, notes, parts=parts)
         yield draft
-        manifest = {"number": number, "notes": draft.notes, "schemas": draft.schemas}
-        Location(self.spark, f"{draft.path}/{MANIFEST}").create_text(json.dumps(manifest))
-        self._published_here.append(draft.path)
-
-    def drop_superseded(self) -> None:
-        """Delete all but the last of the snapshots that this very object published."""
-        while len(self._published_here) > 1:
-            Location(self.spark, self._published_here.pop(0)).remove()
+        manifest = {name: getattr(draft, name) for name in ("number", "notes", "schemas", "parts")}
+        Location(self.spark, f"{path}/{MANIFEST}").create_text(json.dumps(manifest))
+        self._published_here.append(draft)
+
+    def drop_superseded(self, keep: int = 1) -> None:
+        """Delete the snapshots that this very object published, unless its last few need them."""
+        recent = self._published_here[-keep:]
+        needed = {snapshot.name for snapshot in recent}
+        needed.update(*(names for snapshot in recent for names in snapshot.parts.values()))
+        for snapshot in [old for old in self._published_here if old.name not in needed]:
+            Location(self.spark, snapshot.path).remove()
+            self._published_here.remove(snapshot)

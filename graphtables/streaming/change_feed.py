@@ -11,6 +11,7 @@ from graphtables.operators.changes import (
     screen_changes,
     valid_changes,
 )
+from graphtables.operators.structure import edge_ends
 from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import top_k, union_all
 from graphtables.sources.snapshots import Snapshot
@@ -22,7 +23,7 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     """Each change once.
 
     There is no watermark, because no change may be dropped for being late. The state store thus
-    keeps every id seen, evenly spread by id; use its RocksDB provider for a large feed.
+    keeps every id seen, evenly spread by id; `build_session` has it keep them on disk.
     """
     return changes.dropDuplicates(["change_id"])
 
@@ -84,17 +85,14 @@ class DailyTopTargetsStream(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
         with Scratch(self.spark) as scratch:
-            gained = scratch.store(
-                batch.groupBy("change_date", "dst").agg(F.count("*").alias("additions")),
-                first_day=F.min("change_date"),
-                last_day=F.max("change_date"),
-            )
-            self._counts.add(draft, gained.rows)
-        first_day, last_day = gained.metrics["first_day"], gained.metrics["last_day"]
-        touched = F.col("change_date").between(first_day, last_day).eqNullSafe(True)
-        counts = self._counts.read(draft).where(touched)
-        ranked = top_k(counts, [F.desc("additions"), "dst"], self._k, per=["change_date"])
-        self._ranking.replace(draft, union_all([self._ranking.read().where(~touched), ranked]))
+            counted = batch.groupBy("change_date", "dst").agg(F.count("*").alias("additions"))
+            gained = scratch.store(counted).rows
+            days = scratch.store(gained.select("change_date").distinct()).rows
+            self._counts.add(draft, gained)
+            counts = self._counts.read(draft).join(days, "change_date", "left_semi")
+            ranked = top_k(counts, [F.desc("additions"), "dst"], self._k, per=["change_date"])
+            untouched = self._ranking.read(draft).join(days, "change_date", "left_anti")
+            self._ranking.replace(draft, union_all([untouched, ranked]))
 
     def result(self) -> DataFrame:
         return self._ranking.read()
@@ -105,7 +103,7 @@ class ChangeScreeningStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, vertices: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._vertices = vertices
+        self._ids = self.fixed("ids", vertices.select("id").dropna().distinct()).rows
         schema = f"{table_schema('link_changes')}, verdict string, late boolean"
         self.accepted = GrowingTable(self.store, "accepted", schema)
         self.quarantine = GrowingTable(self.store, "quarantine", schema)
@@ -118,7 +116,8 @@ class ChangeScreeningStream(StreamJob):
             # A stateful batch runs without adaptive execution. Stored, it is an ordinary table
             # again, and Spark can split the joins where one target is hot.
             changes = scratch.store(batch).rows
-            screened = scratch.store(screen_changes(changes, self._vertices)).rows
+            named = self._ids.join(scratch.store(edge_ends(changes)).rows, "id", "left_semi")
+            screened = scratch.store(screen_changes(changes, named)).rows
             self.accepted.add(draft, screened.where(F.col("verdict") == ACCEPTED))
             self.quarantine.add(draft, screened.where(F.col("verdict") != ACCEPTED))
 

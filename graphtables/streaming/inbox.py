@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graphtables.plans.scratch import materialize
 from graphtables.sources.dumps import restore_files
 from graphtables.sources.folders import require_path
 from graphtables.streaming.job import StreamJob
@@ -57,11 +58,14 @@ def _replay(
     """Deliver every row once, spread over `DELIVERIES`, and return the job's final result.
 
     After each delivery `new_job` builds the job afresh on the same folder, and it catches up and
-    stops, just as if a scheduler ran it.
+    stops, just as if a scheduler ran it. Copies of a row are dealt out independently, so most
+    repeats arrive after a restart.
     """
-    delivery = F.pmod(F.xxhash64(*table.columns), F.lit(DELIVERIES))
+    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(DELIVERIES))
+    dealt = materialize(table.withColumn("_delivery", delivery))
     for number in range(DELIVERIES):
-        deliver(table.where(delivery == number), f"{folder}/inbox/delivery-{number}")
+        rows = dealt.where(F.col("_delivery") == number).drop("_delivery")
+        deliver(rows, f"{folder}/inbox/delivery-{number}")
         job = new_job(f"{folder}/job")
         job.catch_up(open_stream(f"{folder}/inbox"))
     return job.result()

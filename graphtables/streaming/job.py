@@ -1,26 +1,30 @@
 """What all streaming jobs share: one snapshot per micro-batch, applied exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Collection
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from graphtables.plans.scratch import temporary_results
+from graphtables.plans.scratch import Stored, temporary_results
 from graphtables.sources.snapshots import Snapshot, SnapshotStore
 
-COMPACT_EVERY = 16
+COMPACT_EVERY = 8
+
+# A result that was opened stays readable for this many further batches.
+RETAINED_BATCHES = 16
 
 
 class GrowingTable:
-    """A stored table to which each batch adds rows, so that it writes only what it brought.
+    """A stored table to which each batch adds a part, so that it writes only what it brought.
 
     `merge` combines rows with the same key when the table is read, and must give the same result
-    on rows that it has merged before. Every `compact_every` batches the merged table is written out
-    whole, which bounds the number of parts that a reader has to combine.
+    on rows that it has merged before. Once `compact_every` parts of one generation have piled up,
+    the next batch rewrites them as one. The number of parts, and of times that a row is rewritten,
+    thus grows only with the logarithm of the batches. The latest manifest lists all parts.
     """
 
     def __init__(
@@ -28,40 +32,38 @@ class GrowingTable:
         store: SnapshotStore,
         name: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = COMPACT_EVERY,
     ) -> None:
         self._store, self._name, self._schema, self._merge = store, name, schema, merge
         self._compact_every = compact_every
-        self._is_whole = f"{name}_is_whole"
 
     def add(self, draft: Snapshot, rows: DataFrame) -> None:
         """Write a batch's rows into its snapshot."""
-        if self._merge and draft.number and draft.number % self._compact_every == 0:
-            self.replace(draft, self._merge(self._parts(None).unionByName(rows)))
-        else:
-            draft.write(self._name, rows)
+        parts, generation = draft.parts.get(self._name, {}), 0
+        while list(parts.values()).count(generation) >= self._compact_every:
+            generation += 1
+        if absorbed := [name for name, own in parts.items() if own < generation]:
+            rows = self._merge(self._read_parts(absorbed).unionByName(rows))
+        draft.write(self._name, rows)
+        kept = {name: own for name, own in parts.items() if own >= generation}
+        draft.parts[self._name] = {**kept, draft.name: generation}
 
     def replace(self, draft: Snapshot, rows: DataFrame) -> None:
         """Write rows that stand for the whole table from this batch on."""
         draft.write(self._name, rows)
-        draft.notes[self._is_whole] = True
-
-    def read(self, draft: Snapshot | None = None) -> DataFrame:
-        """The table as of the last finished batch, plus what was added to `draft`."""
-        parts = self._parts(draft)
-        return self._merge(parts) if self._merge else parts
-
-    def _parts(self, draft: Snapshot | None) -> DataFrame:
-        snapshots = []
-        for snapshot in chain([draft] if draft else [], self._store.newest_first()):
-            snapshots.append(snapshot)
-            if snapshot.notes.get(self._is_whole):
-                break
-        if not snapshots:
+        draft.parts[self._name] = {draft.name: 0}
+
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The table as it stands in `snapshot`, which may be a draft; by default the latest."""
+        snapshot = snapshot or self._store.latest()
+        return self._merge(self._read_parts(snapshot.parts.get(self._name) if snapshot else ()))
+
+    def _read_parts(self, names: Collection[str] | None) -> DataFrame:
+        if not names:
             return self._store.spark.createDataFrame([], self._schema).limit(0)
         reader = self._store.spark.read.schema(self._schema)
-        return reader.parquet(*(snapshot.folder(self._name) for snapshot in snapshots))
+        return reader.parquet(*(f"{self._store.folder}/{name}/{self._name}" for name in names))
 
 
 class StreamJob(ABC):
@@ -74,7 +76,20 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.store = SnapshotStore(spark, f"{folder}/batches")
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
+        self._published: Snapshot | None = None
+
+    def fixed(self, name: str, rows: DataFrame) -> Stored:
+        """Input that never changes, computed and stored only by the first job on this folder."""
+        store = SnapshotStore(self.spark, f"{self._folder}/fixed/{name}")
+        if (prepared := store.latest()) is None:
+            with store.publish() as prepared:
+                prepared.notes["rows"] = prepared.write(name, rows).count
+        return Stored(prepared.folder(name), prepared.read(name), prepared.notes["rows"], {})
+
+    def close(self) -> None:
+        """Release what the job holds between batches. Call it after stopping a started job."""
+        self._published = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, including any operators that keep state."""
@@ -93,18 +108,21 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_once)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", self._checkpoint).start()
+        return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with closing(self):
+            self.start(stream, availableNow=True).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
-        latest = self.store.latest()
+        latest = self._published or self.store.latest()
         expected = latest.number + 1 if latest else 0
         if number == expected:
-            with temporary_results(), self.store.publish() as draft:
+            with temporary_results(), self.store.publish(latest) as draft:
                 self.apply(batch, draft)
+            self._published = draft
+            self.store.drop_superseded(keep=RETAINED_BATCHES)
         elif number == expected - 1:
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()

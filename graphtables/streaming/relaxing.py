@@ -1,7 +1,8 @@
 """Jobs that keep a fixpoint current while its input arrives.
 
-New edges can only lower costs, and new readings can only raise maxima. A batch therefore starts
-from the stored state, wakes only the vertices that it touches, and stores only what improved.
+New edges can only lower costs, and new readings can only raise maxima. A batch therefore wakes only
+the vertices that it touches, and shuffles and publishes only what improves. The edges are laid out
+when a job starts, and stay in place from batch to batch.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph, VertexId
-from graphtables.operators.paths import resolve_source, seed, usable_edges, zero_cost
+from graphtables.operators.paths import (
+    no_edge_yet,
+    one_edge_further,
+    resolve_source,
+    seed,
+    usable_edges,
+)
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import edge_ends, simple_edges
 from graphtables.plans.layout import EdgeLayout
@@ -21,7 +28,24 @@ from graphtables.sources.snapshots import Snapshot
 from graphtables.streaming.job import GrowingTable, StreamJob
 
 
-class ShortestCostStream(StreamJob):
+class RelaxingJob(StreamJob):
+    """A job that keeps an edge layout until it is closed."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._resident = Scratch(spark)
+        self._layout: EdgeLayout | None = None
+
+    def close(self) -> None:
+        super().close()
+        self._drop_layout()
+
+    def _drop_layout(self) -> None:
+        self._resident.release()
+        self._layout = None
+
+
+class ShortestCostStream(RelaxingJob):
     """Keeps `id, cost, hops` for the vertices that the source reaches, as weighted edges arrive.
 
     The `vertices` are fixed. Orphan edges and those with an unusable weight are ignored. All others
@@ -44,33 +68,45 @@ class ShortestCostStream(StreamJob):
             f"src {id_type}, dst {id_type}, weight {weight_type}",
             _best_per(["src", "dst"], F.min, "weight"),
         )
-        self._graph = graph = Graph(vertices, self.edges.read())
-        at_source = F.struct(zero_cost(graph).alias("cost"), F.lit(0).cast("bigint").alias("hops"))
-        self._start = seed(graph, resolve_source(graph, source), best=at_source).drop(ACTIVE)
+        ids = self.fixed("ids", vertices.select("id")).rows
+        self._graph = graph = Graph(ids, self.edges.read())
+        source = resolve_source(graph, source)
+        self._start = seed(graph, source, best=no_edge_yet(graph)).drop(ACTIVE)
         self._costs = GrowingTable(
             self.store, "costs", self._start.schema, _best_per(["id"], F.min, "best")
         )
+        self._appended, self._allowance = None, 0
 
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
-        arrived = usable_edges(self._graph.with_edges(batch))
-        self.edges.add(draft, simple_edges(arrived, weight=F.min("weight")))
-        stored = self._costs.read()
-        woken = draft.read("edges").select(F.col("src").alias("id"), F.lit(True).alias(ACTIVE))
-        seeds = _seeds([stored, self._start, woken], F.min, "best")
-        offer = F.struct(
-            (F.col("best.cost") + F.col("weight")).alias("cost"),
-            (F.col("best.hops") + 1).alias("hops"),
-        )
         with Scratch(self.spark) as scratch:
-            layout = EdgeLayout(scratch, scratch.store(self.edges.read(draft)), self._graph.ids())
-            settled = Relaxation(layout, {"best": offer}).settle(scratch, seeds)
-            self._costs.add(draft, _improved(settled.rows, stored))
+            usable = usable_edges(self._graph.with_edges(batch))
+            arrived = scratch.store(simple_edges(usable, weight=F.min("weight"))).rows
+            self.edges.add(draft, arrived)
+            known = scratch.store(self._costs.read(draft))
+            woken = known.rows.join(arrived.select("src").toDF("id"), "id", "left_semi")
+            layout = self._layout_with(arrived, draft, scratch)
+            search = Relaxation(layout, {"best": one_edge_further()})
+            improved = search.improvements(scratch, known, woken if known.count else self._start)
+            self._costs.add(draft, improved.drop(ACTIVE))
 
     def result(self) -> DataFrame:
         return self._costs.read().select("id", "best.cost", "best.hops")
 
-
-class MaxSpreadStream(StreamJob):
+    def _layout_with(self, arrived: DataFrame, draft: Snapshot, scratch: Scratch) -> EdgeLayout:
+        """Append to the resident layout, until that has cost as much as laying out afresh."""
+        if self._layout and self._allowance > 0:
+            appended = union_all([self._appended.rows, arrived]) if self._appended else arrived
+            self._appended = self._resident.store(appended, replaces=self._appended)
+            self._allowance -= self._appended.count
+            return self._layout.with_edges(scratch, self._appended.rows)
+        self._drop_layout()
+        edges = self._resident.store(self.edges.read(draft))
+        self._layout = EdgeLayout(self._resident, edges, self._graph.ids())
+        self._appended, self._allowance = None, edges.count
+        return self._layout
+
+
+class MaxSpreadStream(RelaxingJob):
     """Keeps `id, value`: the largest reading at or upstream of each id, as `id, value` rows arrive.
 
     The `edges` are fixed. Readings without a value are ignored, and an id needs no vertex row.
@@ -80,23 +116,26 @@ class MaxSpreadStream(StreamJob):
         self, spark: SparkSession, folder: str, edges: DataFrame, value_type: str = "int"
     ) -> None:
         super().__init__(spark, folder)
-        self._edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+        links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+        self._edges = self.fixed("edges", links.distinct())
+        self._ids = self.fixed("ids", edge_ends(self._edges.rows)).rows
         schema = f"id {edges.schema['src'].dataType.simpleString()}, value {value_type}"
-        self._values = GrowingTable(self.store, "values", schema, _best_per(["id"], F.max, "value"))
+        self._largest = _best_per(["id"], F.max, "value")
+        self._values = GrowingTable(self.store, "values", schema, self._largest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("id", "value").dropna()
 
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
-        stored = self._values.read()
+        self._layout = self._layout or EdgeLayout(self._resident, self._edges, self._ids)
+        spreading = Relaxation(self._layout, {"value": F.col("value")}, largest=True)
+        is_higher = F.col("held").isNull() | (F.col("value") > F.col("held"))
         with Scratch(self.spark) as scratch:
-            readings = scratch.store(batch).rows.withColumn(ACTIVE, F.lit(True))
-            edges = scratch.store(self._edges)
-            ids = edge_ends(edges.rows).union(readings.select("id")).distinct()
-            layout = EdgeLayout(scratch, edges, ids)
-            spreading = Relaxation(layout, {"value": F.col("value")}, largest=True)
-            settled = spreading.settle(scratch, _seeds([stored, readings], F.max, "value"))
-            self._values.add(draft, _improved(settled.rows, stored))
+            known = scratch.store(self._values.read(draft))
+            compared = self._largest(batch).join(known.rows.toDF("id", "held"), "id", "left")
+            raised = scratch.store(compared.where(is_higher).drop("held")).rows
+            spread = spreading.improvements(scratch, known, raised).drop(ACTIVE)
+            self._values.add(draft, self._largest(union_all([raised, spread])))
 
     def result(self) -> DataFrame:
         return self._values.read()
@@ -106,13 +145,3 @@ def _best_per(
     keys: list[str], best: Callable[[str], Column], column: str
 ) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(best(column).alias(column))
-
-
-def _seeds(parts: list[DataFrame], best: Callable[[str], Column], column: str) -> DataFrame:
-    awake = F.count(ACTIVE) > 0
-    merged = union_all(parts).groupBy("id").agg(best(column).alias(column), awake.alias(ACTIVE))
-    return merged.where(F.col(column).isNotNull())
-
-
-def _improved(settled: DataFrame, stored: DataFrame) -> DataFrame:
-    return settled.drop(ACTIVE).join(stored, stored.columns, "left_anti")

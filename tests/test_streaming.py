@@ -1,24 +1,30 @@
 """Streaming jobs under late, repeated and interrupted delivery."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from graphtables.sources.folders import Location
 from graphtables.sources.snapshots import SnapshotStore
 from graphtables.sources.tables import table_schema
+from graphtables.streaming import relaxing
 from graphtables.streaming.change_feed import (
     ChangeScreeningStream,
     DailyTopTargetsStream,
     LinkStateStream,
 )
-from graphtables.streaming.edge_files import InDegreeStream
-from graphtables.streaming.inbox import stream_lines, stream_rows
+from graphtables.streaming.edge_files import InDegreeStream, TopPageRankStream
+from graphtables.streaming.inbox import replay_rows, stream_lines, stream_rows
 from graphtables.streaming.job import GrowingTable
 from graphtables.streaming.relaxing import MaxSpreadStream, ShortestCostStream
+from tests import brute_force
 from tests.support import arrow_table, assert_same_rows, by_id, graph_of, table
 
 
@@ -40,7 +46,7 @@ def deliver(spark, tmp_path):
 
     def put(name, rows):
         pq.write_table(arrow_table(rows, table_schema(name)), inbox / f"{next(numbers)}.parquet")
-        return stream_rows(spark, str(inbox), table_schema(name))
+        return stream_rows(spark, str(inbox), table_schema(name), files_per_batch=1)
 
     return put
 
@@ -139,3 +145,55 @@ def test_compaction_bounds_the_parts_that_a_reader_combines(spark, folder):
             sums.add(draft, table(spark, [(n,)], "n bigint"))
     assert sums.read().first()["n"] == 15
     assert len({path.rsplit("/", 1)[0] for path in sums.read().inputFiles()}) == 2
+
+
+def test_an_appended_table_is_read_through_one_manifest_and_old_parts_go(spark, folder):
+    store = SnapshotStore(spark, folder)
+    log = GrowingTable(store, "log", "n bigint", compact_every=2)
+    for n in range(28):
+        with store.publish() as draft:
+            log.add(draft, table(spark, [(n,)], "n bigint"))
+        store.drop_superseded()
+    with patch.object(Location, "read_text", autospec=True, side_effect=Location.read_text) as read:
+        assert_same_rows(log.read(), [(n,) for n in range(28)])
+    assert (read.call_count, len(list(Path(folder).iterdir()))) == (1, 2)
+
+
+def test_the_leaders_are_replaced_after_each_batch(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for leader, lines in (("b", "a\tb\n"), ("c", "a\tc\nb\tc\n")):
+        (inbox / f"{leader}.txt").write_text(lines)
+        job = TopPageRankStream(spark, folder, k=1, max_iter=2)
+        job.catch_up(stream_lines(spark, str(inbox)))
+        assert_same_rows(job.result().drop("pagerank"), [(1, leader)])
+
+
+def test_a_replay_delivers_repeats_after_a_restart(spark, folder):
+    feed = table(spark, [change(1, 1, "add", *"ab")] * 30, table_schema("link_changes"))
+    result = replay_rows(feed, partial(LinkStateStream, spark), folder)
+    assert_same_rows(result, [("a", "b", True, 1, 1)])
+    assert all(pq.read_table(path).num_rows for path in Path(folder, "inbox").iterdir())
+
+
+def test_new_edges_join_the_layout_that_a_running_job_already_has(spark, deliver, folder):
+    ids, edges = brute_force.messy_graph(seed=14)
+    ids, late = [*ids, 70, 71], [(70, 71, 1), (3, 70, 0), (0, 3, 0)]
+    for batch in (edges, *([edge] for edge in late)):
+        stream = deliver("weighted_edges", batch)
+    job = ShortestCostStream(spark, folder, graph_of(spark, ids, []).vertices)
+    with patch.object(relaxing, "EdgeLayout", wraps=relaxing.EdgeLayout) as laid_out:
+        job.catch_up(stream)
+    best = brute_force.best_paths(ids, edges + late, 0)
+    assert by_id(job.result(), "cost", "hops") == {vertex: best[vertex][:2] for vertex in best}
+    assert (job.store.latest().number, laid_out.call_count) == (3, 1)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_a_restarted_job_does_not_prepare_its_fixed_tables_again(spark, deliver, folder):
+    edges = graph_of(spark, [], [(1, 2)]).edges
+    MaxSpreadStream(spark, folder, edges)
+    unreadable = edges.where(F.raise_error("read again").isNull())
+    job = MaxSpreadStream(spark, folder, unreadable)
+    job.catch_up(deliver("valued_vertices", [(1, 5)]))
+    assert by_id(job.result(), "value") == {1: 5, 2: 5}
