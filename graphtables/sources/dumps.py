@@ -7,11 +7,12 @@ CSV reader would cut a title at its next tab and turn an empty field into null.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphtables.functions.text import has_tab, split_at_first_tab, without_final_cr
 from graphtables.graph import Graph
+from graphtables.plans.partitioning import shuffle_partitions
 from graphtables.sources.folders import require_path
 
 Malformed = Literal["error", "drop"]
@@ -19,6 +20,8 @@ Malformed = Literal["error", "drop"]
 VERTEX_FIELDS = ("id", "title")
 EDGE_FIELDS = ("src", "dst")
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of a text file, or of all files below a folder, with its `file`."""
@@ -77,5 +80,20 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     """Write a table of `file_name, line` back to text, in a new folder.
 
     Each file name becomes a subfolder of part files, so a huge file needs no single writer.
+
+    Readers drop a byte order mark at the start of a file. Lines that begin with that character
+    therefore go to part files of their own, each of which starts with an extra one.
     """
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    line, seen = F.col("line"), Observation()
+    is_marked = line.startswith(_BYTE_ORDER_MARK).eqNullSafe(True)
+    lines = lines.select(F.nullif("file_name", F.lit("")).alias("file_name"), "line")
+    counted = lines.observe(seen, F.count_if(is_marked).alias("marked"))
+    counted.where(~is_marked).write.partitionBy("file_name").text(folder)
+    if seen.get["marked"]:
+        parts = F.pmod(F.xxhash64(line), F.lit(shuffle_partitions(lines.sparkSession)))
+        number = F.row_number().over(Window.partitionBy("file_name", "part").orderBy(line))
+        marked = lines.where(is_marked).withColumn("part", parts).withColumn("number", number)
+        guarded = F.when(F.col("number") == 1, F.concat(F.lit(_BYTE_ORDER_MARK), line))
+        ordered = marked.sortWithinPartitions("file_name", "part", "number")
+        writer = ordered.select("file_name", "part", guarded.otherwise(line)).write.mode("append")
+        writer.option("maxRecordsPerFile", 0).partitionBy("file_name", "part").text(folder)

@@ -39,6 +39,16 @@ def test_restored_files_give_back_their_lines_whatever_they_are_called(spark, tm
     assert_same_rows(lines, [("a\tb",), ("c\td",), ("",), (" e ",)])
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_leading_byte_order_mark_survives_in_any_place_of_any_file(spark, tmp_path, partitions):
+    ids = ["\ufeff" * (i % 3) + str(i // 2) for i in range(1, 300)]
+    rows = [(["a", "b", "", None][i % 4], f"{vertex}\tt") for i, vertex in enumerate(ids)]
+    lines = table(spark, rows * 2, "file_name string, line string").repartition(partitions)
+    dumps.restore_files(lines, str(tmp_path / "dump"))
+    for read in (dumps.read_vertices, dumps.read_edges):
+        assert_same_rows(read(spark, str(tmp_path / "dump")), [(vertex, "t") for vertex in ids * 2])
+
+
 @pytest.mark.parametrize(
     ("schema", "complaint"), [("id bigint", "lacks"), ("id string, value int", "must be bigint")]
 )
