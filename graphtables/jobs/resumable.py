@@ -1,12 +1,13 @@
 """Long iterative jobs that save their progress and carry on from it after a stop.
 
 Saves go to `<output_dir>/progress`, and results are published to `output_dir` only when finished.
-A run knows nothing but its input and that folder, so it may be a different application. The input
-must not change between the runs of one computation; use a new output folder for new input.
+A run knows nothing but its input and that folder, so it may be a different application. It refuses
+a save that was made from other input or settings, and a finished job publishes nothing new.
 `stop_after` ends a run early, for example to fit a maintenance window.
 """
 
 import math
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,20 +21,24 @@ from graphtables.operators.transitions import Transitions
 from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, chain
 from graphtables.plans.scratch import Scratch
 from graphtables.sources.snapshots import Snapshot, SnapshotStore
+from graphtables.sources.tables import fingerprint
 
 
 class Progress:
-    """The saves of one computation, all made with the same `settings`."""
+    """The saves of one computation, all made from the same `inputs` with the same `settings`."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, **settings: Any) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, inputs: Mapping[str, str], **settings: Any
+    ) -> None:
         self._store = SnapshotStore(spark, f"{output_dir}/progress")
-        self._settings = settings
+        self._results = SnapshotStore(spark, output_dir)
+        self._origin = {"inputs": dict(inputs), "settings": settings}
         self.last = self._store.latest()
-        if self.last and self.last.notes["settings"] != settings:
-            raise ValueError(
-                f"the save in {output_dir} was made with {self.last.notes['settings']}, "
-                f"not {settings}"
-            )
+        for name, wanted in self._origin.items():
+            if self.last and (found := self.last.notes.get(name)) != wanted:
+                raise ValueError(
+                    f"the save in {output_dir} was made with the {name} {found}, not {wanted}"
+                )
 
     @property
     def iteration(self) -> int:
@@ -46,12 +51,19 @@ class Progress:
 
     def save(self, state: DataFrame, iterations: int, **metrics: Column) -> None:
         """Save the state that lies so many `iterations` further on; `metrics` go into its notes."""
-        notes = {"iteration": self.iteration + iterations, "settings": self._settings}
-        with self._store.publish(**notes) as save:
+        with self._store.publish(iteration=self.iteration + iterations, **self._origin) as save:
             save.notes.update(save.write("state", state, **metrics).metrics)
         self.last = save
         self._store.drop_superseded()
 
+    def publish(self, name: str, rows: DataFrame, **notes: Any) -> Snapshot:
+        """Publish the table that follows from the last save, unless that was done before."""
+        output = self._results.latest()
+        if output is None or output.notes.get("save") != self.last.name:
+            with self._results.publish(save=self.last.name, **notes) as output:
+                output.write(name, rows)
+        return output
+
 
 def rank_articles(
     spark: SparkSession,
@@ -68,7 +80,8 @@ def rank_articles(
     """
     check_settings([reset_prob], [max_iter])
     _check_interval(save_every)
-    progress = Progress(spark, output_dir, reset_prob=reset_prob)
+    inputs = fingerprint(spark, input_dir, "articles", "links")
+    progress = Progress(spark, output_dir, inputs, reset_prob=reset_prob)
     resumed_after = progress.iteration
     if resumed_after > max_iter:
         raise ValueError(f"the save in {output_dir} is already past iteration {max_iter}")
@@ -86,9 +99,8 @@ def rank_articles(
     if progress.iteration < max_iter:
         return None
     pagerank = F.col("rank") / F.lit(progress.last.notes["mean"])
-    with SnapshotStore(spark, output_dir).publish(resumed_after=resumed_after) as output:
-        output.write("ranks", progress.state().select("id", pagerank.alias("pagerank")))
-    return output
+    ranks = progress.state().select("id", pagerank.alias("pagerank"))
+    return progress.publish("ranks", ranks, resumed_after=resumed_after)
 
 
 def compute_costs(
@@ -106,7 +118,8 @@ def compute_costs(
     _check_interval(save_every)
     graph = cost_graph(spark, input_dir)
     source = resolve_source(graph, source)
-    progress = Progress(spark, output_dir, source=source)
+    inputs = fingerprint(spark, input_dir, "valued_vertices", "weighted_edges")
+    progress = Progress(spark, output_dir, inputs, source=source)
     stop = math.inf if stop_after is None else stop_after
 
     def unsettled() -> bool:
@@ -123,9 +136,7 @@ def compute_costs(
     if unsettled():
         return None
     reached = progress.state().select("id", "cost")
-    with SnapshotStore(spark, output_dir).publish(source=source) as output:
-        output.write("costs", graph.ids().join(reached, "id", "left"))
-    return output
+    return progress.publish("costs", graph.ids().join(reached, "id", "left"), source=source)
 
 
 def _check_interval(save_every: int) -> None:

@@ -1,6 +1,7 @@
 """The stored input tables: their schemas, and a reader that enforces them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphtables.graph import require_columns
 from graphtables.sources.folders import require_path
@@ -56,3 +57,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         if found[column] not in {wanted, *_ALSO_READ_AS.get(wanted, ())}:
             raise ValueError(f"{name}.{column} must be {wanted}, not {found[column]}")
     return spark.read.schema(table_schema(name)).parquet(path)
+
+
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> dict[str, str]:
+    """For each table, a text that changes with its rows but not with their order or files."""
+    found = {}
+    for name in names:
+        nulls = [F.isnull(column) for column in SCHEMAS[name]]
+        row_hash = F.xxhash64(*SCHEMAS[name], *nulls).cast("decimal(38, 0)")
+        rows, total = read_table(spark, folder, name).agg(F.count("*"), F.sum(row_hash)).first()
+        found[name] = f"{rows} rows, hash sum {total}"
+    return found

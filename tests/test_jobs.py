@@ -78,6 +78,53 @@ def test_unfinished_costs_are_never_published(spark, chain_tables, out):
         assert costs == {i: 2 * i - 2 for i in range(1, 10)} | {10: None}
 
 
+@pytest.mark.parametrize("job", ["shortest_costs", "pagerank"])
+def test_a_finished_job_publishes_nothing_new_and_refuses_other_input(spark, tmp_path, out, job):
+    def tables(name, pairs):
+        return write_tables(
+            tmp_path / name,
+            valued_vertices=[(i, 0) for i in (1, 2, 3)],
+            weighted_edges=[(*pair, 1) for pair in pairs],
+            articles=[(i, None) for i in "123"],
+            links=[tuple(map(str, pair)) for pair in pairs],
+        )
+
+    first = run_job(job, spark, tables("first", [(1, 2), (2, 3)]), out)
+    assert run_job(job, spark, tables("reordered", [(2, 3), (1, 2)]), out).path == first.path
+    with pytest.raises(ValueError, match="made with the inputs"):
+        run_job(job, spark, tables("changed", [(1, 2), (3, 2)]), out)
+    assert SnapshotStore(spark, out).latest().path == first.path
+
+
+def test_link_analysis_ranks_a_dump_and_sets_tabless_lines_aside(spark, tmp_path, out):
+    # Deliberately damaged dump files, made up for the test.
+    edges = ["ab", "ab", "cb", "bc", "ba", "ax", "cx"]
+    files = {
+        "vertices": ["a\t", "b\t", "b\tB", "c\t", "d"],
+        "edges": [*map("\t".join, edges), "c a"],
+    }
+    for part, lines in files.items():
+        (tmp_path / part).mkdir()
+        (tmp_path / part / "0.txt").write_text("\n".join(lines))
+    settings = {"reset_probs": [0.25], "max_iters": [3], "top": 3}
+    output = run_job("link_analysis", spark, str(tmp_path), out, **settings)
+    ranks = brute_force.pagerank(list("abc"), edges, 0.25, 3)
+    expected = [(0, 1, "b", 3.0), (0, 2, "x", 2.0), (0, 3, "a", 1.0)]
+    expected += [(1, position, page, ranks[page]) for position, page in enumerate("bac", start=1)]
+    assert_same_rows(output.read("rankings").select("ranking", "position", "id", "score"), expected)
+    assert_same_rows(output.read("malformed_lines").select("line"), [("d",), ("c a",)])
+
+
+def test_a_subgraph_is_stored_with_all_its_columns(spark, tmp_path, out):
+    people = [("a", "Ann", 30), ("b", None, 120), ("c", "Cy", 29), ("d", "Di", 50)]
+    kept = [("a", "b", "friend")] * 2
+    others = [("a", "c", "friend"), ("a", "d", "follow")]
+    tables = write_tables(tmp_path / "in", people=people, relationships=kept + others)
+    output = run_job("social_subgraph", spark, tables, out)
+    assert_same_rows(output.read("vertices"), people[:2])
+    assert_same_rows(output.read("edges"), kept)
+
+
 def test_pagerank_resumes_from_the_last_complete_save(spark, tmp_path, out):
     ids, edges = list("abcd"), ["ab", "bc", "cb", "cd"]
     tables = write_tables(tmp_path / "in", articles=[(i, None) for i in ids], links=edges)
