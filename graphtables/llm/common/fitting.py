@@ -35,9 +35,10 @@ def one_label_each(labels: DataFrame, name: str) -> DataFrame:
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id, text, label` of all labelled documents."""
-    small = labels.count() <= BROADCAST_LABELS
     texts = docs.select("doc_id", "text")
-    return texts.join(F.broadcast(labels), "doc_id") if small else skew_join(texts, labels, "doc_id")
+    if labels.count() <= BROADCAST_LABELS:
+        return texts.join(F.broadcast(labels), "doc_id")
+    return skew_join(texts, labels, "doc_id")
 
 
 def labelled_sample(labelled: DataFrame, bound: SampleBound) -> DataFrame:

@@ -62,7 +62,7 @@ def find_overlap(
     such a window, once each and ascending. A null or empty text has no words on either side. An
     item without an id still hits, but is not listed.
     """
-    keyed = docs.select("doc_id", "text", _text_key().alias("text_key"))
+    keyed = docs.select("doc_id", "text", _text_key())
     counted = annotate(
         keyed, lambda texts: [_words(texts).counts], "n_words long", ["doc_id", "text_key"]
     )
@@ -81,7 +81,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_overlap` does not call contaminated, with all their columns."""
     contaminated = _hits(docs, benchmark, rule).where("contaminated").select("text_key")
-    keyed = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
+    keyed = docs.select(F.struct("*").alias("row"), _text_key())
     return skew_join(keyed, contaminated, "text_key", "left_anti").select("row.*")
 
 
@@ -107,7 +107,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame
 
 def _text_key() -> Column:
     """Results go by text, so copies are merged early and ids need not be unique."""
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_key")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -197,7 +197,7 @@ def _probes(docs: DataFrame, wanted: BloomFilter, sizes: list[int], rule: Overla
         "text_key binary, n_words long, shingle long, position int, context_start int, "
         "context array<string>"
     )
-    return map_texts(docs.select("text", _text_key().alias("text_key")), probe, schema, ["text_key"])
+    return map_texts(docs.select("text", _text_key()), probe, schema, ["text_key"])
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -212,7 +212,8 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame, rule: OverlapRule) -> D
         lambda at: F.slice("words", at, size) == F.slice("context", inside + at, size),
     )
     contained = F.size(agreeing) >= _required(length - size + 1, rule)
-    verified = skew_join(probes, prefixes, "shingle").where(F.when(long_enough & in_place, contained))
+    candidates = skew_join(probes, prefixes, "shingle")
+    verified = candidates.where(F.when(long_enough & in_place, contained))
     span = [start.alias("start"), (start + length).alias("stop")]
     return verified.select("text_key", "n_words", "window", *span)
 

@@ -76,8 +76,8 @@ def identify_languages(
     score 0 and no mixture.
     """
     # Likelihoods take one number per word and language.
-    slice_bytes = 16 * MEGABYTE // max(len(model.languages), 4)
-    return annotate(docs, lambda texts: _identify(texts, model, penalty), _FIELDS, keep, slice_bytes)
+    at_once = 16 * MEGABYTE // max(len(model.languages), 4)
+    return annotate(docs, lambda texts: _identify(texts, model, penalty), _FIELDS, keep, at_once)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -131,8 +131,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataF
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     nonzero = F.exists("embedding", lambda x: x != 0)
-    sound = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    return sound.where(finite & nonzero).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    sound = vectors.select(F.col("vec_id").cast("long"), "embedding").where(finite & nonzero)
+    return sound.dropna().groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _as_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def _true_leaves(index: VectorIndex, trials: pa.Table, k: int) -> dict[int, list
 
 
 def _cells(leaf_sizes: dict[int, int]) -> dict[int, range]:
-    """Each leaf's cells. Small neighbouring leaves share one; a large leaf is dealt over several."""
+    """Each leaf's cells. Small neighbouring leaves share one; a large leaf has several."""
     cells, following, space = {}, 0, 0
     for leaf, size in sorted(leaf_sizes.items()):
         count = math.ceil(size / CELL_ROWS)

@@ -25,7 +25,8 @@ _NOT_DIGITS = re.compile(r"[^0-9]+")
 def strict_spans(text: str) -> list[Span]:
     """All matches of the strict rules, sorted."""
     spans = list(_emails(text))
-    for kind, pattern, check in ((IP, _IP, is_ipv4), (CARD, _CARD, is_card), (PHONE, _PHONE, is_phone)):
+    numeric = [(IP, _IP, is_ipv4), (CARD, _CARD, is_card), (PHONE, _PHONE, is_phone)]
+    for kind, pattern, check in numeric:
         spans += [(hit.start(), kind, hit.end()) for hit in pattern.finditer(text) if check(hit[0])]
     return sorted(spans)
 

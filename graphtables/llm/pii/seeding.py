@@ -47,9 +47,9 @@ _LOOK_ALIKES = (
     *("Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "(Y) ##-###", "Y Y Y Y"),
     *("#.#.####.###", "v#.#.#.#", "#.#.#.#.#.#.#", "N##.B.N##.9##", "##.###.###,##", "#.########"),
     *("N ### ###", "## ### ### ###", "978-#-###-#####-#", "1#########", "1############", "#######"),
-    *("B B B B B B B B B", "## ## ## ## ## ## ## ##", "####################", "##.# ##.# ##.# ##.#"),
+    *("B B B B B B B B B", "## ## ## ## ## ## ## ##", "####################"),
     *("HHHHHHHHHH", "a#########fH", "W################", "#####-####", "+#.####### -##.######"),
-    *("W at W.T", "W@#.#.#", "##:##:##:##:##:##", "-##.###### ##.######", "+N### ###"),
+    *("W at W.T", "W@#.#.#", "##:##:##:##:##:##", "-##.###### ##.######", "+N### ###", "##.# ##.# ##.#"),
     *(each for formats in _AMBIGUOUS.values() for each in formats),
 )
 
@@ -86,7 +86,8 @@ def annotated_example(words: list[str], random: Random) -> tuple[str, list[tuple
     for _ in range(random.randint(1, 3)):
         kind, cue, value = _draw_value(words, random)
         if cue:
-            text += random.choice((cue, cue.title(), cue.upper())) + random.choice((" ", ": ", ". "))
+            text += random.choice((cue, cue.title(), cue.upper()))
+            text += random.choice((" ", ": ", ". "))
             text += random.choice(("", "", f"{random.choice(words)[:6]} "))
         text += random.choice(_OPENERS)
         if kind is not None:

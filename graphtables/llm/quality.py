@@ -36,7 +36,7 @@ _SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\pN+": "
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending `grades` seen, the shared `weights`, and a threshold between each two grades."""
+    """The ascending `grades` seen, the shared `weights`, and the `thresholds` between grades."""
 
     grades: np.ndarray
     weights: np.ndarray

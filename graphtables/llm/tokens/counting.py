@@ -40,7 +40,9 @@ class CountingTrie:
         return forward[node][COUNT]
 
 
-def count_tokens(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The columns `keep` and the `n_tokens` of the whole text, for every row, repeated or not.
 
     The count is the length of what `pieces.encode_pieces` would give; a null or empty text has 0.

@@ -56,8 +56,8 @@ class Lattice:
 
     def __init__(self, model: PieceModel) -> None:
         self.processor = processor = SentencePieceProcessor(model_proto=model.serialised)
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
-        usual = [at for at in range(len(processor)) if not any(test(at) for test in special)]
+        odd = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        usual = [at for at in range(len(processor)) if not any(test(at) for test in odd)]
         self._ids = {processor.id_to_piece(at): (at,) for at in usual}
         self._scores = {piece: processor.get_score(at) for piece, (at,) in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY

@@ -84,7 +84,9 @@ def segment_sorted(lattice: Lattice, words: Iterable[str]) -> Iterator[list[int]
         yield backwards[::-1]
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The columns `keep`, then `ids, n_tokens, lossless`, for every row, repeated or not.
 
     `lossless` tells whether decoding the ids gives back the text. It does unless the model
@@ -118,4 +120,6 @@ def decode_pieces(
 
     kept = [column(name) for name in keep if name.lower() not in ("ids", "text")]
     schema = StructType([*encoded.select(*kept).schema]).add("text", "string")
-    return map_batches(encoded.select(*kept, F.col("ids").cast("array<int>")), decode, schema)
+    narrow = encoded.select(*kept, F.col("ids").cast("array<int>"))
+    plain_names = [f"kept_{number}" for number in range(len(kept))]
+    return map_batches(narrow.toDF(*plain_names, "ids"), decode, schema)

@@ -28,8 +28,8 @@ def toxicity(spark):
 def test_held_out_toxic_documents_are_caught(spark, large_corpus_dir):
     result = queries.toxicity_scores(spark, large_corpus_dir).where("held_out")
     scores = by_id(result, "score", key="doc_id")
-    labels = [row for row in stored(large_corpus_dir, "labels", "doc_id", "toxic") if row[0] in scores]
-    other, toxic = (np.array([scores[i] for i, label in labels if label == c]) for c in (0, 1))
+    labels = dict(stored(large_corpus_dir, "labels", "doc_id", "toxic"))
+    other, toxic = (np.array([scores[i] for i in scores if labels.get(i) == c]) for c in (0, 1))
     assert area_under_curve(toxic, other) >= 0.97
     assert np.mean(toxic >= 0.5) >= 0.85 and np.mean(other >= 0.5) <= 0.01
 
@@ -47,7 +47,7 @@ def test_a_rude_word_counts_in_any_form_and_at_the_end_of_a_long_text(spark, tox
 
 
 def test_odd_rows_are_all_scored_as_harmless(spark, toxicity):
-    scores = [row["score"] for row in score_toxicity(documents(spark, ODD_ROWS), toxicity).collect()]
+    scores = [row[1] for row in score_toxicity(documents(spark, ODD_ROWS), toxicity).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.5 for score in scores)
 
 
@@ -59,7 +59,8 @@ def test_with_fewer_than_two_classes_every_score_is_the_base_rate(spark, labels,
 
 
 def test_held_out_junk_is_not_kept(spark, large_corpus_dir):
-    keep = by_id(queries.quality_grades(spark, large_corpus_dir).where("held_out"), "keep", key="doc_id")
+    result = queries.quality_grades(spark, large_corpus_dir).where("held_out")
+    keep = by_id(result, "keep", key="doc_id")
     labels = stored(large_corpus_dir, "labels", "doc_id", "quality")
     junk, sound = ([keep[i] for i, label in labels if label == c and i in keep] for c in (0, 1))
     assert np.mean(sound) >= 0.99 and np.mean(junk) <= 0.05

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from graphtables.llm.common import fitting
-from graphtables.llm.common.arrays import bounded_runs, offsets_of, segment_sums
+from graphtables.llm.common.arrays import bounded_runs, offsets_of, segment_sums, to_lists
 from graphtables.llm.common.bloom import bloom_filter
 from graphtables.llm.common.words import character_grams, split_words
 from tests.support import assert_same_rows, table
@@ -22,13 +22,15 @@ TEXTS = st.lists(st.none() | st.text("ab é😀\t\n ", max_size=12), min_size=2
 @settings(database=None, deadline=None)
 def test_words_equal_those_of_a_regular_expression_also_in_a_slice(texts):
     words = split_words(pa.array(texts, pa.string())[1:])
-    found = words.expand(pa.array([[code] for code in range(len(words.distinct))], pa.list_(pa.int32())))
+    numbers = np.arange(len(words.distinct) + 1)
+    found = words.expand(to_lists(numbers, numbers[:-1]))
     spelled = [[words.distinct[code].as_py() for code in codes] for codes in found.to_pylist()]
     assert spelled == [re.findall(r"[^ \t\n]+", text or "") for text in texts[1:]]
 
 
 def test_character_grams_are_equal_where_the_characters_are():
-    first, second, empty = character_grams(pa.array(["aéa", "éa", ""]), range(3, 5), 2**30).to_pylist()
+    grams = character_grams(pa.array(["aéa", "éa", ""]), range(3, 5), 2**30)
+    first, second, empty = grams.to_pylist()
     assert (len(first), len(second), empty) == (5, 3, [])
     assert len(set(first) & set(second)) == 1
 

@@ -38,8 +38,8 @@ def brute_force(rows, items):
 
 def test_the_stored_corpus_matches_brute_force(spark, corpus_dir):
     rows = stored(corpus_dir, "documents", "doc_id", "text")
-    expected = []
-    for *counts, found, flag in brute_force(rows, stored(corpus_dir, "benchmark", "item_id", "text")):
+    items, expected = stored(corpus_dir, "benchmark", "item_id", "text"), []
+    for *counts, found, flag in brute_force(rows, items):
         digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         expected.append((*counts, len(found), digest, flag))
     assert any(row[-1] for row in expected)
@@ -74,6 +74,7 @@ def test_a_lower_containment_finds_every_window_with_enough_shingles_in_place(sp
         expected[doc_id] = 13 * (in_place >= math.ceil(0.7 * 11))
         rows.append((doc_id, " ".join(prose(doc_id + 9, doc_id % 3) + edited)))
     benchmark = documents(spark, [(1, " ".join(item))], ITEMS)
-    found = find_overlap(documents(spark, rows), benchmark, OverlapRule(containment=Fraction(7, 10)))
+    rule = OverlapRule(containment=Fraction(7, 10))
+    found = find_overlap(documents(spark, rows), benchmark, rule)
     assert by_id(found, "n_hit", key="doc_id") == expected
     assert len(set(expected.values())) == 2

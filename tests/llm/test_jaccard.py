@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, by_id
 def brute_force(rows, similarity):
     def shingles(text):
         words, size = (text or "").encode().lower().split(), similarity.shingle_words
-        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+        count = max(len(words) - size + 1, bool(words))
+        return {tuple(words[at : at + size]) for at in range(count)}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     group = {doc_id: {doc_id} for doc_id, _ in rows}

@@ -30,7 +30,8 @@ def model(spark):
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):
-    found = by_id(queries.document_languages(spark, corpus_dir), "held_out", "lang_pred", key="doc_id")
+    result = queries.document_languages(spark, corpus_dir)
+    found = by_id(result, "held_out", "lang_pred", key="doc_id")
     tags = dict(stored(corpus_dir, "documents", "doc_id", "lang"))
     held_out = [i for i in tags if zlib.crc32(str(i).encode()) % 4 == 2]
     assert sorted(i for i in tags if found[i][0]) == sorted(held_out)
@@ -74,5 +75,5 @@ def test_unclear_documents_go_and_missing_tags_are_filled(spark, model):
 def test_without_tags_nothing_is_learned_and_lettered_texts_stay(spark):
     docs = table(spark, [(1, "words", None), (2, "1", None)], TAGGED)
     model = fit_languages(docs)
-    assert set(by_id(identify_languages(docs, model), "lang_pred", key="doc_id").values()) == {"und"}
+    assert {row["lang_pred"] for row in identify_languages(docs, model).collect()} == {"und"}
     assert [row["doc_id"] for row in drop_unidentified(docs, model).collect()] == [1]

@@ -28,7 +28,8 @@ def brute_force(rows, query_ids, k=10):
 def recall(found, expected):
     true = {(query_id, vec_id): score for query_id, _, vec_id, score in expected}
     hits = {(q, vec_id): score for q, _, vec_id, score in found if (q, vec_id) in true}
-    assert len(found) == len(true) and hits == pytest.approx({key: true[key] for key in hits}, rel=1e-12)
+    assert len(found) == len(true)
+    assert hits == pytest.approx({key: true[key] for key in hits}, rel=1e-12)
     return len(hits) / len(true)
 
 

@@ -38,7 +38,8 @@ def unigram_model(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     pieces = [field(1, b"<unk>") + b"\x18\x02"]
-    pieces += [field(1, piece.encode()) + b"\x15" + struct.pack("<f", scores[piece]) for piece in scores]
+    for piece, score in scores.items():
+        pieces.append(field(1, piece.encode()) + b"\x15" + struct.pack("<f", score))
     return PieceModel(b"".join(field(1, piece) for piece in pieces))
 
 

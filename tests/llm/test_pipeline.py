@@ -66,7 +66,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, piec
         8: f"{' '.join(prose(5, 900))} {QUESTION}",
     }
     rows = [(doc_id, text, "ww", None, len(text or "")) for doc_id, text in texts.items()]
-    encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, QUESTION)]))
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, QUESTION)])
+    encoded = corpus_pipeline.run(spark, folder)
     decoded = decode_pieces(encoded, piece_model, keep=["doc_id", "n_chars"])
     expected = {3: story, 7: f"{letter} <EMAIL>", 8: texts[8]}
     found = by_id(decoded, "text", "n_chars", key="doc_id")

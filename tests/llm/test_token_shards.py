@@ -55,11 +55,12 @@ def shard_of(ids, plane_bits):
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_any_range_of_ids_is_read_back_through_the_chunk_index(plane_bits):
-    rng = np.random.default_rng(1)
-    ids = np.concatenate([rng.integers(top, size=1500, dtype=ID) for top in (1, 200, 50_000, 2**32)])
+    rng, tops = np.random.default_rng(1), (1, 200, 50_000, 2**32)
+    ids = np.concatenate([rng.integers(top, size=1500, dtype=ID) for top in tops])
     reader = ShardReader(io.BytesIO(shard_of(ids, plane_bits)))
     assert reader.chunks["n_ids"].tolist() == [1001] * 5 + [995]
-    assert np.count_nonzero(reader.chunks["planes"], axis=1)[[0, 5]].tolist() == [0, 32 / plane_bits]
+    planes = np.count_nonzero(reader.chunks["planes"], axis=1)
+    assert (planes[0], planes[-1]) == (0, 32 / plane_bits)
     for start, stop in [(0, 6000), (0, 0), (1000, 1002), (1001, 2002), (5999, 6000)]:
         assert reader.read(start, stop).tolist() == ids[start:stop].tolist()
 
@@ -82,7 +83,9 @@ def test_the_stored_corpus_reads_back_as_the_library_encodes_it(spark, corpus_di
     assert_same_rows(queries.token_shard_digests(spark, corpus_dir), expected)
 
 
-def test_odd_rows_over_many_shards_and_a_stray_file(spark, configure, tmp_path, tokenizer, library_ids):
+def test_odd_rows_over_many_shards_and_a_stray_file(
+    spark, configure, tmp_path, tokenizer, library_ids
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     docs, folder = documents(spark, ODD_ROWS), str(tmp_path / "store")
@@ -92,7 +95,8 @@ def test_odd_rows_over_many_shards_and_a_stray_file(spark, configure, tmp_path,
     Path(folder, "shards", "000001-000-lost.ids").write_bytes(b"cut off")
 
     rows = read_token_store(spark, folder).orderBy("start").collect()
-    assert [row["doc_id"] for row in rows] == [None, *sorted(i for i, _ in ODD_ROWS if i is not None)]
+    ascending = sorted(doc_id for doc_id, _ in ODD_ROWS if doc_id is not None)
+    assert [row["doc_id"] for row in rows] == [None, *ascending]
     assert [row["start"] for row in rows] == [0, *accumulate(row["n_tokens"] for row in rows[:-1])]
     found = [(row["doc_id"], np.frombuffer(row["ids"], ID).tolist()) for row in rows]
     assert_same_rows(found, [(doc_id, [*library_ids(text), 50_256]) for doc_id, text in ODD_ROWS])
