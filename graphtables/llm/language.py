@@ -83,7 +83,7 @@ def identify_languages(
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows that `identify_languages` gives a language with `min_score`, with all columns.
 
-    A null `lang` becomes the predicted one. A model without languages has nothing to judge by,
+    A null `lang` becomes the predicted one. A model without languages has nothing to go by,
     and drops only the texts without a letter.
     """
     if not model.languages:

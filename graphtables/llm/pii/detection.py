@@ -92,12 +92,11 @@ def find_personal_data(
     """
 
     def describe(texts: pa.Array) -> Sequence:
-        return [
-            [
-                [(KINDS[kind], start, end, *verdict) for (start, kind, end), *verdict in findings]
-                for findings in detect(texts, model)
-            ]
+        spans = [
+            [(KINDS[kind], start, end, *basis) for (start, kind, end), *basis in findings]
+            for findings in detect(texts, model)
         ]
+        return [spans]
 
     return annotate(docs, describe, f"spans array<struct<{SPAN_FIELDS}>>", keep)
 

@@ -49,7 +49,8 @@ _LOOK_ALIKES = (
     *("N ### ###", "## ### ### ###", "978-#-###-#####-#", "1#########", "1############", "#######"),
     *("B B B B B B B B B", "## ## ## ## ## ## ## ##", "####################"),
     *("HHHHHHHHHH", "a#########fH", "W################", "#####-####", "+#.####### -##.######"),
-    *("W at W.T", "W@#.#.#", "##:##:##:##:##:##", "-##.###### ##.######", "+N### ###", "##.# ##.# ##.#"),
+    *("W at W.T", "W@#.#.#", "##:##:##:##:##:##", "-##.###### ##.######", "+N### ###"),
+    *("##.# ##.# ##.# ##.#", "#,###,###.##"),
     *(each for formats in _AMBIGUOUS.values() for each in formats),
 )
 

@@ -4,7 +4,6 @@ import random
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from graphtables.llm import queries
 from graphtables.llm.language import drop_unidentified, fit_languages, identify_languages
