@@ -1,8 +1,11 @@
 """Cheapest costs between many pairs of vertices at once, estimated or exact."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.functions.scalars import any_of
 from graphtables.graph import Graph
 from graphtables.operators.landmarks import landmark_seeds
 from graphtables.operators.paths import (
@@ -15,6 +18,7 @@ from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import both_ways
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE, until_each_stable
+from graphtables.plans.partitioning import Partitioning
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, top_k, union_all
 
@@ -54,10 +58,10 @@ def pair_costs(
     `known_cost` may name a column with the cost of some real path, which narrows the search.
 
     A full search per pair would be quadratic. Instead the best-connected `hubs` are searched
-    fully, which settles all routes through them and all pairs that start or end at one. Their
-    costs also prove many other answers final by the triangle inequality (the landmark bounds of
-    Goldberg and Harrelson, 2005). For the rest, each origin looks once for cheaper routes in the
-    graph without the hubs. The choice of hubs affects the work, never the result.
+    fully, which settles all routes through them and all pairs that start or end at one. The other
+    pairs look for cheaper routes in the graph without the hubs, and give up a branch once the
+    triangle inequality shows that it cannot win (the landmark bounds of Goldberg and Harrelson,
+    2005). The choice of hubs affects the work, never the result.
     """
     known = F.col(known_cost) if known_cost else F.lit(None)
     bound = F.least(known.cast(cost_type(graph.edges, weight)), _cost_of_staying(graph, weight))
@@ -70,10 +74,11 @@ def pair_costs(
         given = pairs.select("src", "dst", bound).toDF(*_ANSWER)
         bounds = scratch.result(_cheapest([given, through]))
 
-        doubtful = scratch.result(_unproven(_avoiding(bounds.dropna(subset=_ENDS), seeds), costs))
-        side_roads = scratch.store(_avoiding(edges.rows, seeds))
-        layout = EdgeLayout(scratch, side_roads, graph.ids())
-        answers = _cheapest([bounds, _search_from_origins(scratch, layout, doubtful)])
+        marks = scratch.store(_costs_by_hub(costs, hubs))
+        ordinary = _avoiding(bounds.dropna(subset=_ENDS), seeds)
+        doubtful = scratch.result(_guided(ordinary, marks.rows))
+        layout = EdgeLayout(scratch, scratch.store(_avoiding(edges.rows, seeds)), graph.ids())
+        answers = _cheapest([bounds, _search_around_hubs(scratch, layout, marks, doubtful)])
     return skew_join(pairs, answers, ["src", "dst"], "left").select(*pairs.columns, "best_cost")
 
 
@@ -109,30 +114,65 @@ def _avoiding(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return rows
 
 
-def _unproven(bounds: DataFrame, costs: DataFrame) -> DataFrame:
-    """The pairs that might have a cheaper route than their `best_cost`.
+def _costs_by_hub(costs: DataFrame, hubs: int) -> DataFrame:
+    """`id`, and arrays of its costs `from_hubs` and `to_hubs`; null where there is no path."""
+
+    def by_hub(cost: str) -> Column:
+        return F.array(*(F.max(F.when(F.col("landmark") == i, F.col(cost))) for i in range(hubs)))
+
+    listed = [by_hub("cost_out").alias("from_hubs"), by_hub("cost_back").alias("to_hubs")]
+    return costs.groupBy("id").agg(*listed)
+
 
-    A route costs at least as much as `dst` lies further from a hub than `src`. If a hub reaches
-    `src` but not `dst`, there is none.
+def _guided(bounds: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs that might beat their `best_cost`, each with the two hubs that bound it best.
+
+    A route costs at least what it gains in distance from the hub `behind` it, and what it loses in
+    distance to the hub `ahead`. The two limits restate that for any vertex on the way.
     """
-    from_hubs = costs.select("landmark", "id", "cost_out").dropna()
-    reached = skew_join(bounds, from_hubs.toDF("landmark", "src", "to_src"), "src")
-    onward = from_hubs.toDF("landmark", "dst", "to_dst")
-    compared = skew_join(reached, onward, ["landmark", "dst"], "left")
-    at_least = F.col("to_dst") - F.col("to_src")
-    proven = compared.where(at_least.isNull() | (at_least >= F.col("best_cost")))
-    return bounds.where(~F.col("best_cost").eqNullSafe(0)).join(proven, list(_ENDS), "left_anti")
-
-
-def _search_from_origins(scratch: Scratch, layout: EdgeLayout, pairs: DataFrame) -> DataFrame:
-    """`src, dst, best_cost` by one search per origin, as far as its dearest pair could gain."""
-    further, bound = F.col("cost") + F.col("weight"), F.col("bound")
-    dearest = F.when(F.count("best_cost") == F.count("*"), F.max("best_cost"))
+    for end in _ENDS:
+        bounds = skew_join(bounds, marks.toDF(end, f"from_{end}", f"to_{end}"), end, "left")
+
+    def excess(far: Column, near: Column) -> Column:
+        return F.when(near.isNotNull(), F.coalesce(far - near, F.lit(math.inf)))
+
+    gains = F.zip_with("from_dst", "from_src", excess)
+    losses = F.zip_with("to_src", "to_dst", excess)
+    at_least = F.greatest(F.lit(0), F.array_max(gains), F.array_max(losses))
+    guides = {
+        name: (F.array_position(each, F.array_max(each)) - 1).cast("int")
+        for name, each in (("behind", gains), ("ahead", losses))
+    }
+    limits = {
+        "behind_limit": F.col("best_cost") - F.get("from_dst", "behind"),
+        "ahead_limit": F.col("best_cost") + F.get("to_dst", "ahead"),
+    }
+    doubtful = bounds.where(at_least < F.coalesce("best_cost", F.lit(math.inf)))
+    return doubtful.withColumns(guides).withColumns(limits).select(*_ANSWER, *guides, *limits)
+
+
+def _search_around_hubs(
+    scratch: Scratch, layout: EdgeLayout, marks: Stored, pairs: DataFrame
+) -> DataFrame:
+    """The cheaper routes. Pairs that have the same origin and guides share one search."""
+    cost = F.col("cost")
+    measures = {
+        "best_cost": cost,
+        "behind_limit": cost - F.get("from_hubs", "behind"),
+        "ahead_limit": cost + F.coalesce(F.get("to_hubs", "ahead"), F.lit(math.inf)),
+    }
+    hopeless = any_of(value >= F.col(limit) for limit, value in measures.items()).eqNullSafe(True)
+    widest = [F.when(F.count(name) == F.count("*"), F.max(name)).alias(name) for name in measures]
+    searches = pairs.groupBy(F.col("src").alias("origin"), "behind", "ahead").agg(*widest)
+    relaxation = Relaxation(layout, {"cost": cost + F.col("weight")}, keys=searches.columns)
+    partitioning = Partitioning(scratch.spark, marks.count)
+    pinned = partitioning.pin(scratch, marks.rows, ["id"])
+
+    def step(state: DataFrame) -> DataFrame:
+        marked = partitioning.align(state, ["id"]).join(pinned, "id", "left")
+        return relaxation.step(marked.where(~hopeless).select(*state.columns))
+
     zero = F.lit(0).cast(pairs.schema["best_cost"].dataType)
-    origins = pairs.groupBy(F.col("src").alias("origin")).agg(dearest.alias("bound"))
-    seeds = origins.withColumns({"id": F.col("origin"), "cost": zero, ACTIVE: F.lit(True)})
-    promising = bound.isNull() | (further < bound)
-    search = Relaxation(layout, {"cost": further}, keys=["origin", "bound"], where=promising)
-    searched = until_each_stable(scratch, seeds, search.step, ["origin"])
-    found = searched.select("origin", "id", "cost").toDF(*_ANSWER)
-    return found.join(pairs, list(_ENDS), "left_semi")
+    seeds = searches.withColumns({"id": F.col("origin"), "cost": zero, ACTIVE: F.lit(True)})
+    found = until_each_stable(scratch, seeds, step, ["origin"]).select("origin", "id", "cost")
+    return found.toDF(*_ANSWER).join(pairs, list(_ENDS), "left_semi")

@@ -130,6 +130,16 @@ def test_thousands_of_pairs_from_two_hubs_take_no_search_each(spark):
     assert 0 < moved() < 50 * len(edges)
 
 
+def test_a_loose_bound_does_not_send_a_search_down_a_long_dead_end(spark):
+    edges = [(0, i, 1) for i in range(1, 300)] + [(i, i + 1, 1) for i in range(2, 299)]
+    edges += [(2, 0, 3), (0, 300, 10**6)]
+    asked = table(spark, [(2, 300)], "src bigint, dst bigint")
+    with shuffled_rows(spark) as moved:
+        found = pairs.pair_costs(graph_of(spark, range(301), edges), asked, hubs=1).collect()
+    assert_same_rows(found, [(2, 300, 10**6 + 3)])
+    assert 0 < moved() < 30 * len(edges)
+
+
 def test_exact_costs_for_all_pairs_match_dijkstra(spark, as_on_a_cluster):
     ids, edges = brute_force.messy_graph(seed=4)
     questions = [*product(ids, ids), (1, 2), (1, 999), (None, 1)]
