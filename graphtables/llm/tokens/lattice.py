@@ -28,7 +28,7 @@ MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 # Words are shared within this much text, and a task remembers this many answers of each kind.
-SLICE_BYTES = 14 * 2**20
+SLICE_BYTES = 10 * 2**20
 _MEMO_ENTRIES = 250_000
 
 # A prefix: its best score, the token count and last piece of that segmentation, and its longest
