@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.plans.partitioning import Partitioning, task_rows
+from graphtables.plans.partitioning import Partitioning, shuffle_partitions, task_rows
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
@@ -50,7 +50,8 @@ class EdgeLayout:
         smallest_hub: int | None = None,
     ) -> None:
         partitioning = Partitioning(scratch.spark, edges.count)
-        limit = max(smallest_hub or task_rows(scratch.spark), edges.count / partitioning.count)
+        partitions = max(partitioning.count, shuffle_partitions(scratch.spark))
+        limit = max(smallest_hub or task_rows(scratch.spark), edges.count / partitions)
         self._hubs, self._salt = _hubs_by_shard_count(edges, limit), salt
         self._sharded = bool(self._hubs) or not pinned
         self._keys = keys = ["src", _SHARD] if self._sharded else ["src"]
