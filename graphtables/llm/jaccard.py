@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
 from graphtables.llm.common.arrays import from_lists, mix, offsets_of, to_lists
-from graphtables.llm.common.batches import annotate, map_batches
+from graphtables.llm.common.batches import annotate, map_batches, map_texts
+from graphtables.llm.common.bloom import bloom_filter
 from graphtables.llm.common.words import split_words
 from graphtables.operators.components import connected_components
 from graphtables.operators.structure import edge_ends
@@ -78,9 +79,10 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Scratch(docs.sparkSession, drop_shuffles=True) as scratch:
         sizes = scratch.result(_sizes(texts, similarity))
-        suspects = scratch.store(_suspects(texts, sizes, similarity)).rows
-        sets = scratch.store(_sets(texts.join(suspects, "doc_id", "left_semi"), similarity))
-        first = sets.rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+        suspects = scratch.store(_suspects(texts, sizes, similarity))
+        sets = scratch.store(_sets(texts, suspects, similarity))
+        wanted = sets.rows.join(suspects.rows, "doc_id", "left_semi")
+        first = wanted.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
         classes = scratch.store(first.withColumn("id", F.monotonically_increasing_id())).rows
         members = skew_join(sets.rows, classes.drop("doc_id"), "fingerprint")
         members = scratch.store(members.select("doc_id", "id").distinct()).rows
@@ -138,12 +140,20 @@ def _sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(texts, describe, "n_shingles long")
 
 
-def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def describe(batch: pa.Array) -> Sequence:
-        sets = _shingle_sets(batch, similarity.shingle_words)
-        return [xxhash.xxh3_128_digest(each.tobytes()) for each in sets], _as_lists(sets)
+def _sets(texts: DataFrame, suspects: Stored, similarity: Similarity) -> DataFrame:
+    """`doc_id, fingerprint, tokens` of the suspects and a few others, without shuffling a text."""
+    key = F.xxhash64("doc_id").alias("key")
+    wanted = bloom_filter(suspects.rows.select(key), "key", suspects.count)
+
+    def describe(slices: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for rows in slices:
+            if rows := rows.filter(wanted.may_hold(rows["key"].to_numpy().view(np.uint64))):
+                sets = _shingle_sets(rows["text"], similarity.shingle_words)
+                fingerprints = [xxhash.xxh3_128_digest(each.tobytes()) for each in sets]
+                yield rows["doc_id"], fingerprints, _as_lists(sets)
 
-    described = annotate(texts, describe, "fingerprint binary, tokens array<long>")
+    schema = "doc_id long, fingerprint binary, tokens array<long>"
+    described = map_texts(texts.select("*", key), describe, schema, ["doc_id", "key"])
     return described.where(F.size("tokens") > 0)
 
 
@@ -188,7 +198,8 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
             yield rows["id"], rows["size"], rows["shared"], *map(_as_lists, prefixes)
 
     size = F.size("tokens").cast("long").alias("size")
-    tokens = sets.select("id", size, "tokens").select("id", "size", F.explode("tokens").alias("token"))
+    sized = sets.select("id", size, "tokens")
+    tokens = sized.select("id", "size", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     entries = F.collect_list(F.struct("token", "frequency")).alias("entries")
     gathered = skew_join(tokens, counts, "token").groupBy("id", "size").agg(entries)
@@ -282,7 +293,8 @@ def _same_document(members: DataFrame) -> DataFrame:
 
 def _components(links: Stored, scratch: Scratch) -> DataFrame:
     """`id, component` of the linked sets, with the component's size as `weight`."""
-    found = connected_components(Graph(edge_ends(links.rows), links.rows, ends_known=True))
+    graph = Graph(edge_ends(links.rows), links.rows, ends_known=True)
+    found = connected_components(graph)
     return scratch.store(found.withColumnRenamed("size", "weight")).rows
 
 
