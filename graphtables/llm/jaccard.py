@@ -44,6 +44,9 @@ _RARITY_BASES = (1.1, 4.0, 64.0)
 # The documents that share a prefix token are compared in tiles of about this many.
 _TILE = 512
 
+# A pivot holds all links of its group, so it is salted as soon as it outweighs a partition.
+_SMALLEST_HUB = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -294,7 +297,7 @@ def _same_document(members: DataFrame) -> DataFrame:
 def _components(links: Stored, scratch: Scratch) -> DataFrame:
     """`id, component` of the linked sets, with the component's size as `weight`."""
     graph = Graph(edge_ends(links.rows), links.rows, ends_known=True)
-    found = connected_components(graph)
+    found = connected_components(graph, smallest_hub=_SMALLEST_HUB)
     return scratch.store(found.withColumnRenamed("size", "weight")).rows
 
 
