@@ -252,7 +252,9 @@ def _open_pairs(placed: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """All pairs with a common prefix token and different components.
 
     One of the two is outside the token's largest component. Only such strays are joined, so the
-    members of that component never meet each other.
+    members of that component never meet each other. And the smaller of the two has the token so
+    early that it could link with a set of its own size. So late postings meet only early ones,
+    and the many texts that merely share a template never meet either.
     """
     placed = scratch.store(placed).rows
     tokens = placed.groupBy("token").agg(
@@ -261,13 +263,19 @@ def _open_pairs(placed: DataFrame, similarity: Similarity, scratch: Scratch) ->
         (F.min("component") != F.max("component")).alias("open"),
     )
     mixed = scratch.store(skew_join(placed, tokens.where("open"), "token")).rows
-    tiled = mixed.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
+    is_early = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
+    tiled = mixed.select(
+        "*",
+        F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile"),
+        F.explode(F.array_distinct(F.array(F.lit(False), is_early))).alias("needs_early"),
+    )
     strays = mixed.where(F.col("component") != F.col("largest")).select(
         "token",
         F.struct("id", "size", "rest", "component").alias("other"),
+        (~is_early).alias("needs_early"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
     )
-    met = skew_join(tiled, strays, ["token", "tile"])
+    met = skew_join(tiled, strays, ["token", "tile", "needs_early"])
     return _within_bounds(met.where(F.col("component") != F.col("other.component")), similarity)
 
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphtables.llm import jaccard, queries
 from graphtables.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
@@ -54,6 +55,7 @@ def test_the_stored_corpus_matches_brute_force(spark, corpus_dir):
 def test_borderline_families_and_odd_rows_match_brute_force(spark, as_on_a_cluster, similarity):
     rows = edited_families(similarity.shingle_words) + ODD_ROWS
     rows += [(20, "ONE id with\none text"), (0, "the same id with another"), (21, "X"), (22, "")]
+    rows += [(30, "first text"), (30, ""), (31, "second piece"), (31, None)]
     found = similarity_groups(documents(spark, rows), similarity)
     assert_same_rows(found, brute_force(rows, similarity))
 
@@ -82,6 +84,15 @@ def test_thousands_of_copies_cost_a_few_comparisons_each(spark, monkeypatch):
     assert sum(compared) < 15 * 3000
 
 
+def test_forty_thousand_form_letters_just_below_the_threshold_stay_apart(spark):
+    # All share eight prefix tokens, so pairing them up would take ten billion steps.
+    letter = " ".join(prose(8, 90))
+    own = [F.concat_ws("-", "id", F.lit(place)) for place in range(12)]
+    docs = spark.range(40_000).select("id", F.concat_ws(" ", F.lit(letter), *own))
+    found = similarity_groups(docs.toDF("doc_id", "text"))
+    assert found.where("doc_id = component_id").count() == 40_000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (9, "The very same row"), (None, "x")])
     kept = drop_near_duplicates(docs)
