@@ -83,25 +83,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     with Scratch(docs.sparkSession, drop_shuffles=True) as scratch:
         sizes = scratch.result(_sizes(texts, similarity))
         suspects = scratch.store(_suspects(texts, sizes, similarity))
-        sets = scratch.store(_sets(texts, suspects, similarity))
-        wanted = sets.rows.join(suspects.rows, "doc_id", "left_semi")
-        first = wanted.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-        classes = scratch.store(first.withColumn("id", F.monotonically_increasing_id())).rows
-        members = skew_join(sets.rows, classes.drop("doc_id"), "fingerprint")
-        members = scratch.store(members.select("doc_id", "id").distinct()).rows
-        distinct = sets.rows.dropDuplicates(["fingerprint", "doc_id"])
-        distinct = distinct.join(classes, ["fingerprint", "doc_id"])
-        profiles = scratch.store(_profiles(distinct, similarity), replaces=sets).rows
-
-        postings = _postings(profiles)
-        links = _verified(_pivot_pairs(postings, similarity), profiles, similarity)
-        links = scratch.store(links.unionByName(_same_document(members)))
-        components = _components(links, scratch)
-        placed = _with_component(postings, components)
-        missed = _verified(_open_pairs(placed, similarity, scratch), profiles, similarity)
-        if (missed := scratch.store(missed)).count:
-            components = _components(scratch.store(links.rows.union(missed.rows)), scratch)
-
+        members, profiles = _distinct_sets(scratch, texts, suspects, similarity)
+        components = _connect(scratch, profiles, _same_document(members), similarity)
         grouped = _with_component(members, components).select("doc_id", "component").distinct()
         names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         named = scratch.result(skew_join(grouped, names, "component").drop("component"))
@@ -122,6 +105,34 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
+def _distinct_sets(
+    scratch: Scratch, texts: DataFrame, suspects: Stored, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Which `doc_id` has the set numbered `id`, and the `_profiles` of those sets."""
+    sets = scratch.store(_sets(texts, suspects, similarity))
+    wanted = sets.rows.join(suspects.rows, "doc_id", "left_semi")
+    first = wanted.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    numbered = scratch.store(first.withColumn("id", F.monotonically_increasing_id())).rows
+    members = skew_join(sets.rows, numbered.drop("doc_id"), "fingerprint")
+    members = scratch.store(members.select("doc_id", "id").distinct()).rows
+    key = ["fingerprint", "doc_id"]
+    distinct = sets.rows.dropDuplicates(key).join(numbered, key)
+    return members, scratch.store(_profiles(distinct, similarity), replaces=sets).rows
+
+
+def _connect(
+    scratch: Scratch, profiles: DataFrame, given: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The `_components` that the `given` links and all links between similar sets make."""
+    postings = _postings(profiles)
+    to_pivots = _verified(_pivot_pairs(postings, similarity), profiles, similarity)
+    links = scratch.store(to_pivots.unionByName(given)).rows
+    components = _components(scratch, links)
+    apart = _open_pairs(scratch, _with_component(postings, components), similarity)
+    missed = scratch.store(_verified(apart, profiles, similarity))
+    return _components(scratch, links.union(missed.rows)) if missed.count else components
+
+
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending."""
     words = split_words(pc.ascii_lower(texts))
@@ -248,7 +259,7 @@ def _pivot_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return _within_bounds(skew_join(postings, others, "token"), similarity)
 
 
-def _open_pairs(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _open_pairs(scratch: Scratch, placed: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs with a common prefix token and different components.
 
     One of the two is outside the token's largest component. Only such strays are joined, so the
@@ -302,9 +313,9 @@ def _same_document(members: DataFrame) -> DataFrame:
     return joined.select("src", F.col("id").alias("dst"))
 
 
-def _components(links: Stored, scratch: Scratch) -> DataFrame:
+def _components(scratch: Scratch, links: DataFrame) -> DataFrame:
     """`id, component` of the linked sets, with the component's size as `weight`."""
-    graph = Graph(edge_ends(links.rows), links.rows, ends_known=True)
+    graph = Graph(edge_ends(links), links, ends_known=True)
     found = connected_components(graph, smallest_hub=_SMALLEST_HUB)
     return scratch.store(found.withColumnRenamed("size", "weight")).rows
 
