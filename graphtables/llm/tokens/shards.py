@@ -50,13 +50,14 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, append `end_id`, and store the ids in ascending `doc_id` order.
 
-    `folder` must be new, and an absolute path or a URI that both Spark and PyArrow can reach. A
-    null text counts as empty. Rows without an id come first, and rows that share one are all
-    stored, in the order of their texts' hashes.
+    `folder` must be new, on a file system that both Spark and PyArrow can reach. A null text counts
+    as empty. Rows without an id come first, and rows that share one are all stored, in the order of
+    their texts' hashes.
     """
-    spark = docs.sparkSession
-    if Location(spark, folder).names():
+    location = Location(docs.sparkSession, folder)
+    if location.names():
         raise FileExistsError(f"{folder} is not empty")
+    uri = location.uri()
 
     def encode(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         offsets, ids = from_lists(tokenizer.encode(rows["text"]))
@@ -67,7 +68,7 @@ def write_token_store(
         task, encoded = TaskContext.get().partitionId(), map(encode, slices)
         for number, first in enumerate(encoded):
             name = f"{task:06}-{number:03}-{uuid4().hex}.ids"
-            writer = _write_shard(folder, name, chain([first], encoded), layout)
+            writer = _write_shard(uri, name, chain([first], encoded), layout)
             yield [task], [number], [name], [writer.n_documents], [writer.n_ids]
 
     order = ["doc_id", F.xxhash64("text")]
@@ -87,11 +88,12 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     `start` counts the ids of all documents before it. `ids` holds its own, the end id included, as
     little-endian unsigned 32-bit integers.
     """
+    uri = Location(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(folder, shard["file"], shard["start"])
+                yield from _read_shard(uri, shard["file"], shard["start"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     spread = manifest.repartitionByRange(max(manifest.count(), 1), "start")
@@ -99,10 +101,10 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_shard(
-    folder: str, name: str, encoded: Iterator[tuple[np.ndarray, np.ndarray]], layout: ShardLayout
+    uri: str, name: str, encoded: Iterator[tuple[np.ndarray, np.ndarray]], layout: ShardLayout
 ) -> ShardWriter:
     """Take from `encoded` until the shard is full."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = FileSystem.from_uri(uri)
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(f"{root}/shards/{name}") as stream:
         writer = ShardWriter(stream, layout.block_ids, layout.plane_bits)
@@ -114,8 +116,8 @@ def _write_shard(
     return writer
 
 
-def _read_shard(folder: str, name: str, first_id: int) -> Iterator[Sequence]:
-    files, root = FileSystem.from_uri(folder)
+def _read_shard(uri: str, name: str, first_id: int) -> Iterator[Sequence]:
+    files, root = FileSystem.from_uri(uri)
     with files.open_input_file(f"{root}/shards/{name}") as stream:
         reader = ShardReader(stream)
         lengths = reader.documents["n_tokens"].astype(np.int64)
