@@ -1,20 +1,30 @@
 """Encoding with a byte-level BPE tokenizer, once per distinct word instead of once per word."""
 
 import json
+from array import array
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from graphtables.llm.common.arrays import bounded_runs, offsets_of, to_lists
-from graphtables.llm.common.words import cut_words, utf8
+from graphtables.llm.common.arrays import to_lists
+from graphtables.llm.common.words import cut_words, is_among, utf8
 
-# The library needs about a hundred bytes of memory per byte of input, so it gets this much at once.
-_CALL_BYTES = 2**15
+# Latin or Cyrillic letters after at most one space. The tokenizer never splits such a word before
+# merging, so it can go straight to the merges, which is twice as fast.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+# The merges know each byte by a printable character: its own if it has one, else one from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SIGNS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+
+_STOPS = ".,;:!?"
 
 # In UTF-8, white space beyond ASCII is two bytes that start with C2, or three with E1 to E3.
 _TWO_BYTE_LEAD, _THREE_BYTE_LEADS = 0xC2, (0xE1, 0xE3)
@@ -34,7 +44,7 @@ class ByteBpe:
         splitter = settings["pre_tokenizer"] or {}
         byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         spanning = any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["rstrip"] or token["single_word"] or set(token["content"]) & set(f" \n{_STOPS}")
             for token in settings["added_tokens"]
         )
         if not byte_level or splitter["add_prefix_space"] or settings["normalizer"] or spanning:
@@ -52,21 +62,28 @@ class ByteBpe:
         """The ids that the library gives each whole text, without special tokens around it."""
         data, offsets = utf8(texts)
         words = cut_words(data, offsets, _word_starts(data))
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for start, stop in bounded_runs(np.diff(utf8(words.distinct)[1]), _CALL_BYTES):
-            some = words.distinct[start:stop].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            counts.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        return words.expand(to_lists(offsets_of(np.concatenate(counts)), np.concatenate(ids)))
+        plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids, ends = array("i"), array("i", [0])
+        for word, is_plain in zip(words.strings(), plain, strict=True):
+            if is_plain:
+                signs = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+                ids.extend([token.id for token in merge(signs)])
+            else:
+                ids.extend(encode(word, add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return words.expand(to_lists(np.array(ends), np.array(ids)))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds that surely follow no white space; the tokenizer splits there too."""
+    """Places where the tokenizer is sure to split, whatever stands further away.
+
+    They are a space or line feed after no white space, and a stop after an ASCII letter.
+    """
     at = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second_last, third_last = (data.take(at - back, mode="clip") for back in (1, 2, 3))
     low, high = _THREE_BYTE_LEADS
     maybe_space = (second_last == _TWO_BYTE_LEAD) | ((third_last >= low) & (third_last <= high))
-    starts = np.zeros(len(data), bool)
+    starts = is_among(data, _STOPS.encode()) & np.roll(is_among(data, ascii_letters.encode()), 1)
     starts[at] = (last > ord(" ")) & ~maybe_space
     return starts

@@ -76,7 +76,7 @@ def write_token_store(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "task int, number int, file string, n_documents long, n_ids long"
     # Stored first, because range partitioning would run the writing tasks twice.
-    shards = materialize(map_texts(ordered, write, schema, ["doc_id"], 8 * MEGABYTE))
+    shards = materialize(map_texts(ordered, write, schema, ["doc_id"], 10 * MEGABYTE))
     placed = with_running_total(shards, ["task", "number"], F.col("n_ids"), "stop")
     start = (F.col("stop") - F.col("n_ids")).alias("start")
     placed.select("file", start, "n_documents", "n_ids").write.parquet(f"{folder}/manifest")
