@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from graphtables.plans.skew import skew_join
 # Up to this many labels (an id and a number each) are broadcast, so that no text is shuffled.
 BROADCAST_LABELS = 1_000_000
 
-_HISTORY, _TOLERANCE, _SUFFICIENT_FALL = 10, 1e-6, 1e-4
+_HISTORY, _TOLERANCE, _SUFFICIENT_FALL = 40, 1e-6, 1e-4
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -62,12 +63,15 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
-        return segment_sums(weights[self.columns] * self.values, self.offsets)
+        terms = weights[self.columns]
+        terms *= self.values
+        return segment_sums(terms, self.offsets)
 
     def transposed_times(self, amounts: np.ndarray) -> np.ndarray:
         """The sum of the rows, each scaled by its amount."""
-        scaled = np.repeat(amounts, np.diff(self.offsets)) * self.values
-        return np.bincount(self.columns, scaled, self.width)
+        terms = np.repeat(amounts, np.diff(self.offsets))
+        terms *= self.values
+        return np.bincount(self.columns, terms, self.width)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -90,14 +94,17 @@ def fit_logistic(rows: SparseRows, labels: np.ndarray, l2: float) -> tuple[np.nd
     return best[:-1], float(best[-1])
 
 
-def minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
-    """L-BFGS from `point` until the loss has settled; `objective` gives loss and gradient."""
+def minimize(objective: Objective, point: np.ndarray, stiffness: ArrayLike = 1.0) -> np.ndarray:
+    """L-BFGS from `point` until the loss has settled; `objective` gives loss and gradient.
+
+    `stiffness` is a guess at the loss's curvature along each axis, which only speeds the search.
+    """
     loss, gradient = objective(point)
     history = deque(maxlen=_HISTORY)
     while np.any(gradient):
         if not np.isfinite(loss):
             raise ArithmeticError("the fit diverged")
-        step = -_inverse_curvature_times(gradient, history)
+        step = -_inverse_curvature_times(gradient, history, stiffness)
         new_loss, new_gradient = objective(point + step)
         while not new_loss <= loss + _SUFFICIENT_FALL * (gradient @ step):
             step /= 2
@@ -110,7 +117,9 @@ def minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
     return point
 
 
-def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _inverse_curvature_times(
+    gradient: np.ndarray, history: deque, stiffness: ArrayLike
+) -> np.ndarray:
     if not history:
         return gradient / np.linalg.norm(gradient)
     direction, amounts = gradient.copy(), []
@@ -118,7 +127,7 @@ def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray
         amounts.append(step @ direction / (step @ change))
         direction -= amounts[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= step @ change / (change / stiffness @ change) / stiffness
     for (step, change), amount in zip(history, reversed(amounts), strict=True):
         direction += step * (amount - change @ direction / (step @ change))
     return direction

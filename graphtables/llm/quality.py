@@ -33,6 +33,9 @@ BUCKETS = sum(_FAMILY_BUCKETS)
 # A word's shape keeps its punctuation, and one sign for each run of capitals, letters or digits.
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\pN+": "9"}
 
+# About how much the loss of one well-fitted document bends with its score.
+_CURVATURE = 0.002
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -68,7 +71,8 @@ def fit_quality(
     grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades if len(grades) else np.zeros(1), np.zeros(BUCKETS), np.zeros(0))
-    rows = SparseRows(*from_lists(examples["columns"]), from_lists(examples["values"])[1], BUCKETS)
+    offsets, columns = from_lists(examples["columns"])
+    rows = SparseRows(offsets, columns.astype(np.intp), from_lists(examples["values"])[1], BUCKETS)
     return QualityModel(grades, *fit_cumulative_link(rows, levels, l2))
 
 
@@ -114,7 +118,8 @@ def fit_cumulative_link(
         by_weight = rows.transposed_times(above - below) + l2 * weights
         return losses.sum() + l2 / 2 * weights @ weights, np.append(by_weight, by_gap)
 
-    return unpack(minimize(objective, np.zeros(rows.width + cuts)))
+    squares = np.append(np.bincount(rows.columns, rows.values**2, rows.width), [len(levels)] * cuts)
+    return unpack(minimize(objective, np.zeros(len(squares)), l2 + _CURVATURE * squares))
 
 
 def text_features(texts: pa.Array) -> SparseRows:
