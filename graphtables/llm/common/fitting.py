@@ -111,8 +111,9 @@ def minimize(objective: Objective, point: np.ndarray, stiffness: ArrayLike = 1.0
             new_loss, new_gradient = objective(point + step)
         if loss - new_loss <= _TOLERANCE * max(1.0, abs(new_loss)):
             return point + step
-        if step @ (new_gradient - gradient) > 0:
-            history.append((step, new_gradient - gradient))
+        change = new_gradient - gradient
+        if (bend := _dot(step, change)) > 0:
+            history.append((step, change, bend))
         point, loss, gradient = point + step, new_loss, new_gradient
     return point
 
@@ -123,11 +124,16 @@ def _inverse_curvature_times(
     if not history:
         return gradient / np.linalg.norm(gradient)
     direction, amounts = gradient.copy(), []
-    for step, change in reversed(history):
-        amounts.append(step @ direction / (step @ change))
+    for step, change, bend in reversed(history):
+        amounts.append(_dot(step, direction) / bend)
         direction -= amounts[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change / stiffness @ change) / stiffness
-    for (step, change), amount in zip(history, reversed(amounts), strict=True):
-        direction += step * (amount - change @ direction / (step @ change))
+    _, change, bend = history[-1]
+    direction *= bend / _dot(change / stiffness, change) / stiffness
+    for (step, change, bend), amount in zip(history, reversed(amounts), strict=True):
+        direction += step * (amount - _dot(change, direction) / bend)
     return direction
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Without BLAS, whose threads cost far more than such a product on a busy machine."""
+    return np.einsum("i,i", a, b)
