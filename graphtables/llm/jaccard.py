@@ -269,7 +269,8 @@ def _open_pairs(scratch: Scratch, placed: DataFrame, similarity: Similarity) ->
     """
     placed = scratch.store(placed).rows
     tokens = placed.groupBy("token").agg(
-        F.max_by("component", "weight").alias("largest"),
+        # A recomputed task must choose the same one, or two components could each skip the other.
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
         F.ceil(F.count("*") / _TILE).alias("tiles"),
         (F.min("component") != F.max("component")).alias("open"),
     )
