@@ -102,10 +102,10 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
-def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each table in `folder`."""
+def database(folder: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view of each of the `tables` in `folder`."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
 
@@ -120,9 +120,11 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[S
         assert same, f"{row} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, folder: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """The result has the columns, types and rows that DuckDB gives for `statement`."""
-    with database(folder) as connection:
+    with database(folder, tables) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
