@@ -10,6 +10,8 @@ verified only if it passes all of them (Rong and others, 2013). The steps:
    group of near copies with work in proportion to its size.
 4. Compare all who share a prefix token but are still apart. A pair that is never compared is
    either ruled out by a filter or connected already, so the groups are exact.
+
+`similarity_join` lists the links themselves, and so leaves out the third step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -32,7 +34,7 @@ from graphtables.llm.common.batches import annotate, map_batches, map_texts
 from graphtables.llm.common.bloom import bloom_filter
 from graphtables.llm.common.words import split_words
 from graphtables.operators.components import connected_components
-from graphtables.operators.structure import edge_ends
+from graphtables.operators.structure import edge_ends, rename_ends
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, top_k
 
@@ -70,6 +72,40 @@ class Similarity:
         return overlap.cast("long") * whole >= (size + other_size - overlap) * part
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The result of a join, in which copies are not expanded into pairs.
+
+    `members` has `doc_id, representative`: the least id among the documents with the same set.
+    `links` has `src, dst, jaccard` for each pair of linked representatives, the lesser id first.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between different shingle sets, with its Jaccard similarity.
+
+    Texts are read as in `similarity_groups`, which is far cheaper where many near copies all link
+    with each other. A null or blank text represents itself and has no link, and rows without an id
+    are left out. An id with several sets is a member once per representative; where it represents
+    several, its links have the best of their similarities.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    with Scratch(docs.sparkSession, drop_shuffles=True) as scratch:
+        sizes = scratch.store(_sizes(texts, similarity)).rows
+        suspects = scratch.store(_suspects(texts, sizes, similarity))
+        members, profiles = _distinct_sets(scratch, texts, suspects, similarity)
+        all_apart = _postings(profiles).withColumns({"component": F.col("id"), "weight": F.lit(1)})
+        links = _verified(_open_pairs(scratch, all_apart, similarity), profiles, similarity)
+        names = members.groupBy("id").agg(F.min("doc_id").alias("representative"))
+        return SimilarPairs(
+            scratch.result(_named_members(sizes, members, names)),
+            scratch.result(_named_links(links, names)),
+        )
+
+
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """`doc_id, n_shingles, component_id` for every row, repeated or not.
 
@@ -126,13 +162,27 @@ def _connect(
     """The `_components` that the `given` links and all links between similar sets make."""
     postings = _postings(profiles)
     to_pivots = _verified(_pivot_pairs(postings, similarity), profiles, similarity)
-    links = scratch.store(to_pivots.unionByName(given)).rows
+    links = scratch.store(to_pivots.drop("jaccard").unionByName(given)).rows
     components = _components(scratch, links)
     apart = _open_pairs(scratch, _with_component(postings, components), similarity)
-    missed = scratch.store(_verified(apart, profiles, similarity))
+    missed = scratch.store(_verified(apart, profiles, similarity).drop("jaccard"))
     return _components(scratch, links.union(missed.rows)) if missed.count else components
 
 
+def _named_members(sizes: DataFrame, members: DataFrame, names: DataFrame) -> DataFrame:
+    """`doc_id, representative` of all documents; one that was set aside stands for itself."""
+    named = skew_join(members, names, "id").select("doc_id", "representative").distinct()
+    everyone = skew_join(named, sizes.select("doc_id").dropna().distinct(), "doc_id", "right")
+    return everyone.withColumn("representative", F.coalesce("representative", "doc_id"))
+
+
+def _named_links(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The links between sets as links between their representatives."""
+    renamed = rename_ends(links, names).where("src != dst")
+    ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+    return renamed.groupBy(*ends).agg(F.max("jaccard").alias("jaccard"))
+
+
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending."""
     words = split_words(pc.ascii_lower(texts))
@@ -292,7 +342,7 @@ def _open_pairs(scratch: Scratch, placed: DataFrame, similarity: Similarity) ->
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a prefix token in every other order too, and then prove similar."""
+    """`src, dst, jaccard` of pairs that share a prefix token in every order, and prove similar."""
 
     def with_both(rows: DataFrame, *columns: str) -> DataFrame:
         for end, name in (("src", "a"), ("dst", "b")):
@@ -304,7 +354,8 @@ def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     candidates = with_both(pairs, *orders).where(in_every_order).select("src", "dst")
     overlap = F.size(F.array_intersect("a.shared", "b.shared"))
     similar = similarity.reached(overlap, F.col("a.size"), F.col("b.size"))
-    return with_both(candidates, "size", "shared").where(similar).select("src", "dst")
+    jaccard = (overlap / (F.col("a.size") + F.col("b.size") - overlap)).alias("jaccard")
+    return with_both(candidates, "size", "shared").where(similar).select("src", "dst", jaccard)
 
 
 def _same_document(members: DataFrame) -> DataFrame:

@@ -8,18 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphtables.llm import jaccard, queries
-from graphtables.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
+from graphtables.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similarity_groups,
+    similarity_join,
+)
 from tests.llm.support import ODD_ROWS, documents, prose, stored
 from tests.support import assert_same_rows, by_id
 
 
-def brute_force(rows, similarity):
-    def shingles(text):
-        words, size = (text or "").encode().lower().split(), similarity.shingle_words
-        count = max(len(words) - size + 1, bool(words))
-        return {tuple(words[at : at + size]) for at in range(count)}
+def shingles(text, similarity):
+    words, size = (text or "").encode().lower().split(), similarity.shingle_words
+    count = max(len(words) - size + 1, bool(words))
+    return frozenset(tuple(words[at : at + size]) for at in range(count))
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows, similarity):
+    sets = [(doc_id, shingles(text, similarity)) for doc_id, text in rows]
     group = {doc_id: {doc_id} for doc_id, _ in rows}
     part, whole = similarity.threshold.as_integer_ratio()
     for (a, x), (b, y) in combinations([row for row in sets if row[0] is not None and row[1]], 2):
@@ -60,6 +66,29 @@ def test_borderline_families_and_odd_rows_match_brute_force(spark, as_on_a_clust
     assert_same_rows(found, brute_force(rows, similarity))
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, Fraction(2, 5))])
+def test_the_join_lists_every_link_between_different_sets(spark, as_on_a_cluster, similarity):
+    rows = [*edited_families(3), *ODD_ROWS, (0, "the same id with another")]
+    sets = [(doc_id, shingles(text, similarity)) for doc_id, text in rows if doc_id is not None]
+    least = {own: doc_id for doc_id, own in sorted(sets, key=lambda row: -row[0]) if own}
+    links = {}
+    for x, y in combinations(least, 2):
+        common, ends = len(x & y), tuple(sorted({least[x], least[y]}))
+        value = Fraction(common, len(x) + len(y) - common)
+        if len(ends) == 2 and value >= similarity.threshold:
+            links[ends] = max(float(value), links.get(ends, 0.0))
+    found = similarity_join(documents(spark, rows), similarity)
+    assert len(links) > 50
+    assert_same_rows(found.links, [(*ends, value) for ends, value in links.items()])
+    assert_same_rows(found.members, {(doc_id, least.get(own, doc_id)) for doc_id, own in sets})
+
+
+def test_the_join_of_an_empty_table_is_empty(spark):
+    found = similarity_join(documents(spark, []))
+    assert found.members.columns == ["doc_id", "representative"] and found.members.isEmpty()
+    assert found.links.columns == ["src", "dst", "jaccard"] and found.links.isEmpty()
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{i}" for i in range(300)]
     texts = [words[:104], words[:84], words[150:254], words[150:233]]
