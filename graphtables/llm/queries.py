@@ -1,6 +1,10 @@
-"""Each corpus operator applied to a whole stored table. All take a session and a folder."""
+"""Each corpus operator applied to a whole stored table. All take a session and a folder.
+
+A query that needs neither a model nor a tokenizer is followed by its definition in DuckDB's SQL.
+"""
 
 from fractions import Fraction
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The grades that the two stored labels stand for.
 JUNK, SOUND_BUT_TOXIC, CLEAN = range(3)
 
+_LOWER_CASE_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has email or IP addresses, card or phone numbers.
@@ -115,12 +121,67 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM documents
+), items AS (
+    SELECT item_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w,
+        least(len(w), 13) AS n
+    FROM benchmark
+), windows AS (
+    SELECT item_id, n, unnest([w[i:i + n - 1] FOR i IN range(1, len(w) - n + 2)]) AS passage
+    FROM items WHERE n > 0
+), stretches AS (
+    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS start,
+        unnest([w[i:i + n - 1] FOR i IN range(1, len(w) - n + 2)]) AS passage
+    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(w)
+), covered AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
+    FROM stretches JOIN windows USING (passage)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS places, count(DISTINCT item) AS found,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+    FROM covered GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, coalesce(places, 0) AS n_hit, coalesce(found, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where a link is a Jaccard similarity of 0.85 on 4-word shingles."""
     similarity = Similarity(shingle_words=4, threshold=Fraction(85, 100))
     return similarity_groups(read_table(spark, folder, "documents"), similarity)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([w[i:i + 3] FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
+    FROM docs WHERE len(w) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), linked AS MATERIALIZED (
+    SELECT a.doc_id AS src, b.doc_id AS dst
+    FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT dst, origin FROM reached JOIN linked ON src = doc_id WHERE origin < dst
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest among all embeddings for each one whose id is a multiple of 100."""
     vectors = read_table(spark, folder, "embeddings")
