@@ -1,7 +1,7 @@
 """Choosing labelled rows, and fitting linear models to a bounded sample of them."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphtables.llm.common.arrays import segment_sums
+from graphtables.llm.common.arrays import bounded_runs, segment_sums
 from graphtables.plans.skew import skew_join
 
 # Up to this many labels (an id and a number each) are broadcast, so that no text is shuffled.
@@ -17,6 +17,9 @@ BROADCAST_LABELS = 1_000_000
 
 _HISTORY, _TOLERANCE, _SUFFICIENT_FALL = 40, 1e-6, 1e-4
 
+# A product's working memory is a small multiple of this many entries, or of the longest row.
+_BLOCK_ENTRIES = 2**18
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -74,12 +77,50 @@ class SparseRows:
         return np.bincount(self.columns, terms, self.width)
 
 
+@dataclass(frozen=True)
+class PresenceRows:
+    """As `SparseRows`, where all entries of a column have its value in `scales`.
+
+    No value is stored per entry, and products go through the rows block by block.
+    """
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    scales: np.ndarray
+
+    @property
+    def width(self) -> int:
+        """The number of columns."""
+        return len(self.scales)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        scaled, sums = weights * self.scales, np.zeros(len(self.offsets) - 1)
+        for rows, offsets, columns in self._blocks():
+            sums[rows] = segment_sums(scaled[columns], offsets)
+        return sums
+
+    def transposed_times(self, amounts: np.ndarray) -> np.ndarray:
+        """The sum of the rows, each scaled by its amount."""
+        sums = np.zeros(self.width)
+        for rows, offsets, columns in self._blocks():
+            np.add.at(sums, columns, np.repeat(amounts[rows], np.diff(offsets)))
+        return sums * self.scales
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for start, stop in bounded_runs(np.diff(self.offsets), _BLOCK_ENTRIES):
+            offsets = self.offsets[start : stop + 1]
+            yield slice(start, stop), offsets - offsets[0], self.columns[offsets[0] : offsets[-1]]
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(rows: SparseRows, labels: np.ndarray, l2: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    rows: SparseRows | PresenceRows, labels: np.ndarray, l2: float
+) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression. Half an example of each class keeps it finite."""
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

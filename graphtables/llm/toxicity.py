@@ -21,8 +21,8 @@ from graphtables.llm.common.arrays import (
 )
 from graphtables.llm.common.batches import MEGABYTE, annotate, map_texts
 from graphtables.llm.common.fitting import (
+    PresenceRows,
     SampleBound,
-    SparseRows,
     fit_logistic,
     labelled_sample,
     one_label_each,
@@ -62,10 +62,9 @@ class ToxicityModel:
         chosen = features >= 0
         return _distinct(words.expand(to_lists(offsets_of(chosen)[offsets], features[chosen])))
 
-    def scaled(self, present: pa.Array | pa.ChunkedArray) -> SparseRows:
+    def scaled(self, present: pa.Array | pa.ChunkedArray) -> PresenceRows:
         """The feature matrix: each present n-gram at the value of its ratio."""
-        offsets, features = from_lists(present)
-        return SparseRows(offsets, features, self.ratios[features], len(self.ratios))
+        return PresenceRows(*from_lists(present), self.ratios)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -75,18 +74,18 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_features: int = 4096,
     l2: float = 1.0,
     sample: SampleBound = SampleBound(),
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, and `toxic` as 0 or 1).
 
-    The ratios are counted over all labelled documents, and the `max_features` that lie most surely
-    far from zero are kept. Only the regression is fitted on a `sample`. Null labels are ignored,
-    and a document with both labels is toxic. Without labels every score is one half.
+    The ratios are counted over all labelled texts, and every one that lies surely far from zero is
+    kept. Copies of a text count once per label, or its ordinary n-grams would look telling. Only
+    the regression is fitted on a `sample`. Null labels are ignored, and a document with both
+    labels is toxic. Without labels every score is one half.
     """
     labelled = with_labels(docs, one_label_each(labels, "toxic").where(F.col("label").isin(0, 1)))
-    buckets, ratios = _log_count_ratios(labelled, max_features)
+    buckets, ratios = _log_count_ratios(labelled)
     model = ToxicityModel(buckets, ratios, np.zeros(len(ratios)))
     examples = annotate(
         labelled_sample(labelled, sample),
@@ -110,9 +109,10 @@ def score_toxicity(
     return annotate(docs, lambda texts: [model.score(texts)], "score double", keep)
 
 
-def _log_count_ratios(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     schema = "bucket int, other long, toxic long"
-    partial = map_texts(labelled, _count_documents, schema, ["label"], MEGABYTE // 2)
+    texts = labelled.select("text", "label").distinct()
+    partial = map_texts(texts, _count_documents, schema, ["label"], MEGABYTE // 2)
     sums = [F.sum(name).alias(name) for name in ("other", "toxic")]
     with Scratch(labelled.sparkSession) as scratch:
         counts = scratch.store(partial.groupBy("bucket").agg(*sums)).rows
@@ -124,8 +124,8 @@ def _log_count_ratios(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.n
         toxic, other = F.col("toxic") + 1, F.col("other") + 1 / odds
         ratio = F.log(toxic / other / odds)
         sure = F.abs(ratio) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / other)
-        best = counts.where(sure > 0).orderBy(sure.desc(), "bucket").limit(limit)
-        chosen = best.select("bucket", ratio.alias("ratio")).toArrow()
+        chosen = counts.where(sure > 0).select("bucket", ratio.alias("ratio"))
+        chosen = chosen.toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 

@@ -6,10 +6,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from graphtables.llm import queries
-from graphtables.llm.common.fitting import SparseRows
+from graphtables.llm.common.arrays import offsets_of
+from graphtables.llm.common.fitting import PresenceRows, SparseRows
 from graphtables.llm.quality import fit_cumulative_link, fit_quality, grade_quality
+from graphtables.llm.tables import read_table
 from graphtables.llm.toxicity import fit_toxicity, score_toxicity
 from tests.brute_force import area_under_curve
 from tests.llm.support import ODD_ROWS, documents, prose, stored
@@ -34,6 +37,39 @@ def test_held_out_toxic_documents_are_caught(spark, large_corpus_dir):
     assert np.mean(toxic >= 0.5) >= 0.85 and np.mean(other >= 0.5) <= 0.01
 
 
+@pytest.mark.parametrize("copies", [50, 2000])
+def test_many_copies_of_a_long_toxic_text_hide_no_held_out_ones(spark, large_corpus_dir, copies):
+    docs = read_table(spark, large_corpus_dir, "documents")
+    rows = docs.join(read_table(spark, large_corpus_dir, "labels"), "doc_id")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = rows.where(~held_out).select("doc_id", "text", "toxic")
+    (long_text,) = known.where("doc_id = 7517 AND toxic = 1").select("text").first()
+    known = known.union(spark.range(-copies, 0).select("id", F.lit(long_text), F.lit(1)))
+    scored = score_toxicity(rows.where(held_out), fit_toxicity(known, known), ["toxic"]).collect()
+    other, toxic = ([score >= 0.5 for label, score in scored if label == c] for c in (0, 1))
+    assert np.mean(toxic) >= 0.85 and np.mean(other) <= 0.01
+
+
+def test_a_rude_word_counts_beside_thousands_of_surer_n_grams(spark):
+    tirade = prose(0, 500, vocabulary=10**9)
+    endings = [tirade] * 40 + [["zorkling"]] * 15 + [[]] * 145
+    docs = documents(spark, [(i, " ".join(prose(i, 30) + end)) for i, end in enumerate(endings)])
+    labels = table(spark, [(i, int(bool(end))) for i, end in enumerate(endings)], LABELS)
+    model = fit_toxicity(docs, labels)
+    rude, calm = model.score(pa.array(["zorkling", "calm"]))
+    assert rude > 0.5 > calm
+    assert len(model.buckets) > 10_000
+
+
+def test_presence_rows_multiply_as_the_dense_matrix_does():
+    rng = np.random.default_rng(2)
+    present = rng.random((7, 300_000)) < np.array([0, 0.4, 0.3, 1, 0, 0.6, 0])[:, None]
+    (scales, weights), amounts = rng.normal(size=(2, 300_000)), rng.normal(size=7)
+    rows = PresenceRows(offsets_of(present.sum(axis=1)), present.nonzero()[1], scales)
+    assert np.allclose(rows.times(weights), (present * scales) @ weights)
+    assert np.allclose(rows.transposed_times(amounts), amounts @ (present * scales))
+
+
 def test_features_are_scaled_by_their_log_count_ratios(toxicity):
     (features,) = toxicity.present(pa.array(["Zorkling, zorkling!"])).to_pylist()
     assert len(features) == sum(len(" zorkling ") - size + 1 for size in range(3, 8))
