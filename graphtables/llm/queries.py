@@ -17,17 +17,22 @@ from graphtables.llm.pii.detection import find_personal_data, fit_span_model
 from graphtables.llm.pii.rules import KINDS
 from graphtables.llm.pii.seeding import seeded_annotations
 from graphtables.llm.quality import fit_quality, grade_quality
+from graphtables.llm.search import rank_documents
 from graphtables.llm.tables import read_table
+from graphtables.llm.tokens.aligner import TokenizerPair
+from graphtables.llm.tokens.alignment import align_tokens, count_links
 from graphtables.llm.tokens.byte_bpe import ByteBpe
 from graphtables.llm.tokens.counting import count_tokens
 from graphtables.llm.tokens.files import tokenizer_file
 from graphtables.llm.tokens.lattice import PieceModel
 from graphtables.llm.tokens.pieces import encode_pieces
+from graphtables.llm.tokens.ranked_bpe import MergeRanks, decode_by_ranks, encode_by_ranks
 from graphtables.llm.tokens.shards import read_token_store, write_token_store
 from graphtables.llm.toxicity import fit_toxicity, score_toxicity
 from graphtables.plans.scratch import temporary_folder
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The grades that the two stored labels stand for.
 JUNK, SOUND_BUT_TOXIC, CLEAN = range(3)
@@ -201,5 +206,53 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     return encode_pieces(read_table(spark, folder, "documents"), model)
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 with k1 = 0.8 and b = 0.75."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=10)
+
+
+_TERMS = rf"regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH counted AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+), described AS (
+    SELECT *, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY doc_id) AS n,
+        count(DISTINCT doc_id) OVER () AS docs, sum(tf) OVER () AS occurrences
+    FROM counted
+), scored AS (
+    SELECT item_id, doc_id,
+        sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * docs // occurrences))))::BIGINT
+        AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark) JOIN described USING (term)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def byte_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    vocabulary = MergeRanks.load(tokenizer_file(MERGE_RANKS))
+    encoded = encode_by_ranks(read_table(spark, folder, "documents"), vocabulary, packed=True)
+    keep = ["doc_id", "n_tokens", "ids_sha256"]
+    decoded = decode_by_ranks(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), vocabulary, keep)
+    return decoded.select(*keep, F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are."""
+    docs = read_table(spark, folder, "documents")
+    tokenizers = TokenizerPair.load(tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(docs, count_links(docs, tokenizers))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")

@@ -58,10 +58,16 @@ class ByteBpe:
         tokenizer.no_padding()
         return tokenizer
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id of the merged vocabulary stands for."""
+        plain = {sign: byte for byte, sign in _BYTE_SIGNS.items()}
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size(False)))
+        return [entry.translate(plain).encode("latin-1") for entry in entries]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids that the library gives each whole text, without special tokens around it."""
         data, offsets = utf8(texts)
-        words = cut_words(data, offsets, _word_starts(data))
+        words = cut_words(data, offsets, word_starts(data))
         plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
         ids, ends = array("i"), array("i", [0])
@@ -75,7 +81,7 @@ class ByteBpe:
         return words.expand(to_lists(np.array(ends), np.array(ids)))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray) -> np.ndarray:
     """Places where the tokenizer is sure to split, whatever stands further away.
 
     They are a space or line feed after no white space, and a stop after an ASCII letter.
