@@ -237,16 +237,17 @@ FROM scored QUALIFY rank <= 10
 
 
 def byte_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, and digests of the ids and their decoding."""
     vocabulary = MergeRanks.load(tokenizer_file(MERGE_RANKS))
     encoded = encode_by_ranks(read_table(spark, folder, "documents"), vocabulary, packed=True)
+    digested = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
     keep = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = decode_by_ranks(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), vocabulary, keep)
+    decoded = decode_by_ranks(digested, vocabulary, keep)
     return decoded.select(*keep, F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
-    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are."""
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
     docs = read_table(spark, folder, "documents")
     tokenizers = TokenizerPair.load(tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")

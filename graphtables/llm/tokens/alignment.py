@@ -33,7 +33,7 @@ _COLUMNS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
 
 @dataclass(frozen=True)
 class LinkCounts:
-    """What a corpus says about a pair of `tokenizers`: `pair, documents` as each task counted."""
+    """What a corpus says about a pair of `tokenizers`: `pair, documents`, slice by slice."""
 
     tokenizers: TokenizerPair
     partial: DataFrame
@@ -79,9 +79,8 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> LinkCounts:
             documents = np.bincount(held, minlength=len(pairs))
             yield pairs[documents > 0], documents[documents > 0]
 
-    return LinkCounts(
-        tokenizers, materialize(map_texts(docs, count, "pair long, documents long", (), _SLICE_BYTES))
-    )
+    partial = map_texts(docs, count, "pair long, documents long", slice_bytes=_SLICE_BYTES)
+    return LinkCounts(tokenizers, materialize(partial))
 
 
 def align_tokens(
@@ -116,7 +115,8 @@ def align_tokens(
         return Aligner(tokenizers), shared.open()
 
     fields = f"{_SHAPE}, n_best long, count_sum long"
-    return annotate_with(docs, prepare, describe, fields, ["doc_id"], _SLICE_BYTES).select(*_COLUMNS)
+    described = annotate_with(docs, prepare, describe, fields, ["doc_id"], _SLICE_BYTES)
+    return described.select(*_COLUMNS)
 
 
 def _shape(aligned: Alignment) -> Sequence:
@@ -125,7 +125,7 @@ def _shape(aligned: Alignment) -> Sequence:
 
 
 def _distinct_links(aligned: Alignment) -> tuple[np.ndarray, ...]:
-    """The slice's pairs; then offsets, the numbers of each text's pairs, and how often it has them."""
+    """The slice's pairs; then offsets, the numbers of each text's pairs, and their repeats."""
     links = pa.array(aligned.pairs).dictionary_encode()
     offsets, numbers = from_lists(aligned.words.expand(to_lists(aligned.offsets, links.indices)))
     per_text = segment_counts(owners_of(offsets), numbers, len(offsets) - 1)
@@ -145,10 +145,11 @@ def _tree_sum(partial: DataFrame, pairs: PerfectHash) -> np.ndarray:
         yield [[vector.tobytes()]]
 
     with Shared(partial.sparkSession, pairs) as shared:
-        vectors = map_batches(partial, fill, "vector binary").rdd
+        filled = map_batches(partial, fill, "vector binary")
+        vectors = filled.rdd.map(lambda row: np.frombuffer(row["vector"], np.int64))
         # With this depth, no task adds up more than about four vectors.
         depth = max(2, vectors.getNumPartitions().bit_length() // 2)
-        return vectors.map(lambda row: np.frombuffer(row.vector, np.int64)).treeReduce(np.add, depth)
+        return vectors.treeReduce(np.add, depth)
 
 
 def _align_by_join(docs: DataFrame, counts: LinkCounts) -> DataFrame:
@@ -162,7 +163,9 @@ def _align_by_join(docs: DataFrame, counts: LinkCounts) -> DataFrame:
         return *_shape(aligned), to_lists(offsets, links)
 
     fields = f"{_SHAPE}, links array<struct<a_id: long, b_id: long, repeats: long>>"
-    rows = annotate_with(docs, lambda: Aligner(tokenizers), describe, fields, ["doc_id"], _SLICE_BYTES)
+    rows = annotate_with(
+        docs, lambda: Aligner(tokenizers), describe, fields, ["doc_id"], _SLICE_BYTES
+    )
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     links = skew_join(rows.select("row", F.inline("links")), counts.table(), ["a_id", "b_id"])
     sums = links.groupBy("row").agg(

@@ -178,6 +178,6 @@ def _newer_than_tiktoken() -> str:
     """A class of the letters, marks and numbers that `regex` knows and `tiktoken` does not yet."""
     characters = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
     known = "".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", characters))
-    single_bytes = {byte.to_bytes(): byte for byte in range(256)}
-    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    ranks = {byte.to_bytes(): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
     return f"[{_UNASSIGNED}{bytes(probe.encode_ordinary(known)).decode()}]"

@@ -39,8 +39,8 @@ def align_by_hand(rows, files):
     a.encode_special_tokens = True
 
     def piece_bytes(piece_id):
-        piece = b.id_to_piece(piece_id)
-        return bytes.fromhex(piece[3:5]) if b.is_byte(piece_id) else piece.replace("▁", " ").encode()
+        piece = b.id_to_piece(piece_id).replace("▁", " ")
+        return bytes.fromhex(piece[3:5]) if b.is_byte(piece_id) else piece.encode()
 
     described = []
     for doc_id, text in rows:
@@ -56,7 +56,8 @@ def align_by_hand(rows, files):
         groups = [(a_ids[i:k], b_ids[j:m]) for (i, j), (k, m) in pairwise(cuts)]
         written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
         described.append(((doc_id, len(a_ids), len(b_ids), len(groups)), links, written))
-    held, highest = Counter(pair for _, links, _ in described for pair in set(links)), defaultdict(int)
+    held = Counter(pair for _, links, _ in described for pair in set(links))
+    highest = defaultdict(int)
     for (a_id, _), count in held.items():
         highest[a_id] = max(highest[a_id], count)
     best = {pair: count == highest[pair[0]] for pair, count in held.items()}
@@ -87,7 +88,8 @@ def test_odd_rows_align_as_by_hand(spark, files, counts, broadcast_pairs):
 
 @pytest.mark.parametrize("broadcast_pairs", [10**6, 0], ids=["hashed", "joined"])
 def test_links_that_the_corpus_never_had_count_nothing(spark, counts, broadcast_pairs):
-    found = align_tokens(documents(spark, [(1, "purple elephant")]), counts, broadcast_pairs).first()
+    docs = documents(spark, [(1, "purple elephant")])
+    found = align_tokens(docs, counts, broadcast_pairs).first()
     assert found["n_links"] > 0 == found["n_best"] == found["count_sum"]
 
 

@@ -44,8 +44,8 @@ def packed(ids):
 
 def merge_by_hand(ranks, word):
     parts = [bytes([byte]) for byte in word]
-    while found := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-        _, at = min(found)
+    while mergeable := [at for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        at = min(mergeable, key=lambda at: ranks[parts[at] + parts[at + 1]])
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
 
@@ -55,7 +55,9 @@ def letters(shortest, longest):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(letters(2, 5), unique=True, min_size=4), st.lists(letters(0, 30)), st.integers(1, 60))
+@given(
+    st.lists(letters(2, 5), unique=True, min_size=4), st.lists(letters(0, 30)), st.integers(1, 60)
+)
 def test_any_ranks_encode_as_by_merging_and_nothing_is_emitted_early(tokens, words, max_arcs):
     ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(tokens, start=256)}
     transducer = MergeTransducer(ranks, max_arcs)
@@ -69,8 +71,8 @@ def test_any_ranks_encode_as_by_merging_and_nothing_is_emitted_early(tokens, wor
 def test_an_endless_word_holds_back_only_a_few_tokens(vocabulary):
     transducer = MergeTransducer(vocabulary.ranks)
     assert not transducer.arcs
-    for word in (b"a" * 200_000, b" " * 200_000, bytes(random.Random(0).choices(b"acgt", k=200_000))):
-        _, held_back = transducer.read(word)
+    for alphabet in (b"a", b" ", b"acgt"):
+        _, held_back = transducer.read(bytes(random.Random(0).choices(alphabet, k=200_000)))
         assert len(held_back) <= len(packed(range(8)))
     assert len(transducer.arcs) < 10_000
 
@@ -87,8 +89,8 @@ def test_characters_of_all_of_unicode_split_as_in_tiktoken(vocabulary, pattern):
 
 
 def test_a_word_that_is_a_token_needs_no_merges_and_a_vocabulary_needs_all_bytes():
-    encoded = WordEncoder(MergeRanks(SINGLE_BYTES | {b"abc": 256})).encode(pa.array(["abc", "abcd"]))
-    assert encoded.to_pylist() == [packed([256]), packed(b"abcd")]
+    encoder = WordEncoder(MergeRanks(SINGLE_BYTES | {b"abc": 256}))
+    assert encoder.encode(pa.array(["abc", "abcd"])).to_pylist() == [packed([256]), packed(b"abcd")]
     with pytest.raises(ValueError, match="every single byte"):
         MergeRanks({b"a": 0})
 
@@ -103,7 +105,8 @@ def test_bytes_in_any_chunks_decode_as_they_do_at_once(chunks):
 
 def test_a_character_comes_out_with_the_token_that_completes_it():
     decoder = TokenDecoder(MergeRanks(SINGLE_BYTES | {b"ab": 300}))
-    assert list(decoder.stream([byte] for byte in "a€é".encode())) == ["a", "", "", "€", "", "é", ""]
+    texts = decoder.stream([byte] for byte in "a€é".encode())
+    assert list(texts) == ["a", "", "", "€", "", "é", ""]
     for unknown in (-1, 256, 301):
         with pytest.raises(IndexError):
             decoder.decode([unknown])
@@ -114,11 +117,11 @@ def test_odd_rows_get_the_ids_of_tiktoken_and_come_back(spark, vocabulary, as_bi
     docs, encode = documents(spark, ODD_ROWS), library(vocabulary)
     encoded = encode_by_ranks(docs.coalesce(2), vocabulary, docs.columns, as_binary)
     decoded = decode_by_ranks(encoded, vocabulary, encoded.columns)
-    expected = [(doc_id, encode(text or ""), text or "") for doc_id, text in ODD_ROWS]
-    assert_same_rows(
-        decoded.select("doc_id", "ids", "n_tokens", "text", "`a.b`"),
-        [(n, packed(ids) if as_binary else ids, len(ids), text, "extra") for n, ids, text in expected],
-    )
+    expected = []
+    for doc_id, text in ODD_ROWS:
+        ids = encode(text or "")
+        expected.append((doc_id, packed(ids) if as_binary else ids, len(ids), text or "", "extra"))
+    assert_same_rows(decoded.select("doc_id", "ids", "n_tokens", "text", "`a.b`"), expected)
 
 
 def test_null_and_broken_ids_and_an_empty_table(spark):

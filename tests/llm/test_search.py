@@ -24,6 +24,7 @@ def rank_by_hand(docs, items, k=10, k1=8, b=75):
     counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if doc_id is not None]
     holders = Counter(term for _, tf in counted for term in tf)
     n, total = sum(bool(tf) for _, tf in counted), sum(tf.total() for _, tf in counted)
+    idf = {t: math.floor(1000 * math.log((2 * n + 2) / (2 * df + 1))) for t, df in holders.items()}
     asked = defaultdict(list)
     for item_id, text in set(items):
         asked[item_id] += terms(text) if item_id is not None else []
@@ -31,9 +32,8 @@ def rank_by_hand(docs, items, k=10, k1=8, b=75):
         scores = []
         for doc_id, tf in counted:
             m = 100 - b + b * tf.total() * n // total
-            weights = (math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) for t in wanted)
-            gains = (10**9 * tf[t] // (1000 * tf[t] + k1 * m) for t in wanted)
-            scores.append((-sum(w * gain for w, gain in zip(weights, gains)), doc_id))
+            gains = (idf[t] * (10**9 * tf[t] // (1000 * tf[t] + k1 * m)) for t in wanted if tf[t])
+            scores.append((-sum(gains), doc_id))
         best = sorted(score for score in scores if score[0])[:k]
         yield from ((item_id, at, doc_id, -score) for at, (score, doc_id) in enumerate(best, 1))
 
@@ -49,12 +49,11 @@ def test_odd_rows_ties_and_parts_of_terms_rank_as_by_hand(spark, block_bytes):
     docs += [(23, "ÉMILE émile 漢 字"), *((size, "z" * size) for size in range(255, 260))]
     docs += [(doc_id, "a tie of many") for doc_id in range(130, 100, -1)]
     items = [("cat", "Cat? cat!"), ("odd", ODD_ROWS[5][1]), ("tie", "tie"), ("tie", "tie")]
-    items += [("two", "same row"), ("two", "one id"), ("none", None), ("empty", ""), ("stops", "?!")]
+    items += [("two", "same row"), ("two", "one id"), ("none", None), ("empty", ""), ("?", "?!")]
     items += [(None, "cat"), ("unknown", "nowhere"), ("prose", " ".join(prose(1, 30)))]
     items += [("long", f"{'y' * 30_000} {'z' * 256} {'z' * 258}"), ("edge", "z" * 257)]
-    found = rank_documents(
-        documents(spark, docs).repartition(3), documents(spark, items, ITEMS), block_bytes=block_bytes
-    )
+    corpus, asked = documents(spark, docs).repartition(3), documents(spark, items, ITEMS)
+    found = rank_documents(corpus, asked, block_bytes=block_bytes)
     assert_same_rows(found, rank_by_hand(docs, items))
 
 
@@ -70,8 +69,9 @@ def test_other_parameters_rank_as_by_hand(spark):
 
 def test_a_term_of_every_document_moves_no_row_per_document(spark):
     docs = spark.range(50_000, numPartitions=4).toDF("doc_id").withColumn("text", F.lit("the end"))
+    docs = docs.union(docs.withColumn("text", F.lit("the")))
     with shuffled_rows(spark) as moved:
-        found = rank_documents(docs.union(docs.withColumn("text", F.lit("the"))), _item(spark, "the end"))
+        found = rank_documents(docs, _item(spark, "the end"))
         assert sorted(row["doc_id"] for row in found.collect()) == list(range(10))
     assert moved() < 200
 
