@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+from graphtables.plans.layout import SavedLayout
+
 VertexId = int | str
 
 
@@ -24,6 +26,15 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """A stored `layout`, the `numbers` that stand for string ids in it, and its `weight`."""
+
+    layout: SavedLayout
+    numbers: DataFrame | None
+    weight: str | None
+
+
 @dataclass(frozen=True)
 class Graph:
     """Vertices with an `id` and edges with `src` and `dst`; other columns are properties.
@@ -34,12 +45,14 @@ class Graph:
     edges. Building a graph checks only schemas and runs no Spark job.
 
     `ends_known` promises that every non-null end is a vertex, which spares the algorithms the two
-    joins that look for orphans. The operators that make this true also set it.
+    joins that look for orphans. The operators that make this true also set it. `prepared` comes
+    with a graph from `operators.preparation`, and lasts until its ids or edges change.
     """
 
     vertices: DataFrame
     edges: DataFrame
     ends_known: bool = False
+    prepared: Preparation | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.vertices, ["id"], "the vertex table")
@@ -63,6 +76,11 @@ class Graph:
         """The type of `id`, `src` and `dst`."""
         return self.vertices.schema["id"].dataType
 
+    @property
+    def saved_layout(self) -> SavedLayout | None:
+        """The stored layout, if there is one that has the graph's own ids."""
+        return self.prepared.layout if self.prepared and self.prepared.numbers is None else None
+
     def ids(self, name: str = "id") -> DataFrame:
         """The vertex ids alone, in a column called `name`."""
         return self.vertices.select(F.col("id").alias(name))
@@ -85,7 +103,7 @@ class Graph:
 
     def map_edges(self, change: Callable[[DataFrame], DataFrame]) -> Graph:
         """The graph after a `change` to its edge table that brings in no new end."""
-        return replace(self, edges=change(self.edges))
+        return replace(self, edges=change(self.edges), prepared=None)
 
     def where_edges(self, condition: Column) -> Graph:
         """The same vertices with only the edges that meet `condition`."""

@@ -1,6 +1,7 @@
 """Jobs that analyse a graph and publish a report."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from graphtables.operators.ranking import (
 from graphtables.operators.reports import cost_report, maximum_report, path_report
 from graphtables.operators.spanning import minimum_spanning_forest
 from graphtables.operators.structure import distinct_vertices, fill_missing_vertices, lowest_id
-from graphtables.plans.scratch import materialize
+from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import union_all
-from graphtables.sources.dumps import malformed_lines, read_dump, read_lines
+from graphtables.sources.dumps import parse_dump
 from graphtables.sources.snapshots import Snapshot, SnapshotStore
 from graphtables.sources.tables import read_table
 
@@ -63,7 +64,8 @@ def report_shortest_paths(
     Publishes the table `routes` (id, cost, hops, path, line), the text `report` in id order, and
     `unusable_edges`. By default the source is the lowest vertex id.
     """
-    return _report_routes(spark, input_dir, output_dir, source, shortest_paths, path_report)
+    search = partial(shortest_paths, labels=read_table(spark, input_dir, "vertex_labels"))
+    return _report_routes(spark, input_dir, output_dir, source, search, path_report)
 
 
 def analyse_links(
@@ -76,10 +78,31 @@ def analyse_links(
 ) -> Snapshot:
     """Rank the graph of a tab-separated dump by in-degree and by PageRank under many settings.
 
-    Reads `<input_dir>/vertices` and `<input_dir>/edges`. Publishes `rankings`, in which ranking 0
-    is by in-degree and the others are the PageRank settings, and the skipped `malformed_lines`.
+    Reads `<input_dir>/vertices` and `<input_dir>/edges`, each file once. Publishes `rankings`, in
+    which ranking 0 is by in-degree and the others are the PageRank settings, and the skipped
+    `malformed_lines`.
     """
-    graph = distinct_vertices(read_dump(spark, input_dir, malformed="drop"))
+    with Scratch(spark) as scratch, SnapshotStore(spark, output_dir).publish() as output:
+        graph, malformed = parse_dump(scratch, input_dir)
+        output.write("rankings", _rankings(distinct_vertices(graph), reset_probs, max_iters, top))
+        output.write("malformed_lines", malformed)
+    return output
+
+
+def find_backbone(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+    """Find the cheapest edges that keep each piece of the weighted graph connected.
+
+    Direction is ignored. Publishes `backbone` (low_id, high_id, weight, tree, tree_weight).
+    """
+    forest = minimum_spanning_forest(cost_graph(spark, input_dir))
+    with SnapshotStore(spark, output_dir).publish() as output:
+        output.write("backbone", forest)
+    return output
+
+
+def _rankings(
+    graph: Graph, reset_probs: Sequence[float], max_iters: Sequence[int], top: int
+) -> DataFrame:
     sweep = pagerank_sweep(graph, reset_probs, max_iters)
     by_rank = top_ranked(sweep, top, per=["setting"]).select(
         F.col("setting").alias("ranking"),
@@ -96,22 +119,7 @@ def analyse_links(
         "id",
         F.col("in_degree").cast("double").alias("score"),
     )
-    lines = union_all(read_lines(spark, f"{input_dir}/{part}") for part in ("vertices", "edges"))
-    with SnapshotStore(spark, output_dir).publish() as output:
-        output.write("rankings", union_all([by_rank, by_degree]))
-        output.write("malformed_lines", malformed_lines(lines))
-    return output
-
-
-def find_backbone(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
-    """Find the cheapest edges that keep each piece of the weighted graph connected.
-
-    Direction is ignored. Publishes `backbone` (low_id, high_id, weight, tree, tree_weight).
-    """
-    forest = minimum_spanning_forest(cost_graph(spark, input_dir))
-    with SnapshotStore(spark, output_dir).publish() as output:
-        output.write("backbone", forest)
-    return output
+    return union_all([by_rank, by_degree])
 
 
 def _completed_graph(spark: SparkSession, input_dir: str, value: int = DEFAULT_VALUE) -> Graph:

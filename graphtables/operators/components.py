@@ -117,4 +117,5 @@ def _lowest_up_and_downstream(edges: Stored) -> DataFrame:
     }
     seeds = ends.where("passable").withColumns(dict.fromkeys(offers, _hashed_id()))
     with Scratch(ends.sparkSession) as scratch:
-        return Relaxation(EdgeLayout(scratch, arcs, ends), offers).run(scratch, seeds)
+        layout = EdgeLayout(scratch, arcs, ends)
+        return Relaxation(layout, offers, shortcuts=True).run(scratch, seeds)

@@ -29,7 +29,7 @@ def landmark_costs(graph: Graph, landmarks: DataFrame, weight: str = "weight") -
     offers = {"cost": F.col("cost") + F.col("weight")}
     with Scratch(graph.spark) as scratch:
         layout = cost_layout(scratch, graph, weight)
-        return Relaxation(layout, offers, keys=["landmark"]).run(scratch, seeds)
+        return Relaxation(layout, offers, keys=["landmark"], shortcuts=True).run(scratch, seeds)
 
 
 def nearest_landmark(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
@@ -42,7 +42,7 @@ def nearest_landmark(graph: Graph, landmarks: DataFrame, weight: str = "weight")
     seeds = landmark_seeds(graph, landmarks).select("id", start.alias("best"))
     with Scratch(graph.spark) as scratch:
         layout = cost_layout(scratch, graph, weight)
-        reached = Relaxation(layout, {"best": offer}).run(scratch, seeds)
+        reached = Relaxation(layout, {"best": offer}, shortcuts=True).run(scratch, seeds)
     return graph.ids().join(reached, "id", "left").select("id", "best.landmark", "best.cost")
 
 

@@ -1,5 +1,7 @@
 """Numbers that stand in for string ids, for good or while an algorithm runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,18 +22,18 @@ class Numbering:
 
     Steps that join and group on integers run nearly twice as fast as on strings, and shuffle less.
     The joins that number the edges' ends replace those that would drop the orphans anyway.
-    `ordered` numbers compare as their ids do, at the price of a sort. Integer ids stay as they are.
+    `ordered` numbers compare as their ids do, at the price of a sort. Integer ids stay as they are,
+    and have no table of `numbers`. A prepared graph brings its own.
     """
 
     def __init__(self, graph: Graph, ordered: bool = False) -> None:
-        self._original, self._numbers = graph, None
+        self._original, self.numbers = graph, None
         self.graph = graph.map_vertices(lambda vertices: vertices.select("id"))
         if isinstance(graph.id_type, StringType):
-            ids = graph.ids().orderBy("id") if ordered else graph.ids()
-            # Stored at once, because a recomputation could hand out the numbers differently.
-            self._numbers = materialize(ids.withColumn("number", F.monotonically_increasing_id()))
-            vertices = self._numbers.select(F.col("number").alias("id"))
-            self.graph = Graph(vertices, rename_ends(graph.edges, self._numbers), ends_known=True)
+            self.numbers = graph.prepared.numbers if graph.prepared else _numbers(graph, ordered)
+            vertices = self.numbers.select(F.col("number").alias("id"))
+            prepared = graph.prepared and replace(graph.prepared, numbers=None)
+            self.graph = Graph(vertices, rename_ends(graph.edges, self.numbers), True, prepared)
 
     def number_of(self, vertex: VertexId) -> int:
         """The number of one vertex; raises `ValueError` if it is not in the graph."""
@@ -48,10 +50,16 @@ class Numbering:
         return self._translate(rows, list(columns) or ["id"], "number", "id")
 
     def _translate(self, rows: DataFrame, columns: list[str], old: str, new: str) -> DataFrame:
-        if self._numbers is None:
+        if self.numbers is None:
             return rows
         for column in columns:
-            dictionary = self._numbers.select(old, new).toDF(column, "_new")
+            dictionary = self.numbers.select(old, new).toDF(column, "_new")
             joined = skew_join(rows, dictionary, column, "left")
             rows = joined.withColumn(column, F.col("_new")).select(*rows.columns)
         return rows
+
+
+def _numbers(graph: Graph, ordered: bool) -> DataFrame:
+    ids = graph.ids().orderBy("id") if ordered else graph.ids()
+    # Stored at once, because a recomputation could hand out the numbers differently.
+    return materialize(ids.withColumn("number", F.monotonically_increasing_id()))

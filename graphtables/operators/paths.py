@@ -3,6 +3,9 @@
 Costs are `bigint` for integer weights and `double` otherwise; null stands for unreachable.
 A null, NaN or negative weight raises `ValueError`: remove such edges first with `usable_edges`.
 Where `source` is left out, the lowest vertex id is the source.
+
+Long chains are crossed by shortcuts. Those add up their weights in another order, which can show in
+the last digits of a fractional cost.
 """
 
 from collections.abc import Sequence
@@ -11,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from graphtables.functions.scalars import total
 from graphtables.graph import Graph, VertexId, require_columns
-from graphtables.operators.relaxation import Relaxation
+from graphtables.operators.doubling import fold_paths
+from graphtables.operators.relaxation import LEGS, Relaxation, one_leg
 from graphtables.operators.structure import both_ways, lowest_id, merged_edges, require_vertex
 from graphtables.plans.layout import EdgeLayout, is_anchor
-from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, chain
+from graphtables.plans.loops import ACTIVE
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, union_all
 
@@ -36,12 +41,19 @@ def cost_type(edges: DataFrame, weight: str = "weight") -> str:
     return "bigint" if isinstance(edges.schema[weight].dataType, IntegralType) else "double"
 
 
-def store_cheapest_edges(scratch: Scratch, graph: Graph, weight: str = "weight") -> Stored:
-    """Store `src, dst, weight` with the least weight of each pair, checking all weights."""
+def store_cheapest_edges(
+    scratch: Scratch, graph: Graph, weight: str = "weight", **properties: Column
+) -> Stored:
+    """Store `src, dst, weight` with the least weight of each pair, checking all weights.
+
+    Each keyword gives the aggregate for a further property. The metric `total` is the weight sum.
+    """
     cost = F.col(weight).cast(cost_type(graph.edges, weight))
     cheapest = F.min(F.when(is_usable(weight), cost).otherwise(-1))
     edges = scratch.store(
-        merged_edges(graph, weight=cheapest), unusable=F.count_if(F.col("weight") < 0)
+        merged_edges(graph, weight=cheapest, **properties),
+        unusable=F.count_if(F.col("weight") < 0),
+        total=total(F.col("weight").cast("double")),
     )
     if edges.metrics["unusable"]:
         raise ValueError(f"some edges have a null, NaN or negative {weight}")
@@ -49,8 +61,11 @@ def store_cheapest_edges(scratch: Scratch, graph: Graph, weight: str = "weight")
 
 
 def cost_layout(scratch: Scratch, graph: Graph, weight: str = "weight") -> EdgeLayout:
-    """The graph's cheapest edges, laid out for a relaxation."""
-    return EdgeLayout(scratch, store_cheapest_edges(scratch, graph, weight), graph.ids())
+    """The graph's cheapest edges with their `weight` and `LEGS`, laid out for a relaxation."""
+    if graph.saved_layout and graph.prepared.weight == weight:
+        return graph.saved_layout.pinned(scratch, "weight", one_leg())
+    edges = store_cheapest_edges(scratch, graph, weight)
+    return EdgeLayout(scratch, edges.derive(lambda rows: rows.select("*", one_leg())), graph.ids())
 
 
 def resolve_source(graph: Graph, source: VertexId | None) -> VertexId | None:
@@ -76,7 +91,7 @@ def zero_cost(graph: Graph, weight: str = "weight") -> Column:
 def cost_relaxation(scratch: Scratch, graph: Graph, weight: str = "weight") -> Relaxation:
     """The rule that lowers a state column `cost` along the graph's edges."""
     layout = cost_layout(scratch, graph, weight)
-    return Relaxation(layout, {"cost": F.col("cost") + F.col("weight")})
+    return Relaxation(layout, {"cost": F.col("cost") + F.col("weight")}, shortcuts=True)
 
 
 def shortest_costs(
@@ -90,7 +105,10 @@ def shortest_costs(
 
 
 def shortest_paths(
-    graph: Graph, source: VertexId | None = None, weight: str = "weight"
+    graph: Graph,
+    source: VertexId | None = None,
+    weight: str = "weight",
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """`id, cost, hops, path` for every vertex; the path lists its ids, both ends included.
 
@@ -98,23 +116,28 @@ def shortest_paths(
     result does not depend on row order and zero-weight cycles cannot loop. An unreachable vertex
     has null cost and hops and an empty path.
 
-    The search carries only costs and hops. Each path is built once afterwards, along the edges that
-    turned out to be tight.
+    The search carries one number per vertex. Paths are built afterwards by doubling, along the
+    edges that turned out to be tight. A table of `labels` (`id, label`) adds the column `labels`:
+    each vertex's is looked up once, and handed down the paths with its id.
     """
-    start = seed(graph, resolve_source(graph, source), best=no_edge_yet(graph, weight))
+    start = seed(graph, resolve_source(graph, source))
     with Scratch(graph.spark) as scratch:
-        layout = cost_layout(scratch, graph, weight)
-        reached = Relaxation(layout, {"best": one_edge_further()}).run(scratch, start)
-        offers = layout.send(reached).where(~is_anchor())
-        offers = offers.select("src", "dst", one_edge_further().alias("best"))
-        tight = skew_join(offers, reached.toDF("dst", "best"), ["dst", "best"], "left_semi")
-        tight = scratch.store(tight.select("src", "dst", "best.hops"), longest=F.max("hops"))
-        paths = _smallest_paths(scratch, tight, reached, start)
-    return (
-        graph.ids()
-        .join(reached.join(paths, "id"), "id", "left")
-        .select("id", "best.cost", "best.hops", F.coalesce("path", F.array()).alias("path"))
-    )
+        costs, parents = _best_parents(scratch, cost_layout(scratch, graph, weight), start)
+        stops, lists = union_all([parents, start.select("id")]), {"path": "id"}
+        if labels is not None:
+            names = labels.select(F.col("id").cast(graph.id_type), "label")
+            stops, lists["labels"] = skew_join(stops, names, "id", "left"), "label"
+
+        def joined(above: Column, below: Column) -> Column:
+            return F.struct(*(F.concat(above[name], below[name]).alias(name) for name in lists))
+
+        own = F.struct(*(F.array(item).alias(name) for name, item in lists.items())).alias("value")
+        links = scratch.store(stops.select("id", "parent", own, "hops"), longest=F.max("hops"))
+        longest, links = links.metrics["longest"] or 0, links.derive(lambda rows: rows.drop("hops"))
+        reached = scratch.result(fold_paths(scratch, links, joined, longest).join(costs, "id"))
+    hops = (F.array_size("value.path") - 1).cast("bigint").alias("hops")
+    listed = (F.coalesce(f"value.{name}", F.array()).alias(name) for name in lists)
+    return graph.ids().join(reached, "id", "left").select("id", "cost", hops, *listed)
 
 
 def no_edge_yet(graph: Graph, weight: str = "weight") -> Column:
@@ -128,16 +151,40 @@ def one_edge_further() -> Column:
     return F.struct(cost.alias("cost"), hops.alias("hops"))
 
 
-def _smallest_paths(scratch: Scratch, tight: Stored, ids: DataFrame, start: DataFrame) -> DataFrame:
-    """`id, path`. Tight edges lead from level to level, so a block needs only the last level."""
-    longer = {"path": F.concat("path", F.array("dst"))}
-    step = Relaxation(EdgeLayout(scratch, tight, ids), longer).step
-    frontier, finished = start.select("id", F.array("id").alias("path"), ACTIVE), []
-    for left in range(tight.metrics["longest"] or 0, 0, -OPEN_BLOCK):
-        block = scratch.result(chain(frontier, step, min(left, OPEN_BLOCK)))
-        finished.append(block.where(~F.col(ACTIVE)))
-        frontier = block.where(ACTIVE)
-    return union_all([*finished, frontier]).drop(ACTIVE)
+def _best_parents(
+    scratch: Scratch, layout: EdgeLayout, start: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """`id, cost` of the reached vertices, and `id, parent, hops` of the edges on best paths.
+
+    Where cost and hops fit into one integer, a single search orders by both. Otherwise a second
+    one counts hops along the edges of cheapest paths.
+    """
+    kind, scale = cost_type(layout.edges.rows), layout.edges.count + 1
+    if kind == "bigint" and (layout.edges.metrics["total"] + 1) * scale < 2**62:
+        packed = F.try_add(F.try_multiply("weight", F.lit(scale)), LEGS)
+        reached, tight = _tight_edges(scratch, layout, start, packed)
+        cost, hops = F.expr(f"measure div {scale}"), F.col("measure") % scale
+    else:
+        reached, tight = _tight_edges(scratch, layout, start, F.col("weight"), kind)
+        cheapest = scratch.store(tight.select("src", "dst", one_leg()))
+        _, tight = _tight_edges(scratch, EdgeLayout(scratch, cheapest, reached), start, F.col(LEGS))
+        cost = hops = F.col("measure")
+    parents = tight.select("dst", "src", hops).toDF("id", "parent", "hops")
+    return reached.select("id", cost.alias("cost")), parents
+
+
+def _tight_edges(
+    scratch: Scratch, layout: EdgeLayout, start: DataFrame, length: Column, kind: str = "bigint"
+) -> tuple[DataFrame, DataFrame]:
+    """Each vertex's least sum of `length` as its `measure`, and the edges that attain it."""
+    # A sum that overflows cannot be the least. Shortcuts would round fractions differently.
+    offer = F.try_add("measure", length)
+    search = Relaxation(layout, {"measure": offer}, shortcuts=kind == "bigint")
+    settled = search.settle(scratch, start.withColumn("measure", F.lit(0).cast(kind)))
+    reached = settled.rows.select("id", "measure")
+    offers = layout.send(reached).where(~is_anchor()).select("src", "dst", offer.alias("measure"))
+    arrivals = reached.withColumnRenamed("id", "dst")
+    return reached, skew_join(offers, arrivals, ["dst", "measure"], "left_semi")
 
 
 def route_load(paths: DataFrame) -> DataFrame:
@@ -159,7 +206,8 @@ def costs_out_and_back(
         "cost_back": F.when(~forward, F.col("cost_back") + weight),
     }
     layout = EdgeLayout(scratch, edges.derive(both_ways, growth=2), ids)
-    search = Relaxation(layout, offers, keys=keys, where=F.coalesce(*offers.values()).isNotNull())
+    has_offer = F.coalesce(*offers.values()).isNotNull()
+    search = Relaxation(layout, offers, keys=keys, where=has_offer, shortcuts=True)
     return search.run(scratch, seeds.withColumns(dict.fromkeys(offers, zero)))
 
 

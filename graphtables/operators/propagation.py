@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
-from graphtables.operators.relaxation import Relaxation, hop_layout
+from graphtables.operators.relaxation import LEGS, Relaxation, hop_layout
 from graphtables.plans.scratch import Scratch
 
 
@@ -14,12 +14,15 @@ def graph_max_value(graph: Graph, column: str = "value") -> DataFrame:
 
 
 def propagate_max(graph: Graph, column: str = "value") -> Graph:
-    """Set `column` to the largest non-null value of the vertex and all vertices that reach it."""
+    """Set `column` to the largest non-null value of the vertex and all vertices that reach it.
+
+    Long chains and rings are condensed on the way, so they take a logarithmic number of steps.
+    """
     seeds = graph.vertices.select("id", F.col(column).alias("_largest")).dropna()
     with Scratch(graph.spark) as scratch:
         layout = hop_layout(scratch, graph)
-        spreading = Relaxation(layout, {"_largest": F.col("_largest")}, largest=True)
-        spread = spreading.run(scratch, seeds)
+        offers = {"_largest": F.col("_largest")}
+        spread = Relaxation(layout, offers, largest=True, shortcuts=True).run(scratch, seeds)
     joined = graph.vertices.join(spread, "id", "left").withColumn(column, F.col("_largest"))
     return graph.map_vertices(lambda vertices: joined.select(*vertices.columns))
 
@@ -41,8 +44,8 @@ def max_value_origins(graph: Graph, column: str = "value") -> DataFrame:
     best = F.col("best")
     with Scratch(graph.spark) as scratch:
         layout = hop_layout(scratch, graph)
-        one_further = best.withField("hops", best["hops"] + 1)
-        spread = Relaxation(layout, {"best": one_further}).run(scratch, seeds)
+        one_further = best.withField("hops", best["hops"] + F.col(LEGS))
+        spread = Relaxation(layout, {"best": one_further}, shortcuts=True).run(scratch, seeds)
     return (
         graph.ids()
         .join(spread, "id", "left")

@@ -5,26 +5,43 @@ receiver's state, so a step is one join against edges that stay in place, and on
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import any_of
 from graphtables.graph import Graph
+from graphtables.operators.shortcuts import with_shortcuts
 from graphtables.operators.structure import simple_edges
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
 from graphtables.plans.loops import ACTIVE, until_stable
 from graphtables.plans.partitioning import Partitioning, task_rows
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
+from graphtables.plans.state import HELD, VertexState
 
 # Most of a search's steps come after all but this share of its rows have stopped changing.
 _STRAGGLER_SHARE = 0.15
 
+# Finding shortcuts costs about as much as this many steps, so only a longer search looks for them.
+PATIENCE = 36
+
+# The edge column that says how many of the graph's edges a row stands for: more, if a shortcut.
+LEGS = "legs"
+
+
+def one_leg() -> Column:
+    """The column `LEGS` of an ordinary edge."""
+    return F.lit(1).cast("bigint").alias(LEGS)
+
 
 def hop_layout(scratch: Scratch, graph: Graph) -> EdgeLayout:
-    """The graph laid out for a relaxation that needs no edge properties."""
-    return EdgeLayout(scratch, scratch.store(simple_edges(graph)), graph.ids())
+    """The graph laid out for a relaxation that needs no edge property but `LEGS`."""
+    if graph.saved_layout:
+        return graph.saved_layout.pinned(scratch, one_leg())
+    edges = scratch.store(simple_edges(graph)).derive(lambda rows: rows.select("*", one_leg()))
+    return EdgeLayout(scratch, edges, graph.ids())
 
 
 class Relaxation:
@@ -37,7 +54,10 @@ class Relaxation:
     `where` prunes the search: only an edge that meets it makes its offers.
 
     The state has rows only for vertices that were reached, and only rows that improved in the
-    last step send.
+    last step send. `steps` counts those that settling has taken.
+
+    `shortcuts` promises that two edges in a row offer what one edge with the sums of their
+    properties would. A search that goes on for long then adds such edges along chains and rings.
     """
 
     def __init__(
@@ -47,9 +67,11 @@ class Relaxation:
         largest: bool = False,
         keys: Sequence[str] = (),
         where: Column | None = None,
+        shortcuts: bool = False,
     ) -> None:
         best, self._better = (F.max, F.greatest) if largest else (F.min, F.least)
         self._layout, self._names, self._keys, self._where = layout, list(offers), keys, where
+        self.steps, self._shortcuts = 0, shortcuts
         self._merged, improved = [], []
         for name, offer in offers.items():
             held = F.when(is_anchor(), F.col(name))
@@ -59,16 +81,13 @@ class Relaxation:
 
     def step(self, state: DataFrame) -> DataFrame:
         """Let every `ACTIVE` row make its offers once."""
-        sent = self._layout.send(state, F.col(ACTIVE))
-        if self._where is not None:
-            sent = sent.where(is_anchor() | self._where)
-        return sent.groupBy(*self._keys, receiver()).agg(*self._merged)
+        return self._merge(self._layout.send(state, F.col(ACTIVE)))
 
     def settle(self, scratch: Scratch, seeds: DataFrame) -> Stored:
         """Step until nothing improves. Seeds without an `ACTIVE` column all send."""
         if ACTIVE not in seeds.columns:
             seeds = seeds.withColumn(ACTIVE, F.lit(True))
-        saved = until_stable(scratch, seeds, self.step, or_until=_mostly_settled)
+        saved = until_stable(scratch, seeds, partial(self._counted_step, scratch), self._is_ending)
         return self._settle_stragglers(scratch, saved) if saved.metrics["active"] else saved
 
     def run(self, scratch: Scratch, seeds: DataFrame) -> DataFrame:
@@ -80,6 +99,8 @@ class Relaxation:
 
         The known state stays pinned in place. Only improvements are shuffled and saved.
         """
+        if self._layout.few:
+            return self._follow_frontier(scratch, known, woken)
         key = [*self._keys, "id"]
         old = {name: f"_old_{name}" for name in self._names}
         partitioning = Partitioning(scratch.spark, known.count)
@@ -88,17 +109,46 @@ class Relaxation:
         beats_known = any_of(~better[name].eqNullSafe(F.col(old[name])) for name in old)
 
         def step(changes: DataFrame) -> DataFrame:
-            compared = partitioning.align(self.step(changes), key).join(pinned, key, "left")
+            offered = self._counted_step(scratch, changes)
+            compared = partitioning.align(offered, key).join(pinned, key, "left")
             return compared.where(beats_known).withColumns(better).drop(*old.values())
 
         return until_stable(scratch, woken.withColumn(ACTIVE, F.lit(True)), step).rows
 
+    def _follow_frontier(self, scratch: Scratch, known: Stored, woken: DataFrame) -> DataFrame:
+        """In a large graph it pays to store every step's frontier, and read only what it needs."""
+        state = VertexState(scratch, known.derive(lambda rows: rows.drop(ACTIVE)), self._keys)
+        better = {name: self._better(name, F.col(HELD)[name]) for name in self._names}
+        beats_held = any_of(~best.eqNullSafe(F.col(HELD)[name]) for name, best in better.items())
+        frontier = scratch.store(woken)
+        while frontier.count:
+            self._count_step(scratch)
+            offered = self._merge(self._layout.leaving(frontier))
+            compared = state.look_up(offered, maybe_few=frontier.count <= self._layout.few)
+            frontier = state.change(compared.where(beats_held).withColumns(better))
+        return state.changed().withColumn(ACTIVE, F.lit(False))
+
+    def _merge(self, sent: DataFrame) -> DataFrame:
+        if self._where is not None:
+            sent = sent.where(is_anchor() | self._where)
+        return sent.groupBy(*self._keys, receiver()).agg(*self._merged)
+
+    def _count_step(self, scratch: Scratch) -> None:
+        if self._shortcuts and self.steps == PATIENCE:
+            edges = with_shortcuts(scratch, self._layout.edges)
+            if edges.count > self._layout.edges.count:
+                self._layout = EdgeLayout(scratch, edges, self._layout.ids)
+        self.steps += 1
+
+    def _counted_step(self, scratch: Scratch, state: DataFrame) -> DataFrame:
+        self._count_step(scratch)
+        return self.step(state)
+
+    def _is_ending(self, state: Stored) -> bool:
+        active, is_large = state.metrics["active"], state.count > task_rows(state.rows.sparkSession)
+        return active <= self._layout.few or (is_large and active < _STRAGGLER_SHARE * state.count)
+
     def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
         changes = self.improvements(scratch, bulk, bulk.rows.where(ACTIVE))
         unchanged = bulk.rows.join(changes, [*self._keys, "id"], "left_anti")
         return scratch.store(union_all([changes, unchanged]), bulk)
-
-
-def _mostly_settled(state: Stored) -> bool:
-    is_large = state.count > task_rows(state.rows.sparkSession)
-    return is_large and state.metrics["active"] < _STRAGGLER_SHARE * state.count

@@ -49,9 +49,13 @@ def cost_report(costs: DataFrame, labels: DataFrame, source: VertexId | None) ->
 
 
 def path_report(paths: DataFrame, labels: DataFrame, source: VertexId | None) -> DataFrame:
-    """As `cost_report` for rows with a `path`: "... is [A, C, E, D] with cost 9"."""
+    """As `cost_report` for rows with a `path`: "... is [A, C, E, D] with cost 9".
+
+    Paths that came with their `labels` from `shortest_paths` need no look-up stop by stop.
+    """
+    labelled = paths if "labels" in paths.columns else label_paths(paths, labels)
     route = F.format_string(ROUTE_PHRASE, list_text(F.col("labels")), "cost")
-    return _with_sentence(label_paths(paths, labels), labels, source, route).drop("labels")
+    return _with_sentence(labelled, labels, source, route).drop("labels")
 
 
 def _with_sentence(

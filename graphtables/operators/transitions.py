@@ -15,6 +15,9 @@ from graphtables.plans.layout import EdgeLayout, own, receiver
 from graphtables.plans.loops import Step
 from graphtables.plans.scratch import Scratch, Stored
 
+# The edge column with the share of a rank that is divided evenly.
+EVEN_SHARE = "share"
+
 
 class Transitions:
     """The share of its source's rank that each edge carries, laid out for iteration.
@@ -24,14 +27,18 @@ class Transitions:
     """
 
     def __init__(self, scratch: Scratch, graph: Graph, weights: Mapping[str, str | None]) -> None:
-        self._shares = {rank: f"share_{weight or ''}" for rank, weight in weights.items()}
+        self._ids = graph.ids()
+        self._shares = {rank: f"share_{by}" if by else EVEN_SHARE for rank, by in weights.items()}
         totals = {self._shares[rank]: _total_weight(weight) for rank, weight in weights.items()}
-        unusable = F.count_if(any_of(map(F.isnan, totals)))
-        edges = scratch.store(merged_edges(graph, **totals), unusable=unusable)
+        self._edges = merged_edges(graph, **totals)
+        if graph.saved_layout and list(totals) == [EVEN_SHARE]:
+            self._layout = graph.saved_layout.pinned(scratch, EVEN_SHARE)
+            return
+        edges = scratch.store(self._edges, unusable=F.count_if(any_of(map(F.isnan, totals))))
         if edges.metrics["unusable"]:
             raise ValueError("some edges have a null, NaN or negative weight")
         self._layout = EdgeLayout(scratch, edges, graph.ids(), normalize=list(totals))
-        self._ids, self._edges = graph.ids(), edges.rows
+        self._edges = edges.rows
 
     def most_linked(self, rank: str) -> int | None:
         """The vertex with the most incoming edges, weighted as for `rank`; then the lowest."""

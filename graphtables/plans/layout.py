@@ -1,18 +1,19 @@
 """Edges arranged once so that a loop can join vertex state to them again and again."""
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from copy import copy
 from functools import partial
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtables.plans.partitioning import Partitioning, shuffle_partitions, task_rows
+from graphtables.plans.blocks import KeyBlocks
+from graphtables.plans.partitioning import Partitioning
+from graphtables.plans.salting import Salting
 from graphtables.plans.scratch import Scratch, Stored
-from graphtables.plans.skew import union_all
+from graphtables.plans.skew import skew_join, union_all
+from graphtables.sources.buckets import read_buckets, write_buckets
 
 # The edge column that tells anchors from real edges.
 ANCHOR = "_anchor"
@@ -49,11 +50,8 @@ class EdgeLayout:
         salt: str = "dst",
         smallest_hub: int | None = None,
     ) -> None:
-        partitioning = Partitioning(scratch.spark, edges.count)
-        partitions = max(partitioning.count, shuffle_partitions(scratch.spark))
-        limit = max(smallest_hub or task_rows(scratch.spark), edges.count / partitions)
-        self._hubs, self._salt = _hubs_by_shard_count(edges, limit), salt
-        self._sharded = bool(self._hubs) or not pinned
+        self.edges, self._salting = edges, Salting.of(edges, "src", salt, smallest_hub)
+        self._sharded = bool(self._salting.hubs) or not pinned
         self._keys = keys = ["src", _SHARD] if self._sharded else ["src"]
         arranged = edges.rows.withColumn(ANCHOR, F.lit(False))
         if anchors is not None:
@@ -62,23 +60,36 @@ class EdgeLayout:
         arranged = self._with_shards(arranged)
         if normalize:
             arranged = self._normalized(arranged, edges.rows, keys, normalize)
-        self._partitioning = partitioning if pinned else None
-        if self._partitioning:
-            self._arranged = self._partitioning.pin(scratch, arranged, keys)
-        else:
-            self._arranged = scratch.store(arranged).rows
+        self._place(scratch, arranged, Partitioning(scratch.spark, edges.count) if pinned else None)
 
     @property
     def ids(self) -> DataFrame:
         """The anchored vertices, as `id`."""
         return self._arranged.where(is_anchor()).select(F.col("src").alias("id"))
 
+    @property
+    def few(self) -> int:
+        """The size up to which `leaving` can spare a frontier the scan; 0 for a small graph."""
+        return self._blocks.few
+
+    def save(self, path: str) -> dict[str, Any]:
+        """Write this pinned layout without moving an edge; returns what `SavedLayout` needs."""
+        write_buckets(self._arranged, path, self._keys, self._partitioning.count)
+        return {
+            "schema": self._arranged.schema.toNullable().toDDL(),
+            "buckets": self._partitioning.count,
+            "hubs": list(self._salting.hubs.items()),
+            "count": self.edges.count,
+            "metrics": self.edges.metrics,
+        }
+
     def with_edges(self, scratch: Scratch, edges: DataFrame) -> Self:
         """This pinned layout with more edges merged into it; only those are shuffled."""
         pin = partial(self._partitioning.pin, scratch, keys=self._keys)
         added = pin(self._with_shards(edges.withColumn(ANCHOR, F.lit(False))))
         grown = copy(self)
         grown._arranged = pin(self._arranged.unionByName(added))
+        grown._added = [*self._added, added]
         return grown
 
     def send(self, state: DataFrame, sending: Column | None = None) -> DataFrame:
@@ -96,6 +107,23 @@ class EdgeLayout:
             state = self._partitioning.align(state, ["id", _TICKET] if self._sharded else ["id"])
         return self._arranged.join(state, leaves)
 
+    def leaving(self, frontier: Stored) -> DataFrame:
+        """As `send` for a stored frontier. If it is small, only its own edges are read."""
+        is_small = frontier.count <= self.few
+        some = self._blocks.read(frontier.rows.select("id")) if is_small else None
+        if some is None:
+            return self.send(frontier.rows)
+        senders = frontier.rows.withColumn("src", F.col("id"))
+        return skew_join(union_all([some, *self._added]), senders, "src")
+
+    def _place(self, scratch: Scratch, arranged: DataFrame, pinning: Partitioning | None) -> None:
+        self._partitioning, self._added = pinning, []
+        if pinning:
+            self._arranged = pinning.pin(scratch, arranged, self._keys)
+        else:
+            self._arranged = scratch.store(arranged).rows
+        self._blocks = KeyBlocks(scratch, self._arranged, self._keys, self.edges.count)
+
     def _normalized(
         self, arranged: DataFrame, edges: DataFrame, keys: list[str], names: Sequence[str]
     ) -> DataFrame:
@@ -107,23 +135,44 @@ class EdgeLayout:
         return joined.withColumns(shares).select(*arranged.columns)
 
     def _with_shards(self, edges: DataFrame) -> DataFrame:
-        salted = F.pmod(F.xxhash64(self._salt), self._shards("src")).cast("int")
-        shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(salted)
+        shard = F.when(is_anchor(), _ANCHOR_SHARD).otherwise(self._salting.shard("src"))
         return edges.withColumn(_SHARD, shard) if self._sharded else edges
 
-    def _shards(self, vertex: str) -> Column:
-        shards = F.lit(1)
-        for count, hubs in self._hubs.items():
-            shards = F.when(F.xxhash64(vertex).isin(hubs), count).otherwise(shards)
-        return shards
-
     def _each_shard(self, vertex: str, sending: Column | None = None) -> Column:
-        last = self._shards(vertex) - 1
+        last = self._salting.shards(vertex) - 1
         if sending is not None:
             last = F.when(sending, last).otherwise(_ANCHOR_SHARD)
         return F.explode(F.sequence(F.lit(_ANCHOR_SHARD), last))
 
 
+class SavedLayout(EdgeLayout):
+    """What `EdgeLayout.save` wrote, possibly in another application. `pinned` makes it usable."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        buckets: int,
+        hubs: Sequence[tuple[int, list[int]]],
+        count: int,
+        metrics: Mapping[str, Any],
+    ) -> None:
+        self._salting, self._sharded = Salting(hubs=dict(hubs)), bool(hubs)
+        self._keys = ["src", _SHARD] if hubs else ["src"]
+        self._partitioning = Partitioning(spark, count, buckets)
+        self._arranged = read_buckets(spark, path, schema, self._keys, buckets)
+        self.edges = Stored(path, self._arranged.where(~is_anchor()), count, dict(metrics))
+
+    def pinned(self, scratch: Scratch, *properties: Column | str) -> EdgeLayout:
+        """The edges with these `properties`, cached bucket by bucket and thus with no shuffle."""
+        layout = copy(self)
+        layout.edges = self.edges.derive(lambda rows: rows.select("src", "dst", *properties))
+        narrow = self._arranged.select(*self._keys, "dst", ANCHOR, *properties)
+        layout._place(scratch, narrow, self._partitioning)
+        return layout
+
+
 def is_anchor() -> Column:
     """Whether a row from `EdgeLayout.send` is a vertex's own state and not a message."""
     return F.col(ANCHOR)
@@ -137,14 +186,3 @@ def receiver() -> Column:
 def own(value: Column | str) -> Column:
     """An aggregate over a receiver's rows: the `value` that the receiver itself held."""
     return F.max(F.when(is_anchor(), F.col(value) if isinstance(value, str) else value))
-
-
-def _hubs_by_shard_count(edges: Stored, limit: float) -> dict[int, list[int]]:
-    """The hubs' hashed ids. Each outweighs a partition, so there are fewer hubs than partitions."""
-    hubs = defaultdict(list)
-    if edges.count > limit:
-        degrees = edges.rows.groupBy(F.xxhash64("src")).count()
-        for hub, degree in degrees.where(F.col("count") > limit).collect():
-            # Shards are hashed to partitions, so keep them well below a partition's size.
-            hubs[4 * 2 ** math.ceil(math.log2(degree / limit))].append(hub)
-    return dict(hubs)

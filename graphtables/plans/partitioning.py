@@ -34,20 +34,20 @@ class Partitioning:
     It normally gets the session's shuffle partitions, so that an aggregation's output joins it with
     no further shuffle. Adaptive execution can neither merge nor split pinned partitions, though.
     Where they would be far too many or too large, their `count` follows the rows instead, and the
-    other side is shuffled to match.
+    other side is shuffled to match. A table that is stored in buckets brings its own `count`.
     """
 
-    def __init__(self, spark: SparkSession, row_count: int) -> None:
+    def __init__(self, spark: SparkSession, row_count: int, count: int | None = None) -> None:
         usual = shuffle_partitions(spark)
         enough = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows(spark)))
         needed = math.ceil(row_count / PARTITION_ROWS)
-        self.count = max(needed, enough if usual > _FAR_TOO_MANY * enough else usual)
+        self.count = count or max(needed, enough if usual > _FAR_TOO_MANY * enough else usual)
         self._is_usual = self.count == usual
 
     def pin(self, scratch: Scratch, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cache the table so that joins on `keys` neither move nor sort it."""
         arranged = rows.repartition(self.count, *keys).sortWithinPartitions(*keys)
-        return scratch.cache(arranged).hint("merge")
+        return scratch.cache(arranged)
 
     def align(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Prepare rows for a join on their `keys` that leaves the table where it is."""

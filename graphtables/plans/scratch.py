@@ -7,7 +7,7 @@ where a checkpoint inherits an estimate that every join multiplies, and it suppo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -60,11 +60,17 @@ class Stored:
         return replace(self, rows=view(self.rows), count=self.count * growth)
 
 
-def write_table(spark: SparkSession, rows: DataFrame, path: str, **metrics: Column) -> Stored:
-    """Write `rows` to a new Parquet folder and evaluate aggregate `metrics` in the same pass."""
+def write_table(
+    spark: SparkSession, rows: DataFrame, path: str, folders: Sequence[str] = (), **metrics: Column
+) -> Stored:
+    """Write `rows` to a new Parquet folder and evaluate aggregate `metrics` in the same pass.
+
+    Each value of the columns in `folders` gets a subfolder, which can be read alone.
+    """
     observation = Observation()
     measures = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *measures).write.parquet(path)
+    observed = rows.observe(observation, F.count("*").alias("_rows"), *measures)
+    observed.write.parquet(path, partitionBy=list(folders) or None)
     measured = dict(observation.get)
     count = measured.pop("_rows")
     return Stored(path, spark.read.schema(rows.schema).parquet(path), count, measured)
@@ -82,7 +88,7 @@ class Scratch:
         self._settings = {_SHUFFLE_CLEANUP: "true"} if drop_shuffles else {}
         self._folder = temporary_folder(spark)
         self._disposable: set[str] = set()
-        self._cached: list[DataFrame] = []
+        self._cached: dict[DataFrame, DataFrame] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -92,19 +98,17 @@ class Scratch:
 
     def release(self) -> None:
         """Drop all caches, and the tables that were not kept. The scratch can be used again."""
-        while self._cached:
-            self._cached.pop().unpersist()
+        for cached in list(self._cached):
+            self.uncache(cached)
         for path in list(self._disposable):
-            self._discard(path)
+            self.discard(path)
 
     def store(self, rows: DataFrame, replaces: Stored | None = None, **metrics: Column) -> Stored:
         """Write `rows`, then delete the table that it `replaces` unless that one was kept."""
-        path = f"{self._folder}/{uuid4().hex}"
-        self._disposable.add(path)
         with overridden(self.spark, self._settings):
-            stored = write_table(self.spark, rows, path, **metrics)
+            stored = write_table(self.spark, rows, self.new_path(), **metrics)
         if replaces is not None:
-            self._discard(replaces.path)
+            self.discard(replaces.path)
         return stored
 
     def keep(self, stored: Stored) -> DataFrame:
@@ -116,13 +120,33 @@ class Scratch:
         """Store and keep `rows`, so that they no longer depend on anything in this scratch."""
         return self.keep(self.store(rows))
 
+    def read_all(self, tables: Sequence[Stored]) -> DataFrame:
+        """The rows of stored tables that have one schema, by a single scan."""
+        paths = [table.path for table in tables]
+        return self.spark.read.schema(tables[-1].rows.schema).parquet(*paths)
+
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Persist `rows` until the block ends; they are loaded now, so plans know their layout."""
-        self._cached.append(rows.persist())
+        """Persist `rows` until the block ends, for merge joins that leave them where they are.
+
+        They are loaded now, so that plans know their layout.
+        """
+        hinted = rows.hint("merge")
+        self._cached[hinted] = rows.persist()
         rows.write.format("noop").mode("append").save()
-        return rows
+        return hinted
+
+    def uncache(self, cached: DataFrame) -> None:
+        """Drop what `cache` returned, before the block ends."""
+        self._cached.pop(cached).unpersist()
+
+    def new_path(self) -> str:
+        """A place for a table that the caller writes, and that goes when the block ends."""
+        path = f"{self._folder}/{uuid4().hex}"
+        self._disposable.add(path)
+        return path
 
-    def _discard(self, path: str) -> None:
+    def discard(self, path: str | None) -> None:
+        """Delete a table now, if this very scratch made it and it was not kept."""
         if path in self._disposable:
             self._disposable.remove(path)
             Location(self.spark, path).remove()

@@ -75,9 +75,7 @@ def with_running_total(
     range sums its own rows, and a group that spans ranges adds its totals from the earlier ones.
     The `per` columns must not be null.
     """
-    ranged = rows.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    piece = [*per, "_range"]
+    ranged, piece = _in_ranges(rows, [*per, *order]), [*per, "_range"]
     earlier = Window.partitionBy(*per).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*piece)
@@ -94,6 +92,19 @@ def with_running_total(
     )
 
 
+def with_previous(
+    rows: DataFrame, order: Sequence[str], column: str, name: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Add the row before's value of a `column` without nulls, by ranges as `with_running_total`."""
+    ranged, piece = _in_ranges(rows, [*per, *order]), [*per, "_range"]
+    lasts = ranged.groupBy(*piece).agg(F.max_by(column, F.struct(*order)).alias("_last"))
+    handed_on = F.lag("_last").over(Window.partitionBy(*per).orderBy("_range")).alias("_handed")
+    handed = lasts.select(*piece, handed_on).where(F.col("_handed").isNotNull())
+    before = F.lag(column).over(Window.partitionBy(*piece).orderBy(*order))
+    joined = ranged.join(F.broadcast(handed), piece, "left")
+    return joined.withColumn(name, F.coalesce(before, "_handed")).drop("_range", "_handed")
+
+
 def join_list_heads(
     requests: DataFrame, entries: DataFrame, on: Sequence[str], order: Order, depth: str
 ) -> DataFrame:
@@ -134,3 +145,7 @@ def join_shared_head(
         .withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), salts))
     )
     return asking.join(copies, ["_position", "_salt"]).drop("_first", "_position", "_salt", depth)
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from graphtables.functions.text import has_tab, split_at_first_tab, without_final_cr
 from graphtables.graph import Graph
 from graphtables.plans.partitioning import shuffle_partitions
+from graphtables.plans.scratch import Scratch
 from graphtables.sources.folders import require_path
 
 Malformed = Literal["error", "drop"]
@@ -76,6 +77,28 @@ def read_dump(spark: SparkSession, folder: str, malformed: Malformed = "error")
     )
 
 
+def parse_dump(scratch: Scratch, folder: str) -> tuple[Graph, DataFrame]:
+    """As `read_dump`, and the `line, file` of each line without a tab, from one read of each file.
+
+    The fields go to a table in `scratch`, whose columns can be read again far more cheaply.
+    """
+    line = F.col("line")
+    vertices, edges = (
+        read_lines(scratch.spark, f"{folder}/{part}").withColumn("part", F.lit(part))
+        for part in ("vertices", "edges")
+    )
+    fields = [*split_at_first_tab(line, "head", "rest"), F.when(~has_tab(line), F.col("file"))]
+    parsed = vertices.union(edges).select("part", *fields).toDF("part", "head", "rest", "file")
+    parsed = scratch.store(parsed).rows
+    is_sound = F.col("file").isNull()
+
+    def table(part: str, names: tuple[str, str]) -> DataFrame:
+        return parsed.where(is_sound & (F.col("part") == part)).select("head", "rest").toDF(*names)
+
+    graph = Graph(table("vertices", VERTEX_FIELDS), table("edges", EDGE_FIELDS))
+    return graph, parsed.where(~is_sound).select(F.col("head").alias("line"), "file")
+
+
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write a table of `file_name, line` back to text, in a new folder.
 

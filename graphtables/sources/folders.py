@@ -14,6 +14,10 @@ class Location:
         """The full URI, which names the same place on every machine and outside Spark."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The full path as Spark's readers take it, which no working folder changes."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether the file or folder is there."""
         return self._files.exists(self._path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -57,10 +57,12 @@ class Snapshot:
         """The rows of table `name`."""
         return self.spark.read.schema(self.schema(name)).parquet(self.folder(name))
 
-    def write(self, name: str, rows: DataFrame, **metrics: Column) -> Stored:
-        """Add a Parquet table, measuring the aggregates in `metrics` on the way."""
+    def write(
+        self, name: str, rows: DataFrame, folders: Sequence[str] = (), **metrics: Column
+    ) -> Stored:
+        """Add a Parquet table, with the `folders` and `metrics` of `write_table`."""
         self.schemas[name] = rows.schema.jsonValue()
-        return write_table(self.spark, rows, self.folder(name), **metrics)
+        return write_table(self.spark, rows, self.folder(name), folders, **metrics)
 
     def write_text(self, name: str, lines: DataFrame) -> None:
         """Add a folder of text files. Sorted rows stay in order across the part files."""

@@ -24,19 +24,21 @@ def messy_graph(seed, size=40, edge_count=70):
 
 def between(ids, edges):
     """The edges that are no orphans."""
+    ids = set(ids)
     return [edge for edge in edges if edge[0] in ids and edge[1] in ids]
 
 
 def best_paths(ids, edges, source):
     """Dijkstra's algorithm on (cost, hops, path), for the reachable vertices."""
-    edges, best, queue = between(ids, edges), {}, [(0, 0, [source])]
+    leaving, best, queue = defaultdict(list), {}, [(0, 0, [source])]
+    for src, dst, weight in between(ids, edges):
+        leaving[src].append((dst, weight))
     while queue:
         cost, hops, path = heapq.heappop(queue)
         if path[-1] not in best:
             best[path[-1]] = (cost, hops, path)
-            for src, dst, weight in edges:
-                if src == path[-1]:
-                    heapq.heappush(queue, (cost + weight, hops + 1, [*path, dst]))
+            for dst, weight in leaving[path[-1]]:
+                heapq.heappush(queue, (cost + weight, hops + 1, [*path, dst]))
     return best
 
 
@@ -60,6 +62,22 @@ def neighbours(ids, edges):
     return around
 
 
+def points_of_failure(ids, edges):
+    """Each vertex's pieces, cut-off vertices and bridges, by taking it out and looking."""
+    around, found = neighbours(ids, edges), {}
+    for lost in ids:
+        pieces = []
+        for start in around[lost]:
+            if not any(start in piece for piece in pieces):
+                piece = fresh = {start}
+                while fresh := {far for near in fresh for far in around[near]} - piece - {lost}:
+                    piece = piece | fresh
+                pieces.append(piece)
+        bridges = sum(len(piece & around[lost]) == 1 for piece in pieces)
+        found[lost] = (len(pieces), sum(sorted(map(len, pieces))[:-1]), bridges)
+    return found
+
+
 def transition_matrix(ids, edges, weighted=False):
     """Entry [v, u] is the share of u's rank that goes to v."""
     matrix = np.zeros((len(ids), len(ids)))

@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and small graphs with known answers."""
 
 import os
+import time
 
 import pytest
 
@@ -12,12 +13,16 @@ from tests.support import LINKS, table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Collected timestamps are in the process's own zone.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = build_session(
         "graphtables tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -82,18 +82,23 @@ def running_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[Ca
         streams.shutdown(cancel_futures=True)
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Gives a function that tells, after the block, how many rows its stages wrote to shuffles."""
+    return stage_totals(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def stage_totals(spark: SparkSession, usual: str) -> Iterator[Callable[..., int]]:
+    """Gives a function that sums a metric of the block's stages, by default the `usual` one."""
     context, tag = spark.sparkContext, uuid4().hex
 
-    def total() -> int:
+    def total(metric: str = usual) -> int:
         application, tracker = context._jsc.sc(), context.statusTracker()
         application.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
         stages = [stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
         attempts = map(application.statusStore().lastStageAttempt, set(stages))
-        return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+        return sum(getattr(attempt, metric)() for attempt in attempts)
 
     context.setLocalProperty("spark.jobGroup.id", tag)
     try:

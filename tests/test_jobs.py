@@ -11,7 +11,7 @@ from graphtables.jobs.loading import load_summary
 from graphtables.operators.changes import present_links
 from graphtables.sources.snapshots import SnapshotStore
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, write_tables
+from tests.support import assert_same_rows, by_id, stage_totals, write_tables
 
 
 def text_of(snapshot, name):
@@ -68,6 +68,14 @@ def test_the_cost_report_is_in_id_order_across_its_files(spark, configure, chain
     assert_same_rows(output.read("unusable_edges"), [(1, 10, -1), (11, 1, None)])
 
 
+def test_the_path_report_is_in_id_order_too(spark, chain_tables, out):
+    output = run_job("shortest_path_report", spark, chain_tables, out, source=7)
+    routes = {7: "[v7] with cost 0", 8: "[v7, v8] with cost 2", 9: "[v7, v8, v9] with cost 4"}
+    endings = [f"v{i} is {routes.get(i, 'unreachable')}" for i in range(1, 11)]
+    endings.append("null is unreachable")
+    assert text_of(output, "report") == [f"Minimum cost to get from v7 to {end}" for end in endings]
+
+
 def test_unfinished_costs_are_never_published(spark, chain_tables, out):
     assert run_job("shortest_costs", spark, chain_tables, out, stop_after=3) is None
     assert SnapshotStore(spark, out).latest() is None
@@ -115,6 +123,17 @@ def test_link_analysis_ranks_a_dump_and_sets_tabless_lines_aside(spark, tmp_path
     assert_same_rows(output.read("malformed_lines").select("line"), [("d",), ("c a",)])
 
 
+def test_link_analysis_reads_each_file_once(spark, tmp_path, out):
+    # The lines repeat, so that the parsed table is tiny beside the text.
+    text = f"{'a' * 200}\t{'a' * 200}\n" * 10_000
+    for part in ("vertices", "edges"):
+        (tmp_path / part).mkdir()
+        (tmp_path / part / "0.txt").write_text(text)
+    with stage_totals(spark, "inputBytes") as read:
+        run_job("link_analysis", spark, str(tmp_path), out, reset_probs=[0.5], max_iters=[1])
+    assert read() == pytest.approx(2 * len(text), rel=0.1)
+
+
 def test_a_subgraph_is_stored_with_all_its_columns(spark, tmp_path, out):
     people = [("a", "Ann", 30), ("b", None, 120), ("c", "Cy", 29), ("d", "Di", 50)]
     kept = [("a", "b", "friend")] * 2
