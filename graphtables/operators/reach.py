@@ -1,6 +1,11 @@
-"""How much of the graph each vertex reaches within a cost budget."""
+"""How much of the graph each vertex reaches within a cost budget.
 
-from pyspark.sql import DataFrame
+Vertices are put in tiers by their degree, and a search stops at any vertex of a higher tier, its
+gateway. What lies behind is known from the gateway's own search. It is counted tier by tier from
+the top, once for all origins that so far have the same gateways at the same costs.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import digest
@@ -10,63 +15,99 @@ from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.structure import both_ways
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE, until_each_stable
-from graphtables.plans.scratch import Scratch, materialize
+from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, union_all
 
 HUB_ABOVE = 12
 
+# Each tier has degrees up to so many times those of the one below.
+_TIER_RATIO = 4.0
+
 
 def reach_within_budget(
     graph: Graph, budget: float, weight: str = "weight", hub_above: int = HUB_ABOVE
 ) -> DataFrame:
     """`id, reached, total_cost`: how many other vertices lie within `budget`, and at what sum.
 
-    A hub is any vertex with more than `hub_above` affordable edges; that number changes the work,
-    not the result. Hubs search all their surroundings, and the others stop at hubs. What lies
-    behind those is listed once for all origins that reach the same hubs at the same costs.
+    The lowest tier has up to `hub_above` affordable edges; that changes the work, not the result.
     """
     affordable = graph.where_edges((F.col(weight) <= budget) | ~is_usable(weight))
     further = F.col("cost") + F.col("weight")
     with Scratch(graph.spark) as scratch:
         edges = store_cheapest_edges(scratch, affordable, weight)
         degrees = both_ways(edges.rows).groupBy(F.col("src").alias("id")).count()
-        is_hub = (F.zeroifnull("count") > hub_above).alias("from_hub")
-        vertices = scratch.result(graph.ids().join(degrees, "id", "left").select("id", is_hub))
+        excess = F.greatest(F.col("count") / max(hub_above, 1), F.lit(1))
+        tiers = graph.ids().join(degrees, "id", "left")
+        tiers = tiers.select("id", F.ceil(F.log(_TIER_RATIO, excess)).alias("tier"))
+        tiers = scratch.store(tiers, occupied=F.collect_set("tier"))
 
-        marked = edges.derive(lambda rows: skew_join(rows, vertices.toDF("src", "at_hub"), "src"))
-        layout = EdgeLayout(scratch, marked, vertices, pinned=False)
-        goes_on = (further <= budget) & (F.col("from_hub") | ~F.col("at_hub"))
-        search = Relaxation(layout, {"cost": further}, keys=["origin", "from_hub"], where=goes_on)
+        marked = edges.derive(lambda rows: skew_join(rows, tiers.rows.toDF("src", "from"), "src"))
+        layout = EdgeLayout(scratch, marked, tiers.rows, pinned=False)
+        goes_on = (further <= budget) & (F.col("from") <= F.col("tier"))
+        search = Relaxation(layout, {"cost": further}, keys=["origin", "tier"], where=goes_on)
         zero = F.lit(0).cast(cost_type(edges.rows))
-        start = vertices.withColumns({"origin": F.col("id"), "cost": zero, ACTIVE: F.lit(True)})
+        start = tiers.rows.withColumns({"origin": F.col("id"), "cost": zero, ACTIVE: F.lit(True)})
         found = until_each_stable(scratch, start, search.step, ["origin"])
-    totals = _totals_through_hubs(found, vertices.where("from_hub").select("id"), budget)
-    return totals.toDF("id", "reached", "total_cost").withColumn("reached", F.col("reached") - 1)
-
-
-def _totals_through_hubs(found: DataFrame, hubs: DataFrame, budget: float) -> DataFrame:
-    """Per origin, the count and cost sum of what is behind its hubs, corrected by what it found."""
-    # An origin reaches its gateways over ordinary vertices alone, so no hub's edges add to them.
-    stopped = skew_join(found.where(~F.col("from_hub")), hubs, "id", "left_semi")
-    gateway = F.struct(F.col("id").alias("hub"), F.col("cost").alias("spent"))
-    listed = stopped.groupBy("origin").agg(F.sort_array(F.collect_list(gateway)).alias("gateways"))
-    listed = materialize(listed.withColumn("access", digest("gateways")))
-    entered = listed.dropDuplicates(["access"]).select("access", F.inline("gateways"))
-    behind = found.where("from_hub").select(F.col("origin").alias("hub"), "id", "cost")
+        totals = _totals(scratch, found, _gateways(scratch, found, tiers, budget), budget)
+        totals = scratch.result(totals.toDF("id", "reached", "total_cost"))
+    return totals.withColumn("reached", F.col("reached") - 1)
+
+
+def _gateways(scratch: Scratch, found: DataFrame, tiers: Stored, budget: float) -> DataFrame:
+    """`origin, hub, level, spent`: each origin's gateways with their tiers, and theirs in turn."""
+    hubs = tiers.rows.toDF("id", "level").where(F.col("level") > 0)
+    met = skew_join(found, hubs, "id").where(F.col("level") > F.col("tier"))
+    met = met.select("origin", F.col("id").alias("hub"), "level", F.col("cost").alias("spent"))
+    gateways = direct = scratch.store(met).rows
+    for level in sorted(set(tiers.metrics["occupied"]) - {0})[:-1]:
+        entered = gateways.where(F.col("level") == level)
+        onward = skew_join(entered, direct.toDF("hub", "next", "next_level", "more"), "hub")
+        onward = onward.select("origin", "next", "next_level", F.col("spent") + F.col("more"))
+        ways = gateways.union(onward).where(F.col("spent") <= budget)
+        cheapest = ways.groupBy("origin", "hub", "level").agg(F.min("spent").alias("spent"))
+        gateways = scratch.store(cheapest).rows
+    return gateways
+
+
+def _totals(scratch: Scratch, found: DataFrame, gateways: DataFrame, budget: float) -> DataFrame:
+    """Per origin, the count and cost sum of what each tier adds to the higher ones.
+
+    An `access` stands for all gateways from the top down to one tier, and `above` lists the
+    accesses that end higher.
+    """
+
+    def down_to(level: Column) -> Column:
+        return digest(F.filter("gateways", lambda gateway: gateway["level"] >= level))
+
+    in_order = F.sort_array(F.collect_list(F.struct("level", "hub", "spent")), asc=False)
+    listed = gateways.groupBy("origin").agg(in_order.alias("gateways"))
+    listed = listed.withColumn("levels", F.array_distinct("gateways.level"))
+    listed = scratch.store(listed.withColumn("above", F.transform("levels", down_to))).rows
+
+    accesses = listed.select("*", F.posexplode("above").alias("place", "access"))
+    lowest = F.filter("gateways", lambda gateway: gateway["level"] == F.get("levels", "place"))
+    entered = accesses.select("access", F.slice("above", 1, "place"), lowest)
+    entered = entered.toDF("access", "above", "lowest").dropDuplicates(["access"])
+    behind = found.select(F.col("origin").alias("hub"), "id", "cost")
     via_hub = F.col("spent") + F.col("cost")
-    through = materialize(
-        skew_join(behind, entered, "hub")
+    through = scratch.store(
+        skew_join(behind, entered.select("access", "above", F.inline("lowest")), "hub")
         .where(via_hub <= budget)
-        .groupBy("access", "id")
-        .agg(F.min(via_hub).alias("via_hub"))
-    )
-    access = listed.select("origin", "access")
-    shared = through.groupBy("access").agg(F.count("*").alias("n"), F.sum("via_hub").alias("sum"))
-    own = skew_join(found, access, "origin", "left")
-    corrections = skew_join(own, through, ["access", "id"], "left").select(
-        "origin",
-        F.col("via_hub").isNull().cast("bigint").alias("n"),
-        (F.least("cost", "via_hub") - F.zeroifnull("via_hub")).alias("sum"),
-    )
-    parts = [skew_join(access, shared, "access").drop("access"), corrections]
+        .groupBy("access", "above", "id")
+        .agg(F.min(via_hub).alias("cost"))
+    ).rows
+    shared = _additions(through, "access", through)
+    own = _additions(skew_join(found, listed, "origin", "left"), "origin", through)
+    parts = [skew_join(accesses.select("origin", "access"), shared, "access"), own]
     return union_all(parts).groupBy("origin").agg(F.sum("n"), F.sum("sum"))
+
+
+def _additions(entries: DataFrame, owner: str, through: DataFrame) -> DataFrame:
+    """By how many vertices, `n`, and what `sum` each owner's entries change the lists `above`."""
+    asking = entries.select(owner, "id", "cost", F.explode_outer("above").alias("higher"))
+    listed = through.select("access", "id", "cost").toDF("higher", "id", "before")
+    compared = skew_join(asking, listed, ["higher", "id"], "left")
+    compared = compared.groupBy(owner, "id", "cost").agg(F.min("before").alias("before"))
+    change = F.least("cost", "before") - F.zeroifnull("before")
+    is_new = F.col("before").isNull()
+    return compared.groupBy(owner).agg(F.count_if(is_new).alias("n"), F.sum(change).alias("sum"))
