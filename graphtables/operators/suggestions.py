@@ -8,6 +8,10 @@ That leaves the candidates who share nothing but hubs. Such a candidate is a fri
 popular hub they share, and scores by the prefix of the list that ends there. All people with the
 same prefix rank that hub's friends alike, so one ranking serves them all, and each reads only far
 enough to get past their own friends. The biggest hub thus has one ranking, the next at most two.
+
+Where hubs overlap a lot, there are many rankings. They meet a hub's friends in tiles, and only a
+ranking's leaders leave a tile. Everyone's whole list goes first, which sets a bar: the score of the
+last suggestion so far. No prefix shorter than that bar is ranked, and no friend with such a prefix.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +22,15 @@ from graphtables.graph import Graph
 from graphtables.operators.cohesion import neighbour_counts
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.structure import undirected_edges
-from graphtables.plans.scratch import materialize
+from graphtables.plans.partitioning import shuffle_partitions
+from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import join_list_heads, skew_join, top_k, union_all
 
 POPULAR_ABOVE = 128
 
+# A tile sets about so many rankings against a page of friends whose prefixes have so many entries.
+TILE_RANKINGS, PAGE_ENTRIES = 256, 2**15
+
 
 def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_ABOVE) -> DataFrame:
     """`id, position, candidate, shared_friends`: each vertex's `k` best non-neighbours.
@@ -31,23 +39,43 @@ def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_A
     the degree above which a vertex counts as a hub. It changes the work, not the result.
     """
     numbering = Numbering(graph, ordered=True)
-    arcs = materialize(undirected_edges(numbering.graph))
-    degrees = materialize(neighbour_counts(arcs))
-    hubs = degrees.where(F.col("neighbours") > popular_above).withColumnRenamed("id", "src")
-    by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("neighbours"), "src")))
-    fans = skew_join(arcs, hubs, "src").groupBy(F.col("dst").alias("id"))
-    fans = materialize(fans.agg(by_popularity["src"].alias("hubs")))
-
-    ordinary = skew_join(arcs, hubs, "src", "left_anti")
-    evidence = [
-        skew_join(ordinary.toDF("via", "id"), ordinary.toDF("via", "candidate"), "via"),
-        arcs.toDF("id", "candidate").withColumn("are_friends", F.lit(True)),
-        _shortlists(fans, degrees, k),
-    ]
-    strangers = _add_shared_hubs(_strangers(evidence), fans)
-    best = top_k(strangers, [F.desc("shared_friends"), "candidate"], k, per=["id"])
-    best = best.select("id", "position", "candidate", "shared_friends")
-    return numbering.decode(best, "id", "candidate")
+    with Scratch(graph.spark) as scratch:
+        arcs = scratch.store(undirected_edges(numbering.graph)).rows
+        degrees = scratch.store(neighbour_counts(arcs)).rows
+        hubs = degrees.where(F.col("neighbours") > popular_above).withColumnRenamed("id", "src")
+        by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("neighbours"), "src")))
+        fans = skew_join(arcs, hubs, "src").groupBy(F.col("dst").alias("id"))
+        fans = scratch.store(fans.agg(by_popularity["src"].alias("hubs"))).rows
+        places = fans.select("*", F.posexplode("hubs").alias("place", "hub"))
+        prefixes = places.withColumn("prefix", F.slice("hubs", 1, F.col("place") + 1))
+        pages = scratch.store(_pages(prefixes)).rows
+        requests = prefixes.join(degrees, "id").withColumn("depth", F.col("neighbours") + k + 1)
+        is_whole = F.size("prefix") == F.size("hubs")
+
+        ordinary, friends = skew_join(arcs, hubs, "src", "left_anti"), arcs.toDF("id", "candidate")
+        evidence = [
+            skew_join(ordinary.toDF("via", "id"), ordinary.toDF("via", "candidate"), "via"),
+            friends.withColumn("are_friends", F.lit(True)),
+            _shortlists(scratch, requests.where(is_whole).withColumn("bar", F.lit(1)), pages),
+        ]
+        best = scratch.store(_leaders(_add_shared_hubs(_strangers(evidence), fans), k))
+
+        bars = best.rows.where(F.col("position") == k).select("id", "shared_friends")
+        requests = requests.join(bars.toDF("id", "bar"), "id", "left").fillna(1, "bar")
+        requests = requests.where(~is_whole & (F.size("prefix") >= F.col("bar")))
+        requests = scratch.store(requests.drop("hubs"))
+        if requests.count:
+            late = _shortlists(scratch, requests.rows, pages)
+            late = late.join(friends, friends.columns, "left_anti")
+            known = union_all([best.rows, late.where(F.col("id") != F.col("candidate"))])
+            scores = known.groupBy(friends.columns).max("shared_friends")
+            best = scratch.store(_leaders(scores.toDF("id", "candidate", "shared_friends"), k))
+        return numbering.decode(scratch.keep(best), "id", "candidate")
+
+
+def _leaders(scored: DataFrame, k: int) -> DataFrame:
+    best = top_k(scored, [F.desc("shared_friends"), "candidate"], k, per=["id"])
+    return best.select("id", "position", "candidate", "shared_friends")
 
 
 def _strangers(evidence: list[DataFrame]) -> DataFrame:
@@ -61,19 +89,39 @@ def _strangers(evidence: list[DataFrame]) -> DataFrame:
     )
 
 
-def _shortlists(fans: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
-    """Every `id, candidate` that shared hubs alone could lift into the first `k`."""
-    memberships = fans.select("id", "hubs", F.posexplode("hubs").alias("place", "hub"))
-    prefixed = memberships.withColumn("prefix", F.slice("hubs", 1, F.col("place") + 1))
-    asking = prefixed.withColumn("ranking", digest("prefix"))
-    rankings = asking.select("ranking", "hub", "prefix").dropDuplicates(["ranking"])
-    entries = skew_join(memberships.withColumnRenamed("id", "candidate"), rankings, "hub").select(
-        "ranking", "candidate", _in_common("prefix", "hubs").alias("score")
-    )
-    depth = (F.col("neighbours") + k + 1).alias("depth")
-    requests = asking.join(degrees, "id").select("id", "ranking", depth)
-    heads = join_list_heads(requests, entries, ["ranking"], [F.desc("score"), "candidate"], "depth")
-    return heads.select("id", "candidate")
+def _pages(prefixes: DataFrame) -> DataFrame:
+    """`hub, page, listed`: each hub's friends with their prefixes, in pages of bounded size."""
+    counts = prefixes.groupBy("hub").agg(F.ceil(F.sum(F.size("prefix")) / PAGE_ENTRIES).alias("n"))
+    page = F.pmod(F.xxhash64("id"), "n").alias("page")
+    listed = F.collect_list(F.struct(F.col("id").alias("candidate"), "prefix")).alias("listed")
+    return skew_join(prefixes, counts, "hub").groupBy("hub", page).agg(listed)
+
+
+def _shortlists(scratch: Scratch, requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """`id, candidate, shared_friends`: those that a request's prefix could lift to its `bar`."""
+    asking = requests.withColumn("ranking", digest("prefix"))
+    rankings = asking.groupBy("ranking", "hub", "prefix")
+    rankings = rankings.agg(F.max("depth").alias("depth"), F.min("bar").alias("bar"))
+    rankings = scratch.store(rankings).rows
+    counts = rankings.groupBy("hub").agg(F.ceil(F.count("*") / TILE_RANKINGS).alias("n"))
+    bands = skew_join(rankings, counts, "hub").withColumn("band", F.pmod(F.hash("ranking"), "n"))
+    copies = skew_join(pages, counts, "hub")
+    copies = copies.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).drop("n")
+    # Tiles are small but slow, so they get a number of partitions that Spark will not lower.
+    tile, partitions = ["hub", "band", "page"], shuffle_partitions(scratch.spark)
+    tiled = skew_join(bands, copies.select(*tile), ["hub", "band"]).repartition(partitions, *tile)
+
+    def entry(friend: Column) -> Column:
+        lack = -_in_common("prefix", friend["prefix"])
+        return F.struct(lack.alias("lack"), friend["candidate"].alias("candidate"))
+
+    hopeful = F.filter("listed", lambda friend: F.size(friend["prefix"]) >= F.col("bar"))
+    passing = F.filter(F.transform(hopeful, entry), lambda each: -each["lack"] >= F.col("bar"))
+    leading = F.slice(F.sort_array(passing), 1, F.least("depth", F.size("listed")).cast("int"))
+    entries = scratch.store(tiled.join(copies, tile).select("ranking", F.inline(leading))).rows
+    asking = asking.select("id", "ranking", "depth")
+    heads = join_list_heads(asking, entries, ["ranking"], ["lack", "candidate"], "depth")
+    return heads.select("id", "candidate", (-F.col("lack")).alias("shared_friends"))
 
 
 def _add_shared_hubs(pairs: DataFrame, fans: DataFrame) -> DataFrame:
@@ -83,5 +131,5 @@ def _add_shared_hubs(pairs: DataFrame, fans: DataFrame) -> DataFrame:
     return pairs.withColumn("shared_friends", F.col("shared_friends") + shared_hubs)
 
 
-def _in_common(hubs: str, others: str) -> Column:
+def _in_common(hubs: str, others: Column | str) -> Column:
     return F.array_size(F.array_intersect(hubs, others))
