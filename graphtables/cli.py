@@ -18,6 +18,7 @@ OPTIONS = {
     "top": {"type": int, "help": "length of each ranking"},
     "min_age": {"type": int, "help": "youngest age to keep"},
     "max_age": {"type": int, "help": "oldest age to keep"},
+    "shards": {"type": int, "help": "number of shards"},
     "save_every": {"type": int, "help": "iterations between saves"},
     "stop_after": {"type": int, "help": "stop once this iteration is saved"},
 }

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from graphtables.jobs import analysis, loading, resumable
+from graphtables.jobs import analysis, layouts, loading, records, resumable
 from graphtables.plans.scratch import temporary_results
 from graphtables.sources.snapshots import Snapshot
 
@@ -21,6 +21,13 @@ JOBS: dict[str, Callable[..., Snapshot | None]] = {
     "load_link_dump": loading.load_link_dump,
     "upsert_articles": loading.upsert_articles,
     "merge_link_changes": loading.merge_link_changes,
+    "link_history": records.build_link_history,
+    "repair_recorded_paths": records.repair_recorded_paths,
+    "shard_graph": layouts.shard_graph,
+    "prepare_link_graph": layouts.prepare_link_graph,
+    "prepare_cost_graph": layouts.prepare_cost_graph,
+    "prepared_pagerank": layouts.rank_prepared,
+    "prepared_routes": layouts.route_prepared,
     "pagerank": resumable.rank_articles,
     "shortest_costs": resumable.compute_costs,
 }

@@ -1,6 +1,7 @@
 """Cheapest costs between many pairs of vertices at once, estimated or exact."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,20 @@ _ENDS = ("src", "dst")
 _ANSWER = (*_ENDS, "best_cost")
 
 
+@dataclass(frozen=True)
+class PairSearch:
+    """The `answers` (`src, dst, best_cost`) for some pairs, and what was found on the way.
+
+    `hub_costs` are `origin, id, cost_out, cost_back` for each hub. `local_costs` are `origin, id,
+    cost` in the graph without hubs, as far as the searches from other sources went.
+    """
+
+    answers: DataFrame
+    edges: DataFrame
+    hub_costs: DataFrame
+    local_costs: DataFrame
+
+
 def estimate_pair_costs(
     graph: Graph, pairs: DataFrame, landmarks: DataFrame, weight: str = "weight"
 ) -> DataFrame:
@@ -63,25 +78,42 @@ def pair_costs(
     triangle inequality shows that it cannot win (the landmark bounds of Goldberg and Harrelson,
     2005). The choice of hubs affects the work, never the result.
     """
-    known = F.col(known_cost) if known_cost else F.lit(None)
-    bound = F.least(known.cast(cost_type(graph.edges, weight)), _cost_of_staying(graph, weight))
     with Scratch(graph.spark) as scratch:
         pairs = scratch.result(pairs)
-        edges = store_cheapest_edges(scratch, graph, weight)
-        seeds = scratch.store(_best_connected(edges, hubs)).rows
-        costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
-        through = _through_landmarks(pairs, costs).toDF(*_ANSWER)
-        given = pairs.select("src", "dst", bound).toDF(*_ANSWER)
-        bounds = scratch.result(_cheapest([given, through]))
-
-        marks = scratch.store(_costs_by_hub(costs, hubs))
-        ordinary = _avoiding(bounds.dropna(subset=_ENDS), seeds)
-        doubtful = scratch.result(_guided(ordinary, marks.rows))
-        layout = EdgeLayout(scratch, scratch.store(_avoiding(edges.rows, seeds)), graph.ids())
-        answers = _cheapest([bounds, _search_around_hubs(scratch, layout, marks, doubtful)])
+        answers = search_pairs(scratch, graph, pairs, known_cost, weight, hubs).answers
     return skew_join(pairs, answers, ["src", "dst"], "left").select(*pairs.columns, "best_cost")
 
 
+def search_pairs(
+    scratch: Scratch,
+    graph: Graph,
+    pairs: DataFrame,
+    known_cost: str | None = None,
+    weight: str = "weight",
+    hubs: int = HUBS,
+    slack: int = 0,
+) -> PairSearch:
+    """The searches of `pair_costs`. With `slack`, they also follow routes that merely tie."""
+    known = F.col(known_cost) if known_cost else F.lit(None)
+    bound = F.least(known.cast(cost_type(graph.edges, weight)), _cost_of_staying(graph, weight))
+    edges = store_cheapest_edges(scratch, graph, weight)
+    seeds = scratch.store(_best_connected(edges, hubs)).rows
+    costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
+    through = _through_landmarks(pairs, costs).toDF(*_ANSWER)
+    given = pairs.select("src", "dst", bound).toDF(*_ANSWER)
+    bounds = scratch.result(_cheapest([given, through]))
+
+    marks = scratch.store(_costs_by_hub(costs, hubs))
+    ordinary = _avoiding(bounds.dropna(subset=_ENDS), seeds)
+    ordinary = ordinary.withColumn("best_cost", F.col("best_cost") + slack)
+    doubtful = scratch.result(_guided(ordinary, marks.rows))
+    layout = EdgeLayout(scratch, scratch.store(_avoiding(edges.rows, seeds)), graph.ids())
+    found = _search_around_hubs(scratch, layout, marks, doubtful)
+    cheaper = found.toDF(*_ANSWER).join(doubtful, list(_ENDS), "left_semi")
+    named = skew_join(costs, seeds.toDF("landmark", "origin"), "landmark").drop("landmark")
+    return PairSearch(_cheapest([bounds, cheaper]), edges.rows, named, found)
+
+
 def _cost_of_staying(graph: Graph, weight: str) -> Column:
     return F.when(F.col("src") == F.col("dst"), zero_cost(graph, weight))
 
@@ -154,7 +186,7 @@ def _guided(bounds: DataFrame, marks: DataFrame) -> DataFrame:
 def _search_around_hubs(
     scratch: Scratch, layout: EdgeLayout, marks: Stored, pairs: DataFrame
 ) -> DataFrame:
-    """The cheaper routes. Pairs that have the same origin and guides share one search."""
+    """`origin, id, cost` where routes might be cheaper. Pairs alike in origin and guides share."""
     cost = F.col("cost")
     measures = {
         "best_cost": cost,
@@ -174,5 +206,4 @@ def _search_around_hubs(
 
     zero = F.lit(0).cast(pairs.schema["best_cost"].dataType)
     seeds = searches.withColumns({"id": F.col("origin"), "cost": zero, ACTIVE: F.lit(True)})
-    found = until_each_stable(scratch, seeds, step, ["origin"]).select("origin", "id", "cost")
-    return found.toDF(*_ANSWER).join(pairs, list(_ENDS), "left_semi")
+    return until_each_stable(scratch, seeds, step, ["origin"]).select("origin", "id", "cost")

@@ -31,7 +31,7 @@ def minimum_spanning_forest(graph: Graph, weight: str = "weight") -> DataFrame:
         edges = edges.derive(lambda rows: rows.select("src", "dst", pair.alias("pair")))
         passes = []
         while not passes or edges.count:
-            passes.append(_merge_pieces(scratch, edges.rows))
+            passes.append(merge_pieces(scratch, edges.rows))
             between = rename_ends(edges.rows, passes[-1].select("id", "root")).withColumns(upward)
             cheapest = between.groupBy("src", "dst").agg(F.min("pair").alias("pair"))
             edges = scratch.store(cheapest.where(F.col("src") != F.col("dst")), edges)
@@ -44,11 +44,12 @@ def minimum_spanning_forest(graph: Graph, weight: str = "weight") -> DataFrame:
     return described.select("low_id", "high_id", as_given, "tree", "tree_weight")
 
 
-def _merge_pieces(scratch: Scratch, edges: DataFrame) -> DataFrame:
+def merge_pieces(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """`id, root, pair`: the piece that each one merges into, and the edge that it contributes.
 
-    Following the picked edges always ends at two pieces that picked each other. The lower of them
-    is the root and contributes no edge; the others find it by pointer jumping.
+    Each piece picks its edge with the least `pair`, which must be unique. Following the picks
+    always ends at two pieces that picked each other. The lower of them is the root and contributes
+    no edge; the others find it by pointer jumping.
     """
     pick = F.min(F.struct("pair", "dst")).alias("pick")
     picks = both_ways(edges).groupBy("src").agg(pick).select("src", "pick.dst", "pick.pair")

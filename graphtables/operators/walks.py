@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import total
 from graphtables.graph import Graph
+from graphtables.operators.connections import pair_routes
 from graphtables.operators.pairs import pair_costs
 from graphtables.operators.structure import merged_edges
+from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join
 
+INTACT, REPAIRED, REJECTED = "intact", "repaired", "rejected"
+
 # A 32-bit stop number gives at most 2^16 stretches of at most 2^16 stops.
 _STRETCH_BITS = 16
 
@@ -82,3 +86,35 @@ def walk_detours(graph: Graph, stops: DataFrame, weight: str = "weight") -> Data
     walks = walk_costs(graph, stops, weight).where(unbroken).select("path_id", "src", "dst", "cost")
     priced = pair_costs(graph, walks, known_cost="cost", weight=weight)
     return priced.withColumn("detour", F.col("cost") - F.col("best_cost"))
+
+
+def repair_walks(graph: Graph, stops: DataFrame, weight: str = "weight") -> DataFrame:
+    """`path_id, status, route, inserted, reason` for each walk.
+
+    Stops that are no vertex are dropped. Where no edge then leads from a stop to a different next
+    one, the inner vertices of their best route by `pair_routes` are `inserted`. A walk that needed
+    neither is "intact", and otherwise "repaired". It is "rejected", with no route, for the `reason`
+    "no_stop" or "no_connection". Each group gathers just the one output row that it becomes.
+    """
+    with Scratch(graph.spark) as scratch:
+        known = skew_join(stops, graph.ids("vertex_id"), "vertex_id", "left_semi")
+        legs = scratch.store(walk_legs(known)).rows
+        moves = legs.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+        gaps = scratch.store(moves.join(merged_edges(graph), ["src", "dst"], "left_anti")).rows
+        fillings = gaps.join(pair_routes(graph, gaps, weight), ["src", "dst"], "left")
+        fillings = fillings.select("src", "dst", "path", F.lit(True).alias("is_gap"))
+
+        # A gap without a route gives a null part, which makes the whole route null.
+        part = F.when(F.col("is_gap"), F.slice("path", 1, F.array_size("path") - 1))
+        parts = F.collect_list(F.struct("stop_no", part.otherwise(F.array("src")).alias("part")))
+        filled = skew_join(legs, fillings, ["src", "dst"], "left").groupBy("path_id")
+        mended = filled.agg(F.flatten(F.sort_array(parts)["part"]), F.count("*"))
+        recorded = stops.groupBy("path_id").agg(F.count_distinct("stop_no").alias("recorded"))
+        walks = recorded.join(mended.toDF("path_id", "route", "kept"), "path_id", "left")
+
+        kept, inserted = F.col("kept"), F.array_size("route") - F.col("kept")
+        reason = F.when(kept.isNull(), "no_stop").when(F.isnull("route"), "no_connection")
+        is_intact = (kept == F.col("recorded")) & (inserted == 0)
+        status = F.when(F.isnull("route"), REJECTED).when(is_intact, INTACT).otherwise(REPAIRED)
+        described = walks.select("path_id", status, "route", inserted, reason)
+        return scratch.result(described.toDF("path_id", "status", "route", "inserted", "reason"))

@@ -156,3 +156,26 @@ WITH v AS (SELECT * FROM people WHERE age BETWEEN 30 AND 120),
 e AS (SELECT * FROM relationships WHERE relationship = 'friend' AND {sql.BETWEEN_VERTICES}),
 {sql.DEGREES}
 SELECT * FROM v JOIN degrees USING (id) WHERE in_degree + out_degree > 0"""
+
+
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each link existed, with the changes that opened and closed them."""
+    return run_job("link_history", spark, data_dir, temporary_folder(spark)).read("periods")
+
+
+LINK_HISTORY_SQL = f"""
+WITH {sql.LATEST_CHANGES},
+moments AS (
+  SELECT src, dst, changed_at, max(change_id) AS change_id, arg_max(op, change_id) AS op
+  FROM valid GROUP BY ALL
+  UNION
+  SELECT src, dst, NULL, NULL, 'add' FROM links WHERE src IS NOT NULL AND dst IS NOT NULL),
+turns AS (
+  SELECT * FROM moments
+  QUALIFY op <> lag(op, 1, 'remove') OVER (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST))
+SELECT src, dst, ((row_number() OVER link + 1) // 2)::INT AS period_no,
+       changed_at AS valid_from, lead(changed_at) OVER link AS valid_to,
+       change_id AS opened_by, lead(change_id) OVER link AS closed_by
+FROM turns WINDOW link AS (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST)
+QUALIFY op = 'add'
+"""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from graphtables.datasets import (
     DEFAULT_VALUE,
+    cost_graph,
     link_graph,
     raw_link_graph,
     raw_valued_graph,
     social_graph,
 )
-from graphtables.operators import audit, components, degrees, depth, sketches, structure
+from graphtables.operators import audit, components, cuts, degrees, depth, sketches, structure
 from graphtables.plans.skew import union_all
 from graphtables.queries import sql
 from graphtables.sources.tables import read_table
@@ -211,6 +212,11 @@ SELECT *, count(*) OVER (PARTITION BY component) AS size,
 FROM members"""
 
 
+def single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loss of each vertex of the weighted graph would cut off, and its bridges."""
+    return cuts.points_of_failure(cost_graph(spark, data_dir))
+
+
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links each article lies from the most linked one, and by way of which article."""
     return depth.breadth_first_tree(link_graph(spark, data_dir))

@@ -3,6 +3,7 @@
 import pytest
 
 from graphtables.queries import (
+    layouts,
     loading,
     messages,
     ranking,
@@ -16,7 +17,7 @@ from tests.support import assert_matches_sql, by_id, database, running_ahead
 
 CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (loading, messages, ranking, reports, routes, social, streams, structure)
+    for module in (layouts, loading, messages, ranking, reports, routes, social, streams, structure)
     for name, query in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL")
 ]
