@@ -3,11 +3,16 @@
 Each word is taken to come from one language, with a likelihood given by its character n-grams.
 Expectation-maximisation finds a document's language proportions, and a language joins its set only
 if it raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014).
+
+A long run without spaces is cut into parts of about a word's length, each of which counts as a
+word. Scripts that use no spaces thus weigh as much as others.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +20,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.llm.common.arrays import from_lists, offsets_of, segment_sums, to_lists
+from graphtables.llm.common.arrays import (
+    from_lists,
+    offsets_of,
+    owners_of,
+    segment_counts,
+    segment_sums,
+    to_lists,
+)
 from graphtables.llm.common.batches import MEGABYTE, annotate, column, map_texts
 from graphtables.llm.common.words import character_grams, letters_only, split_words
 
 UNDETERMINED = "und"
 
-# The model is a table of languages by hashed n-grams, so these two bound it at 128 MB.
+# N-grams are hashed into this many buckets, which bounds the model at 1 MB per language.
 BUCKETS = 2**17
-MAX_LANGUAGES = 256
+
+# A run counts as one word for each so many bytes of its letters, and at least as one.
+_WORD_BYTES = 8
+
+# A task hands over its counts whenever it holds more tables than this.
+_TABLES = 32
 
 _GRAM_SIZES = range(1, 5)
 
@@ -39,29 +56,60 @@ _FIELDS = "lang_pred string, score double, mixture array<struct<lang: string, sh
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted language names, and for each the log-probability of every n-gram bucket."""
+    """Sorted language names, and for each, cut by `offsets`, the n-gram `buckets` seen in it.
+
+    `gains` are their log-probabilities above that of an unseen bucket, which all languages share.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    offsets: np.ndarray
+    buckets: np.ndarray
+    gains: np.ndarray
+
+    def tables(self) -> Iterator[np.ndarray]:
+        """The gains of all buckets, for one language at a time."""
+        for start, stop in pairwise(self.offsets):
+            table = np.zeros(BUCKETS, np.float32)
+            table[self.buckets[start:stop]] = self.gains[start:stop]
+            yield table
+
+
+@dataclass(frozen=True)
+class _Evidence:
+    """The `likelihoods` (languages by words) and `repeats` of documents with `sizes` such words."""
+
+    likelihoods: np.ndarray
+    repeats: np.ndarray
+    sizes: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> Self:
+        words = np.repeat(chosen, self.sizes)
+        likelihoods = self.likelihoods.compress(words, axis=1)
+        return _Evidence(likelihoods, self.repeats[words], self.sizes[chosen])
+
+    def weighed(self, shares: np.ndarray) -> np.ndarray:
+        return self.likelihoods * np.repeat(shares, self.sizes, axis=1)
+
+    def totals(self, per_word: np.ndarray | float) -> np.ndarray:
+        return segment_sums(per_word * self.repeats, offsets_of(self.sizes))
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of all documents that have a `lang`, and a letter in their `text`.
 
-    Tasks add up their own counts, so the shuffle holds at most one table per task.
+    There may be any number of tags. Only the counts that occur are kept, so a rare or misspelt tag
+    costs little. Tasks add up their own counts before the shuffle.
     """
     known = docs.select(F.col("lang").cast("string"), "text").dropna()
-    if known.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
     schema = "lang string, bucket int, n double"
     partial = map_texts(known, _count_grams, schema, ["lang"], 4 * MEGABYTE)
-    summed = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(summed["lang"].unique().to_pylist())
-    rows = pc.index_in(summed["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts = np.zeros((len(languages), BUCKETS), np.float32)
-    counts[rows, summed["bucket"].to_numpy()] = summed["n"].to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log((1 - _SMOOTHING) * shares + _SMOOTHING / BUCKETS))
+    summed = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().sort_by("lang")
+    tags, counts = summed["lang"].combine_chunks().dictionary_encode(), summed["n"].to_numpy()
+    rows = tags.indices.to_numpy()
+    shares = counts / np.bincount(rows, counts)[rows]
+    gains = np.log1p((1 - _SMOOTHING) / _SMOOTHING * BUCKETS * shares).astype(np.float32)
+    offsets = offsets_of(np.bincount(rows))
+    return LanguageModel(tags.dictionary.to_pylist(), offsets, summed["bucket"].to_numpy(), gains)
 
 
 def identify_languages(
@@ -75,7 +123,7 @@ def identify_languages(
     the log-likelihood. A null text, one without letters, or a model without languages gives `und`,
     score 0 and no mixture.
     """
-    # Likelihoods take one number per word and language.
+    # Likelihoods take one number per distinct word and language.
     at_once = 16 * MEGABYTE // max(len(model.languages), 4)
     return annotate(docs, lambda texts: _identify(texts, model, penalty), _FIELDS, keep, at_once)
 
@@ -97,16 +145,28 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def _word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """Of the words with a letter: their number per text, their codes, and each code's n-grams."""
-    words = split_words(texts)
-    cleaned = letters_only(words.distinct).dictionary_encode()
-    codes = cleaned.indices.to_numpy()[words.codes]
-    lettered = (pc.binary_length(cleaned.dictionary).to_numpy() > 0)[codes]
-    sizes = segment_sums(lettered.astype(np.int64), words.offsets)
-    return sizes, codes[lettered], character_grams(cleaned.dictionary, _GRAM_SIZES, BUCKETS)
+    """Of the words with a letter: their offsets by text, their codes, and each code's n-grams."""
+    runs = split_words(texts)
+    cleaned = letters_only(runs.distinct).dictionary_encode()
+    starts, buckets = from_lists(character_grams(cleaned.dictionary, _GRAM_SIZES, BUCKETS))
+    sizes = pc.binary_length(cleaned.dictionary).to_numpy()
+    parts, lengths = np.maximum(sizes // _WORD_BYTES, sizes > 0), np.diff(starts)
+    firsts = offsets_of(parts)
+    run, codes = owners_of(firsts), np.arange(firsts[-1], dtype=np.int32)
+    cuts = offsets_of(lengths * (parts > 0))[run]
+    cuts += (codes - firsts[run]) * lengths[run] // parts[run]
+    buckets = buckets[np.repeat(parts > 0, lengths)]
+    words = runs.expand(to_lists(firsts, codes).take(cleaned.indices))
+    return *from_lists(words), to_lists(np.append(cuts, len(buckets)), buckets)
 
 
 def _count_grams(slices: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def hand_over() -> Iterator[Sequence]:
+        while counts:
+            language, table = counts.popitem()
+            seen = np.flatnonzero(table)
+            yield pa.repeat(language, len(seen)), seen, table[seen]
+
     counts = defaultdict(lambda: np.zeros(BUCKETS))
     for rows in slices:
         for language in rows["lang"].unique():
@@ -114,20 +174,23 @@ def _count_grams(slices: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             offsets, buckets = from_lists(grams)
             repeats = np.repeat(np.bincount(codes, minlength=len(grams)), np.diff(offsets))
             counts[language.as_py()] += np.bincount(buckets, repeats, BUCKETS)
-    for language, table in counts.items():
-        seen = np.flatnonzero(table)
-        yield pa.repeat(language, len(seen)), seen, table[seen]
+            if len(counts) > _TABLES:
+                yield from hand_over()
+    yield from hand_over()
 
 
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> Sequence:
-    sizes, codes, grams = _word_grams(texts)
+    offsets, codes, grams = _word_grams(texts)
+    offsets, codes, repeats = segment_counts(owners_of(offsets), codes, len(texts))
+    sizes = np.diff(offsets)
     names = pa.array([*model.languages, UNDETERMINED])
     leader, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     shares = np.zeros((len(texts), len(model.languages)))
     if len(codes) and model.languages:
         readable = sizes > 0
         likelihoods = _word_likelihoods(grams, model).take(codes, axis=1)
-        found, confidence = _select_languages(likelihoods, sizes[readable], penalty)
+        evidence = _Evidence(likelihoods, repeats.astype(np.float32), sizes[readable])
+        found, confidence = _select_languages(evidence, penalty)
         shares[readable], leader[readable] = found.T, found.argmax(axis=0)
         score[readable] = np.clip(found.max(axis=0) * confidence, 0, 1)
     chosen = shares > 0
@@ -139,30 +202,28 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> Sequence
 def _word_likelihoods(grams: pa.ListArray, model: LanguageModel) -> np.ndarray:
     """Languages by words. Every n-gram size covers the word once, so their evidence is averaged."""
     offsets, buckets = from_lists(grams)
-    sums = [segment_sums(table[buckets], offsets) for table in model.log_probabilities]
+    sums = [segment_sums(table[buckets], offsets) for table in model.tables()]
     logs = np.array(sums) / len(_GRAM_SIZES)
     return np.exp(logs - logs.max(axis=0)) + np.float32(_FLOOR)
 
 
-def _select_languages(
-    likelihoods: np.ndarray, sizes: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Shares (languages by documents) under each document's best set, and the leader's certainty.
 
     Sets grow in the order of the unrestricted shares. The unrestricted likelihood bounds that of
     every set, so a document drops out once even that could not pay for one more language.
     """
-    alone = segment_sums(np.log(likelihoods), offsets_of(sizes)).astype(np.float64)
-    price = penalty * np.log1p(sizes)
-    free, ceiling = _estimate_shares(likelihoods, sizes, np.ones(alone.shape, bool))
+    alone = evidence.totals(np.log(evidence.likelihoods)).astype(np.float64)
+    price = penalty * np.log1p(evidence.totals(1))
+    free, ceiling = _estimate_shares(evidence, np.ones(alone.shape, bool))
     standing = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
-    shares, best = np.eye(len(alone))[:, alone.argmax(axis=0)], alone.max(axis=0) - price
+    shares, best = np.zeros(alone.shape), alone.max(axis=0) - price
+    np.put_along_axis(shares, alone.argmax(axis=0)[None], 1, axis=0)
     for count in range(2, len(alone) + 1):
         hopeful = ceiling - count * price > best
         if not hopeful.any():
             break
-        words = likelihoods.compress(np.repeat(hopeful, sizes), axis=1)
-        tried, fit = _estimate_shares(words, sizes[hopeful], standing[:, hopeful] < count)
+        tried, fit = _estimate_shares(evidence.of(hopeful), standing[:, hopeful] < count)
         penalised = fit - count * price[hopeful]
         better = penalised > best[hopeful]
         improved = np.flatnonzero(hopeful)[better]
@@ -172,20 +233,17 @@ def _select_languages(
     return shares / shares.sum(axis=0), 1 / (1 + rivals.sum(axis=0))
 
 
-def _estimate_shares(
-    likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _estimate_shares(evidence: _Evidence, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares and log-likelihoods by EM over the `allowed` languages, until each has settled."""
     shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-    running, words = np.arange(len(sizes)), likelihoods
+    running, unsettled = np.arange(len(evidence.sizes)), evidence
     while len(running):
-        lengths = sizes[running]
-        responsibility = words * np.repeat(shares[:, running], lengths, axis=1)
+        responsibility = unsettled.weighed(shares[:, running])
         responsibility /= responsibility.sum(axis=0)
-        updated = segment_sums(responsibility, offsets_of(lengths)) / lengths
+        updated = unsettled.totals(responsibility)
+        updated /= updated.sum(axis=0)
         moving = np.abs(updated - shares[:, running]).max(axis=0) > _SETTLED
         shares[:, running] = updated
         if not moving.all():
-            running, words = running[moving], words.compress(np.repeat(moving, lengths), axis=1)
-    mixed = (likelihoods * np.repeat(shares, sizes, axis=1)).sum(axis=0)
-    return shares, segment_sums(np.log(mixed), offsets_of(sizes))
+            running, unsettled = running[moving], unsettled.of(moving)
+    return shares, evidence.totals(np.log(evidence.weighed(shares).sum(axis=0)))

@@ -1,7 +1,10 @@
 """Language identification and mixtures."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -76,3 +79,61 @@ def test_without_tags_nothing_is_learned_and_lettered_texts_stay(spark):
     model = fit_languages(docs)
     assert {row["lang_pred"] for row in identify_languages(docs, model).collect()} == {"und"}
     assert [row["doc_id"] for row in drop_unidentified(docs, model).collect()] == [1]
+
+
+def signs(first, count, seed):
+    """A text without spaces, in a script of thirty signs from the code point `first` on."""
+    return "".join(map(chr, random.Random(seed).choices(range(first, first + 30), k=count)))
+
+
+def test_a_long_text_without_spaces_outweighs_a_few_foreign_words(spark):
+    rows = [(1, signs(0x4E00, 3000, 1), "signs"), (2, speak("lo", 500), "lo")]
+    model = fit_languages(documents(spark, rows, TAGGED))
+    unspaced = signs(0x4E00, 2000, 2)
+    docs = documents(spark, [(1, speak("lo", 3) + unspaced), (2, speak("lo", 750) + unspaced)])
+    found = by_id(identify_languages(docs, model), "lang_pred", "mixture", key="doc_id")
+    assert found[1][0] == "signs" and dict(found[1][1])["signs"] > 0.99
+    assert dict(found[2][1]) == pytest.approx({"signs": 0.5, "lo": 0.5}, abs=0.01)
+
+
+def test_four_hundred_tags_are_told_apart_and_a_tie_goes_to_the_first_name(spark):
+    scripts = {f"tag{n:03}": 0x4E00 + 30 * n for n in range(400)}
+    rows = [(0, signs(first, 60, 1), tag) for tag, first in scripts.items()]
+    model = fit_languages(documents(spark, [(0, rows[7][1], "twin"), *rows], TAGGED).coalesce(2))
+    docs = documents(spark, [(0, signs(scripts[tag], 20, 2), tag) for tag in scripts], TAGGED)
+    found = by_id(identify_languages(docs, model, keep=["lang"]), "lang_pred", key="lang")
+    assert found == {tag: tag for tag in scripts}
+
+
+def test_sets_and_shares_match_plain_expectation_maximisation(spark):
+    def grams(word):
+        return [f" {word} "[at : at + n] for n in range(1, 5) for at in range(len(word) + 3 - n)]
+
+    def words(tag, count):
+        return ["".join(rng.choices(tag, k=4)) for _ in range(count)]
+
+    def likelihoods(word):
+        chances = {
+            tag: math.prod(0.99 * n[g] / n.total() + 0.01 / 2**17 for g in grams(word)) ** 0.25
+            for tag, n in counts.items()
+        }
+        return {tag: chance / max(chances.values()) + 1e-4 for tag, chance in chances.items()}
+
+    def fit(text, tags):
+        shares = dict.fromkeys(tags, 1 / len(tags))
+        for _ in range(100):
+            mixed = [(word, sum(shares[tag] * word[tag] for tag in tags)) for word in text]
+            shares = {t: shares[t] * sum(w[t] / p for w, p in mixed) / len(text) for t in tags}
+        return sum(math.log(p) for _, p in mixed) - 2 * len(tags) * math.log1p(len(text)), shares
+
+    # Each language is named after its letters, some of which it shares.
+    rng, tags = random.Random(5), ("abcd", "cdef", "efgh")
+    known = {tag: words(tag, 600) for tag in tags}
+    counts = {tag: Counter(gram for word in known[tag] for gram in grams(word)) for tag in tags}
+    texts = [[w for tag in tags for w in words(tag, rng.choice([1, 2, 30, 70]))] for _ in range(12)]
+    model = fit_languages(documents(spark, [(0, " ".join(known[t]), t) for t in tags], TAGGED))
+    found = identify_languages(documents(spark, enumerate(map(" ".join, texts))), model)
+    for doc_id, mixture in by_id(found, "mixture", key="doc_id").items():
+        text = list(map(likelihoods, texts[doc_id]))
+        _, shares = max(fit(text, some) for n in (1, 2, 3) for some in combinations(tags, n))
+        assert dict(mixture) == pytest.approx(shares, abs=0.01)
