@@ -1,22 +1,18 @@
-"""Generators that propose far more spans than are personal data, and the features of each span."""
+"""Generators that propose far more spans than are personal data, and the features of each span.
+
+A table of numbers has more candidates than characters. So a text is described once, by running
+totals, and the features of all its spans are differences of those.
+"""
 
 import ipaddress
 import re
-from collections import deque
 from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
 
-from graphtables.llm.pii.rules import (
-    CARD,
-    EMAIL,
-    IP,
-    KINDS,
-    PHONE,
-    Span,
-    digits_of,
-    is_ipv4,
-    is_phone,
-    luhn_sum,
-)
+from graphtables.llm.common.arrays import offsets_of, ranges
+from graphtables.llm.pii.rules import CARD, EMAIL, IP, KINDS, PHONE, Span, is_ipv4
 
 # In RE2 syntax: a text without a match has no candidate and no strict span.
 TRIGGER = r"[0-9@]|:[A-Fa-f]{0,4}:|(?i)[\[({]at[\])}]| at [^ ]+(?:\.[^\s]| ?[\[({]?dot)"
@@ -28,13 +24,17 @@ _LOCAL_BACKWARDS = re.compile(r"[\w.%+-]+")
 _IPV6 = re.compile(r":(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{1,4}")
 _HEX_BACKWARDS = re.compile(r"[0-9A-Fa-f]{0,4}")
 _NUMBER = re.compile(r"[0-9]+")
-_GAP = re.compile(r"[ ()./-]{1,3}")
 _DATE = re.compile(r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\b\d\d?[./-]\d\d?[./-](?:19|20)\d\d")
 _WORD = re.compile(r"[^\W\d_]+")
 
-# The most digit groups in one number, the longest local part of an email address, and the
-# characters of context on either side of a span.
-_GROUPS, _LOCAL_PART, _CONTEXT = 7, 64, 28
+# Up to three of these characters may stand between the digit groups of one number.
+_GAP, _LONGEST_GAP = " ()./-", 3
+
+# The fewest and the most digits that a number of each kind is proposed with.
+_DIGITS = {IP: (4, 12), CARD: (13, 19), PHONE: (7, 15)}
+
+# The characters of context on either side of a span. As many line feeds keep two texts apart.
+_CONTEXT = 28
 
 # Words that announce each kind, and words that announce numbers that are nobody's.
 CUES = {
@@ -48,73 +48,129 @@ OTHER_CUES = ("order", "invoice", "isbn", "version", "build", "serial", "total",
 # Characters whose number in a span is a feature, and whose presence beside it is one too.
 _PUNCTUATION = " .-/:()+@[,"
 
-
-def propose(text: str) -> Iterator[Span]:
-    """Possible spans of every kind. They overlap, so that a model can choose the boundaries."""
-    for hit in _AT_DOMAIN.finditer(text):
-        if local := _LOCAL_BACKWARDS.match(_before(text, hit.start(), _LOCAL_PART)[::-1]):
-            yield hit.start() - local.end(), EMAIL, hit.end(1)
-    for hit in _IPV6.finditer(text):
-        lead = _HEX_BACKWARDS.match(_before(text, hit.start(), 4)[::-1])
-        yield hit.start() - lead.end(), IP, hit.end()
-    yield from _numbers(text)
-
-
-def features(text: str, span: Span) -> list[float]:
-    """What the model knows of a span: its kind, its format, and its context."""
-    start, kind, end = span
-    value, left, right = text[start:end], _before(text, start, _CONTEXT), text[end : end + _CONTEXT]
-    groups = [len(group) for group in _NUMBER.findall(value)] or [0]
-    # Only the words since the last digit can announce this span and not an earlier one.
-    words = _WORD.findall(_NUMBER.split(left)[-1].lower())
-    return [
-        *(kind == other for other in range(len(KINDS))),
-        _passes_check(kind, value),
-        len(value),
-        *(len(groups), sum(groups), groups[0], groups[-1], min(groups), max(groups)),
-        *map(value.count, _PUNCTUATION),
-        len(set(value) & set(" .-/")),
-        value.count("(") - value.count(")"),
-        int(digits_of(value)[:1] or -1),
-        bool(_DATE.search(value)),
-        value.lower().count("dot"),
-        *map(_character_class, (left[-1:], left[-2:-1], right[:1], right[1:2])),
-        _distance_to(CUES[kind], words),
-        _distance_to(OTHER_CUES, words),
-        len(digits_of(left)) + len(digits_of(right)),
-    ]
-
-
-def _before(text: str, end: int, length: int) -> str:
-    return text[max(end - length, 0) : end]
-
-
-def _numbers(text: str) -> Iterator[Span]:
-    """Every run of consecutive digit groups that has the digits for a kind."""
-    recent = deque(maxlen=_GROUPS)
-    for group in _NUMBER.finditer(text):
-        if recent and not _GAP.fullmatch(text, recent[-1][1], group.start()):
-            recent.clear()
-        recent.append(group.span())
-        digits, end = 0, group.end()
-        for count, (start, stop) in enumerate(reversed(recent), start=1):
-            digits += stop - start
-            if count == 4 and digits <= 12 and text.count(".", start, end) == 3:
-                yield start, IP, end
-            if 13 <= digits <= 19:
-                yield start, CARD, end
-            if 7 <= digits <= 15:
-                lead = _before(text, start, 2)
-                yield start - len(lead) + len(lead.rstrip("(+")), PHONE, end
-
-
-def _passes_check(kind: int, value: str) -> bool:
-    if kind == EMAIL:
-        return value[-2:].isalpha()
-    if kind == CARD:
-        return luhn_sum(digits_of(value)) == 0
-    if kind == PHONE:
-        return is_phone(value)
+_AT_ONCE = 2**14
+
+
+class Passage:
+    """Some texts laid end to end. Text `i` begins at `offsets[i]`, and spans count from 0."""
+
+    def __init__(self, texts: list[str]) -> None:
+        self._text = ("\n" * _CONTEXT).join(["", *texts, ""])
+        self.offsets = _CONTEXT + offsets_of([len(text) + _CONTEXT for text in texts])
+        self._points = points = np.frombuffer(self._text.encode("utf-32-le"), np.uint32)
+        self._totals = {sign: _running(points == ord(sign)) for sign in _PUNCTUATION}
+        is_digit = (points >= ord("0")) & (points <= ord("9"))
+        self._digits_before = offsets_of(is_digit)
+        self._digits = np.append(points[is_digit].astype(np.int8) - ord("0"), np.int8(0))
+        changes = np.flatnonzero(np.diff(is_digit)) + 1
+        self._firsts, self._beyonds = changes.reshape(-1, 2).T.copy()
+        self._lengths = np.append(self._beyonds - self._firsts, 0)
+        classes = np.bincount(points)
+        classes[classes > 0] = [_character_class(chr(point)) for point in np.flatnonzero(classes)]
+        self._classes = classes.astype(np.int8)[points]
+        self._letters = _running(self._classes == _character_class("a"))
+        doubled, is_odd = np.add(*np.divmod(2 * self._digits, 10)), np.arange(len(self._digits)) % 2
+        luhn = [np.where(is_odd == parity, doubled, self._digits) for parity in (0, 1)]
+        self._luhn = np.array([offsets_of(terms) % 10 for terms in luhn], np.int8)
+        dotted = np.flatnonzero(np.isin(points[self._beyonds], list(b"./-")))
+        is_date = np.zeros(len(self._lengths), bool)
+        is_date[dotted] = [bool(_DATE.match(self._text, at)) for at in self._firsts[dotted]]
+        self._dates = offsets_of(is_date)
+
+    def propose(self) -> Iterator[np.ndarray]:
+        """Batches of spans, as three rows. They overlap, so that a model can choose the bounds."""
+        for some in batched(self._addresses(), _AT_ONCE):
+            yield np.array(some).T
+        yield from (spans for spans in self._numbers() if spans.size)
+
+    def features(self, spans: np.ndarray) -> np.ndarray:
+        """A row for each span with what the model knows: its kind, its format, and its context."""
+        starts, kinds, ends = spans
+        first, beyond = np.searchsorted(self._firsts, starts), np.searchsorted(self._firsts, ends)
+        bounds, has_digits = np.column_stack([first, beyond]).ravel(), beyond > first
+        lengths = self._lengths[: beyond.max() + 1]
+        extremes = (pick.reduceat(lengths, bounds)[::2] for pick in (np.minimum, np.maximum))
+        counts = {sign: total[ends] - total[starts] for sign, total in self._totals.items()}
+        before, through = self._digits_before[starts], self._digits_before[ends]
+        luhn = self._luhn[through % 2, through] - self._luhn[through % 2, before]
+        passes = np.where(kinds == CARD, luhn == 0, through - before >= 10)
+        spelled_dots = np.zeros(len(kinds))
+        for at in np.flatnonzero((kinds == EMAIL) | (kinds == IP)):
+            value = self._text[starts[at] : ends[at]]
+            passes[at] = value[-2:].isalpha() if kinds[at] == EMAIL else _is_ip(value)
+            spelled_dots[at] = value.lower().count("dot")
+        nearby = self._digits_before[ends + _CONTEXT] - self._digits_before[starts - _CONTEXT]
+        columns = [
+            *(kinds == kind for kind in range(len(KINDS))),
+            passes,
+            ends - starts,
+            *(beyond - first, through - before),
+            *(has_digits * each for each in (lengths[first], lengths[beyond - 1], *extremes)),
+            *counts.values(),
+            sum(counts[sign] > 0 for sign in " .-/"),
+            counts["("] - counts[")"],
+            np.where(has_digits, self._digits[before], -1),
+            self._dates[np.maximum(beyond - 2, first)] > self._dates[first],
+            spelled_dots,
+            *(self._classes[at] for at in (starts - 1, starts - 2, ends, ends + 1)),
+            *self._cues(starts, kinds, first),
+            nearby - (through - before),
+        ]
+        return np.array(columns, np.float32).T
+
+    def _addresses(self) -> Iterator[Span]:
+        text, backwards = self._text, self._text[::-1]
+        for hit in _AT_DOMAIN.finditer(text):
+            if local := _LOCAL_BACKWARDS.match(backwards, len(text) - hit.start()):
+                yield len(text) - local.end(), EMAIL, hit.end(1)
+        for hit in _IPV6.finditer(text):
+            lead = _HEX_BACKWARDS.match(backwards, len(text) - hit.start())
+            yield len(text) - lead.end(), IP, hit.end()
+
+    def _numbers(self) -> Iterator[np.ndarray]:
+        """Every run of consecutive digit groups that has the digits for a kind."""
+        firsts, beyonds, digits = self._firsts, self._beyonds, offsets_of(self._lengths[:-1])
+        gaps, dots = firsts[1:] - beyonds[:-1], self._totals["."]
+        fillers = sum(self._totals[c][firsts[1:]] - self._totals[c][beyonds[:-1]] for c in _GAP)
+        runs = offsets_of((gaps > _LONGEST_GAP) | (fillers != gaps))
+        for start in range(0, len(firsts), _AT_ONCE):
+            groups, found = np.arange(start, min(start + _AT_ONCE, len(firsts))), []
+            for kind, (fewest, most) in _DIGITS.items():
+                nearest = np.searchsorted(digits, digits[groups] + fewest) - 1
+                choices = np.searchsorted(digits, digits[groups] + most, "right") - 1 - nearest
+                first, last = np.repeat(groups, choices), ranges(nearest, choices)
+                starts, ends, wanted = firsts[first], beyonds[last], runs[first] == runs[last]
+                if kind == IP:
+                    wanted &= (last - first == 3) & (dots[ends] - dots[starts] == 3)
+                for _ in range(2 if kind == PHONE else 0):
+                    starts = starts - np.isin(self._points[starts - 1], list(b"(+"))
+                found.append(np.array([starts, np.full(len(starts), kind), ends])[:, wanted])
+            yield np.hstack(found)
+
+    def _cues(self, starts: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """How many words back the span's own kind is announced, and a number that is nobody's.
+
+        Only the words since the last digit can announce this span and not an earlier one.
+        """
+        after_digits = np.where(first > 0, self._beyonds[first - 1], 0) if first.any() else 0
+        since = np.clip(after_digits, starts - _CONTEXT, starts)
+        worded = np.flatnonzero(self._letters[starts] != self._letters[since])
+        places, which = np.unique(starts[worded], return_inverse=True)
+        table = np.zeros((len(places), len(KINDS) + 1))
+        for row, place in zip(table, places.tolist(), strict=True):
+            words = _WORD.findall(_NUMBER.split(self._text[place - _CONTEXT : place])[-1].lower())
+            row[:] = [_distance_to(cues, words) for cues in (*CUES.values(), OTHER_CUES)]
+        distances = np.full((2, len(starts)), _CONTEXT)
+        distances[:, worded] = table[which, kinds[worded]], table[which, -1]
+        return distances
+
+
+def _running(marks: np.ndarray) -> np.ndarray:
+    """How many marks lie before each place. The totals wrap around, which differences undo."""
+    return np.cumsum(np.append(False, marks), dtype=np.int16)
+
+
+def _is_ip(value: str) -> bool:
     try:
         return is_ipv4(value) or bool(ipaddress.IPv6Address(value))
     except ValueError:
@@ -123,7 +179,7 @@ def _passes_check(kind: int, value: str) -> bool:
 
 def _character_class(character: str) -> int:
     """Ordered from what clearly ends a value to what clearly continues it."""
-    if not character or character.isspace():
+    if character.isspace():
         return 0
     if character.isalnum():
         return 4 + character.isdigit()

@@ -3,7 +3,7 @@
 from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.llm.common.arrays import from_lists
+from graphtables.llm.common.arrays import from_lists, to_lists
 from graphtables.llm.common.batches import annotate, column, map_texts
 from graphtables.llm.common.fitting import SparseRows, fit_logistic, sigmoid
 from graphtables.llm.pii.boosting import BoostedTrees, fit_trees
-from graphtables.llm.pii.candidates import TRIGGER, features, propose
+from graphtables.llm.pii.candidates import TRIGGER, Passage
 from graphtables.llm.pii.rules import KINDS, Span, strict_spans
 
 SPAN_FIELDS = "kind: string, start: int, end: int, strict: boolean, probability: double"
@@ -39,7 +39,15 @@ class SpanModel:
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The calibrated chance that each candidate is exactly a span of its kind."""
-        return sigmoid(self.slope * self.trees.margins(rows) + self.intercept)
+        # Many candidates look alike, and the trees need see each look only once.
+        packed = pa.py_buffer(np.ascontiguousarray(rows))
+        looks = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, packed])
+        looks = looks.dictionary_encode().indices.to_numpy()
+        examples = np.zeros(looks.max() + 1, int)
+        examples[looks] = np.arange(len(rows))
+        parts = np.array_split(examples, len(examples) // _SCORED_AT_ONCE + 1)
+        margins = np.concatenate([self.trees.margins(rows[part]) for part in parts])
+        return sigmoid(self.slope * margins + self.intercept)[looks]
 
 
 def fit_span_model(
@@ -54,14 +62,12 @@ def fit_span_model(
     """
 
     def label(slices: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        labelled = (example for rows in slices for example in _labelled_candidates(rows))
-        for some in batched(labelled, _SCORED_AT_ONCE):
-            yield list(zip(*some, strict=True))
+        return (columns for rows in slices for columns in _labelled_candidates(rows))
 
     texts = annotated.select("text", "spans", F.xxhash64("text").alias("draw"))
-    schema = "draw long, number int, kind int, label boolean, features array<float>"
+    schema = "draw long, start int, kind int, end int, label boolean, features array<float>"
     candidates = map_texts(texts, label, schema, ["spans", "draw"])
-    sample = candidates.orderBy("draw", "number").limit(max_candidates).toArrow()
+    sample = candidates.orderBy("draw", "start", "kind", "end").limit(max_candidates).toArrow()
     unseen = sample["draw"].to_numpy() % _CALIBRATION_FOLDS == 0
     if unseen.all() or not unseen.any():
         return None
@@ -87,8 +93,9 @@ def find_personal_data(
 
     A span has `kind, start, end` in code points, and they come by start and then by kind. `strict`
     spans are those of the rules, with `probability` 1. The model adds the candidates that reach
-    their kind's threshold, unless a likelier one overlaps them or a strict span covers them. A null
-    or empty text has no spans.
+    their kind's threshold, unless a likelier one overlaps them or a strict span covers them. Of
+    equally likely ones, the earlier start wins, then the earlier kind and end. A null or empty text
+    has no spans.
     """
 
     def describe(texts: pa.Array) -> Sequence:
@@ -119,12 +126,14 @@ def detect(texts: pa.Array, model: SpanModel | None) -> list[list[Finding]]:
     triggered = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER).fill_null(False))
     suspects = dict(zip(triggered.tolist(), texts.take(triggered).to_pylist(), strict=True))
     likely = {row: [] for row in suspects}
-    proposed = ((row, span) for row, text in suspects.items() for span in propose(text))
-    for some in batched(proposed if model else (), _SCORED_AT_ONCE):
-        rows = np.array([features(suspects[row], span) for row, span in some], np.float32)
-        for (row, span), chance in zip(some, model.probabilities(rows).tolist(), strict=True):
-            if chance >= model.thresholds[span[1]]:
-                likely[row].append((chance, span))
+    if model and suspects:
+        passage = Passage(list(suspects.values()))
+        for spans in passage.propose():
+            chances = model.probabilities(passage.features(spans))
+            chosen = chances >= model.thresholds[spans[1]]
+            placed = _in_their_texts(passage, spans[:, chosen])
+            for chance, (row, span) in zip(chances[chosen].tolist(), placed, strict=True):
+                likely[triggered[row]].append((chance, span))
     return [
         _resolve(suspects[row], likely[row]) if row in suspects else [] for row in range(len(texts))
     ]
@@ -154,14 +163,25 @@ def _masked(text: str | None, findings: list[Finding]) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def _labelled_candidates(rows: pa.RecordBatch) -> Iterator[tuple]:
-    for row in rows.to_pylist():
-        text = row["text"] or ""
-        marked = {(span["start"], span["kind"], span["end"]) for span in row["spans"] or () if span}
-        for number, span in enumerate(propose(text)):
-            start, kind, end = span
-            values = np.array(features(text, span), np.float32)
-            yield row["draw"], number, kind, (start, KINDS[kind], end) in marked, values
+def _in_their_texts(passage: Passage, spans: np.ndarray) -> Iterator[tuple[int, Span]]:
+    """Each span's row, and the span counted from the start of that row's text."""
+    rows = np.searchsorted(passage.offsets, spans[0], "right") - 1
+    local = spans - np.outer([1, 0, 1], passage.offsets[rows])
+    return zip(rows.tolist(), map(tuple, local.T.tolist()), strict=True)
+
+
+def _labelled_candidates(rows: pa.RecordBatch) -> Iterator[Sequence]:
+    passage = Passage(rows["text"].fill_null("").to_pylist())
+    marked = [
+        {(span["start"], span["kind"], span["end"]) for span in spans or () if span}
+        for spans in rows["spans"].to_pylist()
+    ]
+    for spans in passage.propose():
+        placed, values = list(_in_their_texts(passage, spans)), passage.features(spans)
+        labels = [(start, KINDS[kind], end) in marked[row] for row, (start, kind, end) in placed]
+        owners, local = zip(*placed, strict=True)
+        listed = to_lists(np.arange(len(values) + 1) * values.shape[1], values.ravel())
+        yield rows["draw"].take(list(owners)), *zip(*local, strict=True), labels, listed
 
 
 def _lowest_threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:

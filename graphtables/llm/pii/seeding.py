@@ -41,7 +41,10 @@ _FORMATS = {
 }
 
 # Numbers that are personal only if a word announces them so.
-_AMBIGUOUS = {CARD: ("################", "#### #### #### ####"), PHONE: ("N##N######", "N##-####")}
+_AMBIGUOUS = {
+    CARD: ("################", "#### #### #### ####"),
+    PHONE: ("N##N######", "N##-####", "N # # N # # # # # #"),
+}
 
 _LOOK_ALIKES = (
     *("Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "(Y) ##-###", "Y Y Y Y"),

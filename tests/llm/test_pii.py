@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,9 @@ from hypothesis import strategies as st
 
 from graphtables.llm import queries
 from graphtables.llm.pii.boosting import fit_trees
+from graphtables.llm.pii.candidates import Passage
 from graphtables.llm.pii.detection import detect, find_personal_data, fit_span_model, redact
-from graphtables.llm.pii.rules import KINDS, strict_spans
+from graphtables.llm.pii.rules import CARD, EMAIL, IP, KINDS, PHONE, luhn_sum, strict_spans
 from graphtables.llm.pii.seeding import annotated_example, seeded_annotations
 from graphtables.llm.tables import read_table
 from tests.llm.support import ODD_ROWS, documents, prose, stored
@@ -117,3 +120,47 @@ def test_an_address_is_found_behind_a_million_awkward_characters(spark, model):
     for chosen in (model, None):
         (spans,) = find_personal_data(documents(spark, [(1, text)]), chosen, keep=[]).first()
         assert spans == [("email", len(text) - 15, len(text), True, 1.0)]
+
+
+def plain_numbers(text):
+    """Every numeric candidate, with its digit groups."""
+    for first, last in combinations_with_replacement(re.finditer("[0-9]+", text), 2):
+        start, end = first.start(), last.end()
+        groups = re.findall("[0-9]+", text[start:end])
+        digits = sum(map(len, groups))
+        if re.fullmatch("[0-9]+([ ()./-]{1,3}[0-9]+)*", text[start:end]):
+            if len(groups) == 4 and digits <= 12 and text.count(".", start, end) == 3:
+                yield (start, IP, end), groups
+            if 13 <= digits <= 19:
+                yield (start, CARD, end), groups
+            if 7 <= digits <= 15:
+                yield (re.search("[(+]{0,2}$", text[:start]).start(), PHONE, end), groups
+
+
+NUMBER_PARTS = [*" .-+(xé", "7 ", "0 1 2 3 4", "18.", "4111"]
+
+
+@given(st.lists(st.sampled_from(NUMBER_PARTS), max_size=30).map("".join))
+@settings(database=None, deadline=None, max_examples=300)
+def test_all_runs_of_digit_groups_are_proposed_and_described(text):
+    passage, expected = Passage(["12", text]), dict(plain_numbers(text))
+    for spans in passage.propose():
+        for (start, kind, end), row in zip(spans.T, passage.features(spans), strict=True):
+            groups = expected.pop((start - passage.offsets[1], kind, end - passage.offsets[1]))
+            sizes = list(map(len, groups))
+            shape = [len(sizes), sum(sizes), sizes[0], sizes[-1], min(sizes), max(sizes)]
+            assert list(row[6:12]) == shape
+            assert kind != CARD or row[4] == (luhn_sum("".join(groups)) == 0)
+    assert not expected
+
+
+def test_long_local_parts_and_spelled_out_digits_are_found_whole(model):
+    texts = [f"write to {'ann.' * 30}lee [at] example [dot] org", "my phone: 2 1 2 5 5 5 0 1 4 2"]
+    found = [[span for span, *_ in findings] for findings in detect(pa.array(texts), model)]
+    assert found == [[(9, EMAIL, len(texts[0]))], [(10, PHONE, len(texts[1]))]]
+
+
+def test_of_equally_likely_spans_the_earlier_start_kind_and_end_win(model):
+    indifferent = replace(model, slope=0.0, intercept=9.0, thresholds=np.full(len(KINDS), 0.5))
+    found = detect(pa.array(["1234 567 89 123", "1234 567 89 12345 6"]), indifferent)
+    assert [[span for span, *_ in own] for own in found] == [[(0, PHONE, 8)], [(0, CARD, 17)]]
