@@ -2,6 +2,7 @@
 
 A feature is the presence of a hashed character n-gram in a document, scaled by the log of the
 ratio of its rates in toxic and in other documents. A logistic regression weighs those features.
+N-grams come from lower-cased words with their digits and symbols, which often mask a rude word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,16 @@ from graphtables.llm.common.fitting import (
     sigmoid,
     with_labels,
 )
-from graphtables.llm.common.words import Words, character_grams, letters_only, split_words
+from graphtables.llm.common.words import Words, character_grams, split_words
 from graphtables.plans.scratch import Scratch
 
 BUCKETS = 2**22
 
 _GRAM_SIZES = range(3, 8)
 
+# Around a word these belong to the sentence, unless they are all that it has.
+_STOPS = ".,;:!?\"'()"
+
 # Beside the n-gram counts, this bucket counts the documents themselves.
 _DOCUMENTS = BUCKETS
 
@@ -146,7 +151,9 @@ def _count_documents(slices: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
 def _word_grams(texts: pa.Array) -> tuple[Words, pa.ListArray]:
     """Each text's distinct words, and each word's n-grams."""
     words = split_words(texts)
-    cleaned = letters_only(words.distinct).dictionary_encode()
+    lowered = pc.utf8_lower(words.distinct)
+    trimmed = pc.ascii_trim(lowered, _STOPS)
+    cleaned = pc.if_else(pc.equal(trimmed, ""), lowered, trimmed).dictionary_encode()
     codes = cleaned.indices.to_numpy()[words.codes]
     offsets, codes, _ = segment_counts(owners_of(words.offsets), codes, len(texts))
     grams = character_grams(cleaned.dictionary, _GRAM_SIZES, BUCKETS)

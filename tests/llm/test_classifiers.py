@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,33 @@ def test_a_rude_word_counts_beside_thousands_of_surer_n_grams(spark):
     assert len(model.buckets) > 10_000
 
 
+def test_masked_words_score_as_in_a_plain_naive_bayes_regression(spark):
+    def grams(text):
+        words = [f" {word} " for word in text.split()]
+        return {w[at : at + n] for w in words for n in range(3, 8) for at in range(len(w) + 1 - n)}
+
+    toxic = np.arange(120) % 4 == 0
+    texts = [" ".join(prose(i, 6, 20) + ["@$$ 5#!7"] * int(rude)) for i, rude in enumerate(toxic)]
+    present = list(map(grams, texts))
+    seen = Counter((gram, rude) for own, rude in zip(present, toxic, strict=True) for gram in own)
+    columns = [np.ones(len(texts))]
+    for gram in set().union(*present):
+        rude, calm = seen[gram, True] + 1, seen[gram, False] + 3
+        if abs(ratio := math.log(3 * rude / calm)) > 2 * math.sqrt(1 / rude + 1 / calm):
+            columns.append([ratio * (gram in own) for own in present])
+    rows, weights = np.array(columns).T, np.zeros(len(columns))
+    penalty = np.diag(np.arange(len(columns)) > 0)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-rows @ weights))
+        curvature = rows.T * chances * (1 - chances) @ rows + penalty
+        weights -= np.linalg.solve(curvature, rows.T @ (chances - toxic) + penalty @ weights)
+
+    docs, labels = documents(spark, enumerate(texts)), enumerate(map(int, toxic))
+    scores = fit_toxicity(docs, table(spark, labels, LABELS)).score(pa.array(texts))
+    assert list(scores > 0.5) == list(toxic)
+    assert scores == pytest.approx(chances, abs=0.02)
+
+
 def test_presence_rows_multiply_as_the_dense_matrix_does():
     rng = np.random.default_rng(2)
     present = rng.random((7, 300_000)) < np.array([0, 0.4, 0.3, 1, 0, 0.6, 0])[:, None]
@@ -101,6 +129,13 @@ def test_held_out_junk_is_not_kept(spark, large_corpus_dir):
     junk, sound = ([keep[i] for i, label in labels if label == c and i in keep] for c in (0, 1))
     assert np.mean(sound) >= 0.99 and np.mean(junk) <= 0.05
 
+    # One score must place toxic prose between junk and clean prose, which it does least well.
+    expected, errors = by_id(result, "expected_grade", key="doc_id"), {0: [], 1: [], 2: []}
+    for doc_id, quality, toxic in stored(large_corpus_dir, "labels", "doc_id", "quality", "toxic"):
+        if doc_id in expected:
+            errors[quality * (2 - toxic)].append(abs(expected[doc_id] - quality * (2 - toxic)))
+    assert np.less([np.mean(each) for each in errors.values()], [0.1, 0.6, 0.1]).all()
+
 
 def test_the_cumulative_link_fit_recovers_weights_and_thresholds():
     rng, count = np.random.default_rng(1), 20_000
