@@ -1,8 +1,9 @@
 """A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2014)."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -17,6 +18,17 @@ class KMeansTree:
     centres: np.ndarray
     children: list[list[int]]
 
+    def grafted(self, subtrees: Mapping[int, Self]) -> Self:
+        """The tree with a subtree in place of each of these leaves. Their nodes come last."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            root, *others = ([child + shift for child in own] for own in subtree.children)
+            children[leaf] = root
+            children += others
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.vstack(centres), children)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest child."""
         leaves = np.zeros(len(vectors), np.int32)
@@ -33,16 +45,22 @@ class KMeansTree:
         """All leaves, the most promising first.
 
         Each descent follows the nearest children and queues the branches that it passes by. The
-        next one starts at the queued branch whose centre is nearest.
+        next one starts at the queued branch whose borders are nearest, by the sum of the squared
+        distances to those on the way. Unlike a centre, a border means the same at every depth.
         """
         queue = [(0.0, 0)]
         while queue:
-            _, node = heapq.heappop(queue)
+            so_far, node = heapq.heappop(queue)
             while children := self.children[node]:
-                distances = np.square(self.centres[children] - query).sum(axis=1)
-                (_, node), *others = sorted(zip(distances.tolist(), children, strict=True))
-                for branch in others:
-                    heapq.heappush(queue, branch)
+                centres = self.centres[children]
+                distances = np.square(centres - query).sum(axis=1)
+                nearest = distances.argmin()
+                apart = np.linalg.norm(centres - centres[nearest], axis=1)
+                borders = (distances - distances[nearest]) / np.where(apart > 0, 2 * apart, 1)
+                node = children[nearest]
+                for branch in zip((so_far + borders**2).tolist(), children, strict=True):
+                    if branch[1] != node:
+                        heapq.heappush(queue, branch)
             yield node
 
 
@@ -58,7 +76,9 @@ def fit_tree(sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
         children.append([])
         if parent is not None:
             children[parent].append(node)
-        if len(points) > leaf_size and len(parts := _clusters(points, branching, random)) > 1:
+        # A node that is only a little too large gets few children, so leaves stay half full.
+        count = min(branching, 2 * len(points) // leaf_size)
+        if len(points) > leaf_size and len(parts := _clusters(points, count, random)) > 1:
             pending += [(node, part) for part in parts]
     return KMeansTree(np.array(centres), children)
 

@@ -1,8 +1,11 @@
 """Approximate nearest neighbours over a k-means tree, to a recall that is measured beforehand.
 
-The tree is fitted on a bounded sample, and every vector is filed under one of its leaves. A bounded
+The tree's top is fitted on a bounded sample, and every vector is filed under one of its leaves.
+Executors split the leaves that have become large, so the tree grows with the table. A bounded
 number of queries is then answered by brute force, to learn how many leaves a query must visit for
 the wanted recall. Each query travels only to the cells that hold the leaves on its list.
+
+Vectors of different lengths have no distance, so each length has a tree of its own.
 """
 
 import math
@@ -13,19 +16,31 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from graphtables.llm.common.arrays import from_lists, owners_of
 from graphtables.llm.common.batches import map_batches
 from graphtables.llm.kmeans_tree import KMeansTree, fit_tree, squared_distances
-from graphtables.plans.scratch import Scratch
-from graphtables.plans.skew import top_k, union_all
+from graphtables.plans.partitioning import shuffle_partitions
+from graphtables.plans.scratch import Scratch, Stored
+from graphtables.plans.skew import skew_join, top_k, union_all
 
 # A task holds one cell of about this many vectors, and compares a block of queries at a time.
 CELL_ROWS = 4096
 _QUERY_BLOCK = 256
 
+# The trees travel with the tasks, so their centres grow to at most this many numbers (128 MB).
+TREE_VALUES = 2**24
+
+# A leaf is split once it has so many times the wanted size, by a sample of at most so many rows.
+_SWELLING, _SPLIT_ROWS = 2, 1000
+
+# A leaf is numbered by its node, plus its vectors' length shifted by this many bits.
+_NODE_BITS = 32
+
 # Calibration widens the visits by this factor at a time.
 _WIDENING = 1.1
 
@@ -33,13 +48,36 @@ _WIDENING = 1.1
 _ROUNDING = 1e-11
 
 _NEAREST_FIRST = ("score", "vec_id")
+_SUBTREE = pa.schema(
+    {
+        "leaf": pa.int64(),
+        "centres": pa.list_(pa.float64()),
+        "children": pa.list_(pa.list_(pa.int32())),
+    }
+)
+
+
+class Forest(dict):
+    """Maps a length to its tree. One that the sample has missed starts as a single leaf."""
+
+    def __missing__(self, length: int) -> KMeansTree:
+        return KMeansTree(np.zeros((1, length)), [[]])
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each of some vectors of one length."""
+        length = vectors.shape[1]
+        return self[length].leaves_of(vectors).astype(np.int64) + (length << _NODE_BITS)
+
+    def best_bins(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves of the query's length, the most promising first."""
+        return (node + (len(query) << _NODE_BITS) for node in self[len(query)].best_bins(query))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `tree`, the stored `rows` (`vec_id, embedding, leaf`), and how many each leaf has."""
+    """The `forest`, the stored `rows` (`vec_id, embedding, leaf`), and how many each leaf has."""
 
-    tree: KMeansTree
+    forest: Forest
     rows: DataFrame
     leaf_sizes: dict[int, int]
 
@@ -55,27 +93,26 @@ class Calibration:
 def build_index(
     vectors: DataFrame, sample_rows: int = 32_768, branching: int = 16, leaf_size: int = 64
 ) -> VectorIndex:
-    """Index every usable vector, under a tree that is fitted on at most `sample_rows` of them.
+    """Index every usable vector, under trees whose tops are fitted on at most `sample_rows`.
 
-    A row takes no part if it has no `vec_id`, or if its `embedding` is null or zero, has a null or
-    non-finite component, or is not of the most common length. A repeated id counts once, with its
-    least vector.
+    A row takes no part if it has no `vec_id`, or if its `embedding` is null or zero, or has a null
+    or non-finite component. A repeated id counts once, with its least vector.
     """
     with Scratch(vectors.sparkSession) as scratch:
-        usable = scratch.store(_usable(vectors)).rows
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        length = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 1
-        usable = usable.where(F.size("embedding") == length)
-        drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"]
-        sample = _matrix(drawn) if len(drawn) else np.zeros((1, length))
-        tree = fit_tree(sample, branching, leaf_size)
-
-        def file(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-            for rows in batches:
-                yield *rows.columns, tree.leaves_of(_matrix(rows["embedding"]))
-
-        filed = scratch.result(map_batches(usable, file, f"{usable.schema.toDDL()}, leaf int"))
-    return VectorIndex(tree, filed, dict(filed.groupBy("leaf").count().collect()))
+        rows = scratch.store(_usable(vectors), values=F.sum(F.size("embedding")))
+        # Leaves are half full and have ancestors, so a full one's rows need under four centres.
+        wanted = max(leaf_size, 4 * (rows.metrics["values"] or 0) // TREE_VALUES)
+        drawn = rows.rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+        samples = {length: _matrix(some["embedding"]) for length, some in _by_length(drawn).items()}
+        forest = Forest({n: fit_tree(samples[n], branching, leaf_size) for n in samples})
+        while True:
+            rows = scratch.store(_filed(rows.rows.drop("leaf"), forest), replaces=rows)
+            sizes = dict(rows.rows.groupBy("leaf").count().collect())
+            is_swollen = max(sizes.values(), default=0) > _SWELLING * wanted
+            grown = is_swollen and _grown(scratch, forest, rows, branching, wanted)
+            if not grown:
+                return VectorIndex(forest, scratch.keep(rows), sizes)
+            forest = grown
 
 
 def calibrate(
@@ -84,15 +121,16 @@ def calibrate(
     """Widen the visits until at most `trials` of the queries find the share `recall` of their
     true `k` nearest among all rows, with two standard errors to spare.
     """
-    drawn = _as_queries(index, queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(trials)
-    drawn = drawn.toArrow()
+    drawn = _usable(queries).orderBy(F.xxhash64("vec_id", F.lit(1))).limit(trials).toArrow()
     truth = _true_leaves(index, drawn, k) if drawn.num_rows else {}
     if not truth:
         return Calibration(1, 1.0)
     needs = []
-    for query_id, query in zip(drawn["vec_id"].to_pylist(), _matrix(drawn["embedding"])):
-        turn = {leaf: at for at, leaf in enumerate(index.tree.best_bins(query), start=1)}
-        needs.append(np.array([turn[leaf] for leaf in truth.get(query_id, ())]))
+    for trial in drawn.to_pylist():
+        leaves = truth.get(trial["vec_id"], [])
+        bins = enumerate(index.forest.best_bins(np.array(trial["embedding"])), start=1)
+        turn = dict(islice(((leaf, at) for at, leaf in bins if leaf in leaves), len(set(leaves))))
+        needs.append(np.array([turn[leaf] for leaf in leaves]))
     visits = 1
     while True:
         found = np.array([np.mean(need <= visits) for need in needs if len(need)])
@@ -118,7 +156,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataF
 
     salted = index.rows.withColumn("salt", F.hash("vec_id"))
     stored = map_batches(salted, place, f"{index.rows.schema.toDDL()}, cell int")
-    routed = _route(index, _as_queries(index, queries), cells, k, visits)
+    # Routing is slow for the size of its rows, so Spark must not merge its partitions.
+    spread = _usable(queries).repartition(shuffle_partitions(queries.sparkSession))
+    routed = _route(index, spread, cells, k, visits)
     # A cell's vectors come first, then its queries, which may be too many to hold at once.
     met = union_all([stored, routed]).repartition("cell")
     met = met.sortWithinPartitions("cell", F.col("leaf").asc_nulls_last())
@@ -135,8 +175,44 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return sound.dropna().groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _as_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    return _usable(queries).where(F.size("embedding") == index.tree.centres.shape[1])
+def _by_length(rows: pa.RecordBatch | pa.Table) -> dict[int, pa.RecordBatch | pa.Table]:
+    lengths = pc.list_value_length(rows["embedding"])
+    return {length.as_py(): rows.filter(pc.equal(lengths, length)) for length in lengths.unique()}
+
+
+def _filed(vectors: DataFrame, forest: Forest) -> DataFrame:
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for rows in (some for batch in batches for some in _by_length(batch).values()):
+            yield *rows.columns, forest.leaves_of(_matrix(rows["embedding"]))
+
+    return map_batches(vectors, file, f"{vectors.schema.toDDL()}, leaf long")
+
+
+def _grown(
+    scratch: Scratch, forest: Forest, filed: Stored, branching: int, wanted: int
+) -> Forest | None:
+    """The forest with its swollen leaves split, unless none can be or it would get too large."""
+
+    def split(drawn: pa.Table) -> pa.Table:
+        per_leaf = max(branching, wanted * drawn.num_rows // drawn["count"][0].as_py())
+        tree = fit_tree(_matrix(drawn["embedding"]), branching, per_leaf)
+        columns = [drawn["leaf"][:1], [tree.centres.ravel()], [tree.children]]
+        return pa.table(columns, schema=_SUBTREE)
+
+    swollen = filed.rows.groupBy("leaf").count().where(F.col("count") > _SWELLING * wanted)
+    members = skew_join(filed.rows, swollen, "leaf")
+    drawn = top_k(members, [F.xxhash64("vec_id", "leaf")], _SPLIT_ROWS, per=["leaf"])
+    subtrees = drawn.groupBy("leaf").applyInArrow(split, from_arrow_schema(_SUBTREE))
+    subtrees = scratch.store(subtrees.where("size(children) > 1"), values=F.sum(F.size("centres")))
+    held = sum(tree.centres.size for tree in forest.values())
+    if not subtrees.count or held + subtrees.metrics["values"] > TREE_VALUES:
+        return None
+    grafts = defaultdict(dict)
+    for leaf, centres, children in zip(*subtrees.rows.toArrow().columns, strict=True):
+        length, node = divmod(leaf.as_py(), 2**_NODE_BITS)
+        centres = centres.values.to_numpy().reshape(-1, length)
+        grafts[length][node] = KMeansTree(centres, children.as_py())
+    return Forest(forest | {length: forest[length].grafted(grafts[length]) for length in grafts})
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -151,25 +227,27 @@ def _true_leaves(index: VectorIndex, trials: pa.Table, k: int) -> dict[int, list
     """For each trial query, the leaves of its true nearest neighbours."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for rows in (block for batch in batches for block in _blocks(batch, CELL_ROWS)):
+        asked = _by_length(trials)
+        alike = (some for batch in batches for some in _by_length(batch).values())
+        for rows in (block for some in alike for block in _blocks(some, CELL_ROWS)):
             vectors = _matrix(rows["embedding"])
-            for asking in _blocks(trials, _QUERY_BLOCK):
+            for asking in _blocks(asked.get(vectors.shape[1], trials[:0]), _QUERY_BLOCK):
                 rough = squared_distances(_matrix(asking["embedding"]), vectors)
                 query_ids, picks, scores = _nearest(asking, rows["vec_id"], vectors, rough, k)
                 yield query_ids, rows["vec_id"].take(picks), scores, rows["leaf"].take(picks)
 
-    found = map_batches(index.rows, scan, "query_id long, vec_id long, score double, leaf int")
+    found = map_batches(index.rows, scan, "query_id long, vec_id long, score double, leaf long")
     best = top_k(found, _NEAREST_FIRST, k, per=["query_id"])
     return dict(best.groupBy("query_id").agg(F.collect_list("leaf")).collect())
 
 
 def _cells(leaf_sizes: dict[int, int]) -> dict[int, range]:
     """Each leaf's cells. Small neighbouring leaves share one; a large leaf has several."""
-    cells, following, space = {}, 0, 0
+    cells, following, space, length = {}, 0, 0, None
     for leaf, size in sorted(leaf_sizes.items()):
         count = math.ceil(size / CELL_ROWS)
-        if size > space:
-            following, space = following + count, CELL_ROWS
+        if size > space or leaf >> _NODE_BITS != length:
+            following, space, length = following + count, CELL_ROWS, leaf >> _NODE_BITS
         cells[leaf], space = range(following - count, following), space - size
     return cells
 
@@ -178,10 +256,10 @@ def _route(
     index: VectorIndex, queries: DataFrame, cells: dict[int, range], k: int, visits: int
 ) -> DataFrame:
     """A copy of each query for every `cell` on its way, with the `leaves` to search there."""
-    tree, sizes = index.tree, index.leaf_sizes
+    forest, sizes = index.forest, index.leaf_sizes
 
     def itinerary(query: np.ndarray) -> dict[int, list[int]]:
-        bins = tree.best_bins(query)
+        bins = forest.best_bins(query)
         leaves = list(islice(bins, visits))
         # One row more than k, as the query's own may be among them.
         while sum(sizes.get(leaf, 0) for leaf in leaves) <= k and (more := list(islice(bins, 1))):
@@ -194,11 +272,11 @@ def _route(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows in batches:
-            for at, query in enumerate(_matrix(rows["embedding"])):
-                stops = itinerary(query)
+            for at, query in enumerate(rows["embedding"]):
+                stops = itinerary(query.values.to_numpy().astype(np.float64))
                 yield *rows.take(np.full(len(stops), at)).columns, list(stops), list(stops.values())
 
-    return map_batches(queries, route, f"{queries.schema.toDDL()}, cell int, leaves array<int>")
+    return map_batches(queries, route, f"{queries.schema.toDDL()}, cell int, leaves array<long>")
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Sequence]:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -83,3 +84,25 @@ def test_a_lone_vector_has_no_neighbours(spark):
     vectors = documents(spark, [(0, [1.0, 2.0])], VECTORS)
     index = build_index(vectors)
     assert search(index, vectors, 10, calibrate(index, vectors, 10).visits).collect() == []
+
+
+def test_each_length_is_searched_on_its_own_even_if_the_sample_missed_it(spark):
+    rng, sizes = np.random.default_rng(3), {2: 300, 3: 40, 7: 3, 9: 1}
+    groups = [list(enumerate(rng.normal(size=(sizes[n], n)).tolist(), 1000 * n)) for n in sizes]
+    vectors = documents(spark, [row for group in groups for row in group], VECTORS)
+    index = build_index(vectors, sample_rows=4, branching=4, leaf_size=8)
+    assert calibrate(index, vectors, k=10).recall >= 0.95
+    expected = [row for group in groups for row in brute_force(group, dict(group))]
+    assert_same_rows(search(index, vectors, k=10, visits=1000), expected)
+
+
+def test_the_tree_grows_so_that_a_query_scans_about_as_many_rows_of_a_larger_table(spark):
+    rng, scanned = np.random.default_rng(4), []
+    for size in (5000, 80_000):
+        points = rng.normal(size=(size, 3)) + 20 * rng.integers(3, size=(size, 3))
+        vectors = documents(spark, enumerate(points.tolist()), VECTORS)
+        index = build_index(vectors, sample_rows=500)
+        visits = calibrate(index, vectors.where("vec_id < 100"), k=10).visits
+        bins = [list(islice(index.forest.best_bins(point), visits)) for point in points[:100]]
+        scanned.append(sum(index.leaf_sizes.get(leaf, 0) for each in bins for leaf in each) / 100)
+    assert scanned[1] < 3 * scanned[0]
