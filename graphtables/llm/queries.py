@@ -195,15 +195,18 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many SentencePiece tokens each document has."""
+    """How many SentencePiece tokens each document has, by the model and by its scores alone."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    return count_tokens(read_table(spark, folder, "documents"), model)
+    return count_tokens(read_table(spark, folder, "documents"), model, with_unigram=True)
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    """Each document's SentencePiece ids, and whether decoding them gives its text back.
+
+    `unigram_ids` are the pieces with the highest total score, whatever merging would give.
+    """
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    return encode_pieces(read_table(spark, folder, "documents"), model)
+    return encode_pieces(read_table(spark, folder, "documents"), model, with_unigram=True)
 
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Counting tokens without producing them, by dynamic programming shared through a trie."""
 
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -8,7 +9,14 @@ from pyspark.sql import DataFrame
 
 from graphtables.llm.common.arrays import segment_sums
 from graphtables.llm.common.batches import annotate_with
-from graphtables.llm.tokens.lattice import COUNT, EMPTY_PREFIX, SLICE_BYTES, Lattice, PieceModel
+from graphtables.llm.tokens.lattice import (
+    COUNT,
+    EMPTY_PREFIX,
+    LONGEST_SHARED,
+    SLICE_BYTES,
+    Lattice,
+    PieceModel,
+)
 
 # A trie with more nodes than this is started afresh. Pre-tokens come sorted, so little is lost.
 MAX_NODES = 100_000
@@ -20,7 +28,7 @@ class CountingTrie:
     """Pre-tokens by prefix. A node is scored when it is made, and keeps its token count."""
 
     def __init__(self, lattice: Lattice) -> None:
-        self._extend = lattice.extend
+        self._extend, self._sweep = lattice.extend, lattice.sweep
         self._children: dict[int, int] = {}
         self._forward = [EMPTY_PREFIX]
 
@@ -29,6 +37,8 @@ class CountingTrie:
 
     def insert(self, pre_token: str) -> int:
         """The count at the pre-token's terminal node; only its new prefixes are scored."""
+        if len(pre_token) > LONGEST_SHARED:
+            return deque(self._sweep(pre_token), maxlen=1).pop()[COUNT]
         children, forward = self._children, self._forward
         node, path = 0, [EMPTY_PREFIX]
         for character in pre_token:
@@ -41,20 +51,29 @@ class CountingTrie:
 
 
 def count_tokens(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    model: PieceModel,
+    keep: Sequence[str] = ("doc_id",),
+    with_unigram: bool = False,
 ) -> DataFrame:
     """The columns `keep` and the `n_tokens` of the whole text, for every row, repeated or not.
 
     The count is the length of what `pieces.encode_pieces` would give; a null or empty text has 0.
-    Each task counts the distinct pre-tokens of its own texts, so nothing is shuffled.
+    `with_unigram` adds `n_unigram_tokens`, for the segmentation with the highest total score. Each
+    task counts the distinct pre-tokens of its own texts, so nothing is shuffled.
     """
 
-    def describe(lattice: Lattice, texts: pa.Array) -> Sequence:
-        words = lattice.marked_words(texts).sorted()
-        counts = np.fromiter(_terminal_counts(lattice, words.strings()), np.int64)
-        return [segment_sums(counts[words.codes], words.offsets)]
+    def prepare() -> list[Lattice]:
+        return list(map(Lattice, model.readings(with_unigram)))
 
-    return annotate_with(docs, lambda: Lattice(model), describe, "n_tokens long", keep, SLICE_BYTES)
+    def describe(lattices: list[Lattice], texts: pa.Array) -> Iterator[np.ndarray]:
+        words = lattices[0].marked_words(texts).sorted()
+        for lattice in lattices:
+            counts = np.fromiter(_terminal_counts(lattice, words.strings()), np.int64)
+            yield segment_sums(counts[words.codes], words.offsets)
+
+    fields = "n_tokens long" + ", n_unigram_tokens long" * with_unigram
+    return annotate_with(docs, prepare, describe, fields, keep, SLICE_BYTES)
 
 
 def _terminal_counts(lattice: Lattice, pre_tokens: Iterable[str]) -> Iterator[int]:

@@ -7,11 +7,13 @@ A unigram model takes the pieces with the highest total score. In a BPE model th
 merges instead, and the best total is often not what merging gives. There the lattice admits a
 piece only after one that merging would leave standing beside it. Exactly one path survives that
 rule, the model's own encoding, so both kinds of model give the ids that they were trained with.
+Of two segmentations with the same total, the one with the longer last piece wins.
 """
 
 import sys
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Self
 
@@ -31,6 +33,9 @@ _UNKNOWN_PENALTY = 10.0
 SLICE_BYTES = 10 * 2**20
 _MEMO_ENTRIES = 250_000
 
+# A longer word than this shares no prefix, and keeps only the forward scores that it still needs.
+LONGEST_SHARED = 256
+
 # A prefix: its best score, the token count and last piece of that segmentation, and its longest
 # suffix that could still grow into a piece.
 Forward = tuple[float, int, str, str]
@@ -50,6 +55,10 @@ class PieceModel:
         """Read a unigram or BPE model file that has no user-defined pieces."""
         return cls(Path(path).read_bytes(), as_unigram)
 
+    def readings(self, with_unigram: bool) -> list[Self]:
+        """The model, and if wanted also the one in which the forward scores alone decide."""
+        return [self, replace(self, as_unigram=True)] if with_unigram else [self]
+
 
 class Lattice:
     """A model's vocabulary, prepared for one task."""
@@ -63,6 +72,7 @@ class Lattice:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._starts = {piece[:stop] for piece in self._ids for stop in range(len(piece))}
+        self._longest = max(map(len, self._ids))
         self._joinable = _adjacent_bytes(self._ids)
         self._by_merges = not model.as_unigram and not _is_unigram(processor)
         self._endings: dict[str, tuple[str, list[tuple[str, int, float, int]]]] = {}
@@ -74,7 +84,7 @@ class Lattice:
         data, offsets = utf8(pa.array(marked, pa.large_binary()))
         return cut_words(data, offsets, ~self._joinable[_byte_pairs(data)])
 
-    def extend(self, path: list[Forward], character: str) -> Forward:
+    def extend(self, path: Sequence[Forward], character: str) -> Forward:
         """The forward entry of a prefix one `character` longer, given those of all shorter ones."""
         tail = path[-1][OPEN] + character
         still_open, endings = self._endings.get(tail) or self._find_endings(tail)
@@ -91,6 +101,13 @@ class Lattice:
                 best = (score, before[COUNT] + tokens, piece, still_open)
         return best
 
+    def sweep(self, word: str) -> Iterator[Forward]:
+        """The forward entry of each prefix of a word, in memory that ignores its length."""
+        window = deque([EMPTY_PREFIX], maxlen=self._longest)
+        for character in word:
+            window.append(self.extend(window, character))
+            yield window[-1]
+
     def ids_of(self, piece: str) -> tuple[int, ...]:
         """A piece's id. An unknown character gives its bytes, or else the unknown id."""
         if known := self._ids.get(piece):

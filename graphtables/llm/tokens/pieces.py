@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from graphtables.llm.common.arrays import to_lists
 from graphtables.llm.common.batches import annotate_with, column, map_batches
+from graphtables.llm.common.words import Words
 from graphtables.llm.tokens.lattice import (
     EMPTY_PREFIX,
+    LONGEST_SHARED,
     MARK,
     PIECE,
     SLICE_BYTES,
@@ -33,7 +35,14 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
-        words = self._lattice.marked_words(texts).sorted()
+        return self.encode_words(self.words(texts))
+
+    def words(self, texts: pa.Array) -> Words:
+        """The texts cut into words, which any reading of the same model can encode."""
+        return self._lattice.marked_words(texts).sorted()
+
+    def encode_words(self, words: Words) -> pa.ListArray:
+        """The piece ids of each text that was cut into `words`."""
         ids, offsets = array("i"), array("i", [0])
         for word_ids in segment_sorted(self._lattice, words.strings()):
             ids.extend(word_ids)
@@ -60,7 +69,7 @@ class PieceCodec:
         return piece.replace(MARK, " ").encode()
 
 
-def segment_sorted(lattice: Lattice, words: Iterable[str]) -> Iterator[list[int]]:
+def segment_sorted(lattice: Lattice, words: Iterable[str]) -> Iterator[Sequence[int]]:
     """The ids of each word.
 
     Sorted words are the leaves of their trie in depth-first order. `path` holds the forward scores
@@ -68,6 +77,9 @@ def segment_sorted(lattice: Lattice, words: Iterable[str]) -> Iterator[list[int]
     """
     path, previous = [EMPTY_PREFIX], ""
     for word in words:
+        if len(word) > LONGEST_SHARED:
+            yield _segment_long(lattice, word)
+            continue
         shared = 0
         for old, new in zip(previous, word):
             if old != new:
@@ -85,22 +97,33 @@ def segment_sorted(lattice: Lattice, words: Iterable[str]) -> Iterator[list[int]
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    model: PieceModel,
+    keep: Sequence[str] = ("doc_id",),
+    with_unigram: bool = False,
 ) -> DataFrame:
     """The columns `keep`, then `ids, n_tokens, lossless`, for every row, repeated or not.
 
     `lossless` tells whether decoding the ids gives back the text. It does unless the model
     normalises the text or lacks one of its characters, or the text holds the word mark itself. A
     null or empty text has no ids. Each task encodes its own distinct words; nothing is shuffled.
+
+    `with_unigram` adds `unigram_ids`, the segmentation with the highest total score. New columns
+    replace kept ones of their names.
     """
 
-    def describe(codec: PieceCodec, texts: pa.Array) -> Sequence:
-        ids = codec.encode(texts)
-        decoded = pa.array(codec.decode(ids), texts.type)
-        return ids, ids.value_lengths(), pc.equal(decoded, texts.fill_null(""))
+    def prepare() -> list[PieceCodec]:
+        return list(map(PieceCodec, model.readings(with_unigram)))
+
+    def describe(codecs: list[PieceCodec], texts: pa.Array) -> Sequence:
+        words = codecs[0].words(texts)
+        ids, *by_scores = (codec.encode_words(words) for codec in codecs)
+        decoded = pa.array(codecs[0].decode(ids), texts.type)
+        return ids, ids.value_lengths(), pc.equal(decoded, texts.fill_null("")), *by_scores
 
     fields = "ids array<int>, n_tokens long, lossless boolean"
-    return annotate_with(docs, lambda: PieceCodec(model), describe, fields, keep, SLICE_BYTES)
+    fields += ", unigram_ids array<int>" * with_unigram
+    return annotate_with(docs, prepare, describe, fields, keep, SLICE_BYTES)
 
 
 def decode_pieces(
@@ -123,3 +146,15 @@ def decode_pieces(
     narrow = encoded.select(*kept, F.col("ids").cast("array<int>"))
     plain_names = [f"kept_{number}" for number in range(len(kept))]
     return map_batches(narrow.toDF(*plain_names, "ids"), decode, schema)
+
+
+def _segment_long(lattice: Lattice, word: str) -> array:
+    """Only the length of each prefix's last piece is kept for the way back."""
+    lengths = array("H", (len(entry[PIECE]) for entry in lattice.sweep(word)))
+    ids, end = array("i"), len(word)
+    while end:
+        start = end - lengths[end - 1]
+        ids.extend(reversed(lattice.ids_of(word[start:end])))
+        end = start
+    ids.reverse()
+    return ids

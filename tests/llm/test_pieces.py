@@ -1,7 +1,10 @@
 """Piece encoding, decoding and counting against the SentencePiece library and brute force."""
 
 import random
+import re
 import struct
+import tracemalloc
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -93,9 +96,58 @@ def test_a_shared_prefix_is_scored_once(piece_model, monkeypatch):
 
 def test_the_stored_corpus_is_encoded_and_counted_as_in_the_library(spark, corpus_dir, library):
     rows = stored(corpus_dir, "documents", "doc_id", "text")
-    expected = [(doc_id, ids := library.encode(text), len(ids), True) for doc_id, text in rows]
+    scores = {library.id_to_piece(at): library.get_score(at) for at in range(len(library))}
+
+    @cache
+    def by_scores(word):
+        """The best total and its ids; the longest last piece comes first, and so wins a tie."""
+        if not word:
+            return 0, ()
+        known = [word[cut:] for cut in range(len(word)) if word[cut:] in scores]
+        ends = [(len(piece), scores[piece], [library[piece]]) for piece in known]
+        spelled = [library[f"<0x{byte:02X}>"] for byte in word[-1].encode()]
+        ends += [] if word[-1] in scores else [(1, min(scores.values()) - 10, spelled)]
+        heads = [(by_scores(word[:-size]), score, ids) for size, score, ids in ends]
+        totals = [(total + score, (*head, *ids)) for (total, head), score, ids in heads]
+        return max(totals, key=lambda option: option[0])
+
+    expected = []
+    for doc_id, text in rows:
+        words = re.findall(f"{MARK}+[^{MARK}]*", library.normalize(text))
+        unigram = [at for word in words for at in by_scores(word)[1]]
+        expected.append((doc_id, ids := library.encode(text), len(ids), True, unigram))
     assert_same_rows(queries.piece_encodings(spark, corpus_dir), expected)
-    assert_same_rows(queries.token_counts(spark, corpus_dir), [row[::2] for row in expected])
+    counts = [(doc_id, count, len(unigram)) for doc_id, _, count, _, unigram in expected]
+    assert_same_rows(queries.token_counts(spark, corpus_dir), counts)
+
+
+def test_of_all_segmentations_the_best_wins_and_then_the_one_with_longer_last_pieces():
+    def segmentations(word):
+        heads = [word[:cut] for cut in range(1, len(word) + 1) if word[:cut] in scores]
+        found = [[head, *rest] for head in heads for rest in segmentations(word[len(head) :])]
+        return found if word else [[]]
+
+    def merit(pieces):
+        return sum(map(scores.get, pieces)), [len(piece) for piece in reversed(pieces)]
+
+    scores = {MARK: -1, "a": -1, "b": -1, "aa": -2, "ab": -2, "ba": -2, "aab": -3, "bab": -2}
+    lattice, rng = Lattice(unigram_model(scores)), random.Random(2)
+    words = sorted({"".join(rng.choices("ab", k=rng.randint(1, 9))) for _ in range(300)})
+    best = [max(segmentations(word), key=merit) for word in words]
+    expected = [[lattice.processor[piece] for piece in pieces] for pieces in best]
+    assert list(segment_sorted(lattice, words)) == expected
+    assert list(map(CountingTrie(lattice).insert, words)) == list(map(len, best))
+
+
+def test_an_unbroken_text_takes_a_few_bytes_per_character(piece_model, library):
+    text, lattice = "".join(random.Random(3).choices("acgt", k=60_000)), Lattice(piece_model)
+    expected = library.encode(text)
+    assert CountingTrie(lattice).insert(MARK + text) == len(expected)
+    tracemalloc.start()
+    (ids,), _ = segment_sorted(lattice, [MARK + text]), CountingTrie(lattice).insert(MARK + text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(ids) == expected and peak < 16 * len(text)
 
 
 def test_odd_rows_make_the_round_trip(spark, piece_model):
