@@ -5,6 +5,7 @@ ratio of its rates in toxic and in other documents. A logistic regression weighs
 N-grams come from lower-cased words with their digits and symbols, which often mask a rude word.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -47,6 +48,8 @@ _DOCUMENTS = BUCKETS
 # A log-count ratio becomes a feature only if it lies this many standard errors from zero.
 _STANDARD_ERRORS = 2.0
 
+_FETCHES = 16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -67,13 +70,10 @@ class ToxicityModel:
         chosen = features >= 0
         return _distinct(words.expand(to_lists(offsets_of(chosen)[offsets], features[chosen])))
 
-    def scaled(self, present: pa.Array | pa.ChunkedArray) -> PresenceRows:
-        """The feature matrix: each present n-gram at the value of its ratio."""
-        return PresenceRows(*from_lists(present), self.ratios)
-
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return sigmoid(self.scaled(self.present(texts)).times(self.weights) + self.bias)
+        rows = PresenceRows(*from_lists(self.present(texts)), self.ratios)
+        return sigmoid(rows.times(self.weights) + self.bias)
 
 
 def fit_toxicity(
@@ -92,15 +92,7 @@ def fit_toxicity(
     labelled = with_labels(docs, one_label_each(labels, "toxic").where(F.col("label").isin(0, 1)))
     buckets, ratios = _log_count_ratios(labelled)
     model = ToxicityModel(buckets, ratios, np.zeros(len(ratios)))
-    examples = annotate(
-        labelled_sample(labelled, sample),
-        lambda texts: [model.present(texts)],
-        "features array<int>",
-        keep=["label", "draw"],
-    )
-    examples = examples.toArrow().sort_by("draw")
-    rows = model.scaled(examples["features"])
-    weights, bias = fit_logistic(rows, examples["label"].to_numpy(), l2)
+    weights, bias = fit_logistic(*_examples(labelled_sample(labelled, sample), model), l2)
     return replace(model, weights=weights, bias=bias)
 
 
@@ -114,6 +106,23 @@ def score_toxicity(
     return annotate(docs, lambda texts: [model.score(texts)], "score double", keep)
 
 
+def _examples(sample: DataFrame, model: ToxicityModel) -> tuple[PresenceRows, np.ndarray]:
+    """The sample's matrix and labels, fetched a partition at a time to hold them only once."""
+
+    def packed(texts: pa.Array) -> Sequence:
+        return [[row.values.to_numpy().tobytes() for row in model.present(texts)]]
+
+    offsets, columns, labels = [0], array("i"), []
+    with Scratch(sample.sparkSession) as scratch:
+        stored = scratch.store(annotate(sample, packed, "features binary", ["label", "draw"])).rows
+        in_order = stored.repartitionByRange(_FETCHES, "draw").sortWithinPartitions("draw")
+        for label, _, features in in_order.toLocalIterator():
+            columns.frombytes(features)
+            offsets.append(len(columns))
+            labels.append(label)
+    return PresenceRows(np.array(offsets), np.asarray(columns), model.ratios), np.array(labels)
+
+
 def _log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     schema = "bucket int, other long, toxic long"
     texts = labelled.select("text", "label").distinct()
