@@ -27,6 +27,7 @@ HUBS = 16
 
 _ENDS = ("src", "dst")
 _ANSWER = (*_ENDS, "best_cost")
+_SEARCH = ("origin", "behind", "ahead")
 
 
 @dataclass(frozen=True)
@@ -101,13 +102,13 @@ def search_pairs(
     costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
     through = _through_landmarks(pairs, costs).toDF(*_ANSWER)
     given = pairs.select("src", "dst", bound).toDF(*_ANSWER)
+    layout = EdgeLayout(scratch, scratch.store(_avoiding(edges.rows, seeds)), graph.ids())
     bounds = scratch.result(_cheapest([given, through]))
 
     marks = scratch.store(_costs_by_hub(costs, hubs))
     ordinary = _avoiding(bounds.dropna(subset=_ENDS), seeds)
     ordinary = ordinary.withColumn("best_cost", F.col("best_cost") + slack)
     doubtful = scratch.result(_guided(ordinary, marks.rows))
-    layout = EdgeLayout(scratch, scratch.store(_avoiding(edges.rows, seeds)), graph.ids())
     found = _search_around_hubs(scratch, layout, marks, doubtful)
     cheaper = found.toDF(*_ANSWER).join(doubtful, list(_ENDS), "left_semi")
     named = skew_join(costs, seeds.toDF("landmark", "origin"), "landmark").drop("landmark")
@@ -160,7 +161,7 @@ def _guided(bounds: DataFrame, marks: DataFrame) -> DataFrame:
     """The pairs that might beat their `best_cost`, each with the two hubs that bound it best.
 
     A route costs at least what it gains in distance from the hub `behind` it, and what it loses in
-    distance to the hub `ahead`. The two limits restate that for any vertex on the way.
+    distance to the hub `ahead`. `from_dst` and `to_dst` are the target's distances.
     """
     for end in _ENDS:
         bounds = skew_join(bounds, marks.toDF(end, f"from_{end}", f"to_{end}"), end, "left")
@@ -172,21 +173,37 @@ def _guided(bounds: DataFrame, marks: DataFrame) -> DataFrame:
     losses = F.zip_with("to_src", "to_dst", excess)
     at_least = F.greatest(F.lit(0), F.array_max(gains), F.array_max(losses))
     guides = {
-        name: (F.array_position(each, F.array_max(each)) - 1).cast("int")
+        name: F.zeroifnull(F.array_position(each, F.array_max(each)) - 1).cast("int")
         for name, each in (("behind", gains), ("ahead", losses))
     }
+    distances = {"from_dst": F.get("from_dst", "behind"), "to_dst": F.get("to_dst", "ahead")}
+    doubtful = bounds.where(at_least < F.coalesce("best_cost", F.lit(math.inf))).withColumns(guides)
+    return doubtful.withColumns(distances).select(*_ANSWER, *guides, *distances)
+
+
+def _searches(pairs: DataFrame) -> DataFrame:
+    """One search for the pairs that have the same origin and guides, with their widest limits.
+
+    A limit restates a pair's bound for any vertex on the way. What the hub behind reaches cannot
+    lead to a target that it does not reach.
+    """
+    best = F.col("best_cost")
     limits = {
-        "behind_limit": F.col("best_cost") - F.get("from_dst", "behind"),
-        "ahead_limit": F.col("best_cost") + F.get("to_dst", "ahead"),
+        "best_cost": best,
+        "behind_limit": F.when(F.isnull("from_dst"), -math.inf).otherwise(best - F.col("from_dst")),
+        "ahead_limit": best + F.col("to_dst"),
     }
-    doubtful = bounds.where(at_least < F.coalesce("best_cost", F.lit(math.inf)))
-    return doubtful.withColumns(guides).withColumns(limits).select(*_ANSWER, *guides, *limits)
+    widest = [
+        F.when(F.count(limit) == F.count("*"), F.max(limit)).alias(name)
+        for name, limit in limits.items()
+    ]
+    return pairs.withColumnRenamed("src", "origin").groupBy(*_SEARCH).agg(*widest)
 
 
 def _search_around_hubs(
     scratch: Scratch, layout: EdgeLayout, marks: Stored, pairs: DataFrame
 ) -> DataFrame:
-    """`origin, id, cost` where routes might be cheaper. Pairs alike in origin and guides share."""
+    """`origin, id, cost` where routes might be cheaper. Routes found so far tighten the limits."""
     cost = F.col("cost")
     measures = {
         "best_cost": cost,
@@ -194,8 +211,7 @@ def _search_around_hubs(
         "ahead_limit": cost + F.coalesce(F.get("to_hubs", "ahead"), F.lit(math.inf)),
     }
     hopeless = any_of(value >= F.col(limit) for limit, value in measures.items()).eqNullSafe(True)
-    widest = [F.when(F.count(name) == F.count("*"), F.max(name)).alias(name) for name in measures]
-    searches = pairs.groupBy(F.col("src").alias("origin"), "behind", "ahead").agg(*widest)
+    searches = _searches(pairs)
     relaxation = Relaxation(layout, {"cost": cost + F.col("weight")}, keys=searches.columns)
     partitioning = Partitioning(scratch.spark, marks.count)
     pinned = partitioning.pin(scratch, marks.rows, ["id"])
@@ -204,6 +220,14 @@ def _search_around_hubs(
         marked = partitioning.align(state, ["id"]).join(pinned, "id", "left")
         return relaxation.step(marked.where(~hopeless).select(*state.columns))
 
+    def tightened(state: DataFrame) -> DataFrame:
+        # The new bound lies above the route that sets it, which thus stays in the state.
+        arrived = state.select(*_SEARCH, "id", cost + 1).toDF("src", *_SEARCH[1:], "dst", "above")
+        bounded = pairs.join(arrived, arrived.columns[:-1], "left")
+        limits = _searches(bounded.withColumn("best_cost", F.least("best_cost", "above")))
+        return skew_join(state.drop(*measures), limits, _SEARCH)
+
     zero = F.lit(0).cast(pairs.schema["best_cost"].dataType)
     seeds = searches.withColumns({"id": F.col("origin"), "cost": zero, ACTIVE: F.lit(True)})
-    return until_each_stable(scratch, seeds, step, ["origin"]).select("origin", "id", "cost")
+    found = until_each_stable(scratch, seeds, step, _SEARCH, tightened)
+    return found.select("origin", "id", "cost")

@@ -52,12 +52,12 @@ def until_stable(
     scratch: Scratch,
     state: DataFrame,
     step: Step,
-    or_until: Callable[[Stored], bool] = lambda _: False,
+    or_until: Callable[[Stored], bool | None] = lambda _: False,
     **metrics: Column,
 ) -> Stored:
     """The state once no row is `ACTIVE`, which its metric `active` counts; there is no step limit.
 
-    A caller that can finish by other means may take over at the checkpoint that meets `or_until`.
+    `or_until` sees each checkpoint but the last. By returning true, the caller takes over there.
     """
     saved = None
     while saved is None or (saved.metrics["active"] and not or_until(saved)):
@@ -68,12 +68,17 @@ def until_stable(
 
 
 def until_each_stable(
-    scratch: Scratch, state: DataFrame, step: Step, keys: Sequence[str]
+    scratch: Scratch,
+    state: DataFrame,
+    step: Step,
+    keys: Sequence[str],
+    between: Step = lambda state: state,
 ) -> DataFrame:
     """As `until_stable`, for many independent computations that `keys` tell apart.
 
     One without an `ACTIVE` row is set aside at the next checkpoint, so the few that take long do
-    not carry all the others along. The result is kept beyond the life of `scratch`.
+    not carry all the others along. Those few pass through `between`, which may read them more than
+    once. The result is kept beyond the life of `scratch`.
     """
     finished, saved = [], None
     while True:
@@ -82,7 +87,7 @@ def until_each_stable(
             return union_all([*finished, scratch.keep(saved)])
         running = saved.rows.where(ACTIVE).select(*keys).distinct()
         finished.append(scratch.result(skew_join(saved.rows, running, keys, "left_anti")))
-        state = skew_join(saved.rows, running, keys, "left_semi")
+        state = between(skew_join(saved.rows, running, keys, "left_semi"))
 
 
 def side_by_side[T, R](spark: SparkSession, run: Callable[[T], R], cases: Sequence[T]) -> list[R]:
