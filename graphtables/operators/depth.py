@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graphtables.graph import Graph, VertexId
 from graphtables.operators.degrees import busiest_vertex
 from graphtables.operators.numbering import Numbering
-from graphtables.operators.relaxation import Relaxation
+from graphtables.operators.relaxation import LEGS, Relaxation, one_leg
 from graphtables.operators.structure import merged_edges
 from graphtables.plans.layout import EdgeLayout, own, receiver
 from graphtables.plans.scratch import Scratch
@@ -25,9 +25,10 @@ def breadth_first_tree(graph: Graph, source: VertexId | None = None) -> DataFram
             root = busiest_vertex(numbering.graph.ids(), edges.rows, "dst", F.col("copies"))
         else:
             root = numbering.number_of(source)
-        layout = EdgeLayout(scratch, edges, numbering.graph.ids())
+        hops = edges.derive(lambda rows: rows.select("src", "dst", one_leg()))
+        layout = EdgeLayout(scratch, hops, numbering.graph.ids())
         start = layout.ids.where(F.col("id") == F.lit(root))
-        search = Relaxation(layout, {"depth": F.col("depth") + 1})
+        search = Relaxation(layout, {"depth": F.col("depth") + F.col(LEGS)}, shortcuts=True)
         depths = search.settle(scratch, start.withColumn("depth", F.lit(0).cast("bigint"))).rows
 
         parent = F.when(own("depth") > 0, F.min(F.struct("depth", "src"))["src"])

@@ -5,7 +5,6 @@ receiver's state, so a step is one join against edges that stay in place, and on
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +14,9 @@ from graphtables.graph import Graph
 from graphtables.operators.shortcuts import with_shortcuts
 from graphtables.operators.structure import simple_edges
 from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
-from graphtables.plans.loops import ACTIVE, until_stable
-from graphtables.plans.partitioning import Partitioning, task_rows
+from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, until_stable
+from graphtables.plans.partitioning import task_rows
 from graphtables.plans.scratch import Scratch, Stored
-from graphtables.plans.skew import union_all
 from graphtables.plans.state import HELD, VertexState
 
 # Most of a search's steps come after all but this share of its rows have stopped changing.
@@ -54,7 +52,7 @@ class Relaxation:
     `where` prunes the search: only an edge that meets it makes its offers.
 
     The state has rows only for vertices that were reached, and only rows that improved in the
-    last step send. `steps` counts those that settling has taken.
+    last step send.
 
     `shortcuts` promises that two edges in a row offer what one edge with the sums of their
     properties would. A search that goes on for long then adds such edges along chains and rings.
@@ -71,7 +69,7 @@ class Relaxation:
     ) -> None:
         best, self._better = (F.max, F.greatest) if largest else (F.min, F.least)
         self._layout, self._names, self._keys, self._where = layout, list(offers), keys, where
-        self.steps, self._shortcuts = 0, shortcuts
+        self._shortcuts, self._steps, self._active = shortcuts, 0, 0
         self._merged, improved = [], []
         for name, offer in offers.items():
             held = F.when(is_anchor(), F.col(name))
@@ -85,70 +83,66 @@ class Relaxation:
 
     def settle(self, scratch: Scratch, seeds: DataFrame) -> Stored:
         """Step until nothing improves. Seeds without an `ACTIVE` column all send."""
+
+        def is_ending(state: Stored) -> bool:
+            active, is_large = state.metrics["active"], state.count > task_rows(scratch.spark)
+            self._after_block(scratch, active)
+            has_stragglers = is_large and active < _STRAGGLER_SHARE * state.count
+            return has_stragglers or active <= self._layout.few
+
         if ACTIVE not in seeds.columns:
             seeds = seeds.withColumn(ACTIVE, F.lit(True))
-        saved = until_stable(scratch, seeds, partial(self._counted_step, scratch), self._is_ending)
+        saved = until_stable(scratch, seeds, self.step, or_until=is_ending)
         return self._settle_stragglers(scratch, saved) if saved.metrics["active"] else saved
 
     def run(self, scratch: Scratch, seeds: DataFrame) -> DataFrame:
         """The settled state, kept beyond the life of `scratch`."""
         return scratch.keep(self.settle(scratch, seeds)).drop(ACTIVE)
 
-    def improvements(self, scratch: Scratch, known: Stored, woken: DataFrame) -> DataFrame:
-        """The rows that beat the `known` state, once the offers of the `woken` rows have spread.
+    def improve(self, scratch: Scratch, state: VertexState, woken: DataFrame) -> None:
+        """Spread the offers of the `woken` rows, and change the `state` wherever they beat it.
 
-        The known state stays pinned in place. Only improvements are shuffled and saved.
+        Only improvements are shuffled and saved. In a small graph, several steps share a query. In
+        a large one it pays to store each step's frontier, and to read only what that needs.
         """
-        if self._layout.few:
-            return self._follow_frontier(scratch, known, woken)
-        key = [*self._keys, "id"]
-        old = {name: f"_old_{name}" for name in self._names}
-        partitioning = Partitioning(scratch.spark, known.count)
-        pinned = partitioning.pin(scratch, known.rows.drop(ACTIVE).withColumnsRenamed(old), key)
-        better = {name: self._better(name, old[name]) for name in old}
-        beats_known = any_of(~better[name].eqNullSafe(F.col(old[name])) for name in old)
-
-        def step(changes: DataFrame) -> DataFrame:
-            offered = self._counted_step(scratch, changes)
-            compared = partitioning.align(offered, key).join(pinned, key, "left")
-            return compared.where(beats_known).withColumns(better).drop(*old.values())
-
-        return until_stable(scratch, woken.withColumn(ACTIVE, F.lit(True)), step).rows
-
-    def _follow_frontier(self, scratch: Scratch, known: Stored, woken: DataFrame) -> DataFrame:
-        """In a large graph it pays to store every step's frontier, and read only what it needs."""
-        state = VertexState(scratch, known.derive(lambda rows: rows.drop(ACTIVE)), self._keys)
         better = {name: self._better(name, F.col(HELD)[name]) for name in self._names}
         beats_held = any_of(~best.eqNullSafe(F.col(HELD)[name]) for name, best in better.items())
-        frontier = scratch.store(woken)
-        while frontier.count:
-            self._count_step(scratch)
-            offered = self._merge(self._layout.leaving(frontier))
-            compared = state.look_up(offered, maybe_few=frontier.count <= self._layout.few)
-            frontier = state.change(compared.where(beats_held).withColumns(better))
-        return state.changed().withColumn(ACTIVE, F.lit(False))
+
+        def accepted(offered: DataFrame, maybe_few: bool = False) -> DataFrame:
+            compared = state.look_up(offered, maybe_few).where(beats_held)
+            return compared.withColumns(better).select(*offered.columns)
+
+        if self._layout.few:
+            frontier, steps = scratch.store(woken), 0
+            while frontier.count:
+                offered = self._merge(self._layout.leaving(frontier))
+                frontier = state.change(accepted(offered, frontier.count <= self._layout.few))
+                if (steps := steps + 1) % OPEN_BLOCK == 0:
+                    self._after_block(scratch, frontier.count)
+        else:
+            changes = until_stable(
+                scratch,
+                woken.withColumn(ACTIVE, F.lit(True)),
+                lambda changes: accepted(self.step(changes)),
+                lambda saved: self._after_block(scratch, saved.metrics["active"]),
+            )
+            state.change(changes.rows)
 
     def _merge(self, sent: DataFrame) -> DataFrame:
         if self._where is not None:
             sent = sent.where(is_anchor() | self._where)
         return sent.groupBy(*self._keys, receiver()).agg(*self._merged)
 
-    def _count_step(self, scratch: Scratch) -> None:
-        if self._shortcuts and self.steps == PATIENCE:
-            edges = with_shortcuts(scratch, self._layout.edges)
+    def _after_block(self, scratch: Scratch, active: int) -> None:
+        """Add shortcuts, once, to a search that has taken long and is not dying down."""
+        lingers = 2 * active > self._active
+        self._steps, self._active = self._steps + OPEN_BLOCK, active
+        if self._shortcuts and lingers and self._steps >= PATIENCE:
+            self._shortcuts, edges = False, with_shortcuts(scratch, self._layout.edges)
             if edges.count > self._layout.edges.count:
                 self._layout = EdgeLayout(scratch, edges, self._layout.ids)
-        self.steps += 1
-
-    def _counted_step(self, scratch: Scratch, state: DataFrame) -> DataFrame:
-        self._count_step(scratch)
-        return self.step(state)
-
-    def _is_ending(self, state: Stored) -> bool:
-        active, is_large = state.metrics["active"], state.count > task_rows(state.rows.sparkSession)
-        return active <= self._layout.few or (is_large and active < _STRAGGLER_SHARE * state.count)
 
     def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
-        changes = self.improvements(scratch, bulk, bulk.rows.where(ACTIVE))
-        unchanged = bulk.rows.join(changes, [*self._keys, "id"], "left_anti")
-        return scratch.store(union_all([changes, unchanged]), bulk)
+        state = VertexState(scratch, bulk.derive(lambda rows: rows.drop(ACTIVE)), self._keys)
+        self.improve(scratch, state, bulk.rows.where(ACTIVE))
+        return scratch.store(state.current().withColumn(ACTIVE, F.lit(False)), bulk)

@@ -42,7 +42,7 @@ def with_shortcuts(scratch: Scratch, edges: Stored) -> Stored:
     chances = {f"{end}_chances": F.lit(1) for end in _ENDS}
     via = F.lit(None).cast(plain.schema["src"].dataType)
     left = plain.where(F.col("src") != F.col("dst")).select(*_ENDS, *properties)
-    left, found = left.withColumns({"via": via, **chances}), []
+    left, found, open_before = left.withColumns({"via": via, **chances}), [], None
     with Scratch(scratch.spark) as blocks:
         for block in range(math.ceil(math.log(edges.count + 2, _SHRINKAGE))):
             left = _with_chances_renewed(left)
@@ -51,8 +51,9 @@ def with_shortcuts(scratch: Scratch, edges: Stored) -> Stored:
             stored = blocks.store(left, open=F.count_if(_is_open()))
             found.append(stored.rows.where(~_is_open()))
             left = stored.rows.where(_is_open())
-            if stored.metrics["open"] <= 2 * OPEN_BLOCK:
+            if stored.metrics["open"] <= 2 * OPEN_BLOCK or stored.metrics["open"] == open_before:
                 break
+            open_before = stored.metrics["open"]
         added = union_all([*found, left]).where(F.col("via").isNotNull())
         least = F.min(F.struct(*properties, "via")).alias("least")
         added = added.groupBy(*_ENDS).agg(least).select(*_ENDS, "least.*").drop("via")

@@ -44,7 +44,9 @@ class KeyBlocks:
 
     def read(self, wanted: DataFrame) -> DataFrame | None:
         """The rows whose key is in the one column of `wanted`, or None where a scan is better."""
-        asked = wanted.dropna().limit(self.few + 1).collect() if self.few else [None]
+        if not self.few:
+            return None
+        asked = wanted.dropna().limit(self.few + 1).collect()
         if len(asked) > self.few:
             return None
         if self._scans < SCANS_BEFORE_FILING:

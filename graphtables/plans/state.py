@@ -27,6 +27,7 @@ class VertexState:
     tables, so a lost executor's share is read again and no step is repeated.
 
     `salting` names the vertices that are looked up too often for one task. Their rows are copied.
+    `step` counts the changes so far.
     """
 
     def __init__(
@@ -35,7 +36,7 @@ class VertexState:
         self._scratch, self._salting = scratch, salting
         self._columns, self._key = base.rows.columns, [*keys, "id"]
         self._join_key = [*self._key, _COPY] if salting.hubs else self._key
-        self._step, self._deltas, self._folded = 0, [], None
+        self.step, self._deltas, self._folded, self._folded_up_to = 0, [], None, 0
         self._rest_on(base.derive(lambda rows: rows.withColumn(_STEP, F.lit(0))))
 
     def look_up(self, rows: DataFrame, maybe_few: bool = False) -> DataFrame:
@@ -56,13 +57,13 @@ class VertexState:
             joined = joined.join(entries, self._join_key, "left")
         found = F.coalesce(*layers)
         # As an array, the step's number stays out of the generated code, which all steps share.
-        fresh = F.array_contains(F.array(F.lit(self._step)), found[_STEP])
+        fresh = F.array_contains(F.array(F.lit(self.step)), found[_STEP])
         return joined.select(*rows.columns, found["row"].alias(HELD), fresh.alias(FRESH))
 
     def change(self, rows: DataFrame) -> Stored:
         """Store `rows` in place of those with their keys, and return them. Types may widen."""
-        self._step += 1
-        delta = self._scratch.store(rows.select(*self._columns, F.lit(self._step).alias(_STEP)))
+        self.step += 1
+        delta = self._scratch.store(rows.select(*self._columns, F.lit(self.step).alias(_STEP)))
         self._reread += sum(older.count for older in self._deltas)
         has_widened = self._deltas and self._deltas[-1].rows.dtypes != delta.rows.dtypes
         if has_widened or self._reread > max(self._base.count, task_rows(self._scratch.spark)):
@@ -76,9 +77,10 @@ class VertexState:
         """All rows as they stand."""
         return self._merged().drop(_STEP)
 
-    def changed(self) -> DataFrame:
-        """The current rows that any step has written."""
-        return self._merged().where(F.col(_STEP) > 0).drop(_STEP)
+    def changed(self, since: int = 0) -> DataFrame:
+        """The current rows that were written after `step` had this value."""
+        rows = self._latest() if self._deltas and since >= self._folded_up_to else self._merged()
+        return rows.where(F.col(_STEP) > since).select(*self._columns)
 
     def _rest_on(self, base: Stored) -> None:
         self._base, self._reread = base, 0
@@ -89,6 +91,7 @@ class VertexState:
 
     def _fold(self) -> None:
         self._folded = self._scratch.store(self._merged(), replaces=self._folded)
+        self._folded_up_to = self.step - 1
         self._replace_deltas()
         self._scratch.uncache(self._pinned)
         self._blocks.release()

@@ -1,8 +1,8 @@
 """Jobs that keep a fixpoint current while its input arrives.
 
 New edges can only lower costs, and new readings can only raise maxima. A batch therefore wakes only
-the vertices that it touches, and shuffles and publishes only what improves. The edges are laid out
-when a job starts, and stay in place from batch to batch.
+the vertices that it touches, and shuffles and publishes only what improves. Edges and vertex state
+are laid out when a job starts, and stay in place from batch to batch.
 """
 
 from collections.abc import Callable
@@ -24,21 +24,35 @@ from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE
 from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import union_all
+from graphtables.plans.state import HELD, VertexState
 from graphtables.sources.snapshots import Snapshot
 from graphtables.streaming.job import GrowingTable, StreamJob
 
 
 class RelaxingJob(StreamJob):
-    """A job that keeps an edge layout until it is closed."""
+    """A job that keeps an edge layout and its vertex state until it is closed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._resident = Scratch(spark)
         self._layout: EdgeLayout | None = None
+        self._state_scratch = Scratch(spark)
+        self._state: VertexState | None = None
+        self._state_draft: Snapshot | None = None
 
     def close(self) -> None:
         super().close()
         self._drop_layout()
+        self._state_scratch.release()
+
+    def _state_for(self, draft: Snapshot, table: GrowingTable) -> VertexState:
+        """The state for a batch to change, read afresh unless its last batch was published."""
+        if self._published is None or self._published is not self._state_draft:
+            self._state_scratch.release()
+            stored = self._state_scratch.store(table.read(draft))
+            self._state = VertexState(self._state_scratch, stored)
+        self._state_draft = draft
+        return self._state
 
     def _drop_layout(self) -> None:
         self._resident.release()
@@ -82,12 +96,13 @@ class ShortestCostStream(RelaxingJob):
             usable = usable_edges(self._graph.with_edges(batch))
             arrived = scratch.store(simple_edges(usable, weight=F.min("weight"))).rows
             self.edges.add(draft, arrived)
-            known = scratch.store(self._costs.read(draft))
-            woken = known.rows.join(arrived.select("src").toDF("id"), "id", "left_semi")
+            state = self._state_for(draft, self._costs)
+            sources = state.look_up(arrived.select("src").toDF("id").distinct(), maybe_few=True)
+            woken, before = sources.dropna(subset=HELD).select(f"{HELD}.*"), state.step
             layout = self._layout_with(arrived, draft, scratch)
             search = Relaxation(layout, {"best": one_edge_further()})
-            improved = search.improvements(scratch, known, woken if known.count else self._start)
-            self._costs.add(draft, improved.drop(ACTIVE))
+            search.improve(scratch, state, woken if draft.number else self._start)
+            self._costs.add(draft, state.changed(before))
 
     def result(self) -> DataFrame:
         return self._costs.read().select("id", "best.cost", "best.hops")
@@ -129,13 +144,12 @@ class MaxSpreadStream(RelaxingJob):
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
         self._layout = self._layout or EdgeLayout(self._resident, self._edges, self._ids)
         spreading = Relaxation(self._layout, {"value": F.col("value")}, largest=True)
-        is_higher = F.col("held").isNull() | (F.col("value") > F.col("held"))
+        state, held = self._state_for(draft, self._values), F.col(HELD)["value"]
+        compared, before = state.look_up(self._largest(batch), maybe_few=True), state.step
+        raised = state.change(compared.where(held.isNull() | (F.col("value") > held)))
         with Scratch(self.spark) as scratch:
-            known = scratch.store(self._values.read(draft))
-            compared = self._largest(batch).join(known.rows.toDF("id", "held"), "id", "left")
-            raised = scratch.store(compared.where(is_higher).drop("held")).rows
-            spread = spreading.improvements(scratch, known, raised).drop(ACTIVE)
-            self._values.add(draft, self._largest(union_all([raised, spread])))
+            spreading.improve(scratch, state, raised.rows)
+        self._values.add(draft, state.changed(before))
 
     def result(self) -> DataFrame:
         return self._values.read()

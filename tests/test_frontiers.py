@@ -114,7 +114,8 @@ def test_a_search_follows_a_frontier_that_narrows_and_widens(spark, filed_at_onc
     ids, edges = trail_with_a_fan()
     found = by_id(shortest_costs(graph_of(spark, ids, edges)).dropna(), "cost")
     assert found == brute_force.costs(ids, edges, 0)
-    assert [changed for *_, changed in steps] == [1, 1, 40, 1, 1, 0]
+    # A dear wave by way of vertex 10 runs one step ahead of the cheap one.
+    assert [changed for *_, changed in steps] == [2, 41, 41, 1, 1, 0]
 
 
 def test_a_vertex_program_follows_such_a_frontier_too(spark, filed_at_once):

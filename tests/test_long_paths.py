@@ -7,6 +7,7 @@ import pytest
 
 from graphtables import Graph
 from graphtables.operators import doubling, shortcuts
+from graphtables.operators.components import strong_components
 from graphtables.operators.paths import round_trip_costs, shortest_costs, shortest_paths
 from graphtables.operators.propagation import max_value_origins, propagate_max
 from graphtables.operators.relaxation import Relaxation
@@ -78,6 +79,12 @@ def test_shortcuts_serve_a_search_in_both_directions(spark, impatient):
     assert found == {vertex: (there[vertex], back.get(vertex)) for vertex in ids}
 
 
+def test_shortcuts_join_no_rings_that_only_lead_one_way(spark, impatient):
+    edges = [*pairwise(range(40)), (19, 0), (39, 20)]
+    found = by_id(strong_components(graph_of(spark, range(40), edges)), "component", "closed")
+    assert found == {vertex: (0, False) if vertex < 20 else (20, True) for vertex in range(40)}
+
+
 def test_a_shortcut_counts_all_the_hops_that_it_stands_for(spark, impatient):
     ids = [f"v{n}" for n in range(60)]
     vertices = table(spark, [(name, int(name == "v0")) for name in ids], "id string, value int")

@@ -197,3 +197,21 @@ def test_a_restarted_job_does_not_prepare_its_fixed_tables_again(spark, deliver,
     job = MaxSpreadStream(spark, folder, unreadable)
     job.catch_up(deliver("valued_vertices", [(1, 5)]))
     assert by_id(job.result(), "value") == {1: 5, 2: 5}
+
+
+def test_a_running_job_keeps_its_state_but_not_that_of_a_failed_batch(
+    spark, as_on_a_cluster, deliver, folder
+):
+    job = MaxSpreadStream(spark, folder, graph_of(spark, [], [(1, 2), (2, 3)]).edges)
+    with patch.object(relaxing, "VertexState", wraps=relaxing.VertexState) as read:
+        for readings in ([(1, 5), (7, 1)], [(2, 6), (1, 4)]):
+            stream = deliver("valued_vertices", readings)
+        job.start(stream, availableNow=True).awaitTermination()
+        assert by_id(job.store.latest().read("values"), "value") == {2: 6, 3: 6}
+        stream = deliver("valued_vertices", [(3, 9)])
+        with patch.object(Location, "create_text", side_effect=OSError("made-up failure")):
+            with pytest.raises(StreamingQueryException, match="made-up failure"):
+                job.start(stream, availableNow=True).awaitTermination()
+        assert read.call_count == 1
+        job.catch_up(stream)
+    assert by_id(job.result(), "value") == {1: 5, 2: 6, 3: 9, 7: 1}
