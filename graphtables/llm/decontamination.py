@@ -5,8 +5,9 @@ places. If a document holds enough of that set, it holds one of the window's rar
 the prefix. Only prefix shingles are joined. Bounds on length and position discard the matches that
 leave no room for the window, and the rest are verified on the words themselves.
 
-Both sides stay distributed, so the benchmark may have any size. The corpus is scanned twice and
-never shuffled: Bloom filters of bounded size let through just the shingles that may join.
+Both sides stay distributed, so the benchmark may have any size. Finding the hits takes two scans of
+the corpus and no shuffle of it: Bloom filters of bounded size let through just the shingles that
+may join. A third scan counts each document's words, or drops the contaminated ones by a join.
 """
 
 from collections.abc import Iterator, Sequence

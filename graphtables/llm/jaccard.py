@@ -9,7 +9,8 @@ verified only if it passes all of them (Rong and others, 2013). The steps:
 3. Compare the documents that share a prefix token with two pivots among them. That connects a
    group of near copies with work in proportion to its size.
 4. Compare all who share a prefix token but are still apart. A pair that is never compared is
-   either ruled out by a filter or connected already, so the groups are exact.
+   either ruled out by a filter or connected already, so the groups are exact. Two sets differ in
+   at least as many tokens as their bitmaps do in bits, which rules out most pairs where they meet.
 
 `similarity_join` lists the links themselves, and so leaves out the third step.
 """
@@ -28,8 +29,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.functions.scalars import sum_of
 from graphtables.graph import Graph
-from graphtables.llm.common.arrays import from_lists, mix, offsets_of, to_lists
+from graphtables.llm.common.arrays import from_lists, mix, offsets_of, owners_of, to_lists
 from graphtables.llm.common.batches import annotate, map_batches, map_texts
 from graphtables.llm.common.bloom import bloom_filter
 from graphtables.llm.common.words import split_words
@@ -39,10 +41,14 @@ from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, top_k
 
 # One global order per entry. Tokens are ranked by the logarithm of their document frequency to
-# this base, rounded down, and then by a hash that differs from order to order. The first order is
-# the finest and proposes the candidates; the others filter them.
+# this base, rounded down, and then by hashes of that frequency and of the token, which differ from
+# order to order. The tokens of one passage have one frequency, so each order puts other passages
+# first. The first order is the finest and proposes the candidates; the others filter them.
 _RARITY_BASES = (1.1, 4.0, 64.0)
 
+# Each shared token flips one bit of a set's bitmap, which has this many 64-bit words.
+_BITMAP_WORDS = 8
+
 # The documents that share a prefix token are compared in tiles of about this many.
 _TILE = 512
 
@@ -98,7 +104,8 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> S
         suspects = scratch.store(_suspects(texts, sizes, similarity))
         members, profiles = _distinct_sets(scratch, texts, suspects, similarity)
         all_apart = _postings(profiles).withColumns({"component": F.col("id"), "weight": F.lit(1)})
-        links = _verified(_open_pairs(scratch, all_apart, similarity), profiles, similarity)
+        candidates = _open_pairs(scratch, all_apart, profiles, similarity)
+        links = _verified(candidates, profiles, similarity)
         names = members.groupBy("id").agg(F.min("doc_id").alias("representative"))
         return SimilarPairs(
             scratch.result(_named_members(sizes, members, names)),
@@ -134,11 +141,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that share that id, the one with the least hash stays. Rows without an id all stay.
     """
     groups = similarity_groups(docs, similarity)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    keyed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).dropna()
-    once = top_k(keyed, [F.xxhash64(F.to_json("row"))], 1, per=["doc_id"])
-    kept = once.join(copies, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    is_copy = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("is_copy")
+    ids = groups.groupBy("doc_id").agg(is_copy, F.count("*").alias("rows")).dropna()
+    with Scratch(docs.sparkSession) as scratch:
+        listed = scratch.store(ids.where("is_copy OR rows > 1"), copies=F.count_if("is_copy"))
+        special = scratch.keep(listed)
+    keyed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = skew_join(keyed, special, "doc_id", "left_anti")
+    if listed.count > listed.metrics["copies"]:
+        rivals = skew_join(keyed, special.where("NOT is_copy"), "doc_id", "left_semi")
+        once = top_k(rivals, [F.xxhash64(F.to_json("row"))], 1, per=["doc_id"])
+        kept = kept.union(once.drop("position"))
+    return kept.select("row.*")
 
 
 def _distinct_sets(
@@ -164,7 +178,7 @@ def _connect(
     to_pivots = _verified(_pivot_pairs(postings, similarity), profiles, similarity)
     links = scratch.store(to_pivots.drop("jaccard").unionByName(given)).rows
     components = _components(scratch, links)
-    apart = _open_pairs(scratch, _with_component(postings, components), similarity)
+    apart = _open_pairs(scratch, _with_component(postings, components), profiles, similarity)
     missed = scratch.store(_verified(apart, profiles, similarity).drop("jaccard"))
     return _components(scratch, links.union(missed.rows)) if missed.count else components
 
@@ -244,7 +258,7 @@ def _suspects(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> Dat
 
 
 def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`id, size`, the `shared` tokens that other sets have too, and a `prefix_<n>` per order.
+    """`id, size`, the `shared` tokens of other sets too, their `bitmap`, and each `prefix_<n>`.
 
     Tokens of one set alone come first in every order. They use up its prefix but are not listed.
     """
@@ -255,11 +269,13 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
             _, frequencies = from_lists(rows["frequencies"])
             prefixes = [[] for _ in _RARITY_BASES]
             for (start, stop), length in zip(pairwise(offsets), rows["length"].to_pylist()):
-                own, rarity = tokens[start:stop].view(np.uint64), np.log(frequencies[start:stop])
+                own, held = tokens[start:stop].view(np.uint64), frequencies[start:stop]
                 for order, base in enumerate(_RARITY_BASES):
-                    ranked = np.lexsort([mix(own + np.uint64(order)), rarity // np.log(base)])
+                    hashes = mix(mix(np.array([own, held.view(np.uint64)])) + np.uint64(order))
+                    ranked = np.lexsort([*hashes, np.log(held) // np.log(base)])
                     prefixes[order].append(own[ranked[:length]])
-            yield rows["id"], rows["size"], rows["shared"], *map(_as_lists, prefixes)
+            lists = map(_as_lists, [list(_bitmaps(offsets, tokens)), *prefixes])
+            yield rows["id"], rows["size"], rows["shared"], *lists
 
     size = F.size("tokens").cast("long").alias("size")
     sized = sets.select("id", size, "tokens")
@@ -276,10 +292,17 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("entries.frequency").alias("frequencies"),
     )
     columns = ", ".join(f"{name} array<long>" for name in _prefix_columns())
-    schema = f"id long, size long, shared array<long>, {columns}"
+    schema = f"id long, size long, shared array<long>, bitmap array<long>, {columns}"
     return map_batches(listed.where("length > 0"), arrange, schema)
 
 
+def _bitmaps(offsets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    bitmaps = np.zeros((len(offsets) - 1, _BITMAP_WORDS), np.int64)
+    words, bits = np.divmod(tokens % (64 * _BITMAP_WORDS), 64)
+    np.bitwise_xor.at(bitmaps, (owners_of(offsets), words), 1 << bits)
+    return bitmaps
+
+
 def _prefix_columns() -> list[str]:
     return [f"prefix_{order}" for order in range(len(_RARITY_BASES))]
 
@@ -309,8 +332,10 @@ def _pivot_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return _within_bounds(skew_join(postings, others, "token"), similarity)
 
 
-def _open_pairs(scratch: Scratch, placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs with a common prefix token and different components.
+def _open_pairs(
+    scratch: Scratch, placed: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """All pairs with a common prefix token, different components, and bitmaps that allow a link.
 
     One of the two is outside the token's largest component. Only such strays are joined, so the
     members of that component never meet each other. And the smaller of the two has the token so
@@ -324,7 +349,9 @@ def _open_pairs(scratch: Scratch, placed: DataFrame, similarity: Similarity) ->
         F.ceil(F.count("*") / _TILE).alias("tiles"),
         (F.min("component") != F.max("component")).alias("open"),
     )
-    mixed = scratch.store(skew_join(placed, tokens.where("open"), "token")).rows
+    bitmaps = profiles.select("id", "bitmap", F.size("shared").alias("shared"))
+    mixed = skew_join(skew_join(placed, tokens.where("open"), "token"), bitmaps, "id")
+    mixed = scratch.store(mixed).rows
     is_early = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
     tiled = mixed.select(
         "*",
@@ -333,12 +360,17 @@ def _open_pairs(scratch: Scratch, placed: DataFrame, similarity: Similarity) ->
     )
     strays = mixed.where(F.col("component") != F.col("largest")).select(
         "token",
-        F.struct("id", "size", "rest", "component").alias("other"),
+        F.struct("id", "size", "rest", "component", "bitmap", "shared").alias("other"),
         (~is_early).alias("needs_early"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
     )
     met = skew_join(tiled, strays, ["token", "tile", "needs_early"])
-    return _within_bounds(met.where(F.col("component") != F.col("other.component")), similarity)
+    own, other = F.col("bitmap"), F.col("other.bitmap")
+    differing = sum_of(F.bit_count(own[at].bitwiseXOR(other[at])) for at in range(_BITMAP_WORDS))
+    most = (F.col("shared") + F.col("other.shared") - differing) / 2
+    possible = similarity.reached(most, F.col("size"), F.col("other.size"))
+    are_apart = F.col("component") != F.col("other.component")
+    return _within_bounds(met.where(are_apart & possible), similarity)
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:

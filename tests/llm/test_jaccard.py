@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from graphtables.llm.jaccard import (
     similarity_join,
 )
 from tests.llm.support import ODD_ROWS, documents, prose, stored
-from tests.support import assert_same_rows, by_id
+from tests.support import assert_same_rows, by_id, table
 
 
 def shingles(text, similarity):
@@ -128,3 +129,36 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.dtypes == docs.dtypes
     expected = [None, None, -(2**63), *range(1, 9), 2**63 - 1]
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in expected])
+
+
+def form_letters(count):
+    """One template with twelve slots, each of which takes one of three passages."""
+    rng = random.Random(count)
+    slots = [[prose(10 * slot + n, 10) for n in range(4)] for slot in range(12)]
+    letters = ([fixed + rng.choice(ways) for fixed, *ways in slots] for _ in range(count))
+    return [(n, " ".join(map(" ".join, letter))) for n, letter in enumerate(letters)]
+
+
+def test_bitmaps_keep_most_form_letters_from_being_paired(spark, monkeypatch):
+    listed, verified = [], jaccard._verified
+
+    def counted(pairs, *others):
+        listed.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    rows = form_letters(500)
+    assert_same_rows(similarity_groups(documents(spark, rows)), brute_force(rows, Similarity()))
+    assert 0 < listed[-1] < 0.02 * 500 * 499 / 2
+
+
+def test_each_further_order_rules_out_pairs_that_the_others_let_through(spark):
+    sets = jaccard._shingle_sets(pa.array([text for _, text in form_letters(200)]), 5)
+    numbered = enumerate(jaccard._as_lists(sets).to_pylist())
+    rows = table(spark, numbered, "id long, tokens array<long>")
+    profiles = jaccard._profiles(rows, Similarity(5, Fraction(9, 10))).collect()
+    pairs, left = list(combinations(profiles, 2)), []
+    for prefix in jaccard._prefix_columns():
+        pairs = [(a, b) for a, b in pairs if set(a[prefix]) & set(b[prefix])]
+        left.append(len(pairs))
+    assert left[0] > left[1] > left[2] and left[2] < 0.8 * left[0]
