@@ -35,7 +35,7 @@ from graphtables.llm.common.words import utf8
 from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join, top_k, union_all, with_running_total
 
-# Items are searched in blocks of this much text, which bounds the automaton at about 100 MB.
+# A block has this much text of items, and at most one item more. Its automaton takes up to 100 MB.
 BLOCK_BYTES = 2 * MEGABYTE
 
 # Folding lowers A to Z, and turns every byte that is no part of a term into the guard.

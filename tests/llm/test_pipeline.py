@@ -36,8 +36,16 @@ RESULTS = {
     ),
     queries.near_duplicate_groups: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
     queries.nearest_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
-    queries.token_counts: "doc_id:bigint,n_tokens:bigint",
-    queries.piece_encodings: "doc_id:bigint,ids:array<int>,n_tokens:bigint,lossless:boolean",
+    queries.token_counts: "doc_id:bigint,n_tokens:bigint,n_unigram_tokens:bigint",
+    queries.piece_encodings: (
+        "doc_id:bigint,ids:array<int>,n_tokens:bigint,lossless:boolean,unigram_ids:array<int>"
+    ),
+    queries.benchmark_search: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
+    queries.byte_encodings: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    queries.token_alignments: (
+        "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,"
+        "count_sum:bigint,groups_sha256:string"
+    ),
     corpus_pipeline.run: (
         "doc_id:bigint,lang:string,source:string,n_chars:bigint,ids:array<int>,n_tokens:bigint,"
         "lossless:boolean"

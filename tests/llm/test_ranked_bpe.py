@@ -2,6 +2,8 @@
 
 import random
 import struct
+import subprocess
+import sys
 from hashlib import sha256
 from itertools import pairwise
 
@@ -10,6 +12,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from graphtables.llm import queries
 from graphtables.llm.tokens.files import tokenizer_file
@@ -139,3 +142,9 @@ def test_the_stored_documents_have_the_digests_of_tiktoken(spark, corpus_dir, vo
         digests = (sha256(data).hexdigest() for data in (packed(ids), (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.byte_encodings(spark, corpus_dir), expected)
+
+
+def test_a_vocabulary_travels_to_a_process_that_lacks_this_package(tmp_path):
+    program = "import pickle, sys; sys.modules['graphtables'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps((MergeRanks(SINGLE_BYTES), WordEncoder, TokenDecoder))
+    subprocess.run([sys.executable, "-c", program], input=sent, cwd=tmp_path, check=True)
