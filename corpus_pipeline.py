@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. An empty table stays empty.
+All but the last return the columns that they were given. An empty table stays empty, and every
+stage reads whole texts, however long.
 """
 
 import sys
@@ -34,23 +35,35 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 0.8 on 5-word shingles; a repeated row, once."""
+    """Keep the least id of each group linked by 0.8 on 5-word shingles; a repeated row, once.
+
+    A null or blank text links with nothing, and so stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    A null or empty text has no words to hit, and so stays.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the characters anew. Every row stays."""
+    """Replace personal data by placeholders, and count the characters anew. Every row stays.
+
+    A null text stays null, and an empty one empty.
+    """
     redacted = redact(docs, fit_span_model(seeded_annotations(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece `ids`, checked by decoding them again."""
+    """Replace each text by its SentencePiece `ids`, checked by decoding them again.
+
+    A null or empty text has no ids. `ids`, `n_tokens` and `lossless` replace columns so named.
+    """
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     return encode_pieces(docs, model, keep=[name for name in docs.columns if name != "text"])
 
