@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -165,6 +166,41 @@ def test_five_grades_are_told_apart_on_unseen_texts_and_odd_rows_stay_in_range(s
     assert np.mean([(grade >= 7) == (tail >= 0.5) for grade, _, tail in unseen]) >= 0.95
 
 
+def plain_features(text):
+    words, lowered, last, counts = text.split(), text.lower().split(), {}, Counter()
+    shapes = [re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)) for word in words]
+    for at, word in enumerate(lowered):
+        pair = tuple(lowered[at : at + 2])
+        distance, last[pair] = at - last.get(pair, at), at
+        counts.update([("word", word), ("shapes", *shapes[at : at + 2])])
+        counts.update([("repeat", distance.bit_length()), ("length", len(words).bit_length())])
+    return {name: math.sqrt(count / len(words)) for name, count in counts.items()}
+
+
+def test_grades_match_plain_gradient_descent_on_unhashed_features(spark):
+    levels, rated = np.arange(120) % 3, np.arange(90)
+    texts = [
+        " ".join(w.upper() if at % 4 > level else w for at, w in enumerate(prose(i, 5 + i % 19, 9)))
+        for i, level in enumerate(levels)
+    ]
+    described = list(map(plain_features, texts))
+    rows = np.array([[own.get(name, 0) for own in described] for name in set().union(*described)]).T
+    weights, cuts = np.zeros(rows.shape[1]), np.array([-np.inf, -1, 1, np.inf])
+    for _ in range(20_000):
+        at_least = 1 / (1 + np.exp(cuts - (rows @ weights)[:, None]))
+        chances, pulls = -np.diff(at_least), np.zeros_like(at_least)
+        pulls[rated, levels[rated]] = 1 / chances[rated, levels[rated]]
+        pulls = (pulls - np.roll(pulls, 1, axis=1)) * at_least * (1 - at_least)
+        weights += 0.004 * (pulls.sum(axis=1) @ rows - weights)
+        cuts -= 0.004 * pulls.sum(axis=0)
+
+    docs, ratings = documents(spark, enumerate(texts)), enumerate(levels[rated].tolist())
+    graded = grade_quality(docs, fit_quality(docs, table(spark, ratings, RATINGS), l2=1.0), 2)
+    _, expected, tail = np.array(sorted(graded.collect())).T
+    assert expected == pytest.approx(chances @ [0, 1, 2], abs=0.01)
+    assert tail == pytest.approx(chances[:, 2], abs=0.01)
+
+
 @pytest.mark.parametrize(("ratings", "expected"), [([], (0, 0)), ([(4, 3), (5, 3)], (3, 1))])
 def test_with_fewer_than_two_grades_all_documents_are_alike(spark, ratings, expected):
     docs = documents(spark, ODD_ROWS[:6])
