@@ -12,15 +12,14 @@ verified only if it passes all of them (Rong and others, 2013). The steps:
    either ruled out by a filter or connected already, so the groups are exact. Two sets differ in
    at least as many tokens as their bitmaps do in bits, which rules out most pairs where they meet.
 
+Pairs are compared in tiles, so that a set travels once per tile and not once per pair.
 `similarity_join` lists the links themselves, and so leaves out the third step.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import pairwise
-from operator import and_
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +30,17 @@ from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import sum_of
 from graphtables.graph import Graph
-from graphtables.llm.common.arrays import from_lists, mix, offsets_of, owners_of, to_lists
+from graphtables.llm.common.arrays import (
+    from_lists,
+    mix,
+    offsets_of,
+    owners_of,
+    segment_sums,
+    to_lists,
+)
 from graphtables.llm.common.batches import annotate, map_batches, map_texts
 from graphtables.llm.common.bloom import bloom_filter
+from graphtables.llm.common.tiles import Entry, in_tiles, meetings
 from graphtables.llm.common.words import split_words
 from graphtables.operators.components import connected_components
 from graphtables.operators.structure import edge_ends, rename_ends
@@ -55,6 +62,8 @@ _TILE = 512
 # A pivot holds all links of its group, so it is salted as soon as it outweighs a partition.
 _SMALLEST_HUB = 64
 
+_PAIRS_AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -105,7 +114,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> S
         members, profiles = _distinct_sets(scratch, texts, suspects, similarity)
         all_apart = _postings(profiles).withColumns({"component": F.col("id"), "weight": F.lit(1)})
         candidates = _open_pairs(scratch, all_apart, profiles, similarity)
-        links = _verified(candidates, profiles, similarity)
+        links = _verified(candidates, profiles, similarity, scratch)
         names = members.groupBy("id").agg(F.min("doc_id").alias("representative"))
         return SimilarPairs(
             scratch.result(_named_members(sizes, members, names)),
@@ -175,11 +184,11 @@ def _connect(
 ) -> DataFrame:
     """The `_components` that the `given` links and all links between similar sets make."""
     postings = _postings(profiles)
-    to_pivots = _verified(_pivot_pairs(postings, similarity), profiles, similarity)
+    to_pivots = _verified(_pivot_pairs(postings, similarity), profiles, similarity, scratch)
     links = scratch.store(to_pivots.drop("jaccard").unionByName(given)).rows
     components = _components(scratch, links)
     apart = _open_pairs(scratch, _with_component(postings, components), profiles, similarity)
-    missed = scratch.store(_verified(apart, profiles, similarity).drop("jaccard"))
+    missed = scratch.store(_verified(apart, profiles, similarity, scratch).drop("jaccard"))
     return _components(scratch, links.union(missed.rows)) if missed.count else components
 
 
@@ -373,21 +382,38 @@ def _open_pairs(
     return _within_bounds(met.where(are_apart & possible), similarity)
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(
+    pairs: DataFrame, profiles: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """`src, dst, jaccard` of pairs that share a prefix token in every order, and prove similar."""
 
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        for end, name in (("src", "a"), ("dst", "b")):
-            rows = skew_join(rows, profiles.select("id", F.struct(*columns)).toDF(end, name), end)
-        return rows
-
-    orders = _prefix_columns()[1:]
-    in_every_order = reduce(and_, [F.arrays_overlap(f"a.{name}", f"b.{name}") for name in orders])
-    candidates = with_both(pairs, *orders).where(in_every_order).select("src", "dst")
-    overlap = F.size(F.array_intersect("a.shared", "b.shared"))
-    similar = similarity.reached(overlap, F.col("a.size"), F.col("b.size"))
-    jaccard = (overlap / (F.col("a.size") + F.col("b.size") - overlap)).alias("jaccard")
-    return with_both(candidates, "size", "shared").where(similar).select("src", "dst", jaccard)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        found = (pair for met in meetings(batches) for pair in _overlaps(*met))
+        return (np.array(some, np.int64).T.copy() for some in batched(found, _PAIRS_AT_ONCE))
+
+    overlap, size, other_size = map(F.col, ("overlap", "size", "other_size"))
+    sets = profiles.select("id", "size", "shared", *_prefix_columns()[1:])
+    schema = "src long, dst long, size long, other_size long, overlap long"
+    compared = map_batches(in_tiles(scratch, pairs, sets, size), compare, schema)
+    similar = compared.where(similarity.reached(overlap, size, other_size))
+    return similar.select("src", "dst", (overlap / (size + other_size - overlap)).alias("jaccard"))
+
+
+def _overlaps(guest: Entry, hosts: list[Entry]) -> Iterator[tuple[int, ...]]:
+    """Both ids, both sizes and the overlap, for the hosts that all further orders let through."""
+    for prefix in _prefix_columns()[1:]:
+        if not (hosts := list(compress(hosts, _in_common(guest, hosts, prefix)))):
+            return
+    for host, overlap in zip(hosts, _in_common(guest, hosts, "shared"), strict=True):
+        yield guest["id"], host["id"], guest["size"], host["size"], overlap
+
+
+def _in_common(guest: Entry, hosts: list[Entry], column: str) -> np.ndarray:
+    """How many of each host's tokens in `column` the guest has there too."""
+    own, others = np.sort(guest[column]), [host[column] for host in hosts]
+    tokens = np.concatenate(others)
+    held = own.take(np.searchsorted(own, tokens), mode="clip") == tokens
+    return segment_sums(held.astype(np.int64), offsets_of([len(each) for each in others]))
 
 
 def _same_document(members: DataFrame) -> DataFrame:

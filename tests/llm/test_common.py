@@ -1,6 +1,7 @@
 """The array, word, filter and fitting helpers."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graphtables.llm.common import fitting
+from graphtables.llm.common import fitting, tiles
 from graphtables.llm.common.arrays import bounded_runs, offsets_of, segment_sums, to_lists
 from graphtables.llm.common.bloom import bloom_filter
 from graphtables.llm.common.words import character_grams, split_words
+from graphtables.plans.scratch import Scratch
 from tests.support import assert_same_rows, table
 
 TEXTS = st.lists(st.none() | st.text("ab é😀\t\n ", max_size=12), min_size=2, max_size=6)
@@ -47,6 +49,19 @@ def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark):
     assert held[:2000].all() and held[2000:].mean() < 0.002
 
 
+def test_every_pair_meets_once_but_a_row_travels_only_once_per_tile(spark, as_on_a_cluster):
+    # Three hundred rows that all pair up, and a star of three thousand. A tile holds a hundred.
+    pairs = [*combinations(range(300), 2), *((300, spoke) for spoke in range(301, 3301))]
+    listed, weight = table(spark, pairs, "src long, dst long"), F.lit(tiles.TILE_WEIGHT // 100)
+    with Scratch(spark) as scratch:
+        sent = tiles.in_tiles(scratch, listed, spark.range(4000), weight).toArrow()
+    met = list(tiles.meetings(sent.to_batches(max_chunksize=64)))
+    ends = [sorted([guest["id"], host["id"]]) for guest, hosts in met for host in hosts]
+    assert sorted(map(tuple, ends)) == pairs
+    assert sent.num_rows <= 3300 + 3 * 300 + 30
+    assert max(len(hosts) for _, hosts in met) < 150
+
+
 def test_the_minimiser_crosses_a_curved_valley():
     def rosenbrock(point):
         x, y = point

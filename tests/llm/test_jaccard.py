@@ -139,7 +139,8 @@ def form_letters(count):
     return [(n, " ".join(map(" ".join, letter))) for n, letter in enumerate(letters)]
 
 
-def test_bitmaps_keep_most_form_letters_from_being_paired(spark, monkeypatch):
+@pytest.mark.parametrize("count", [500, 1000])
+def test_bitmaps_keep_most_form_letters_from_being_paired(spark, monkeypatch, count):
     listed, verified = [], jaccard._verified
 
     def counted(pairs, *others):
@@ -147,9 +148,9 @@ def test_bitmaps_keep_most_form_letters_from_being_paired(spark, monkeypatch):
         return verified(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counted)
-    rows = form_letters(500)
+    rows = form_letters(count)
     assert_same_rows(similarity_groups(documents(spark, rows)), brute_force(rows, Similarity()))
-    assert 0 < listed[-1] < 0.02 * 500 * 499 / 2
+    assert 0 < listed[-1] < 0.02 * count * (count - 1) / 2
 
 
 def test_each_further_order_rules_out_pairs_that_the_others_let_through(spark):
