@@ -1,18 +1,23 @@
-"""A Bloom filter that Spark builds and NumPy probes, to thin out one side of a join early."""
+"""Bloom filters that Spark builds, to thin out one side of a join before it is shuffled."""
 
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.plans.skew import skew_join
+
 # The filter never outgrows 32 MB. More keys than slots only let more rows through to the join.
 MAX_SLOTS = 2**22
 
 # A key sets four bits of one 64-bit slot. Its low bits choose them, and the others the slot.
 _BIT_SHIFTS, _SLOT_SHIFT = (0, 6, 12, 18), 24
 
+# As a table, a filter has this many slots in a row, and so at most 262,144 rows.
+_ROW_SLOTS = 16
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -31,10 +36,46 @@ class BloomFilter:
 
 def bloom_filter(rows: DataFrame, key: str, expected: int) -> BloomFilter:
     """A filter of the hashes in column `key`, sized for `expected` of them."""
-    slots = np.zeros(min(MAX_SLOTS, 2 ** expected.bit_length()), np.int64)
-    slot = F.shiftrightunsigned(key, _SLOT_SHIFT).bitwiseAND(len(slots) - 1)
-    bits = [F.expr(f"shiftleft(1L, int(shiftright({key}, {by}) & 63))") for by in _BIT_SHIFTS]
-    mask = F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits))
-    filled = rows.groupBy(slot.alias("slot")).agg(mask.alias("mask")).toArrow()
+    slots = np.zeros(_slot_count(expected), np.int64)
+    slot, mask = _place(key, len(slots))
+    filled = rows.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("mask")).toArrow()
     slots[filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     return BloomFilter(slots.view(np.uint64))
+
+
+def with_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The semi-join of wide `rows` with a stored table, which only likely matches enter."""
+    _, doubtful = _screened(rows, listed, key)
+    return skew_join(doubtful, listed.select(key), key, "left_semi").select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The anti-join of wide `rows` with a stored table; a row with a null `key` stays.
+
+    Only likely matches enter the join. The others pass by it in a second scan, with no shuffle.
+    """
+    clear, doubtful = _screened(rows, listed, key)
+    return clear.unionByName(skew_join(doubtful, listed.select(key), key, "left_anti"))
+
+
+def _screened(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is certainly not `listed`, and those whose key may be."""
+    slot, mask = _place(f"xxhash64({key})", _slot_count(listed.count()))
+    line, at = F.floor(slot / _ROW_SLOTS).alias("_line"), (slot % _ROW_SLOTS).cast("int")
+    placed = listed.select(line, at.alias("at"), mask.alias("mask"))
+    slots = (F.bit_or(F.when(F.col("at") == n, F.col("mask"))) for n in range(_ROW_SLOTS))
+    lines = placed.groupBy("_line").agg(F.array(*slots).alias("_slots"))
+    probed = rows.select("*", line).join(F.broadcast(lines), "_line", "left")
+    may_hold = F.zeroifnull(F.get("_slots", at)).bitwiseAND(mask) == mask
+    return tuple(probed.where(side).select(*rows.columns) for side in (~may_hold, may_hold))
+
+
+def _slot_count(expected: int) -> int:
+    return min(MAX_SLOTS, 2 ** expected.bit_length())
+
+
+def _place(hashed: str, slots: int) -> tuple[Column, Column]:
+    """The slot and the bits of a hash, given as an SQL expression."""
+    bits = [F.expr(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))") for by in _BIT_SHIFTS]
+    slot = F.shiftrightunsigned(F.expr(hashed), _SLOT_SHIFT).bitwiseAND(slots - 1)
+    return slot, reduce(lambda a, b: a.bitwiseOR(b), bits)

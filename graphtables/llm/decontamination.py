@@ -7,7 +7,8 @@ leave no room for the window, and the rest are verified on the words themselves.
 
 Both sides stay distributed, so the benchmark may have any size. Finding the hits takes two scans of
 the corpus and no shuffle of it: Bloom filters of bounded size let through just the shingles that
-may join. A third scan counts each document's words, or drops the contaminated ones by a join.
+may join. A third scan counts each document's words. Dropping the contaminated documents takes two
+scans instead of that one, and shuffles only the texts that one more filter cannot clear.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from graphtables.llm.common.arrays import offsets_of, ranges, room, to_lists
 from graphtables.llm.common.batches import annotate, map_texts
-from graphtables.llm.common.bloom import BloomFilter, bloom_filter
+from graphtables.llm.common.bloom import BloomFilter, bloom_filter, without_keys
 from graphtables.llm.common.words import Words, split_words
 from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join
@@ -83,7 +84,7 @@ def drop_contaminated(
     """The rows that `find_overlap` does not call contaminated, with all their columns."""
     contaminated = _hits(docs, benchmark, rule).where("contaminated").select("text_key")
     keyed = docs.select(F.struct("*").alias("row"), _text_key())
-    return skew_join(keyed, contaminated, "text_key", "left_anti").select("row.*")
+    return without_keys(keyed, contaminated, "text_key").select("row.*")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -39,7 +39,7 @@ from graphtables.llm.common.arrays import (
     to_lists,
 )
 from graphtables.llm.common.batches import annotate, map_batches, map_texts
-from graphtables.llm.common.bloom import bloom_filter
+from graphtables.llm.common.bloom import bloom_filter, with_keys, without_keys
 from graphtables.llm.common.tiles import Entry, in_tiles, meetings
 from graphtables.llm.common.words import split_words
 from graphtables.operators.components import connected_components
@@ -156,9 +156,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         listed = scratch.store(ids.where("is_copy OR rows > 1"), copies=F.count_if("is_copy"))
         special = scratch.keep(listed)
     keyed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    kept = skew_join(keyed, special, "doc_id", "left_anti")
+    kept = without_keys(keyed, special, "doc_id")
     if listed.count > listed.metrics["copies"]:
-        rivals = skew_join(keyed, special.where("NOT is_copy"), "doc_id", "left_semi")
+        rivals = with_keys(keyed, special.where("NOT is_copy"), "doc_id")
         once = top_k(rivals, [F.xxhash64(F.to_json("row"))], 1, per=["doc_id"])
         kept = kept.union(once.drop("position"))
     return kept.select("row.*")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from graphtables.llm.common import fitting, tiles
 from graphtables.llm.common.arrays import bounded_runs, offsets_of, segment_sums, to_lists
-from graphtables.llm.common.bloom import bloom_filter
+from graphtables.llm.common.bloom import bloom_filter, with_keys, without_keys
 from graphtables.llm.common.words import character_grams, split_words
 from graphtables.plans.scratch import Scratch
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, shuffled_rows, table
 
 TEXTS = st.lists(st.none() | st.text("ab é😀\t\n ", max_size=12), min_size=2, max_size=6)
 
@@ -49,6 +49,23 @@ def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark):
     assert held[:2000].all() and held[2000:].mean() < 0.002
 
 
+def test_only_likely_matches_are_shuffled_to_keep_or_drop_listed_keys(spark, as_on_a_cluster):
+    rows = spark.range(40_000).select("id", F.nullif("id", F.lit(100)).alias("key"))
+    listed = table(spark, [(key,) for key in [*range(0, 40_000, 100), 0, None]], "key long")
+    with shuffled_rows(spark) as moved:
+        dropped, kept = (pick(rows, listed, "key").collect() for pick in (with_keys, without_keys))
+    assert_same_rows(dropped, [(n, n) for n in range(0, 40_000, 100) if n != 100])
+    assert_same_rows(kept, [(100, None), *((n, n) for n in range(40_000) if n % 100)])
+    assert moved() < 2500
+    assert without_keys(rows, listed.where("key < 0"), "key").count() == 40_000
+
+
+def test_a_full_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("graphtables.llm.common.bloom.MAX_SLOTS", 1)
+    kept = without_keys(spark.range(2000), spark.range(0, 2000, 2), "id")
+    assert_same_rows(kept, [(n,) for n in range(1, 2000, 2)])
+
+
 def test_every_pair_meets_once_but_a_row_travels_only_once_per_tile(spark, as_on_a_cluster):
     # Three hundred rows that all pair up, and a star of three thousand. A tile holds a hundred.
     pairs = [*combinations(range(300), 2), *((300, spoke) for spoke in range(301, 3301))]
