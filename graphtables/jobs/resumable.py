@@ -113,7 +113,8 @@ def compute_costs(
 ) -> Snapshot | None:
     """Compute the cheapest costs from the source, carrying on from an earlier run if there was one.
 
-    Publishes `costs` (id, cost), and only once no cost can improve.
+    Publishes `costs` (id, cost), and only once no cost can improve. Long chains are crossed by
+    shortcuts, and the iterations of earlier runs count towards the decision to look for them.
     """
     _check_interval(save_every)
     graph = cost_graph(spark, input_dir)
@@ -122,14 +123,15 @@ def compute_costs(
     progress = Progress(spark, output_dir, inputs, source=source)
     stop = math.inf if stop_after is None else stop_after
 
-    def unsettled() -> bool:
-        return progress.last is None or progress.last.notes["improved"] > 0
+    def unsettled() -> int:
+        return progress.last.notes["improved"] if progress.last else 1
 
     if unsettled():
         with Scratch(spark) as scratch:
             relaxation = cost_relaxation(scratch, graph)
-            start = seed(graph, source, cost=zero_cost(graph))
+            start, times = seed(graph, source, cost=zero_cost(graph)), progress.iteration
             while unsettled() and progress.iteration < stop:
+                relaxation.after_steps(scratch, unsettled(), times)
                 times = min(save_every, stop - progress.iteration)
                 state = chain(progress.state() if progress.last else start, relaxation.step, times)
                 progress.save(state, times, improved=F.count_if(ACTIVE))

@@ -3,15 +3,20 @@
 The searches of `pairs` carry only costs. A cheapest route either passes a hub, and then consists of
 two legs from that hub's searches, or it is one leg from its own origin's search. Only the legs that
 some pair needs are traced, from their far ends along the edges that those costs show to be tight.
+A long leg is traced over shortcuts that list their stops, and not by a path for each vertex on it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
 from graphtables.operators.pairs import HUBS, search_pairs
 from graphtables.operators.paths import cost_type
-from graphtables.operators.relaxation import Relaxation
+from graphtables.operators.relaxation import LEGS, Relaxation, one_leg
+from graphtables.operators.shortcuts import towards_sinks
 from graphtables.operators.structure import both_ways
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.scratch import Scratch
@@ -68,16 +73,33 @@ def _traced(scratch: Scratch, edges: DataFrame, costs: DataFrame, options: DataF
     nearer = costs.toDF("origin", "forward", "src", "so_far", "nearer")
     offers = skew_join(both_ways(edges), nearer, ["forward", "src"])
     offers = offers.withColumns({"id": F.col("dst"), "cost": F.col("so_far") + F.col("weight")})
-    tight = skew_join(offers, costs, [*_LEG, "cost"]).select("leg", "nearer", "src", "forward")
-    tight = scratch.store(tight.toDF("src", "dst", "stop", "forward"))
+    tight = skew_join(offers, costs, [*_LEG, "cost"]).where(F.col("id") != F.col("origin"))
+    tight = tight.select("leg", "nearer", one_leg(), F.array("src"), "forward")
+    tight = scratch.store(tight.toDF("src", "dst", LEGS, "stops", "in_front"))
     layout = EdgeLayout(scratch, tight, costs.select(F.col("leg").alias("id")))
 
     wanted = options.select(F.explode(F.array("there", "onward")).alias("leg")).distinct()
-    far_end = F.struct(F.lit(0).alias("hops"), F.array("id").alias("path")).alias("best")
+    no_hops = F.lit(0).cast("bigint").alias("hops")
+    far_end = F.struct(no_hops, F.array("id").alias("path")).alias("best")
     seeds = costs.join(wanted, "leg").select("leg", "origin", F.col("leg").alias("id"), far_end)
-    path, stop = F.col("best.path"), F.array("stop")
-    longer = F.when(F.col("forward"), F.concat(stop, path)).otherwise(F.concat(path, stop))
-    offer = F.struct((F.col("best.hops") + 1).alias("hops"), longer.alias("path"))
-    ways = Relaxation(layout, {"best": offer}, keys=["leg", "origin"]).settle(scratch, seeds).rows
-    arrived = ways.where(F.array_contains(path, F.col("origin")))
+    path = F.col("best.path")
+    longer = _extended(path, F.col("stops"), F.col("in_front"))
+    offer = F.struct((F.col("best.hops") + F.col(LEGS)).alias("hops"), longer.alias("path"))
+    tracing = Relaxation(
+        layout,
+        {"best": offer},
+        keys=["leg", "origin"],
+        shortcuts=True,
+        shorten=partial(towards_sinks, splice=_spliced),
+    )
+    arrived = tracing.settle(scratch, seeds).rows.where(F.array_contains(path, F.col("origin")))
     return arrived.groupBy("leg").agg(F.min("best")["path"])
+
+
+def _extended(path: Column, stops: Column, in_front: Column) -> Column:
+    return F.when(in_front, F.concat(stops, path)).otherwise(F.concat(path, stops))
+
+
+def _spliced(first: Column, second: Column) -> Mapping[str, Column]:
+    stops = _extended(first["stops"], second["stops"], first["in_front"])
+    return {LEGS: first[LEGS] + second[LEGS], "stops": stops, "in_front": first["in_front"]}

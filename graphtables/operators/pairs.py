@@ -212,7 +212,8 @@ def _search_around_hubs(
     }
     hopeless = any_of(value >= F.col(limit) for limit, value in measures.items()).eqNullSafe(True)
     searches = _searches(pairs)
-    relaxation = Relaxation(layout, {"cost": cost + F.col("weight")}, keys=searches.columns)
+    offers = {"cost": cost + F.col("weight")}
+    relaxation = Relaxation(layout, offers, keys=searches.columns, shortcuts=True)
     partitioning = Partitioning(scratch.spark, marks.count)
     pinned = partitioning.pin(scratch, marks.rows, ["id"])
 
@@ -227,7 +228,10 @@ def _search_around_hubs(
         limits = _searches(bounded.withColumn("best_cost", F.least("best_cost", "above")))
         return skew_join(state.drop(*measures), limits, _SEARCH)
 
+    def watch(saved: Stored) -> None:
+        relaxation.after_steps(scratch, saved.metrics["active"])
+
     zero = F.lit(0).cast(pairs.schema["best_cost"].dataType)
     seeds = searches.withColumns({"id": F.col("origin"), "cost": zero, ACTIVE: F.lit(True)})
-    found = until_each_stable(scratch, seeds, step, _SEARCH, tightened)
+    found = until_each_stable(scratch, seeds, step, _SEARCH, tightened, watch)
     return found.select("origin", "id", "cost")

@@ -60,12 +60,15 @@ def store_cheapest_edges(
     return edges
 
 
-def cost_layout(scratch: Scratch, graph: Graph, weight: str = "weight") -> EdgeLayout:
-    """The graph's cheapest edges with their `weight` and `LEGS`, laid out for a relaxation."""
+def cost_layout(
+    scratch: Scratch, graph: Graph, weight: str = "weight", derived: Sequence[Column] = ()
+) -> EdgeLayout:
+    """The graph's cheapest edges with `weight`, `LEGS` and any `derived` columns, laid out."""
+    added = [one_leg(), *derived]
     if graph.saved_layout and graph.prepared.weight == weight:
-        return graph.saved_layout.pinned(scratch, "weight", one_leg())
+        return graph.saved_layout.pinned(scratch, "weight", *added)
     edges = store_cheapest_edges(scratch, graph, weight)
-    return EdgeLayout(scratch, edges.derive(lambda rows: rows.select("*", one_leg())), graph.ids())
+    return EdgeLayout(scratch, edges.derive(lambda rows: rows.select("*", *added)), graph.ids())
 
 
 def resolve_source(graph: Graph, source: VertexId | None) -> VertexId | None:
@@ -147,7 +150,7 @@ def no_edge_yet(graph: Graph, weight: str = "weight") -> Column:
 
 def one_edge_further() -> Column:
     """The `cost, hops` that an edge offers, given those of its source as `best`."""
-    cost, hops = F.col("best.cost") + F.col("weight"), F.col("best.hops") + 1
+    cost, hops = F.col("best.cost") + F.col("weight"), F.col("best.hops") + F.col(LEGS)
     return F.struct(cost.alias("cost"), hops.alias("hops"))
 
 
@@ -233,14 +236,16 @@ def outage_costs(
     zero, closed_id = zero_cost(graph, weight), graph.id_literal(closed)
     before, after = F.col("cost_before"), F.col("cost_after")
     is_open = ~F.col("id").eqNullSafe(closed_id)
+    # As a sum over its route, this also tells whether a shortcut passes the closed vertex.
+    closures = F.col("src").eqNullSafe(closed_id).cast("bigint").alias("closures")
     start = seed(graph, resolve_source(graph, source), cost_before=zero, cost_after=zero)
     offers = {
         "cost_before": before + F.col("weight"),
-        "cost_after": F.when(is_open, after + F.col("weight")),
+        "cost_after": F.when(F.col("closures") == 0, after + F.col("weight")),
     }
     with Scratch(graph.spark) as scratch:
-        layout = cost_layout(scratch, graph, weight)
-        reached = Relaxation(layout, offers).run(scratch, start)
+        layout = cost_layout(scratch, graph, weight, [closures])
+        reached = Relaxation(layout, offers, shortcuts=True).run(scratch, start)
     effect = (
         F.when(before.isNull(), "unreachable")
         .when(after.isNull(), "cut_off")

@@ -4,7 +4,7 @@ Cheapest paths, maximum spreading and reachability all have this form. A sender
 receiver's state, so a step is one join against edges that stay in place, and one shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ class Relaxation:
 
     `shortcuts` promises that two edges in a row offer what one edge with the sums of their
     properties would. A search that goes on for long then adds such edges along chains and rings.
+    `shorten` may give it other edges to go on with instead.
     """
 
     def __init__(
@@ -66,10 +67,11 @@ class Relaxation:
         keys: Sequence[str] = (),
         where: Column | None = None,
         shortcuts: bool = False,
+        shorten: Callable[[Scratch, Stored], Stored] = with_shortcuts,
     ) -> None:
         best, self._better = (F.max, F.greatest) if largest else (F.min, F.least)
         self._layout, self._names, self._keys, self._where = layout, list(offers), keys, where
-        self._shortcuts, self._steps, self._active = shortcuts, 0, 0
+        self._shorten, self._steps, self._active = shorten if shortcuts else None, 0, 0
         self._merged, improved = [], []
         for name, offer in offers.items():
             held = F.when(is_anchor(), F.col(name))
@@ -86,7 +88,7 @@ class Relaxation:
 
         def is_ending(state: Stored) -> bool:
             active, is_large = state.metrics["active"], state.count > task_rows(scratch.spark)
-            self._after_block(scratch, active)
+            self.after_steps(scratch, active)
             has_stragglers = is_large and active < _STRAGGLER_SHARE * state.count
             return has_stragglers or active <= self._layout.few
 
@@ -118,30 +120,33 @@ class Relaxation:
                 offered = self._merge(self._layout.leaving(frontier))
                 frontier = state.change(accepted(offered, frontier.count <= self._layout.few))
                 if (steps := steps + 1) % OPEN_BLOCK == 0:
-                    self._after_block(scratch, frontier.count)
+                    self.after_steps(scratch, frontier.count)
         else:
             changes = until_stable(
                 scratch,
                 woken.withColumn(ACTIVE, F.lit(True)),
                 lambda changes: accepted(self.step(changes)),
-                lambda saved: self._after_block(scratch, saved.metrics["active"]),
+                lambda saved: self.after_steps(scratch, saved.metrics["active"]),
             )
             state.change(changes.rows)
 
+    def after_steps(self, scratch: Scratch, active: int, steps: int = OPEN_BLOCK) -> None:
+        """Add shortcuts, once, to a search that has taken long and is not dying down.
+
+        A caller that runs `step` itself reports here how many rows are `active` after more `steps`.
+        """
+        lingers = 2 * active > self._active
+        self._steps, self._active = self._steps + steps, active
+        if self._shorten and lingers and self._steps >= PATIENCE:
+            self._shorten, edges = None, self._shorten(scratch, self._layout.edges)
+            if edges is not self._layout.edges:
+                self._layout = EdgeLayout(scratch, edges, self._layout.ids)
+
     def _merge(self, sent: DataFrame) -> DataFrame:
         if self._where is not None:
             sent = sent.where(is_anchor() | self._where)
         return sent.groupBy(*self._keys, receiver()).agg(*self._merged)
 
-    def _after_block(self, scratch: Scratch, active: int) -> None:
-        """Add shortcuts, once, to a search that has taken long and is not dying down."""
-        lingers = 2 * active > self._active
-        self._steps, self._active = self._steps + OPEN_BLOCK, active
-        if self._shortcuts and lingers and self._steps >= PATIENCE:
-            self._shortcuts, edges = False, with_shortcuts(scratch, self._layout.edges)
-            if edges.count > self._layout.edges.count:
-                self._layout = EdgeLayout(scratch, edges, self._layout.ids)
-
     def _settle_stragglers(self, scratch: Scratch, bulk: Stored) -> Stored:
         state = VertexState(scratch, bulk.derive(lambda rows: rows.drop(ACTIVE)), self._keys)
         self.improve(scratch, state, bulk.rows.where(ACTIVE))

@@ -8,7 +8,7 @@ chain's length. Every shortcut stands for a real route, so it changes no cost an
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from graphtables.plans.loops import OPEN_BLOCK
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 
+# (an edge, the edge after it) as structs -> the properties, in order, of one edge for both.
+Splice = Callable[[Column, Column], Mapping[str, Column]]
+
 # A thin vertex has at most this many edges in, and as many out.
 THIN = 3
 
@@ -31,33 +34,69 @@ _ENDS = ("src", "dst")
 
 
 def with_shortcuts(scratch: Scratch, edges: Stored) -> Stored:
-    """The edges and their shortcuts, each of whose properties is the sum over its route.
+    """The edges and what `find_shortcuts` adds; the very same table if that is nothing."""
+    found = find_shortcuts(scratch, edges)
+    return edges.plus(found) if found.count else edges
+
+
+def find_shortcuts(scratch: Scratch, edges: Stored) -> Stored:
+    """The shortcuts alone, each of whose properties is the sum over its route.
 
     Of parallel routes, the least by those properties in column order is followed further. Edges
     that `both_ways` has doubled get their shortcuts both ways too.
     """
-    is_doubled = "forward" in edges.rows.columns
-    plain = edges.rows.where("forward").drop("forward") if is_doubled else edges.rows
-    properties = plain.drop(*_ENDS).columns
+    if is_doubled := "forward" in edges.rows.columns:
+        edges = edges.derive(lambda rows: rows.where("forward").drop("forward"))
+    properties = edges.rows.drop(*_ENDS).columns
+
+    def summed(first: Column, second: Column) -> Mapping[str, Column]:
+        return {name: first[name] + second[name] for name in properties}
+
+    with Scratch(scratch.spark) as blocks:
+        found = _least_per_pair(_contracted(blocks, edges, summed, to_sinks=False))
+        return scratch.store(both_ways(found) if is_doubled else found)
+
+
+def towards_sinks(scratch: Scratch, edges: Stored, splice: Splice) -> Stored:
+    """Edges that keep every best route to a vertex without outgoing edges, but not its stops.
+
+    A sink is never taken out, so a route to it only climbs, and all edges that descend can go. A
+    search then visits a logarithmic number of a chain's vertices, which matters where each visit
+    holds a whole path. `splice` must be associative and preserve the order of the properties.
+    """
+    with Scratch(scratch.spark) as blocks:
+        made = _contracted(blocks, edges, splice, to_sinks=True)
+        descends = F.col("via") == F.col("dst")
+        together = edges.rows.unionByName(_least_per_pair(made.where(~descends)))
+        return scratch.store(together.join(made.where(descends), list(_ENDS), "left_anti"))
+
+
+def _contracted(blocks: Scratch, edges: Stored, splice: Splice, to_sinks: bool) -> DataFrame:
+    """All shortcuts, each with the vertex `via` whose removal made it.
+
+    With `to_sinks`, the edges that led into a vertex when it went are listed too, `via` their end.
+    """
+    properties = edges.rows.drop(*_ENDS).columns
     chances = {f"{end}_chances": F.lit(1) for end in _ENDS}
-    via = F.lit(None).cast(plain.schema["src"].dataType)
-    left = plain.where(F.col("src") != F.col("dst")).select(*_ENDS, *properties)
+    via = F.lit(None).cast(edges.rows.schema["src"].dataType)
+    left = edges.rows.where(F.col("src") != F.col("dst")).select(*_ENDS, *properties)
     left, found, open_before = left.withColumns({"via": via, **chances}), [], None
-    with Scratch(scratch.spark) as blocks:
-        for block in range(math.ceil(math.log(edges.count + 2, _SHRINKAGE))):
-            left = _with_chances_renewed(left)
-            for round_no in range(block * OPEN_BLOCK, (block + 1) * OPEN_BLOCK):
-                left = _take_out_thin(left, properties, round_no)
-            stored = blocks.store(left, open=F.count_if(_is_open()))
-            found.append(stored.rows.where(~_is_open()))
-            left = stored.rows.where(_is_open())
-            if stored.metrics["open"] <= 2 * OPEN_BLOCK or stored.metrics["open"] == open_before:
-                break
-            open_before = stored.metrics["open"]
-        added = union_all([*found, left]).where(F.col("via").isNotNull())
-        least = F.min(F.struct(*properties, "via")).alias("least")
-        added = added.groupBy(*_ENDS).agg(least).select(*_ENDS, "least.*").drop("via")
-        return scratch.store(edges.rows.unionByName(both_ways(added) if is_doubled else added))
+    for block in range(math.ceil(math.log(edges.count + 2, _SHRINKAGE))):
+        left = _with_chances_renewed(left)
+        for round_no in range(block * OPEN_BLOCK, (block + 1) * OPEN_BLOCK):
+            left = _take_out_thin(left, splice, to_sinks, round_no)
+        stored = blocks.store(left, open=F.count_if(_is_open()))
+        found.append(stored.rows.where(~_is_open()))
+        left = stored.rows.where(_is_open())
+        if stored.metrics["open"] <= 2 * OPEN_BLOCK or stored.metrics["open"] == open_before:
+            break
+        open_before = stored.metrics["open"]
+    return union_all([*found, left]).where(F.col("via").isNotNull()).drop(*chances)
+
+
+def _least_per_pair(shortcuts: DataFrame) -> DataFrame:
+    least = F.min(F.struct(*shortcuts.drop(*_ENDS).columns)).alias("least")
+    return shortcuts.groupBy(*_ENDS).agg(least).select(*_ENDS, "least.*").drop("via")
 
 
 def _is_open() -> Column:
@@ -76,7 +115,7 @@ def _with_chances_renewed(edges: DataFrame) -> DataFrame:
     return marked.select(*edges.columns)
 
 
-def _take_out_thin(edges: DataFrame, properties: Sequence[str], round_no: int) -> DataFrame:
+def _take_out_thin(edges: DataFrame, splice: Splice, to_sinks: bool, round_no: int) -> DataFrame:
     """One round, which reads its input once.
 
     A thin vertex goes if all its edges belong to it, so no two neighbours go together. Its edges
@@ -84,12 +123,14 @@ def _take_out_thin(edges: DataFrame, properties: Sequence[str], round_no: int) -
     """
 
     def closed(edge: Column) -> Column:
+        if to_sinks:
+            via = F.when(edge["dst"] == F.col("at"), edge["dst"]).otherwise(edge["via"])
+            edge = edge.withField("via", via)
         return edge.withField("src_chances", F.lit(0)).withField("dst_chances", F.lit(0))
 
     def ways_on(first: Column) -> Column:
         def joined(second: Column) -> Column:
-            fields = {"src": first["src"], "dst": second["dst"]}
-            fields |= {name: first[name] + second[name] for name in properties}
+            fields = {"src": first["src"], "dst": second["dst"], **splice(first, second)}
             fields |= {"via": F.col("at"), "src_chances": first["src_chances"]}
             fields |= {"dst_chances": second["dst_chances"], "owned": F.lit(True)}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -105,6 +146,8 @@ def _take_out_thin(edges: DataFrame, properties: Sequence[str], round_no: int) -
     )
     is_thin = F.greatest(F.size("ins"), F.size("outs")) <= THIN
     goes = is_thin & (F.size("owned") == F.size("edges"))
+    if to_sinks:
+        goes &= F.size("outs") > 0
     replaced = F.concat(F.transform("edges", closed), F.flatten(F.transform("ins", ways_on)))
     return vertices.select(F.inline(F.when(goes, replaced).otherwise(F.col("owned")))).drop("owned")
 

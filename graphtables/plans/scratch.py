@@ -59,6 +59,10 @@ class Stored:
         """The same table seen through a cheap `view` that gives `growth` rows for each row."""
         return replace(self, rows=view(self.rows), count=self.count * growth)
 
+    def plus(self, other: Stored) -> Stored:
+        """This table with the rows of another; `path` and `metrics` remain its own."""
+        return replace(self, rows=self.rows.unionByName(other.rows), count=self.count + other.count)
+
 
 def write_table(
     spark: SparkSession, rows: DataFrame, path: str, folders: Sequence[str] = (), **metrics: Column

@@ -3,31 +3,40 @@
 New edges can only lower costs, and new readings can only raise maxima. A batch therefore wakes only
 the vertices that it touches, and shuffles and publishes only what improves. Edges and vertex state
 are laid out when a job starts, and stay in place from batch to batch.
+
+A batch whose effect runs down a long chain finds shortcuts and publishes them with its result. No
+edge is ever removed, so they stay valid for later batches, also after a restart.
 """
 
+from abc import abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtables.graph import Graph, VertexId
 from graphtables.operators.paths import (
+    cost_type,
     no_edge_yet,
     one_edge_further,
     resolve_source,
     seed,
     usable_edges,
 )
-from graphtables.operators.relaxation import Relaxation
+from graphtables.operators.relaxation import Relaxation, one_leg
+from graphtables.operators.shortcuts import find_shortcuts
 from graphtables.operators.structure import edge_ends, simple_edges
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE
-from graphtables.plans.scratch import Scratch
+from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 from graphtables.plans.state import HELD, VertexState
 from graphtables.sources.snapshots import Snapshot
 from graphtables.streaming.job import GrowingTable, StreamJob
 
+_SHORTCUTS = "shortcuts"
+
 
 class RelaxingJob(StreamJob):
     """A job that keeps an edge layout and its vertex state until it is closed."""
@@ -45,6 +54,27 @@ class RelaxingJob(StreamJob):
         self._drop_layout()
         self._state_scratch.release()
 
+    @abstractmethod
+    def _edges_so_far(self, scratch: Scratch, draft: Snapshot) -> Stored:
+        """All edges as of this batch, without shortcuts."""
+
+    def _lay_out(self, draft: Snapshot, ids: DataFrame) -> EdgeLayout:
+        """Replace the resident layout by one of all edges and the published shortcuts."""
+        self._drop_layout()
+        edges = self._edges_so_far(self._resident, draft)
+        if _SHORTCUTS in draft.parts:
+            published = GrowingTable(self.store, _SHORTCUTS, edges.rows.schema).read(draft)
+            edges = edges.plus(self._resident.store(published))
+        self._layout = EdgeLayout(self._resident, edges, ids)
+        return self._layout
+
+    def _shorten(self, draft: Snapshot, scratch: Scratch, _: Stored) -> Stored:
+        """All edges with new shortcuts, which the next batch finds published and lays out."""
+        edges, self._layout = self._edges_so_far(scratch, draft), None
+        found = find_shortcuts(scratch, edges)
+        GrowingTable(self.store, _SHORTCUTS, edges.rows.schema).replace(draft, found.rows)
+        return edges.plus(found)
+
     def _state_for(self, draft: Snapshot, table: GrowingTable) -> VertexState:
         """The state for a batch to change, read afresh unless its last batch was published."""
         if self._published is None or self._published is not self._state_draft:
@@ -100,25 +130,32 @@ class ShortestCostStream(RelaxingJob):
             sources = state.look_up(arrived.select("src").toDF("id").distinct(), maybe_few=True)
             woken, before = sources.dropna(subset=HELD).select(f"{HELD}.*"), state.step
             layout = self._layout_with(arrived, draft, scratch)
-            search = Relaxation(layout, {"best": one_edge_further()})
+            # Shortcuts would round fractions differently, and so change which routes tie.
+            search = Relaxation(
+                layout,
+                {"best": one_edge_further()},
+                shortcuts=cost_type(arrived) == "bigint",
+                shorten=partial(self._shorten, draft),
+            )
             search.improve(scratch, state, woken if draft.number else self._start)
             self._costs.add(draft, state.changed(before))
 
     def result(self) -> DataFrame:
         return self._costs.read().select("id", "best.cost", "best.hops")
 
+    def _edges_so_far(self, scratch: Scratch, draft: Snapshot) -> Stored:
+        return scratch.store(self.edges.read(draft)).derive(_summable)
+
     def _layout_with(self, arrived: DataFrame, draft: Snapshot, scratch: Scratch) -> EdgeLayout:
         """Append to the resident layout, until that has cost as much as laying out afresh."""
         if self._layout and self._allowance > 0:
             appended = union_all([self._appended.rows, arrived]) if self._appended else arrived
             self._appended = self._resident.store(appended, replaces=self._appended)
             self._allowance -= self._appended.count
-            return self._layout.with_edges(scratch, self._appended.rows)
-        self._drop_layout()
-        edges = self._resident.store(self.edges.read(draft))
-        self._layout = EdgeLayout(self._resident, edges, self._graph.ids())
-        self._appended, self._allowance = None, edges.count
-        return self._layout
+            return self._layout.with_edges(scratch, _summable(self._appended.rows))
+        layout = self._lay_out(draft, self._graph.ids())
+        self._appended, self._allowance = None, layout.edges.count
+        return layout
 
 
 class MaxSpreadStream(RelaxingJob):
@@ -142,8 +179,13 @@ class MaxSpreadStream(RelaxingJob):
         return stream.select("id", "value").dropna()
 
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
-        self._layout = self._layout or EdgeLayout(self._resident, self._edges, self._ids)
-        spreading = Relaxation(self._layout, {"value": F.col("value")}, largest=True)
+        spreading = Relaxation(
+            self._layout or self._lay_out(draft, self._ids),
+            {"value": F.col("value")},
+            largest=True,
+            shortcuts=_SHORTCUTS not in draft.parts,
+            shorten=partial(self._shorten, draft),
+        )
         state, held = self._state_for(draft, self._values), F.col(HELD)["value"]
         compared, before = state.look_up(self._largest(batch), maybe_few=True), state.step
         raised = state.change(compared.where(held.isNull() | (F.col("value") > held)))
@@ -154,6 +196,13 @@ class MaxSpreadStream(RelaxingJob):
     def result(self) -> DataFrame:
         return self._values.read()
 
+    def _edges_so_far(self, scratch: Scratch, draft: Snapshot) -> Stored:
+        return self._edges
+
+
+def _summable(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst", F.col("weight").cast(cost_type(edges)), one_leg())
+
 
 def _best_per(
     keys: list[str], best: Callable[[str], Column], column: str

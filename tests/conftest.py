@@ -2,13 +2,17 @@
 
 import os
 import time
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from graphtables import Graph
 from graphtables.plans.partitioning import TASK_ROWS_SETTING
 from graphtables.session import build_session
-from tests.support import LINKS, table
+from graphtables.sources.tables import table_schema
+from graphtables.streaming.inbox import stream_rows
+from tests.support import LINKS, arrow_table, table
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +67,19 @@ def as_on_a_cluster(configure):
     configure({TASK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Put rows of a named table into the inbox as one new file, and return the inbox's stream."""
+    inbox, numbers = tmp_path / "inbox", count()
+    inbox.mkdir()
+
+    def put(name, rows):
+        pq.write_table(arrow_table(rows, table_schema(name)), inbox / f"{next(numbers)}.parquet")
+        return stream_rows(spark, str(inbox), table_schema(name), files_per_batch=1)
+
+    return put
+
+
 @pytest.fixture(scope="session")
 def roads(spark):
     """Six labelled places and seven one-way roads."""

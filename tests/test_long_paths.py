@@ -6,14 +6,22 @@ from itertools import pairwise, product
 import pytest
 
 from graphtables import Graph
+from graphtables.jobs.resumable import compute_costs
 from graphtables.operators import doubling, shortcuts
 from graphtables.operators.components import strong_components
-from graphtables.operators.paths import round_trip_costs, shortest_costs, shortest_paths
+from graphtables.operators.connections import pair_routes
+from graphtables.operators.paths import (
+    outage_costs,
+    round_trip_costs,
+    shortest_costs,
+    shortest_paths,
+)
 from graphtables.operators.propagation import max_value_origins, propagate_max
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.reports import label_paths
+from graphtables.streaming.relaxing import MaxSpreadStream, ShortestCostStream
 from tests import brute_force
-from tests.support import by_id, graph_of, table
+from tests.support import assert_same_rows, by_id, graph_of, table, write_tables
 
 
 @pytest.fixture
@@ -117,3 +125,80 @@ def test_a_fraction_that_rounding_swallows_loses_no_path(spark):
     graph = Graph(spark.range(5), table(spark, edges, "src bigint, dst bigint, weight double"))
     found = by_id(shortest_paths(graph), "cost", "hops", "path")
     assert found == brute_force.best_paths(range(5), edges, 0)
+
+
+def test_no_shortcut_leads_through_a_closed_vertex(spark, impatient, steps):
+    # A two-way ring with a one-way tail that begins at the vertex that closes.
+    ids, ring = range(400), [*pairwise(range(300)), (299, 0)]
+    edges = [(*ends[::way], 1 + ends[0] % 3) for ends in ring for way in (1, -1)]
+    edges += [(*ends, 2) for ends in pairwise([40, *range(300, 400)])]
+    before = brute_force.costs(ids, edges, 0)
+    after = brute_force.costs(set(ids) - {40}, edges, 0)
+    found = by_id(outage_costs(graph_of(spark, ids, edges), 40), "cost_before", "cost_after")
+    assert found == {vertex: (before[vertex], after.get(vertex)) for vertex in ids if vertex != 40}
+    assert len(steps) < 70
+
+
+def test_a_resumed_search_counts_its_earlier_steps(spark, tmp_path, monkeypatch, steps):
+    monkeypatch.setattr("graphtables.operators.relaxation.PATIENCE", 6)
+    edges = [(*ends, 2**31 - 1) for ends in pairwise(range(400))]
+    vertices = [(vertex, None) for vertex in range(400)]
+    tables = write_tables(tmp_path / "in", valued_vertices=vertices, weighted_edges=edges)
+    assert compute_costs(spark, tables, str(tmp_path / "out"), stop_after=6) is None
+    costs = compute_costs(spark, tables, str(tmp_path / "out")).read("costs")
+    assert by_id(costs, "cost") == {vertex: vertex * (2**31 - 1) for vertex in range(400)}
+    assert steps[:7] == ["step"] * 6 + ["_take_out_thin"] and len(steps) < 70
+
+
+def test_long_routes_between_pairs_take_few_steps_and_few_paths(
+    spark, impatient, steps, monkeypatch
+):
+    settled, settle = [], Relaxation.settle
+
+    def recorded(*given):
+        settled.append(settle(*given))
+        return settled[-1]
+
+    monkeypatch.setattr(Relaxation, "settle", recorded)
+    # A two-way chain in random order, with a tied way round every tenth stop, and a hub at its end.
+    ids = random.Random(5).sample(range(2206), 2206)
+    chain, bypasses, spokes = ids[:2000], ids[2000:2200], ids[2200:]
+    joined = [*pairwise(chain), *((chain[0], spoke) for spoke in spokes)]
+    joined += [(way, chain[10 * n + side]) for n, way in enumerate(bypasses) for side in (3, 5)]
+    edges = [(*ends[::way], 1) for ends in joined for way in (1, -1)]
+    ends = [(chain[20], chain[-1]), (spokes[0], chain[1500])]
+    asked = [pair[::way] for pair in ends for way in (1, -1)]
+    graph, pairs = graph_of(spark, ids, edges), table(spark, asked, "src long, dst long")
+    best = [(src, dst, *brute_force.best_paths(ids, edges, src)[dst][::2]) for src, dst in asked]
+    assert_same_rows(pair_routes(graph, pairs, hubs=1), best)
+    assert len(steps) < 200 and settled[-1].count < 200
+
+
+def test_a_stream_of_readings_keeps_its_shortcuts_across_a_restart(
+    spark, tmp_path, deliver, impatient, steps
+):
+    edges = graph_of(spark, [], pairwise(range(400))).edges
+    for reading in ((0, 5), (100, 7)):
+        steps.clear()
+        job = MaxSpreadStream(spark, str(tmp_path / "job"), edges)
+        job.catch_up(deliver("valued_vertices", [reading]))
+        assert len(steps) < 70
+    assert by_id(job.result(), "value") == dict(enumerate([5] * 100 + [7] * 300))
+    assert set(steps) == {"step"}
+
+
+def test_a_stream_of_edges_shortens_appended_chains_and_reuses_the_shortcuts(
+    spark, tmp_path, deliver, impatient, steps, monkeypatch
+):
+    ids, edges = range(400), [(*ends, 2**31 - 1) for ends in pairwise(range(400))]
+    job = ShortestCostStream(spark, str(tmp_path / "job"), graph_of(spark, ids, []).vertices)
+    job.start(deliver("weighted_edges", edges[:1]), availableNow=True).awaitTermination()
+    job.catch_up(deliver("weighted_edges", edges[1:]))
+    assert len(steps) < 70
+
+    steps.clear()
+    monkeypatch.setattr("graphtables.operators.relaxation.PATIENCE", 400)
+    job.catch_up(deliver("weighted_edges", [(0, 50, 3)]))
+    best = brute_force.best_paths(ids, [*edges, (0, 50, 3)], 0)
+    assert by_id(job.result(), "cost", "hops") == {vertex: best[vertex][:2] for vertex in ids}
+    assert len(steps) < 40

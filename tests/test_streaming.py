@@ -2,7 +2,6 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
-from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,11 +20,11 @@ from graphtables.streaming.change_feed import (
     LinkStateStream,
 )
 from graphtables.streaming.edge_files import InDegreeStream, TopPageRankStream
-from graphtables.streaming.inbox import replay_rows, stream_lines, stream_rows
+from graphtables.streaming.inbox import replay_rows, stream_lines
 from graphtables.streaming.job import GrowingTable
 from graphtables.streaming.relaxing import MaxSpreadStream, ShortestCostStream
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, by_id, graph_of, table
+from tests.support import assert_same_rows, by_id, graph_of, table
 
 
 def change(change_id, day, op, src, dst, minutes_late=0):
@@ -38,19 +37,6 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Put rows of a named table into the inbox as one new file, and return the inbox's stream."""
-    inbox, numbers = tmp_path / "inbox", count()
-    inbox.mkdir()
-
-    def put(name, rows):
-        pq.write_table(arrow_table(rows, table_schema(name)), inbox / f"{next(numbers)}.parquet")
-        return stream_rows(spark, str(inbox), table_schema(name), files_per_batch=1)
-
-    return put
-
-
 def test_in_degrees_add_up_over_batches_and_tabless_lines_are_set_aside(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
