@@ -19,6 +19,7 @@ from graphtables.operators.paths import (
 from graphtables.operators.propagation import max_value_origins, propagate_max
 from graphtables.operators.relaxation import Relaxation
 from graphtables.operators.reports import label_paths
+from graphtables.plans.packed import BlockState
 from graphtables.streaming.relaxing import MaxSpreadStream, ShortestCostStream
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, graph_of, table, write_tables
@@ -34,6 +35,7 @@ def steps(monkeypatch):
         monkeypatch.setattr(owner, name, lambda *given: taken.append(name) or step(*given))
 
     count(Relaxation, "step")
+    count(BlockState, "step")
     count(shortcuts, "_take_out_thin")
     count(doubling, "_sole_stretches")
     return taken
