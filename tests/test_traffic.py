@@ -3,12 +3,15 @@
 import random
 from contextlib import contextmanager
 from itertools import product
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from graphtables.operators.connections import pair_routes
+from graphtables.operators.converged import converged_pagerank
 from tests import brute_force
-from tests.support import assert_same_rows, graph_of, stage_totals, table
+from tests.support import assert_same_rows, by_id, graph_of, stage_totals, table
 
 
 @contextmanager
@@ -36,3 +39,34 @@ def test_a_few_routes_do_not_move_the_costs_of_every_hub_and_vertex(spark, towns
     with moving_less_than(spark, 200, towns[1]):
         found = pair_routes(graph_of(spark, *towns), table(spark, asked, "src long, dst long"))
     assert_same_rows(found, best)
+
+
+@pytest.fixture(scope="module")
+def web():
+    """Ids and random edges, of which a fifth leave vertex 0 and a tenth lead to vertex 1."""
+    rng = random.Random(4)
+    edges = [(rng.randrange(5000), rng.randrange(5000)) for _ in range(14_000)]
+    edges += [(0, dst) for dst in range(4000)] + [(src, 1) for src in range(2000)]
+    return range(5000), edges
+
+
+def ranks_of(ids, edges, p=0.15, times=10):
+    (src, dst), ranks = np.array(edges).T, np.ones(len(ids))
+    for _ in range(times):
+        ranks = p + (1 - p) * np.bincount(dst, ranks[src] / np.bincount(src)[src], len(ids))
+    return dict(enumerate(ranks / ranks.mean()))
+
+
+def shuffle_files(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = (Path(folder.getPath()) for folder in manager.localDirs())
+    return {file: file.stat().st_size for top in folders for file in top.glob("*/shuffle_*.data")}
+
+
+def test_converging_ranks_leave_no_shuffle_files_of_their_iterations(spark, web):
+    before = shuffle_files(spark)
+    with moving_less_than(spark, 100, web[1]):
+        found = converged_pagerank(graph_of(spark, *web))
+    left = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert left < 10 * len(web[1])
+    assert by_id(found, "pagerank") == pytest.approx(ranks_of(*web, times=200), rel=1e-3)
