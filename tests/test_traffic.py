@@ -8,10 +8,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from graphtables import Graph
+from graphtables.operators import pairs, searches
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, graph_of, stage_totals, table
+from tests.support import LINKS, assert_same_rows, by_id, graph_of, stage_totals, table
 
 
 @contextmanager
@@ -70,3 +72,20 @@ def test_converging_ranks_leave_no_shuffle_files_of_their_iterations(spark, web)
     left = sum(size for file, size in shuffle_files(spark).items() if file not in before)
     assert left < 10 * len(web[1])
     assert by_id(found, "pagerank") == pytest.approx(ranks_of(*web, times=200), rel=1e-3)
+
+
+def test_costs_for_many_pairs_move_only_the_frontiers(spark, towns):
+    asked = [(src, dst) for src in range(16, 40) for dst in range(16, 6016, 7)[:40]]
+    true = {src: brute_force.costs(*towns, src) for src in range(16, 40)}
+    with moving_less_than(spark, 150, towns[1]):
+        found = pairs.pair_costs(graph_of(spark, *towns), table(spark, asked, "src long, dst long"))
+    assert_same_rows(found, [(src, dst, true[src][dst]) for src, dst in asked])
+
+
+def test_searches_that_outgrow_a_block_are_run_in_halves(spark, monkeypatch):
+    monkeypatch.setattr(searches, "BLOCK_LABELS", 1)
+    names = [(name,) for name in "habcxyz"]
+    edges = [("h", name, 9.5) for name in "abcxyz"] + [(*e, 0.25) for e in ("ab", "bc", "xy", "yz")]
+    graph = Graph(table(spark, names, "id string"), table(spark, edges, f"{LINKS}, weight double"))
+    found = pairs.pair_costs(graph, table(spark, ["ac", "xz"], LINKS), hubs=1)
+    assert_same_rows(found, [("a", "c", 0.5), ("x", "z", 0.5)])
