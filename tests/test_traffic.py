@@ -12,6 +12,7 @@ from graphtables import Graph
 from graphtables.operators import pairs, searches
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
+from graphtables.plans.skew import skew_join
 from tests import brute_force
 from tests.support import LINKS, assert_same_rows, by_id, graph_of, stage_totals, table
 
@@ -89,3 +90,12 @@ def test_searches_that_outgrow_a_block_are_run_in_halves(spark, monkeypatch):
     graph = Graph(table(spark, names, "id string"), table(spark, edges, f"{LINKS}, weight double"))
     found = pairs.pair_costs(graph, table(spark, ["ac", "xz"], LINKS), hubs=1)
     assert_same_rows(found, [("a", "c", 0.5), ("x", "z", 0.5)])
+
+
+def test_a_join_that_can_be_split_shuffles_no_more_than_a_plain_one(spark, as_on_a_cluster):
+    rows, moved = spark.range(50_000), []
+    for joined in (rows.join(rows, "id"), skew_join(rows, rows, "id")):
+        with stage_totals(spark, "shuffleWriteBytes") as total:
+            assert joined.count() == 50_000
+        moved.append(total() / total("shuffleWriteRecords"))
+    assert moved[1] < 1.1 * moved[0]
