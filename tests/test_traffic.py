@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from graphtables import Graph
-from graphtables.operators import pairs, searches
+from graphtables.operators import pairs, rank_analysis, ranking, searches
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
 from graphtables.plans.skew import skew_join
@@ -99,3 +99,11 @@ def test_a_join_that_can_be_split_shuffles_no_more_than_a_plain_one(spark, as_on
             assert joined.count() == 50_000
         moved.append(total() / total("shuffleWriteRecords"))
     assert moved[1] < 1.1 * moved[0]
+
+
+def test_settings_are_compared_for_the_traffic_of_one_ranking(spark, web):
+    with moving_less_than(spark, 130, web[1]):
+        compared = rank_analysis.compare_settings(ranking.pagerank_sweep(graph_of(spark, *web)), 3)
+        gaps = by_id(compared, "max_gap", key="setting")
+    first, base = (np.array([*ranks_of(*web, times=times).values()]) for times in (5, 15))
+    assert (gaps[1], gaps[3]) == pytest.approx((np.abs(first - base).max(), 0))
