@@ -107,3 +107,12 @@ def test_settings_are_compared_for_the_traffic_of_one_ranking(spark, web):
         gaps = by_id(compared, "max_gap", key="setting")
     first, base = (np.array([*ranks_of(*web, times=times).values()]) for times in (5, 15))
     assert (gaps[1], gaps[3]) == pytest.approx((np.abs(first - base).max(), 0))
+
+
+def test_more_reset_probabilities_add_no_messages(spark, web):
+    with stage_totals(spark, "shuffleWriteBytes") as moved:
+        sweep = ranking.pagerank_sweep(graph_of(spark, *web), [0.1, 0.2, 0.5, 0.7, 1], [4])
+    assert moved() < 25 * len(web[1])
+    for setting, p in ((2, 0.2), (5, 1)):
+        found = by_id(sweep.where(f"setting = {setting}"), "pagerank")
+        assert found == pytest.approx(ranks_of(*web, p, 4), rel=1e-12)
