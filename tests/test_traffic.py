@@ -9,12 +9,21 @@ import numpy as np
 import pytest
 
 from graphtables import Graph
+from graphtables.jobs import run_job
 from graphtables.operators import pairs, rank_analysis, ranking, searches
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
 from graphtables.plans.skew import skew_join
 from tests import brute_force
-from tests.support import LINKS, assert_same_rows, by_id, graph_of, stage_totals, table
+from tests.support import (
+    LINKS,
+    assert_same_rows,
+    by_id,
+    graph_of,
+    stage_totals,
+    table,
+    write_tables,
+)
 
 
 @contextmanager
@@ -116,3 +125,20 @@ def test_more_reset_probabilities_add_no_messages(spark, web):
     for setting, p in ((2, 0.2), (5, 1)):
         found = by_id(sweep.where(f"setting = {setting}"), "pagerank")
         assert found == pytest.approx(ranks_of(*web, p, 4), rel=1e-12)
+
+
+@pytest.fixture(scope="module")
+def stored_web(web, tmp_path_factory):
+    articles, links = [(str(i), None) for i in web[0]], [tuple(map(str, edge)) for edge in web[1]]
+    return write_tables(tmp_path_factory.mktemp("web"), articles=articles, links=links)
+
+
+def by_number(ranks, column="pagerank"):
+    return {int(vertex): rank for vertex, rank in by_id(ranks, column).items()}
+
+
+def test_a_resumed_ranking_loads_its_edges_cheaply(spark, web, stored_web, tmp_path):
+    with moving_less_than(spark, 75, web[1]):
+        run_job("pagerank", spark, stored_web, str(tmp_path), max_iter=6, stop_after=4)
+        output = run_job("pagerank", spark, stored_web, str(tmp_path), max_iter=6)
+    assert by_number(output.read("ranks")) == pytest.approx(ranks_of(*web, times=6), rel=1e-12)
