@@ -142,3 +142,11 @@ def test_a_resumed_ranking_loads_its_edges_cheaply(spark, web, stored_web, tmp_p
         run_job("pagerank", spark, stored_web, str(tmp_path), max_iter=6, stop_after=4)
         output = run_job("pagerank", spark, stored_web, str(tmp_path), max_iter=6)
     assert by_number(output.read("ranks")) == pytest.approx(ranks_of(*web, times=6), rel=1e-12)
+
+
+def test_convergence_carries_no_history_and_counts_a_split_hub_once(spark, web, as_on_a_cluster):
+    with moving_less_than(spark, 70, web[1]):
+        found = rank_analysis.convergence(graph_of(spark, *web), [0.15], 4).collect()
+    first = min(found, key=lambda row: row["iteration"])
+    senders = {src for src, _ in web[1]}
+    assert first["total_rank"] == pytest.approx(0.15 * len(web[0]) + 0.85 * len(senders))
