@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from graphtables.graph import Graph, VertexId
 from graphtables.operators.landmarks import landmark_seeds
-from graphtables.operators.paths import (
-    cost_type,
-    costs_out_and_back,
-    store_cheapest_edges,
-    zero_cost,
-)
+from graphtables.operators.paths import cost_type, store_cheapest_edges, zero_cost
 from graphtables.operators.searches import HubCosts
 from graphtables.operators.structure import both_ways
 from graphtables.plans.loops import ACTIVE, OPEN_BLOCK
@@ -51,15 +46,16 @@ def estimate_pair_costs(
     """Add to rows of `src, dst` an `estimate`: the cheapest cost by way of a landmark.
 
     It is never below the true cost, 0 for equal ends, and null if no landmark lies between them.
-    After the landmark searches, a pair costs two lookups.
+    After the landmark searches, a pair costs two lookups. The landmarks' ids go to every task.
     """
     with Scratch(graph.spark) as scratch:
         pairs = scratch.result(pairs)
         edges = store_cheapest_edges(scratch, graph, weight)
-        seeds = landmark_seeds(graph, landmarks)
-        costs = costs_out_and_back(scratch, graph.ids(), edges, seeds, keys=["landmark"])
+        sources = sorted({row["id"] for row in landmark_seeds(graph, landmarks).collect()})
+        marked = HubCosts(scratch, graph, edges, sources).marked(pairs.select(*_ENDS).distinct())
+        costs = scratch.result(marked.select(*_ENDS, F.array_min("through").alias("through")))
     estimate = F.least("through", _cost_of_staying(graph, weight)).alias("estimate")
-    priced = skew_join(pairs, _through_landmarks(pairs, costs), ["src", "dst"], "left")
+    priced = skew_join(pairs, costs, ["src", "dst"], "left")
     return priced.select(*pairs.columns, estimate)
 
 
@@ -129,15 +125,6 @@ def _best_connected(edges: Stored, count: int) -> list[VertexId]:
     return [vertex for _, vertex in sorted(leaders.select("position", "id").collect())]
 
 
-def _through_landmarks(pairs: DataFrame, costs: DataFrame) -> DataFrame:
-    """`src, dst, through`: the cheapest cost by way of a landmark, for pairs that have one."""
-    there = costs.select("landmark", F.col("id").alias("src"), "cost_back").dropna()
-    onward = costs.select("landmark", F.col("id").alias("dst"), "cost_out").dropna()
-    routes = skew_join(pairs.select("src", "dst").distinct(), there, "src")
-    cheapest = F.min(F.col("cost_back") + F.col("cost_out")).alias("through")
-    return skew_join(routes, onward, ["landmark", "dst"]).groupBy("src", "dst").agg(cheapest)
-
-
 def _guided(bounds: DataFrame) -> DataFrame:
     """The pairs that might beat their `best_cost`, each with the two hubs that bound it best.
 

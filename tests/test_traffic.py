@@ -150,3 +150,10 @@ def test_convergence_carries_no_history_and_counts_a_split_hub_once(spark, web,
     first = min(found, key=lambda row: row["iteration"])
     senders = {src for src, _ in web[1]}
     assert first["total_rank"] == pytest.approx(0.15 * len(web[0]) + 0.85 * len(senders))
+
+
+def test_estimates_do_not_move_the_costs_of_every_landmark_and_vertex(spark, towns):
+    asked = table(spark, [(17, 5000)], "src long, dst long")
+    with moving_less_than(spark, 100, towns[1]):
+        found = pairs.estimate_pair_costs(graph_of(spark, *towns), asked, spark.range(16))
+    assert_same_rows(found, [(17, 5000, brute_force.costs(*towns, 17)[5000])])
