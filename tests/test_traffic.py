@@ -1,6 +1,7 @@
 """Loops and joins over all edges move few bytes for each edge, and still give the right answers."""
 
 import random
+from collections import Counter
 from contextlib import contextmanager
 from itertools import product
 from pathlib import Path
@@ -157,3 +158,14 @@ def test_estimates_do_not_move_the_costs_of_every_landmark_and_vertex(spark, tow
     with moving_less_than(spark, 100, towns[1]):
         found = pairs.estimate_pair_costs(graph_of(spark, *towns), asked, spark.range(16))
     assert_same_rows(found, [(17, 5000, brute_force.costs(*towns, 17)[5000])])
+
+
+def test_contributors_come_from_a_cheap_ranking_and_known_vertices(spark, web):
+    graph = graph_of(spark, web[0], [*web[1], (9999, 1), (0, 9999)])
+    with moving_less_than(spark, 90, web[1]):
+        found = rank_analysis.top_contributors(graph, ranking.pagerank(graph), k=1)
+        best = by_id(found, "contribution", key="dst")
+    ranks, degrees = ranks_of(*web), Counter(src for src, _ in web[1])
+    into_hub = Counter(src for src, dst in web[1] if dst == 1)
+    passed = [0.85 * ranks[src] * copies / degrees[src] for src, copies in into_hub.items()]
+    assert best[1] == pytest.approx(max(passed)) and 9999 not in best
