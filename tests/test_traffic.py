@@ -169,3 +169,9 @@ def test_contributors_come_from_a_cheap_ranking_and_known_vertices(spark, web):
     into_hub = Counter(src for src, dst in web[1] if dst == 1)
     passed = [0.85 * ranks[src] * copies / degrees[src] for src, copies in into_hub.items()]
     assert best[1] == pytest.approx(max(passed)) and 9999 not in best
+
+
+def test_an_iteration_moves_at_most_one_number_for_each_edge(spark, web, as_on_a_cluster):
+    with moving_less_than(spark, 30 + 10 * 8, web[1]):
+        found = ranking.pagerank(graph_of(spark, *web))
+    assert by_id(found, "pagerank") == pytest.approx(ranks_of(*web), rel=1e-12)
