@@ -24,16 +24,21 @@ def write_prepared(output: Snapshot, graph: Graph, weight: str | None = None) ->
     raises `ValueError`. String ids get a table of `numbers`, in which only PageRank works.
     """
     vertices = output.write("vertices", graph.vertices).rows
-    edges = output.write("edges", drop_orphan_edges(graph).edges).rows
-    numbering = Numbering(Graph(vertices, edges, ends_known=True), ordered=True)
+    copies = {EVEN_SHARE: F.count("*").cast("double")}
+    # The ends' own ids ride along, so the joins that number them also find the orphans.
+    given = {"_src": F.col("src"), "_dst": F.col("dst")}
+    numbering = Numbering(Graph(vertices, graph.edges.withColumns(given), graph.ends_known), True)
     if numbering.numbers is not None:
         output.write("numbers", numbering.numbers)
-    copies = {EVEN_SHARE: F.count("*").cast("double")}
     with Scratch(graph.spark) as scratch:
+        edges = scratch.store(drop_orphan_edges(numbering.graph).edges).rows
+        named = edges.withColumns({"src": F.col("_src"), "dst": F.col("_dst")})
+        output.write("edges", named.select(*graph.edges.columns))
+        numbered = Graph(numbering.graph.vertices, edges, ends_known=True)
         if weight is None:
-            merged = scratch.store(merged_edges(numbering.graph, **copies))
+            merged = scratch.store(merged_edges(numbered, **copies))
         else:
-            merged = store_cheapest_edges(scratch, numbering.graph, weight, **copies)
+            merged = store_cheapest_edges(scratch, numbered, weight, **copies)
         layout = EdgeLayout(scratch, merged, numbering.graph.ids(), normalize=[EVEN_SHARE])
         output.notes.update(layout=layout.save(output.folder("layout")), weight=weight)
 

@@ -175,3 +175,10 @@ def test_an_iteration_moves_at_most_one_number_for_each_edge(spark, web, as_on_a
     with moving_less_than(spark, 30 + 10 * 8, web[1]):
         found = ranking.pagerank(graph_of(spark, *web))
     assert by_id(found, "pagerank") == pytest.approx(ranks_of(*web), rel=1e-12)
+
+
+def test_a_prepared_graph_is_ranked_with_packed_messages(spark, web, stored_web, tmp_path):
+    run_job("prepare_link_graph", spark, stored_web, str(tmp_path / "graph"))
+    with moving_less_than(spark, 20 + 10 * 6, web[1]):
+        output = run_job("prepared_pagerank", spark, str(tmp_path / "graph"), str(tmp_path / "out"))
+    assert by_number(output.read("ranks")) == pytest.approx(ranks_of(*web), rel=1e-12)
