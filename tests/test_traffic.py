@@ -182,3 +182,11 @@ def test_a_prepared_graph_is_ranked_with_packed_messages(spark, web, stored_web,
     with moving_less_than(spark, 20 + 10 * 6, web[1]):
         output = run_job("prepared_pagerank", spark, str(tmp_path / "graph"), str(tmp_path / "out"))
     assert by_number(output.read("ranks")) == pytest.approx(ranks_of(*web), rel=1e-12)
+
+
+def test_two_versions_of_a_graph_share_one_cheap_layout(spark, web):
+    graph = graph_of(spark, web[0], [(*edge, n % 2) for n, edge in enumerate(web[1])])
+    with moving_less_than(spark, 75, web[1]):
+        found = ranking.pageranks(graph, {"before": None, "after": "weight"})
+    assert by_id(found, "before") == pytest.approx(ranks_of(*web), rel=1e-12)
+    assert by_id(found, "after") == pytest.approx(ranks_of(web[0], web[1][1::2]), rel=1e-12)
