@@ -66,6 +66,17 @@ def receive_ranks(
     return parts | then(Block(**vars(block) | parts)) if then else parts
 
 
+def send_newest(block: Block) -> Mail:
+    """Of two kinds of `ranks` that are computed from each other in turn, pass on the first."""
+    return passed(block, block.ranks[:1])
+
+
+def receive_newest(block: Block, unit: float) -> Parts:
+    """Put the sums in units of `unit` before the ranks that were sent, and report their total."""
+    newest = arrived(block) / unit
+    return {"ranks": np.concatenate([newest, block.ranks[:1]]), "report": newest.sum()}
+
+
 def report_largest_changes(block: Block) -> Parts:
     """The largest absolute and relative change. The `marked` ranks stay."""
     changes = np.abs(block.changes)

@@ -1,48 +1,37 @@
 """Hubs and authorities: good lists of links, and the targets that they agree on."""
 
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.arrays.scores import list_scores, receive_newest, send_newest, start_ranks
 from graphtables.graph import Graph, reverse
-from graphtables.operators.numbering import Numbering
-from graphtables.operators.structure import merged_edges
-from graphtables.operators.transitions import pass_along, scaled
-from graphtables.plans.layout import EdgeLayout
-from graphtables.plans.loops import COUNTED_BLOCK
-from graphtables.plans.scratch import Scratch, Stored
+from graphtables.operators.transitions import scaled
+from graphtables.plans.packed import Blocks, BlockState
+from graphtables.plans.scratch import Scratch
+
+_SCORES = ("hub", "authority")
 
 
 def hubs_and_authorities(graph: Graph, max_iter: int = 10) -> DataFrame:
     """`id, hub, authority` by HITS (Kleinberg, 1999); each score totals 1, or 0 without edges.
 
     Hub scores start at 1. An iteration sums them into the authority of their targets, then sums
-    those back. Scaling commutes with the sums, so it is done only at checkpoints, to stay in range.
+    those back. Scaling commutes with the sums, so along the way it need only keep them in range.
     """
     if max_iter < 1:
         raise ValueError(f"there must be at least one iteration, not {max_iter}")
-
-    def normalized(scores: Stored, name: str = "score") -> DataFrame:
-        return scores.rows.select("id", scaled(scores, "score", to=1).alias(name))
-
-    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        edges = scratch.store(merged_edges(numbering.graph, share=F.count("*")))
-        along, against = EdgeLayout(scratch, edges), EdgeLayout(scratch, edges.derive(reverse))
-        passes = [along, *[against, along] * (max_iter - 1)]
-        scores, authorities = numbering.graph.ids().withColumn("score", F.lit(1.0)), None
-        for block in batched(passes, COUNTED_BLOCK):
-            for layout in block:
-                scores = pass_along(layout, scores)
-            authorities = scratch.store(scores, authorities, score=F.sum("score"))
-            scores = normalized(authorities)
-        hubs = scratch.store(pass_along(against, scores), score=F.sum("score"))
-        scratch.keep(hubs)
-        scratch.keep(authorities)
-    return numbering.decode(
-        numbering.graph.ids()
-        .join(normalized(hubs, "hub"), "id", "left")
-        .join(normalized(authorities, "authority"), "id", "left")
-        .fillna(0.0, ["hub", "authority"])
-    )
+        edges = scratch.store(graph.edges.select("src", "dst", F.lit(1.0).alias("copies")))
+        blocks = Blocks.of(scratch, graph.ids(), edges, sources=["src", "dst"])
+        both = [blocks.link(rows, ["copies"]) for rows in (edges.rows, reverse(edges.rows))]
+        state, total = BlockState(blocks, partial(start_ranks, rows=2, source=None), blocks.ids), 1
+        for links in both * max_iter:
+            state.step(links, send_newest, partial(receive_newest, unit=total), links.arriving)
+            total = sum(state.reports) or 1
+        listing = partial(list_scores, part="ranks")
+        rows = blocks.rows(listing, "hub double, authority double", state.parts)
+        scores = scratch.store(rows, **{name: F.sum(name) for name in _SCORES})
+        normalized = {name: scaled(scores, name, to=1) for name in _SCORES}
+        return scratch.keep(scores).withColumns(normalized)

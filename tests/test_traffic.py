@@ -14,6 +14,7 @@ from graphtables.jobs import run_job
 from graphtables.operators import pairs, rank_analysis, ranking, searches
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
+from graphtables.operators.hits import hubs_and_authorities
 from graphtables.plans.skew import skew_join
 from tests import brute_force
 from tests.support import (
@@ -190,3 +191,14 @@ def test_two_versions_of_a_graph_share_one_cheap_layout(spark, web):
         found = ranking.pageranks(graph, {"before": None, "after": "weight"})
     assert by_id(found, "before") == pytest.approx(ranks_of(*web), rel=1e-12)
     assert by_id(found, "after") == pytest.approx(ranks_of(web[0], web[1][1::2]), rel=1e-12)
+
+
+def test_hub_scores_pass_both_ways_as_packed_messages(spark, web, as_on_a_cluster):
+    with moving_less_than(spark, 40 + 6 * 8, web[1]):
+        found = hubs_and_authorities(graph_of(spark, *web), 3)
+    (src, dst), hub = np.array(web[1]).T, np.ones(len(web[0]))
+    for _ in range(3):
+        authority = np.bincount(dst, hub[src], len(hub))
+        hub = np.bincount(src, authority[dst], len(hub))
+    for name, scores in (("hub", hub), ("authority", authority)):
+        assert by_id(found, name) == pytest.approx(dict(enumerate(scores / scores.sum())), rel=1e-9)
