@@ -48,7 +48,8 @@ class VertexState:
         some = self._blocks.read(rows.select("id")) if maybe_few else None
         layers = {"_base": self._pinned if some is None else self._aligned(some)}
         if self._deltas:
-            layers = {"_delta": self._aligned(self._latest()), **layers}
+            # A broadcast would take all deltas through the driver again at every step.
+            layers = {"_delta": self._aligned(self._latest()).hint("merge"), **layers}
         joined = rows.withColumn(_COPY, self._salting.shard("id")) if self._salting.hubs else rows
         joined = self._partitioning.align(joined, self._join_key)
         entry = F.struct(F.struct(*self._columns).alias("row"), _STEP)
@@ -113,7 +114,7 @@ class VertexState:
         if not self._deltas:
             return self._base.rows
         latest = self._latest()
-        unchanged = self._base.rows.join(latest, self._key, "left_anti")
+        unchanged = self._base.rows.join(latest.hint("merge"), self._key, "left_anti")
         return unchanged.unionByName(latest).select(*self._columns, _STEP)
 
     def _copies(self, rows: DataFrame) -> DataFrame:

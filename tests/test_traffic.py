@@ -15,7 +15,9 @@ from graphtables.operators import pairs, rank_analysis, ranking, searches
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
 from graphtables.operators.hits import hubs_and_authorities
+from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join
+from graphtables.plans.state import VertexState
 from tests import brute_force
 from tests.support import (
     LINKS,
@@ -202,3 +204,12 @@ def test_hub_scores_pass_both_ways_as_packed_messages(spark, web, as_on_a_cluste
         hub = np.bincount(src, authority[dst], len(hub))
     for name, scores in (("hub", hub), ("authority", authority)):
         assert by_id(found, name) == pytest.approx(dict(enumerate(scores / scores.sum())), rel=1e-9)
+
+
+def test_changed_vertex_state_is_not_broadcast(spark, capsys):
+    with Scratch(spark) as scratch:
+        state = VertexState(scratch, scratch.store(spark.range(100).selectExpr("id", "0 AS value")))
+        state.change(spark.range(10).selectExpr("id", "1 AS value"))
+        state.look_up(spark.range(50)).explain()
+        state.current().explain()
+    assert "Broadcast" not in capsys.readouterr().out
