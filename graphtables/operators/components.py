@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graphtables.graph import Graph
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.relaxation import Relaxation
+from graphtables.operators.searches import Searches
 from graphtables.operators.structure import both_ways, edge_ends, rename_ends, simple_edges
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE, OPEN_BLOCK, repeat
@@ -106,16 +107,17 @@ def _lowest_nearby(edges: Stored, ids: DataFrame, smallest_hub: int | None) -> S
 
 
 def _lowest_up_and_downstream(edges: Stored) -> DataFrame:
-    """Only vertices with edges both in and out can be on a cycle, so only their hashes spread."""
+    """Only vertices with edges both in and out can be on a cycle, so only they take part."""
     forward = F.col("forward")
-    arcs = edges.derive(both_ways, growth=2)
     is_passable = F.bool_or(forward) & F.bool_or(~forward)
-    ends = arcs.rows.groupBy("src").agg(is_passable).toDF("id", "passable")
-    offers = {
-        "upstream": F.when(forward, F.col("upstream")),
-        "downstream": F.when(~forward, F.col("downstream")),
-    }
-    seeds = ends.where("passable").withColumns(dict.fromkeys(offers, _hashed_id()))
-    with Scratch(ends.sparkSession) as scratch:
-        layout = EdgeLayout(scratch, arcs, ends)
-        return Relaxation(layout, offers, shortcuts=True).run(scratch, seeds)
+    lowest = [F.min(F.when(way, F.col("cost"))) for way in (forward, ~forward)]
+    with Scratch(edges.rows.sparkSession) as scratch:
+        ends = both_ways(edges.rows).groupBy("src").agg(is_passable)
+        ends = scratch.store(ends.toDF("id", "passable").where("passable")).rows
+        each_way, only_search = F.explode(F.lit([True, False])), F.lit(0).cast("bigint")
+        # Along edges without a weight, the cheapest cost is the lowest one that a seed starts with.
+        seeds = ends.select("id", each_way, only_search, _hashed_id())
+        searches = Searches(scratch, ends, edges)
+        state = searches.run(seeds.toDF("id", "forward", "search", "cost"), width=1)
+        reached = searches.finish(state, 1, "bigint").rows.groupBy("id")
+        return scratch.result(reached.agg(*lowest).toDF("id", "upstream", "downstream"))

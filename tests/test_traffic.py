@@ -12,6 +12,7 @@ import pytest
 from graphtables import Graph
 from graphtables.jobs import run_job
 from graphtables.operators import pairs, rank_analysis, ranking, searches
+from graphtables.operators.components import strong_components
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
 from graphtables.operators.hits import hubs_and_authorities
@@ -24,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     by_id,
     graph_of,
+    shuffled_rows,
     stage_totals,
     table,
     write_tables,
@@ -213,3 +215,12 @@ def test_changed_vertex_state_is_not_broadcast(spark, capsys):
         state.look_up(spark.range(50)).explain()
         state.current().explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_strong_components_shuffle_no_row_for_each_message(spark, web):
+    with shuffled_rows(spark) as moved:
+        found = by_id(strong_components(graph_of(spark, *web)), "component")
+    turned = [edge[::-1] for edge in web[1]]
+    giant = brute_force.depths(*web, 0).keys() & brute_force.depths(web[0], turned, 0).keys()
+    assert {vertex for vertex in found if found[vertex] == 0} == giant
+    assert 0 < moved() < 6 * len(web[1])
