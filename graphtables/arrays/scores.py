@@ -11,8 +11,7 @@ from graphtables.arrays.blocks import Block, Mail, Parts, dealt, slots_of
 def passed(block: Block, scores: np.ndarray, kind: type = np.float64) -> Mail:
     """For each target, the sum of its sources' scores times the weights. No id is sent with it."""
     links = block.links
-    carried = np.repeat(scores, np.diff(links.starts), axis=1)
-    carried = carried * links.weights if len(links.weights) else carried
+    carried = np.repeat(scores, np.diff(links.starts), axis=1) * links.weights
     sums = [np.bincount(links.targets, row, len(links.slots)) for row in carried]
     return dealt(np.array(sums, kind), links.bounds)
 

@@ -5,15 +5,18 @@ its edges make no difference.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphtables.arrays import cores
 from graphtables.graph import Graph
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.structure import undirected_edges
-from graphtables.plans.layout import EdgeLayout, is_anchor, receiver
-from graphtables.plans.loops import ACTIVE, repeat, until_stable
+from graphtables.plans.layout import EdgeLayout, receiver
+from graphtables.plans.loops import repeat
+from graphtables.plans.packed import Blocks, BlockState
 from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import skew_join, with_group_size
 
@@ -50,51 +53,21 @@ def core_numbers(graph: Graph) -> DataFrame:
     """`id, core`: the largest k such that the vertex is in a set where all have k neighbours.
 
     Starting from the degrees, each vertex keeps taking the h-index of its neighbours' values, which
-    falls to the core number (Lu et al., 2016). It remembers its `support`: for each level up to its
-    own value, how many neighbours reach it. So only the vertices that fell send anything. A core of
-    k needs k * k arcs, which bounds the levels, also at a hub.
+    falls to the core number (Lu et al., 2016). It remembers how many neighbours have each value up
+    to its own. So only the vertices that fell send anything, and all state stays in place. A core
+    of k needs k * k arcs, which bounds the values, also at a hub.
     """
-    core, was = F.col("core"), F.col("was")
-    news = F.array(_shift(core, 1), _shift(was, -1))
-    shifts = F.inline(F.when(is_anchor(), F.array(_shift(F.lit(0), 0))).otherwise(news))
-
-    def shifted(count: Column, index: Column) -> Column:
-        reaching = F.filter("shifts", lambda shift: shift["level"] > index)
-        return F.aggregate(reaching["by"], count, lambda total, by: total + by)
-
-    upheld = F.filter(F.transform("support", shifted), lambda count, index: count > index)
-    numbering = Numbering(graph)
     with Scratch(graph.spark) as scratch:
-        arcs = scratch.store(undirected_edges(numbering.graph))
-        layout = EdgeLayout(scratch, arcs, numbering.graph.ids())
-
-        def lower(cores: DataFrame) -> DataFrame:
-            kept = F.when(is_anchor(), F.col("support")).alias("support")
-            return (
-                layout.send(cores, F.col(ACTIVE))
-                .select(receiver(), kept, shifts)
-                .groupBy("id", "level")
-                .agg(F.sum("by").alias("by"), F.max("support").alias("support"))
-                .groupBy("id")
-                .agg(F.collect_list(F.struct("level", "by")), F.max("support"))
-                .toDF("id", "shifts", "support")
-                .select("id", F.size("support").alias("was"), upheld.alias("support"))
-                .withColumn("core", F.size("support"))
-                .withColumn(ACTIVE, core < was)
-            )
-
-        highest = F.least("neighbours", F.lit(math.isqrt(arcs.count))).cast("int")
-        unsupported = F.array_repeat(F.lit(0).cast("bigint"), highest)
-        start = neighbour_counts(arcs.rows).select("id", highest, F.lit(0), unsupported)
-        start = start.toDF("id", "core", "was", "support").withColumn(ACTIVE, F.lit(True))
-        cores = scratch.keep(until_stable(scratch, start, lower))
-    everyone = numbering.graph.ids().join(cores, "id", "left")
-    return numbering.decode(everyone.select("id", F.zeroifnull(core).cast("bigint").alias("core")))
-
-
-def _shift(level: Column, by: int) -> Column:
-    """The news that the number of neighbours at exactly this level changes."""
-    return F.struct(level.alias("level"), F.lit(by).alias("by"))
+        arcs = scratch.store(undirected_edges(graph))
+        blocks, width = Blocks.of(scratch, graph.ids(), arcs), math.isqrt(arcs.count) + 1
+        links = blocks.link(arcs.rows)
+        highest = F.least("neighbours", F.lit(width - 1)).alias("core")
+        first = blocks.place(neighbour_counts(arcs.rows).select("id", highest))
+        state = BlockState(blocks, cores.start, first)
+        announce, lower = (partial(task, width=width) for task in (cores.announce, cores.lower))
+        while any(state.reports):
+            state.step(links, announce, lower)
+        return scratch.result(blocks.rows(cores.list_cores, "core bigint", state.parts))
 
 
 def triangles(arcs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from graphtables import Graph
 from graphtables.jobs import run_job
 from graphtables.operators import pairs, rank_analysis, ranking, searches
+from graphtables.operators.cohesion import core_numbers
 from graphtables.operators.components import strong_components
 from graphtables.operators.connections import pair_routes
 from graphtables.operators.converged import converged_pagerank
@@ -224,3 +225,12 @@ def test_strong_components_shuffle_no_row_for_each_message(spark, web):
     giant = brute_force.depths(*web, 0).keys() & brute_force.depths(web[0], turned, 0).keys()
     assert {vertex for vertex in found if found[vertex] == 0} == giant
     assert 0 < moved() < 6 * len(web[1])
+
+
+def test_settled_cores_stay_in_place_while_a_chain_unravels(spark):
+    edges = [(i, i - i % 3 + (i + 1) % 3) for i in range(3000)]
+    edges += [(i, i + 1) for i in range(2999, 3015)]
+    with shuffled_rows(spark) as moved:
+        found = by_id(core_numbers(graph_of(spark, range(3016), edges)), "core")
+    assert found == {vertex: 2 if vertex < 3000 else 1 for vertex in range(3016)}
+    assert 0 < moved() < 8 * len(edges)
