@@ -22,7 +22,7 @@ from graphtables.operators.degrees import busiest_vertex
 from graphtables.operators.flow import RankFlow
 from graphtables.operators.structure import drop_orphan_edges, require_vertex
 from graphtables.operators.transitions import scaled
-from graphtables.plans.scratch import Scratch
+from graphtables.plans.scratch import Scratch, materialize
 from graphtables.plans.skew import skew_join, top_k
 
 RESET_PROB = 0.15
@@ -32,6 +32,9 @@ MAX_ITER = 10
 SWEEP_RESET_PROBS = (0.15, 0.30, 0.45)
 SWEEP_MAX_ITERS = (5, 10, 15)
 
+# With this many heats for each leader that is sought, few leaders meet in the same one.
+_HEATS_PER_LEADER = 8
+
 
 def check_settings(reset_probs: Sequence[float], max_iters: Sequence[int]) -> None:
     """Raise `ValueError` for a reset probability outside (0, 1] or fewer than one iteration."""
@@ -84,9 +87,24 @@ def pageranks(
 def top_ranked(ranks: DataFrame, k: int = 10, per: Sequence[str] = ()) -> DataFrame:
     """The `k` rows with the highest `pagerank`, with their `position`; ties go to the lower id."""
     keyed = ranks.withColumn("_score", comparable("pagerank"))
+    if per and k > 0:
+        keyed = _contenders(keyed, k, per)
     return top_k(keyed, [F.desc("_score"), "id"], k, per).drop("_score")
 
 
+def _contenders(keyed: DataFrame, k: int, per: Sequence[str]) -> DataFrame:
+    """The rows that may be among their ranking's first `k`, so that the rest need not be sorted.
+
+    Rows are hashed into heats. No leader scores less than the `k`-th best of their winners.
+    """
+    ranking, heat = F.struct(*per), F.pmod(F.xxhash64("id"), F.lit(_HEATS_PER_LEADER * k))
+    winners = keyed.groupBy(*per, heat).agg(F.max("_score").alias("_bar"))
+    bars = top_k(winners.select(ranking.alias("_of"), "_bar"), [F.desc("_bar")], k, ["_of"])
+    bars = materialize(bars.where(F.col("position") == k).select("_of", "_bar"))
+    is_out = (F.col("_score") < F.col("_bar")).eqNullSafe(True)
+    return keyed.join(bars, ranking == F.col("_of"), "left").where(~is_out).drop("_of", "_bar")
+
+
 def pagerank_sweep(
     graph: Graph,
     reset_probs: Sequence[float] = SWEEP_RESET_PROBS,
