@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from graphtables.graph import Graph
 from graphtables.operators.components import connected_components
+from graphtables.operators.jumping import find_roots
+from graphtables.operators.numbering import Numbering
 from graphtables.operators.spanning import minimum_spanning_forest
-from graphtables.operators.structure import undirected_edges
+from graphtables.operators.structure import edge_ends, rename_ends
 from graphtables.operators.tours import euler_tour, subtree_extremes
-from graphtables.plans.scratch import Scratch
+from graphtables.plans.mirrors import Mirrors
+from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join
 
 
@@ -24,33 +27,61 @@ def points_of_failure(graph: Graph) -> DataFrame:
     largest one. `bridges` counts the neighbours to which it has no way but their direct edges.
     Parallel edges and self-loops change nothing. The passes are logarithmic in the vertices.
     """
+    numbering = Numbering(graph.map_edges(lambda edges: edges.select("src", "dst")))
     with Scratch(graph.spark) as scratch:
-        arcs = scratch.store(undirected_edges(graph)).rows
-        once = arcs.where(F.col("src") < F.col("dst")).withColumn("weight", F.lit(1))
-        forest = minimum_spanning_forest(Graph(graph.vertices, once, ends_known=True))
+        graph = numbering.graph.map_vertices(lambda ids: scratch.store(ids).rows)
+        upward = graph.edges.where(F.col("src") != F.col("dst"))
+        upward = upward.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
+        pairs = Mirrors(scratch, graph.ids(), scratch.store(upward.distinct()))
+        pairs.load(graph.ids().withColumn("weight", F.lit(1)))
+        known = pairs.triplets().select("edge.*", "src.weight")
+        forest = minimum_spanning_forest(Graph(graph.vertices, known, ends_known=True))
         forest = forest.select("low_id", "high_id", "tree").toDF("src", "dst", "tree")
         tour = scratch.store(euler_tour(scratch, forest))
-        chords = scratch.store(_chords(arcs, tour.rows)).rows
-        reach = subtree_extremes(tour.rows, chords, 2 * tour.count)
+        chords = _chords(pairs, tour.rows)
+        reach = subtree_extremes(tour.rows, _marks(chords), 2 * tour.count)
         branches = scratch.store(_branches(tour.rows, reach)).rows
 
-        # A vertex stands for the edge to its parent. Chords to ancestors show in `escapes`.
-        across = chords.where(F.col("mark") > F.col("leave")).select("src", "dst")
-        tied = across.union(branches.where("escapes").select("id", "parent"))
-        blocks = connected_components(Graph(tour.rows, tied, ends_known=True))
+        blocks = scratch.store(_blocks(scratch, tour, branches, chords)).rows
         described = graph.ids().join(_pieces(tour.rows, branches, blocks), "id", "left")
         ends = branches.where("is_bridge").select(F.explode(F.array("id", "parent")).alias("id"))
         bridges = ends.groupBy("id").agg(F.count("*").alias("bridges"))
         counts = ["pieces", "cut_off", "bridges"]
-        return scratch.result(described.join(bridges, "id", "left").fillna(0, counts))
+        described = described.join(bridges, "id", "left").fillna(0, counts)
+        return scratch.result(numbering.decode(described))
 
 
-def _chords(arcs: DataFrame, tour: DataFrame) -> DataFrame:
-    """The arcs outside the forest, with the range of `src`, and the place of `dst` as `mark`."""
-    placed = skew_join(arcs, tour.withColumnRenamed("id", "src"), "src")
-    far = tour.select("id", "parent", "enter").toDF("dst", "far_parent", "mark")
-    in_forest = F.equal_null("dst", "parent") | F.equal_null("src", "far_parent")
-    return skew_join(placed, far, "dst").where(~in_forest).drop("parent", "far_parent")
+def _chords(pairs: Mirrors, tour: DataFrame) -> DataFrame:
+    """The edges outside the forest, with the tour's rows for their `src` and `dst`."""
+    pairs.load(tour)
+    in_forest = F.equal_null("dst.id", "src.parent") | F.equal_null("src.id", "dst.parent")
+    return pairs.triplets().where(~in_forest)
+
+
+def _marks(chords: DataFrame) -> DataFrame:
+    """`tree, enter, mark`: the place of each end of a chord, and that of its other end."""
+    places = F.col("src.enter"), F.col("dst.enter")
+    ways = [F.struct(own.alias("enter"), far.alias("mark")) for own, far in (places, places[::-1])]
+    return chords.select("src.tree", F.inline(F.array(*ways)))
+
+
+def _blocks(scratch: Scratch, tour: Stored, branches: DataFrame, chords: DataFrame) -> DataFrame:
+    """`id, component`: the block of the edge from each vertex to its parent.
+
+    Chords to ancestors show in `escapes`, which ties a vertex to its parent. Those ties form a
+    forest, so they are followed first, and only the chords between its trees are left to search.
+    """
+    tied = branches.select("id", F.when(F.col("escapes"), F.col("parent")).alias("parent"))
+    roots = tour.rows.where(F.col("parent").isNull()).select("id", "parent")
+    heads = find_roots(scratch, tied.union(roots), tour.count).select("id", "root")
+    src, dst = F.col("src"), F.col("dst")
+    across = chords.where((dst["enter"] > src["leave"]) | (src["enter"] > dst["leave"]))
+    across = rename_ends(across.select("edge.*"), heads).where(src != dst)
+    across = across.select(F.least(src, dst), F.greatest(src, dst)).toDF("src", "dst")
+    across = scratch.store(across.distinct()).rows
+    merged = connected_components(Graph(edge_ends(across), across, ends_known=True))
+    named = skew_join(heads, merged.select("id", "component").toDF("root", "name"), "root", "left")
+    return named.select("id", F.coalesce("name", "root").alias("component"))
 
 
 def _subtree_size() -> Column:

@@ -4,12 +4,10 @@ A walk around a tree takes every edge once down and once up. Its places number t
 each subtree is one range (the Euler tour technique of Tarjan and Vishkin, 1985).
 """
 
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtables.operators.doubling import fold_paths
+from graphtables.operators.jumping import find_roots
 from graphtables.operators.structure import both_ways
 from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join, union_all, with_running_total
@@ -21,26 +19,43 @@ def euler_tour(scratch: Scratch, forest: DataFrame) -> DataFrame:
     `tree` names the root, which is entered at 0. A subtree has `(leave - enter + 1) / 2` vertices.
     """
     arcs = with_running_total(both_ways(forest).drop("forward"), ["src", "dst"], F.lit(1), "arc")
-    arcs = scratch.store(arcs).rows
-    around = arcs.groupBy("src").agg(F.min("arc").alias("first"), F.max("arc").alias("last"))
-    twins = arcs.select("dst", "src", "arc").toDF("src", "dst", "twin")
-    arcs = scratch.store(skew_join(arcs, around, "src").join(twins, ["src", "dst"])).rows
+    arcs = scratch.store(arcs)
+    around = arcs.rows.groupBy("src").agg(F.min("arc").alias("first"), F.max("arc").alias("last"))
 
     # Whoever arrives against an arc leaves by the vertex's next one. The root's first one starts.
     wraps = F.col("arc") == F.col("last")
-    links = arcs.select(
-        F.when(wraps, F.col("first")).otherwise(F.col("arc") + 1).alias("id"),
-        F.when(~wraps | (F.col("src") != F.col("tree")), F.col("twin")).alias("parent"),
-        F.lit(1).cast("bigint").alias("value"),
+    way = F.struct(
+        "arc",
+        F.when(wraps, F.col("first") - F.col("arc")).otherwise(1).alias("turn"),
+        (wraps & (F.col("src") == F.col("tree"))).alias("ends"),
+    )
+    pair = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    upward = F.col("src") < F.col("dst")
+    ways = F.when(upward, way).alias("there"), F.when(~upward, way).alias("back")
+    edges = skew_join(arcs.rows, around, "src").select(*pair, "tree", *ways)
+    edges = edges.groupBy("src", "dst", "tree").agg(F.max("there"), F.max("back"))
+    edges = scratch.store(edges.toDF("src", "dst", "tree", "there", "back")).rows
+
+    def link(way: Column, twin: Column) -> Column:
+        onward = way["arc"] + way["turn"]
+        return F.struct(onward.alias("id"), F.when(~way["ends"], twin["arc"]).alias("parent"))
+
+    there, back = F.col("there"), F.col("back")
+    links = edges.select(F.inline(F.array(link(there, back), link(back, there))))
+    places = find_roots(scratch, links, arcs.count).select("id", F.col("depth") + 1)
+    walked = edges.withColumns({"there": there["arc"], "back": back["arc"]})
+    for name in ("there", "back"):
+        walked = walked.join(places.toDF(name, "place"), name).drop(name)
+        walked = walked.withColumnRenamed("place", name)
+    below = walked.select(
+        F.when(there < back, F.col("dst")).otherwise(F.col("src")).alias("id"),
+        F.when(there < back, F.col("src")).otherwise(F.col("dst")).alias("parent"),
+        "tree",
+        F.least(there, back).alias("enter"),
+        F.greatest(there, back).alias("leave"),
     )
-    links = scratch.store(links)
-    places = scratch.store(fold_paths(scratch, links, add, links.count)).rows
-    walked = arcs.join(places.toDF("arc", "enter"), "arc")
-    down = walked.join(places.toDF("twin", "leave"), "twin").where(F.col("enter") < F.col("leave"))
-    ends = F.col("dst").alias("id"), F.col("src").alias("parent")
-    below = down.select(*ends, "tree", "enter", "leave")
-    roots = arcs.groupBy("tree").agg(F.lit(0).alias("enter"), (F.count("*") + 1).alias("leave"))
-    return union_all([below, roots.withColumn("id", F.col("tree"))])
+    whole = F.lit(0).alias("enter"), (2 * F.count("*") + 1).alias("leave")
+    return union_all([below, edges.groupBy("tree").agg(*whole).withColumn("id", F.col("tree"))])
 
 
 def subtree_extremes(tour: DataFrame, marks: DataFrame, places: int) -> DataFrame:

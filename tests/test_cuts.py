@@ -4,9 +4,12 @@ import random
 from itertools import pairwise
 
 from graphtables.operators.cuts import points_of_failure
+from graphtables.operators.tours import euler_tour
+from graphtables.plans.partitioning import TASK_ROWS_SETTING
+from graphtables.plans.scratch import Scratch
 from graphtables.queries import structure
 from tests import brute_force
-from tests.support import by_id, database, graph_of
+from tests.support import by_id, database, graph_of, stage_totals
 
 COUNTS = ("pieces", "cut_off", "bridges")
 
@@ -29,3 +32,12 @@ def test_hubs_rings_chains_and_many_small_shapes_split_as_by_hand(spark, as_on_a
     ids, edges = ids + lasso, [*edges, *pairwise(lasso), (lasso[-1], lasso[100])]
     found = by_id(points_of_failure(graph_of(spark, ids, edges)), *COUNTS)
     assert found == brute_force.points_of_failure(ids, edges)
+
+
+def test_a_long_tour_does_not_move_every_arc_in_every_round(spark, configure):
+    configure({TASK_ROWS_SETTING: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chain = spark.range(3000).selectExpr("id AS src", "id + 1 AS dst", "0L AS tree")
+    with Scratch(spark) as scratch, stage_totals(spark, "shuffleWriteBytes") as moved:
+        found = by_id(euler_tour(scratch, chain), "parent", "enter", "leave")
+    assert found == {n: (n - 1 if n else None, n, 6001 - n) for n in range(3001)}
+    assert moved() < 350 * 3000
