@@ -107,6 +107,18 @@ def extrapolate(block: Block, left: float, least: float) -> Parts:
     return {"ranks": ranks, "restart": block.restart}
 
 
+def send_weights(block: Block) -> Mail:
+    """For each target, the total weight of its edges, which must be whole numbers."""
+    return passed(block, np.ones((1, len(block.links.starts) - 1)), np.uint32)
+
+
+def list_degrees(block: Block, hub_totals: np.ndarray) -> Sequence[np.ndarray]:
+    """Every slot, and the total weights that arrive at it and that leave it."""
+    leaving = _leaving(block)
+    leaving[:, : hub_totals.shape[1]] = hub_totals
+    return np.arange(block.size), arrived(block)[0], leaving[0]
+
+
 def list_scores(block: Block, part: str) -> Sequence[np.ndarray]:
     """Every slot, and each row of a part."""
     return np.arange(len(block.ids)), *getattr(block, part)

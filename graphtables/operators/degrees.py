@@ -1,10 +1,16 @@
 """Counting the edges at each vertex."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphtables.arrays import scores
 from graphtables.graph import Graph, VertexId
 from graphtables.operators.structure import both_ways, drop_orphan_edges
+from graphtables.plans.packed import Blocks
+from graphtables.plans.partitioning import task_rows
+from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import top_k, union_all
 
 
@@ -21,7 +27,12 @@ def top_in_degrees(edges: DataFrame, k: int = 10) -> DataFrame:
 
 
 def degrees(graph: Graph) -> DataFrame:
-    """`id, in_degree, out_degree` for every vertex, counting only edges between vertices."""
+    """`id, in_degree, out_degree` for every vertex, counting only edges between vertices.
+
+    Many edges that may hold orphans are counted in packed blocks, where joins would shuffle twice.
+    """
+    if not graph.ends_known and graph.edges.count() > task_rows(graph.spark):
+        return _packed_degrees(graph)
     ends = both_ways(drop_orphan_edges(graph).edges).select(F.col("src").alias("id"), "forward")
     return (
         union_all([ends, graph.ids()])
@@ -33,6 +44,21 @@ def degrees(graph: Graph) -> DataFrame:
     )
 
 
+def _packed_degrees(graph: Graph) -> DataFrame:
+    with Scratch(graph.spark) as scratch:
+        edges = scratch.store(graph.edges.select("src", "dst", F.lit(1).alias("copies")))
+        blocks = Blocks.of(scratch, graph.ids(), edges)
+        links = blocks.link(edges.rows, ["copies"])
+        weighed = blocks.map(partial(scores.weigh_hubs, hubs=len(blocks.hubs)), links.leaving)
+        hub_totals = sum(totals for totals, _ in weighed.values().collect())
+        inbox = blocks.exchange(scores.send_weights, links.leaving)
+        listing = partial(scores.list_degrees, hub_totals=hub_totals)
+        counted = blocks.rows(listing, "in_degree bigint, out_degree bigint", inbox, *links)
+        nameless = graph.ids().where(F.col("id").isNull()).distinct()
+        counted = union_all([scratch.result(counted), nameless])
+        return counted.fillna(0, ["in_degree", "out_degree"])
+
+
 def degree_roles(graph: Graph) -> DataFrame:
     """`degrees` with a `role`: "isolated", "dead_end", "unlinked" or "inner"."""
     no_in, no_out = F.col("in_degree") == 0, F.col("out_degree") == 0
