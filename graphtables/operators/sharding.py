@@ -7,15 +7,19 @@ move to where most of their edges lead, as far as there is room. Nothing is rand
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import total
 from graphtables.graph import Graph
-from graphtables.operators.spanning import merge_pieces
-from graphtables.operators.structure import both_ways, drop_orphan_edges, rename_ends, triplets
+from graphtables.operators.spanning import follow_picks
+from graphtables.operators.structure import both_ways, triplets
+from graphtables.plans.mirrors import Mirrors, can_mirror
+from graphtables.plans.partitioning import task_rows
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import skew_join, with_running_total
 
@@ -25,6 +29,9 @@ SLACK = Fraction(1, 10)
 # Moves are tried for this many of the finest levels, single vertices being the last.
 _REFINED_LEVELS = 3
 
+# Rows for the vertices -> the triplets of the ties between them.
+Ties = Callable[[DataFrame], DataFrame]
+
 
 def assign_shards(graph: Graph, shards: int = SHARDS, slack: Fraction = SLACK) -> DataFrame:
     """`id, shard` for every vertex, with shards numbered from 0.
@@ -36,23 +43,26 @@ def assign_shards(graph: Graph, shards: int = SHARDS, slack: Fraction = SLACK) -
         raise ValueError(f"cannot make {shards} shards with a slack of {slack}")
     with Scratch(graph.spark) as scratch:
         ids = scratch.store(graph.ids())
-        rows = drop_orphan_edges(graph).edges.select("src", "dst", F.lit(1).alias("ties"))
-        ties = scratch.store(_merged(rows), total=total("ties"))
+        rows = graph.edges.select("src", "dst", F.lit(1).alias("ties"))
+        ties = _kept_in_place(scratch, ids.rows, scratch.store(_merged(rows)))
         members = _clustered(scratch, ids.rows, ties, ids.count / shards)
         levels = members.columns
         lined_up = with_running_total(members, levels, F.lit(1), "place")
         shard = F.expr(f"int((place - 1) * {shards} div {max(ids.count, 1)})").alias("shard")
-        members = scratch.store(lined_up.select(*levels, shard)).rows
+        members = scratch.store(lined_up.select(*levels[-_REFINED_LEVELS:], shard)).rows
 
         capacity = math.ceil((1 + slack) * ids.count / shards)
-        placed = _placed(scratch, members, ties.rows)
-        for level in levels[-_REFINED_LEVELS:]:
+        refined, pulls = levels[-_REFINED_LEVELS:], None
+        for level, finer in zip(refined, [*refined[1:], None], strict=True):
+            pulls = pulls or _pulls(scratch, members, ties, level)
             loads = dict(members.groupBy("shard").count().collect())
             room = [capacity - loads.get(number, 0) for number in range(shards)]
-            moved = scratch.store(_after_moves(members, placed.rows, level, room)).rows
+            moved = _after_moves(members, pulls.rows, level, room)
+            moved = scratch.store(moved.drop(level) if finer else moved).rows
+            trial = _pulls(scratch, moved, ties, finer)
             # Neighbours that move at the same time can undo each other's gain.
-            if (trial := _placed(scratch, moved, ties.rows)).metrics["cut"] < placed.metrics["cut"]:
-                members, placed = moved, trial
+            gains = trial.metrics["cut"] < pulls.metrics["cut"]
+            members, pulls = (moved, trial) if gains else (members, None)
         return scratch.result(members.select("id", "shard"))
 
 
@@ -83,47 +93,78 @@ def _merged(edges: DataFrame) -> DataFrame:
     return between.groupBy(*ends).agg(F.sum("ties").alias("ties"))
 
 
-def _clustered(scratch: Scratch, ids: DataFrame, ties: Stored, largest: float) -> DataFrame:
+def _joined(ties: DataFrame, vertices: DataFrame) -> DataFrame:
+    return triplets(Graph(vertices, ties))
+
+
+def _kept_in_place(scratch: Scratch, ids: DataFrame, ties: Stored) -> Ties:
+    """Ties that are read many times. Unless they are few, only vertex rows move for that."""
+    if ties.count <= task_rows(scratch.spark) or not can_mirror(ids):
+        return partial(_joined, ties.rows)
+    mirrors = Mirrors(scratch, ids, ties)
+
+    def between(vertices: DataFrame) -> DataFrame:
+        mirrors.load(vertices)
+        return mirrors.triplets()
+
+    return between
+
+
+def _clustered(scratch: Scratch, ids: DataFrame, ties: Ties, largest: float) -> DataFrame:
     """Each vertex's cluster at every level, the coarsest first, and at last its `id`.
 
     Two clusters may merge if they have more ties than their volumes explain, which raises the
     modularity, and at most `largest` vertices. Those that can at least halve at each level.
     """
-    volumes = both_ways(ties.rows).groupBy("src").agg(F.lit(1), F.sum("ties"))
-    clusters = scratch.store(volumes.toDF("id", "size", "volume")).rows
-    expected = F.col("src.volume") / (2 * ties.metrics["total"] or 1) * F.col("dst.volume")
+    known = ties(ids.withColumn("known", F.lit(True))).select("edge.*")
+    volumes = both_ways(known).groupBy("src").agg(F.lit(1), F.sum("ties"))
+    volumes = scratch.store(volumes.toDF("id", "size", "volume"), total=total("volume"))
+    expected = F.col("src.volume") / (volumes.metrics["total"] or 1) * F.col("dst.volume")
     loss = (expected - F.col("edge.ties")).alias("loss")
-    pair = F.struct(loss, F.xxhash64("edge.src", "edge.dst"), "edge.src", "edge.dst").alias("pair")
+    lot = F.xxhash64("edge.src", "edge.dst").alias("lot")
     may_merge = (loss < 0) & (F.col("src.size") + F.col("dst.size") <= largest)
-    members, edges = ids, ties.rows
+    clusters, merges = volumes.rows, []
     while True:
-        hopeful = triplets(Graph(clusters, edges)).where(may_merge)
-        hopeful = scratch.store(hopeful.select("edge.src", "edge.dst", pair))
-        if not hopeful.count:
-            return members
-        merged = clusters.join(merge_pieces(scratch, hopeful.rows).drop("pair"), "id", "left")
+        hopeful = ties(clusters).where(may_merge).select("edge.src", "edge.dst", loss, lot)
+        picks = both_ways(hopeful).groupBy("src").agg(F.min(F.struct("loss", "lot", "dst"))["dst"])
+        picks = scratch.store(picks.toDF("id", "root"))
+        if not picks.count:
+            return _hierarchy(ids, merges)
+        merged = clusters.join(follow_picks(scratch, picks.rows), "id", "left")
         merged = scratch.store(merged.withColumn("root", F.coalesce("root", "id"))).rows
-        roots = merged.select("id", "root")
-        finer, level = members.columns[0], f"level_{len(members.columns)}"
-        joined = skew_join(members, roots.toDF(finer, level), finer, "left")
-        members = joined.select(F.coalesce(level, finer).alias(level), *members.columns)
+        merges.append(merged.select("id", "root"))
         clusters = merged.groupBy("root").sum("size", "volume").toDF(*clusters.columns)
-        edges = scratch.store(_merged(rename_ends(edges, roots))).rows
+        coarser = ties(merges[-1]).select("src.root", "dst.root", "edge.ties")
+        ties = partial(_joined, scratch.store(_merged(coarser.toDF("src", "dst", "ties"))).rows)
 
 
-def _placed(scratch: Scratch, members: DataFrame, ties: DataFrame) -> Stored:
-    """The ties with the clusters and shard of both ends; the metric `cut` counts those crossing."""
-    ends = members.select(members.columns[-_REFINED_LEVELS - 1 :])
-    crossing = F.when(F.col("src.shard") != F.col("dst.shard"), F.col("ties"))
-    placed = triplets(Graph(ends, ties)).select("src", "dst", "edge.ties")
-    return scratch.store(placed, cut=total(crossing))
+def _hierarchy(ids: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Chain each level's `id, root`, from the coarsest down, so that most joins are small."""
+    names, above = ["id", *(f"level_{number + 1}" for number in range(len(merges)))], None
+    for number, roots in reversed(list(enumerate(merges))):
+        roots = roots.toDF(*names[number : number + 2])
+        above = roots if above is None else skew_join(roots, above, names[number + 1])
+    members = ids if above is None else ids.join(above, "id", "left")
+    return members.select(*(F.coalesce(name, "id").alias(name) for name in reversed(names)))
 
 
-def _after_moves(members: DataFrame, placed: DataFrame, level: str, room: list[int]) -> DataFrame:
-    """Each shard takes in, while it has `room`, the clusters that gain most per vertex by it."""
-    group, own, far = [level, "shard"], F.col("src"), F.col("dst")
+def _pulls(scratch: Scratch, members: DataFrame, ties: Ties, level: str | None) -> Stored:
+    """`cluster, shard, target, pull`: the ties from each cluster of a level to each shard.
+
+    The metric `cut` counts the ends of crossing ties. Without a `level`, a shard is one cluster.
+    """
+    own, far = F.col("src"), F.col("dst")
+    placed = ties(members.select(*dict.fromkeys(["id", level or "id", "shard"])))
+    placed, level = placed.select(own, far, "edge.ties"), level or "shard"
     outward = both_ways(placed).where((own[level] != far[level]) | (own["shard"] != far["shard"]))
     pulls = outward.groupBy(own[level], own["shard"], far["shard"]).sum("ties")
+    crossing = F.when(F.col("target") != F.col("shard"), F.col("pull"))
+    return scratch.store(pulls.toDF("cluster", "shard", "target", "pull"), cut=total(crossing))
+
+
+def _after_moves(members: DataFrame, pulls: DataFrame, level: str, room: list[int]) -> DataFrame:
+    """Each shard takes in, while it has `room`, the clusters that gain most per vertex by it."""
+    group = [level, "shard"]
     at_home = F.when(F.col("target") == F.col("shard"), F.col("pull"))
     gain = F.col("pull") - F.zeroifnull(F.max(at_home).over(Window.partitionBy(*group)))
     wishes = pulls.toDF(*group, "target", "pull").withColumn("gain", gain)

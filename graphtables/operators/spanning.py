@@ -31,8 +31,9 @@ def minimum_spanning_forest(graph: Graph, weight: str = "weight") -> DataFrame:
         edges = edges.derive(lambda rows: rows.select("src", "dst", pair.alias("pair")))
         passes = []
         while not passes or edges.count:
-            passes.append(merge_pieces(scratch, edges.rows))
-            between = rename_ends(edges.rows, passes[-1].select("id", "root")).withColumns(upward)
+            roots, taken = _merge_pieces(scratch, edges.rows)
+            passes.append((roots, taken))
+            between = rename_ends(edges.rows, roots).withColumns(upward)
             cheapest = between.groupBy("src", "dst").agg(F.min("pair").alias("pair"))
             edges = scratch.store(cheapest.where(F.col("src") != F.col("dst")), edges)
         forest = scratch.result(_with_final_roots(passes))
@@ -44,33 +45,42 @@ def minimum_spanning_forest(graph: Graph, weight: str = "weight") -> DataFrame:
     return described.select("low_id", "high_id", as_given, "tree", "tree_weight")
 
 
-def merge_pieces(scratch: Scratch, edges: DataFrame) -> DataFrame:
-    """`id, root, pair`: the piece that each one merges into, and the edge that it contributes.
+def _merge_pieces(scratch: Scratch, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`id, root` for the piece that each one merges into, and `root, pair` for the edges taken.
 
-    Each piece picks its edge with the least `pair`, which must be unique. Following the picks
-    always ends at two pieces that picked each other. The lower of them is the root and contributes
-    no edge; the others find it by pointer jumping.
+    Each piece picks its edge with the least `pair`, which must be unique. A root contributes none.
     """
     pick = F.min(F.struct("pair", "dst")).alias("pick")
     picks = both_ways(edges).groupBy("src").agg(pick).select("src", "pick.dst", "pick.pair")
-    state = scratch.store(picks.toDF("id", "root", "pair"))
+    picks = scratch.store(picks.toDF("id", "root", "pair"))
+    roots = follow_picks(scratch, picks.rows)
+    taken = roots.where(F.col("id") != F.col("root")).join(picks.rows.drop("root"), "id")
+    return roots, taken.select("root", "pair")
+
+
+def follow_picks(scratch: Scratch, picks: DataFrame) -> DataFrame:
+    """`id, root`: where each piece ends up, given as `root` the neighbour that it has picked.
+
+    Following the picks must end at two pieces that picked each other. The lower of them is the
+    root; the others find it by pointer jumping.
+    """
+    pointers, state = picks.select("id", "root"), None
     is_mutual = F.col("beyond") == F.col("id")
     root = F.when(is_mutual, F.least("id", "root")).otherwise(F.col("beyond"))
-    while state.metrics.get("moved", True):
-        onward = state.rows.select("id", "root").toDF("root", "beyond")
-        jumped = skew_join(state.rows, onward, "root").select(
-            "id", root.alias("root"), "pair", (F.col("beyond") != F.col("root")).alias("moved")
+    while state is None or state.metrics["moved"]:
+        jumped = skew_join(pointers, pointers.toDF("root", "beyond"), "root").select(
+            "id", root.alias("root"), (F.col("beyond") != F.col("root")).alias("moved")
         )
         state = scratch.store(jumped, state, moved=F.count_if("moved"))
-    contributed = F.when(F.col("id") != F.col("root"), F.col("pair"))
-    return state.rows.select("id", "root", contributed.alias("pair"))
+        pointers = state.rows.drop("moved")
+    return pointers
 
 
-def _with_final_roots(passes: list[DataFrame]) -> DataFrame:
+def _with_final_roots(passes: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """The contributed edges, each with the `root` that its piece had after its last merge."""
-    chosen = passes[0].select("root", "pair").dropna()
-    for merged in passes[1:]:
-        moved = skew_join(chosen, merged.select("id", "root").toDF("root", "later"), "root", "left")
+    _, chosen = passes[0]
+    for roots, taken in passes[1:]:
+        moved = skew_join(chosen, roots.toDF("root", "later"), "root", "left")
         moved = moved.select(F.coalesce("later", "root").alias("root"), "pair")
-        chosen = union_all([moved, merged.select("root", "pair").dropna()])
+        chosen = union_all([moved, taken])
     return chosen.select("root", "pair.*")

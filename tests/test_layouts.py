@@ -16,6 +16,7 @@ from graphtables.operators.preparation import read_prepared, write_prepared
 from graphtables.operators.propagation import propagate_max
 from graphtables.operators.ranking import pagerank, personalized_pagerank
 from graphtables.operators.sharding import assign_shards, cut_profile
+from graphtables.plans.partitioning import TASK_ROWS_SETTING
 from graphtables.plans.scratch import Scratch
 from graphtables.sources.snapshots import SnapshotStore
 from tests import brute_force
@@ -93,3 +94,14 @@ def test_cliques_around_a_hub_stay_whole_whatever_the_row_order(spark, as_on_a_c
     assert len(shard) == 98 and max(Counter(shard.values()).values()) <= math.ceil(1.1 * 98 / 4)
     configure({"spark.sql.shuffle.partitions": "3"})
     assert by_id(assign_shards(graph_of(spark, [*ids, -1, 0], edges[::-1]), 4), "shard") == shard
+
+
+def test_sharding_does_not_shuffle_the_ties_for_every_pass(spark, configure):
+    configure({TASK_ROWS_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cliques = range(0, 300, 2), range(1, 300, 2)
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 1), (0, 999)]
+    edges += [(clique[0], other) for clique in cliques for other in clique[1:]] * 3
+    with shuffled_rows(spark) as moved:
+        shard = by_id(assign_shards(graph_of(spark, range(300), edges), 2), "shard")
+    assert sorted([*{shard[vertex] for vertex in clique}] for clique in cliques) == [[0], [1]]
+    assert moved() < 3 * len(edges)
