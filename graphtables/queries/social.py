@@ -10,7 +10,9 @@ from graphtables.learning.embeddings import embed_vertices
 from graphtables.learning.relationships import predict_relationships
 from graphtables.operators import cohesion, social, suggestions
 from graphtables.operators.motifs import Edge, find_motif
+from graphtables.operators.numbering import Numbering
 from graphtables.plans.loops import side_by_side
+from graphtables.plans.scratch import materialize
 from graphtables.plans.skew import union_all
 from graphtables.queries import sql
 
@@ -68,10 +70,12 @@ def motif_matches(spark: SparkSession, data_dir: str) -> DataFrame:
             "conditions": {("b", "c"): b < c},
         },
     }
-    graph = social_graph(spark, data_dir)
+    numbering = Numbering(social_graph(spark, data_dir), narrow=True)
+    graph = numbering.graph.map_edges(materialize)
 
     def matches(name: str) -> DataFrame:
-        return find_motif(graph, **patterns[name]).select(F.lit(name).alias("pattern"), "*")
+        found = find_motif(graph, **patterns[name])
+        return numbering.decode(found, *found.columns).select(F.lit(name).alias("pattern"), "*")
 
     return union_all(side_by_side(spark, matches, list(patterns)))
 

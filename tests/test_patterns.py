@@ -1,7 +1,7 @@
 """Motifs and spanning forests."""
 
 import random
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +80,20 @@ def test_the_stored_backbone_matches_kruskal(spark, data_dir):
     graph = cost_graph(spark, data_dir)
     expected = kruskal({row["id"] for row in graph.ids().collect()}, graph.edges.collect())
     assert_same_rows(reports.cheapest_backbone(spark, data_dir), expected)
+
+
+def test_candidates_that_fail_are_not_shuffled_one_by_one(spark, as_on_a_cluster):
+    layers = [range(first, first + 40) for first in range(0, 160, 40)]
+    edges = [edge for n in range(4) for edge in product(layers[n - 1], layers[n])] + [(80, 0)]
+    ring = [Edge(*ends) for ends in ("ab", "bc", "ca")]
+    with shuffled_rows(spark) as moved:
+        found = find_motif(graph_of(spark, range(160), edges), ring).collect()
+    turns = [turn for b in layers[1] for turn in ((0, b, 80), (b, 80, 0), (80, 0, b))]
+    assert_same_rows(found, turns)
+    assert moved() < 15 * len(edges)
+
+
+def test_two_letters_may_be_joined_by_several_edges(circle):
+    assert_same_rows(find_motif(circle, [Edge("a", "b"), Edge("b", "a")]), ["bc", "cb"])
+    mutual_later = [Edge("a", "b"), Edge("b", "c"), Edge("c", "b")]
+    assert_same_rows(find_motif(circle, mutual_later), ["abc", "fcb"])
