@@ -1,6 +1,6 @@
 """Many rows as one shuffle record, column by column, which takes a fraction of their bytes."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,27 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(parcel.as_py())
 
 
+def merged(rows: pa.Table, aggregates: Mapping[str, str]) -> pa.Table:
+    """One row for each value of the columns that have none of Arrow's `aggregates` named."""
+    keys = [name for name in rows.column_names if name not in aggregates]
+    groups = rows.group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
+    names = {f"{name}_{aggregate}": name for name, aggregate in aggregates.items()}
+    return groups.rename_columns(names).select(rows.column_names)
+
+
+def merged_and_packed(
+    batches: Iterable[pa.RecordBatch], aggregates: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """As `packed_by_block`, with each batch `merged` first, which keeps a hot key small."""
+    tables = (merged(pa.table(batch), aggregates) for batch in batches)
+    return packed_by_block(batch for table in tables for batch in table.to_batches())
+
+
+def merged_parcels(parcels: pa.Table, aggregates: Mapping[str, str]) -> pa.Table:
+    """The `merged` rows inside the column `parcel`."""
+    return merged(unpack(parcels["parcel"].to_pylist()), aggregates)
+
+
 def to_planes(*columns: np.ndarray) -> np.ndarray:
     """Columns of 64-bit numbers by byte position, so that their unused bytes compress away."""
     planes = np.empty((len(columns), 8, len(columns[0])), np.uint8)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtables.operators.structure import with_known_ends
+from graphtables.plans.grouping import packed_groups
 from graphtables.plans.skew import union_all
 
 ADD, REMOVE = "add", "remove"
@@ -84,9 +85,10 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 def copies_before_and_after(links: DataFrame, changes: DataFrame) -> DataFrame:
     """`src, dst, before, after`: each link's copies in plain edge rows, and once a feed applies."""
-    before = link_table(links).select("src", "dst", F.col("copies").alias("before"))
-    changed = latest_per_link(as_link_rows(changes))
-    return before.join(changed, ["src", "dst"], "full").select(
+    copies = links.select("src", "dst", F.lit(1).cast("bigint").alias("before")).dropna()
+    changed = latest_per_link(as_link_rows(changes)).select("src", "dst", "copies")
+    count = links.count() + changes.count()
+    return packed_groups(union_all([copies, changed]), count, before="sum", copies="max").select(
         "src",
         "dst",
         F.zeroifnull("before").alias("before"),
