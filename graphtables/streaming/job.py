@@ -59,6 +59,10 @@ class GrowingTable:
         snapshot = snapshot or self._store.latest()
         return self._merge(self._read_parts(snapshot.parts.get(self._name) if snapshot else ()))
 
+    def stored_rows(self, snapshot: Snapshot) -> int:
+        """The number of rows in the parts of `snapshot`, before they are merged."""
+        return self._read_parts(snapshot.parts.get(self._name)).count()
+
     def _read_parts(self, names: Collection[str] | None) -> DataFrame:
         if not names:
             return self._store.spark.createDataFrame([], self._schema).limit(0)

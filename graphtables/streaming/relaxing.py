@@ -10,6 +10,7 @@ edge is ever removed, so they stay valid for later batches, also after a restart
 
 from abc import abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,12 @@ from graphtables.operators.shortcuts import find_shortcuts
 from graphtables.operators.structure import edge_ends, simple_edges
 from graphtables.plans.layout import EdgeLayout
 from graphtables.plans.loops import ACTIVE
+from graphtables.plans.packed import block_count
+from graphtables.plans.partitioning import shuffle_partitions
 from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import union_all
 from graphtables.plans.state import HELD, VertexState
+from graphtables.session import overridden
 from graphtables.sources.snapshots import Snapshot
 from graphtables.streaming.job import GrowingTable, StreamJob
 
@@ -48,6 +52,7 @@ class RelaxingJob(StreamJob):
         self._state_scratch = Scratch(spark)
         self._state: VertexState | None = None
         self._state_draft: Snapshot | None = None
+        self._partitions: int | None = None
 
     def close(self) -> None:
         super().close()
@@ -58,6 +63,20 @@ class RelaxingJob(StreamJob):
     def _edges_so_far(self, scratch: Scratch, draft: Snapshot) -> Stored:
         """All edges as of this batch, without shortcuts."""
 
+    def _sized_for(self, rows: int) -> AbstractContextManager[None]:
+        """Keep a block's shuffles to the partitions that this many vertices and edges need.
+
+        A batch takes many steps that touch few rows. Yet each starts a task per partition, and
+        each task reports the metrics of its whole plan to the driver.
+        """
+        needed = max(self.spark.sparkContext.defaultParallelism, block_count(self.spark, rows))
+        usual = shuffle_partitions(self.spark)
+        if (partitions := min(needed, usual)) != self._partitions:
+            self._drop_layout()
+            self._partitions, self._state_draft = partitions, None
+        fewer = {"spark.sql.shuffle.partitions": str(partitions)} if partitions < usual else {}
+        return overridden(self.spark, fewer)
+
     def _lay_out(self, draft: Snapshot, ids: DataFrame) -> EdgeLayout:
         """Replace the resident layout by one of all edges and the published shortcuts."""
         self._drop_layout()
@@ -112,8 +131,8 @@ class ShortestCostStream(RelaxingJob):
             f"src {id_type}, dst {id_type}, weight {weight_type}",
             _best_per(["src", "dst"], F.min, "weight"),
         )
-        ids = self.fixed("ids", vertices.select("id")).rows
-        self._graph = graph = Graph(ids, self.edges.read())
+        self._ids = self.fixed("ids", vertices.select("id"))
+        self._graph = graph = Graph(self._ids.rows, self.edges.read())
         source = resolve_source(graph, source)
         self._start = seed(graph, source, best=no_edge_yet(graph)).drop(ACTIVE)
         self._costs = GrowingTable(
@@ -124,25 +143,29 @@ class ShortestCostStream(RelaxingJob):
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
         with Scratch(self.spark) as scratch:
             usable = usable_edges(self._graph.with_edges(batch))
-            arrived = scratch.store(simple_edges(usable, weight=F.min("weight"))).rows
-            self.edges.add(draft, arrived)
-            state = self._state_for(draft, self._costs)
-            sources = state.look_up(arrived.select("src").toDF("id").distinct(), maybe_few=True)
-            woken, before = sources.dropna(subset=HELD).select(f"{HELD}.*"), state.step
-            layout = self._layout_with(arrived, draft, scratch)
-            # Shortcuts would round fractions differently, and so change which routes tie.
-            search = Relaxation(
-                layout,
-                {"best": one_edge_further()},
-                shortcuts=cost_type(arrived) == "bigint",
-                shorten=partial(self._shorten, draft),
-            )
-            search.improve(scratch, state, woken if draft.number else self._start)
-            self._costs.add(draft, state.changed(before))
+            arrived = scratch.store(simple_edges(usable, weight=F.min("weight")))
+            self.edges.add(draft, arrived.rows)
+            with self._sized_for(self._ids.count + self.edges.stored_rows(draft)):
+                self._lower_costs(arrived.rows, draft, scratch)
 
     def result(self) -> DataFrame:
         return self._costs.read().select("id", "best.cost", "best.hops")
 
+    def _lower_costs(self, arrived: DataFrame, draft: Snapshot, scratch: Scratch) -> None:
+        state = self._state_for(draft, self._costs)
+        sources = state.look_up(arrived.select("src").toDF("id").distinct(), maybe_few=True)
+        woken, before = sources.dropna(subset=HELD).select(f"{HELD}.*"), state.step
+        layout = self._layout_with(arrived, draft, scratch)
+        # Shortcuts would round fractions differently, and so change which routes tie.
+        search = Relaxation(
+            layout,
+            {"best": one_edge_further()},
+            shortcuts=cost_type(arrived) == "bigint",
+            shorten=partial(self._shorten, draft),
+        )
+        search.improve(scratch, state, woken if draft.number else self._start)
+        self._costs.add(draft, state.changed(before))
+
     def _edges_so_far(self, scratch: Scratch, draft: Snapshot) -> Stored:
         return scratch.store(self.edges.read(draft)).derive(_summable)
 
@@ -170,7 +193,7 @@ class MaxSpreadStream(RelaxingJob):
         super().__init__(spark, folder)
         links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
         self._edges = self.fixed("edges", links.distinct())
-        self._ids = self.fixed("ids", edge_ends(self._edges.rows)).rows
+        self._ids = self.fixed("ids", edge_ends(self._edges.rows))
         schema = f"id {edges.schema['src'].dataType.simpleString()}, value {value_type}"
         self._largest = _best_per(["id"], F.max, "value")
         self._values = GrowingTable(self.store, "values", schema, self._largest)
@@ -179,8 +202,12 @@ class MaxSpreadStream(RelaxingJob):
         return stream.select("id", "value").dropna()
 
     def apply(self, batch: DataFrame, draft: Snapshot) -> None:
+        with self._sized_for(self._ids.count + self._edges.count):
+            self._raise_values(batch, draft)
+
+    def _raise_values(self, batch: DataFrame, draft: Snapshot) -> None:
         spreading = Relaxation(
-            self._layout or self._lay_out(draft, self._ids),
+            self._layout or self._lay_out(draft, self._ids.rows),
             {"value": F.col("value")},
             largest=True,
             shortcuts=_SHORTCUTS not in draft.parts,
