@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from graphtables.functions.scalars import total
 from graphtables.graph import Graph
+from graphtables.operators.degrees import in_degrees
 from graphtables.operators.paths import is_usable
 from graphtables.operators.structure import edge_ends, with_known_ends
+from graphtables.plans.scratch import Scratch
 from graphtables.plans.skew import skew_join, union_all
+from graphtables.session import overridden
+
+_COUNTS = [
+    *("vertex_rows", "null_ids", "surplus_ids", "isolated"),
+    *("edge_rows", "null_ends", "orphans", "self_loops", "surplus_edges", "bad_weights"),
+]
 
 
 def integrity_report(graph: Graph, weight: str | None = None) -> DataFrame:
@@ -17,8 +25,14 @@ def integrity_report(graph: Graph, weight: str | None = None) -> DataFrame:
     Edge side: `edge_rows`, `null_ends`, and among the rest `orphans`, `self_loops` and
     `surplus_edges` (repeats of a pair). `bad_weights` is null unless `weight` names a column.
     """
-    both = union_all([_vertex_defects(graph), _edge_defects(graph, weight)])
-    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+    is_unknown = F.col("count") == 0
+    with Scratch(graph.spark) as scratch:
+        flawed = scratch.store(_flawed_ids(graph), unknown=F.count_if(is_unknown))
+        with overridden(graph.spark, _bloom_filter_settings(flawed.metrics["unknown"])):
+            orphans = scratch.result(_orphans(graph, flawed.rows.where(is_unknown).select("id")))
+        vertex_defects = _vertex_defects(graph, scratch.keep(flawed).where(~is_unknown))
+    parts = union_all([vertex_defects, _edge_defects(graph, weight), orphans])
+    return parts.agg(*(F.max(name).alias(name) for name in _COUNTS))
 
 
 def missing_targets(graph: Graph) -> DataFrame:
@@ -43,16 +57,24 @@ def _rows_where(condition: Column, less: int = 0) -> Column:
     return total(F.when(condition, F.col("count") - less))
 
 
-def _vertex_defects(graph: Graph) -> DataFrame:
+def _flawed_ids(graph: Graph) -> DataFrame:
+    """`id, count, linked` of all ids but those that have one vertex row and some edge.
+
+    `count` is 0 for an end that is no vertex, and `linked` is null for a vertex that is no end.
+    """
     linked = edge_ends(graph.edges).withColumn("linked", F.lit(True))
+    ids = graph.vertices.groupBy("id").count().join(linked, "id", "full").fillna(0, "count")
+    return ids.where((F.col("count") != 1) | F.col("linked").isNull())
+
+
+def _vertex_defects(graph: Graph, flawed: DataFrame) -> DataFrame:
     named = F.col("id").isNotNull()
-    ids = graph.vertices.groupBy("id").count().join(linked, "id", "left")
-    return ids.agg(
-        total("count").alias("vertex_rows"),
+    defects = flawed.agg(
         _rows_where(~named).alias("null_ids"),
         _rows_where(named, less=1).alias("surplus_ids"),
         F.count_if(named & F.col("linked").isNull()).alias("isolated"),
     )
+    return union_all([graph.vertices.agg(F.count("*").alias("vertex_rows")), defects])
 
 
 def _edge_defects(graph: Graph, weight: str | None) -> DataFrame:
@@ -61,12 +83,38 @@ def _edge_defects(graph: Graph, weight: str | None) -> DataFrame:
         F.count("*").alias("count"), F.count_if(unusable).alias("unusable")
     )
     complete = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    orphan = ~(F.col("src_known") & F.col("dst_known"))
-    return with_known_ends(pairs, graph.vertices).agg(
+    return pairs.agg(
         total("count").alias("edge_rows"),
         _rows_where(~complete).alias("null_ends"),
-        _rows_where(complete & orphan).alias("orphans"),
         _rows_where(F.col("src") == F.col("dst")).alias("self_loops"),
         _rows_where(complete, less=1).alias("surplus_edges"),
         F.when(F.lit(weight is not None), total("unusable")).alias("bad_weights"),
     )
+
+
+def _orphans(graph: Graph, unknown: DataFrame) -> DataFrame:
+    """The number of edges into `unknown` ids, plus that of the others that leave one.
+
+    The former are counted per target, so only the latter take a join for both of their ends.
+    """
+    edges = graph.edges.select("src", "dst").dropna()
+    arriving = in_degrees(edges).join(unknown, "id", "left_semi").select("in_degree").toDF("count")
+    leaving = skew_join(edges, unknown.toDF("src"), "src", "left_semi")
+    # Looked up among the unknown ids, a `dst` that is found has been counted already.
+    others = with_known_ends(leaving, unknown).where(~F.col("dst_known")).groupBy().count()
+    return union_all([arriving, others]).agg(total("count").alias("orphans"))
+
+
+def _bloom_filter_settings(keys: int) -> dict[str, str]:
+    """Have Spark drop rows that match none of so many `keys` before it shuffles them for a join.
+
+    By itself it does so only for scans of 10 GB. It caps a filter at 8 MB, however many the keys;
+    a filter that is too full lets more rows through to the join, which remains exact.
+    """
+    settings = {
+        "applicationSideScanSizeThreshold": "0",
+        "creationSideThreshold": "1g",
+        "expectedNumItems": max(keys, 1),
+        "numBits": 10 * max(keys, 1),
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{k}": str(v) for k, v in settings.items()}

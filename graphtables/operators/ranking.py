@@ -46,8 +46,15 @@ def check_settings(reset_probs: Sequence[float], max_iters: Sequence[int]) -> No
 
 def edge_shares(graph: Graph) -> DataFrame:
     """`src, dst, share` for each edge between vertices: 1 over the out-degree of `src`."""
-    edges = drop_orphan_edges(graph).edges.select("src", "dst")
-    shares = edges.groupBy("src").agg((1 / F.count("*")).alias("share"))
+    # Counting and the last join take the same rows and columns, so Spark shuffles them once for
+    # both. For that `src` is declared non-null, or only one of the two would get a filter on it.
+    edges = graph.edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    edges = edges.select(F.coalesce("src", graph.id_literal(0)).alias("src"), "dst")
+    counted = drop_orphan_edges(graph.map_edges(lambda _: edges)).edges
+    shares = counted.groupBy("src").agg((1 / F.count("dst")).alias("share"))
+    # Only vertices have a share, so the last join drops the unknown sources by itself.
+    if not graph.ends_known:
+        edges = skew_join(edges, graph.ids().distinct().toDF("dst"), "dst", "left_semi")
     return skew_join(edges, shares, "src")
 
 

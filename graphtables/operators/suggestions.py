@@ -4,6 +4,9 @@ Friends shared through ordinary people are counted by a join. The popular people
 out of it. Instead everyone lists the hubs that they are friends with, most popular first, and two
 people share as many hubs as their lists have in common. There may be any number of hubs.
 
+Pairs far outnumber friendships, so they are shuffled once and joined to nothing. They are counted
+in as many tasks as their number calls for, which is known beforehand from the degrees.
+
 That leaves the candidates who share nothing but hubs. Such a candidate is a friend of the least
 popular hub they share, and scores by the prefix of the list that ends there. All people with the
 same prefix rank that hub's friends alike, so one ranking serves them all, and each reads only far
@@ -14,6 +17,8 @@ ranking's leaders leave a tile. Everyone's whole list goes first, which sets a b
 last suggestion so far. No prefix shorter than that bar is ranked, and no friend with such a prefix.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +36,9 @@ POPULAR_ABOVE = 128
 # A tile sets about so many rankings against a page of friends whose prefixes have so many entries.
 TILE_RANKINGS, PAGE_ENTRIES = 256, 2**15
 
+# The pairs for one task: some 100 MB of memory, whether it counts them or only passes them on.
+PAIRS_COUNTED, PAIRS_MADE = 300_000, 1_500_000
+
 
 def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_ABOVE) -> DataFrame:
     """`id, position, candidate, shared_friends`: each vertex's `k` best non-neighbours.
@@ -41,24 +49,30 @@ def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_A
     numbering = Numbering(graph, ordered=True)
     with Scratch(graph.spark) as scratch:
         arcs = scratch.store(undirected_edges(numbering.graph)).rows
-        degrees = scratch.store(neighbour_counts(arcs)).rows
-        hubs = degrees.where(F.col("neighbours") > popular_above).withColumnRenamed("id", "src")
-        by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("neighbours"), "src")))
+        neighbours = F.col("neighbours")
+        is_hub = neighbours > popular_above
+        # A person's share of the pairs: those among their friends, their own friends, a shortlist.
+        own_pairs = F.when(is_hub, 0).otherwise(neighbours * neighbours) + neighbours + k
+        counted = scratch.store(neighbour_counts(arcs), pairs=F.sum(own_pairs))
+        degrees, pairs = counted.rows, counted.metrics["pairs"] or 0
+        hubs = scratch.store(degrees.where(is_hub).withColumnRenamed("id", "src")).rows
+        by_popularity = F.sort_array(F.collect_list(F.struct(-neighbours, "src")))
         fans = skew_join(arcs, hubs, "src").groupBy(F.col("dst").alias("id"))
         fans = scratch.store(fans.agg(by_popularity["src"].alias("hubs"))).rows
         places = fans.select("*", F.posexplode("hubs").alias("place", "hub"))
         prefixes = places.withColumn("prefix", F.slice("hubs", 1, F.col("place") + 1))
         pages = scratch.store(_pages(prefixes)).rows
-        requests = prefixes.join(degrees, "id").withColumn("depth", F.col("neighbours") + k + 1)
+        requests = prefixes.join(degrees, "id").withColumn("depth", neighbours + k + 1)
         is_whole = F.size("prefix") == F.size("hubs")
 
         ordinary, friends = skew_join(arcs, hubs, "src", "left_anti"), arcs.toDF("id", "candidate")
+        listed = _shortlists(scratch, requests.where(is_whole).withColumn("bar", F.lit(1)), pages)
         evidence = [
-            skew_join(ordinary.toDF("via", "id"), ordinary.toDF("via", "candidate"), "via"),
-            friends.withColumn("are_friends", F.lit(True)),
-            _shortlists(scratch, requests.where(is_whole).withColumn("bar", F.lit(1)), pages),
+            _pairs_with_a_friend(_mark_hubs(ordinary.toDF("via", "id"), hubs), fans, pairs),
+            _mark_hubs(friends, hubs).withColumn("are_friends", F.lit(True)),
+            _mark_hubs(listed, hubs).withColumnRenamed("shared_friends", "shared_hubs"),
         ]
-        best = scratch.store(_leaders(_add_shared_hubs(_strangers(evidence), fans), k))
+        best = scratch.store(_leaders(_add_shared_hubs(_strangers(evidence, pairs)), k))
 
         bars = best.rows.where(F.col("position") == k).select("id", "shared_friends")
         requests = requests.join(bars.toDF("id", "bar"), "id", "left").fillna(1, "bar")
@@ -78,13 +92,42 @@ def _leaders(scored: DataFrame, k: int) -> DataFrame:
     return best.select("id", "position", "candidate", "shared_friends")
 
 
-def _strangers(evidence: list[DataFrame]) -> DataFrame:
-    """The pairs who are not friends, with the number of ordinary friends that they share."""
+def _mark_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add `is_hub`: true where `id` is a hub, else null."""
+    return skew_join(rows, hubs.select("src", F.lit(True)).toDF("id", "is_hub"), "id", "left")
+
+
+def _spread(rows: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    """`rows` partitioned by `keys`, over at least `tasks` partitions that Spark will not merge."""
+    return rows.repartition(max(math.ceil(tasks), shuffle_partitions(rows.sparkSession)), *keys)
+
+
+def _pairs_with_a_friend(ordinary: DataFrame, fans: DataFrame, pairs: int) -> DataFrame:
+    """A row for each ordinary friend, `via`, of two people, with the two's `shared_hubs`."""
+    # No `via` is a hub, so the join on it has no hot key.
+    ends = _spread(skew_join(ordinary, fans, "id", "left"), pairs / PAIRS_MADE, "via")
+    others = ends.select("via", "id", "hubs").toDF("via", "candidate", "other_hubs")
+    shared_hubs = _in_common("hubs", "other_hubs").alias("shared_hubs")
+    is_path = F.lit(True).alias("is_path")
+    return ends.join(others, "via").select("id", "candidate", "is_hub", is_path, shared_hubs)
+
+
+def _strangers(evidence: list[DataFrame], pairs: int) -> DataFrame:
+    """The pairs who are not friends, with the numbers of ordinary friends and hubs they share.
+
+    An ordinary person's candidates meet in one task, so that only the best of them leave it.
+    A hub's candidates are spread over all tasks.
+    """
+    rows = union_all(evidence).where(F.col("id") != F.col("candidate"))
+    rows = rows.withColumn("salt", F.when(F.col("is_hub"), F.col("candidate")))
     return (
-        union_all(evidence)
-        .where(F.col("id") != F.col("candidate"))
-        .groupBy("id", "candidate")
-        .agg(F.count("via").alias("shared_friends"), F.count("are_friends").alias("are_friends"))
+        _spread(rows.drop("is_hub"), pairs / PAIRS_COUNTED, "id", "salt")
+        .groupBy("id", "salt", "candidate")
+        .agg(
+            F.count("is_path").alias("shared_friends"),
+            F.max("shared_hubs").alias("shared_hubs"),
+            F.count("are_friends").alias("are_friends"),
+        )
         .where(F.col("are_friends") == 0)
     )
 
@@ -124,11 +167,8 @@ def _shortlists(scratch: Scratch, requests: DataFrame, pages: DataFrame) -> Data
     return heads.select("id", "candidate", (-F.col("lack")).alias("shared_friends"))
 
 
-def _add_shared_hubs(pairs: DataFrame, fans: DataFrame) -> DataFrame:
-    pairs = skew_join(pairs, fans, "id", "left")
-    pairs = skew_join(pairs, fans.toDF("candidate", "other_hubs"), "candidate", "left")
-    shared_hubs = F.zeroifnull(_in_common("hubs", "other_hubs"))
-    return pairs.withColumn("shared_friends", F.col("shared_friends") + shared_hubs)
+def _add_shared_hubs(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("shared_friends", F.col("shared_friends") + F.zeroifnull("shared_hubs"))
 
 
 def _in_common(hubs: str, others: Column | str) -> Column:

@@ -5,13 +5,15 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from graphtables import Graph
 from graphtables.operators import ranking
 from graphtables.operators.converged import converged_pagerank
 from graphtables.operators.hits import hubs_and_authorities
 from graphtables.operators.sequences import rank_successors
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, graph_of, table
+from tests.support import LINKS, assert_same_rows, by_id, graph_of, shuffled_rows, table
 
 
 def test_ranks_of_a_graph_with_a_dead_end(roads):
@@ -54,6 +56,27 @@ def test_parallel_edges_and_self_loops_take_their_shares(spark):
     assert_same_rows(ranking.edge_shares(graph), [(1, 2, 0.5), (1, 2, 0.5), (2, 2, 1.0)])
 
 
+def test_shares_ignore_null_and_unknown_ends_and_repeated_ids(spark, as_on_a_cluster):
+    ids = table(spark, [("0",), ("a",), ("a",), ("",), (None,), ("lost",)], "id string")
+    kept = [("0", "a", 1.0), ("a", "", 0.5), ("a", "", 0.5), ("", "", 1.0)]
+    dropped = [(None, "a"), ("a", None), (None, None), ("x", "a"), ("a", "x"), ("lost", "x")]
+    edges = table(spark, [edge[:2] for edge in kept] + dropped, LINKS)
+    assert_same_rows(ranking.edge_shares(Graph(ids, edges)), kept)
+    assert_same_rows(ranking.edge_shares(Graph(ids.limit(0), edges)), [])
+    assert_same_rows(ranking.edge_shares(Graph(ids, edges.limit(0))), [])
+
+
+def test_shares_shuffle_each_edge_once_for_each_end(spark, as_on_a_cluster, tmp_path):
+    ends = [F.pmod(F.hash("id", F.lit(end)), F.lit(100)).cast("string") for end in ("src", "dst")]
+    spark.range(20_000).select(*ends).toDF("src", "dst").write.parquet(str(tmp_path / "links"))
+    ids = spark.range(100).select(F.col("id").cast("string"))
+    graph = Graph(ids, spark.read.parquet(str(tmp_path / "links")))
+    with shuffled_rows(spark) as moved:
+        shares = ranking.edge_shares(graph).collect()
+    assert (len(shares), sum(row["share"] for row in shares)) == (20_000, pytest.approx(100))
+    assert 0 < moved() < 2.2 * 20_000
+
+
 @pytest.mark.parametrize(
     "settings",
     [{"reset_prob": 0}, {"reset_prob": 1.1}, {"reset_prob": float("nan")}, {"max_iter": 0}],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graphtables import Graph
 from graphtables.operators import audit, degrees, structure
-from tests.support import LINKS, assert_same_rows, by_id, graph_of, table
+from tests.support import LINKS, assert_same_rows, by_id, graph_of, shuffled_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +91,25 @@ def test_integrity_report_counts_each_defect(dirty):
 
 def test_integrity_report_of_an_empty_graph_is_all_zeros(spark):
     assert set(audit.integrity_report(graph_of(spark, [], []), "weight").first()) == {0}
+
+
+def test_integrity_report_counts_an_orphan_once_whichever_ends_it_lacks(spark, as_on_a_cluster):
+    orphans = [(1, 8, 1), (1, 8, -1), (8, 1, 1), (8, 9, None), (8, 9, 1), (9, 9, 1)]
+    others = [(1, 1, 0), (8, None, 1), (None, 9, -2), (None, None, 1), (None, 2, 1)]
+    graph = graph_of(spark, [1, 1, 2, 3, 3, None, None], orphans + others)
+    assert tuple(audit.integrity_report(graph, "weight").first()) == (7, 2, 2, 1, 11, 4, 6, 2, 2, 3)
+    assert audit.integrity_report(graph_of(spark, [], orphans + others)).first()["orphans"] == 7
+    assert audit.integrity_report(graph_of(spark, [1, 1, None], [])).first()["isolated"] == 1
+
+
+def test_integrity_report_shuffles_each_edge_once(spark, as_on_a_cluster, tmp_path):
+    # Every pair of 200 ids is linked, and two of the ids are no vertices.
+    pairs = spark.range(200, numPartitions=2).crossJoin(spark.range(200, numPartitions=1))
+    pairs.toDF("src", "dst").write.parquet(str(tmp_path / "links"))
+    graph = Graph(spark.range(198), spark.read.parquet(str(tmp_path / "links")))
+    settings = spark.conf.getAll
+    with shuffled_rows(spark) as moved:
+        report = audit.integrity_report(graph).first()
+    assert (report["edge_rows"], report["orphans"]) == (200**2, 200**2 - 198**2)
+    assert 0 < moved() < 1.3 * 200**2
+    assert spark.conf.getAll == settings
