edge_shares: shuffle the links by source once, not twice

Symptom: edge_shares shuffled every link three times, and looked up the targets twice.
Evidence: two stages each ran the target join and wrote the same 348,914 rows (6 MB). The last join renamed src, so Spark did not share its shuffle with the counting branch.
Fix: the last join keeps the name src, with the same skew-splittable keys, so both branches read one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 603 s, shuffle 2.55 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 407 -> 428 MB; at 6 GB of input CPU 2350 -> 2083 s, shuffle 15.38 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 604 -> 442 MB; with hot keys, at 1 GB of input CPU 595 -> 527 s, shuffle 2.34 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 675 -> 675 MB.

@@ -55,7 +55,10 @@ def edge_shares(graph: Graph) -> DataFrame:
     # Only vertices have a share, so the last join drops the unknown sources by itself.
     if not graph.ends_known:
         edges = skew_join(edges, graph.ids().distinct().toDF("dst"), "dst", "left_semi")
-    return skew_join(edges, shares, "src")
+    # The keys are those of `skew_join`, so a hub can be split. But that would rename `src`, and
+    # Spark shares no shuffle between a renamed column and the original.
+    matches = [F.col("src") == F.col("id"), F.hash("src") == F.hash("id")]
+    return edges.join(shares.toDF("id", "share"), matches).select("src", "dst", "share")
 
 
 def pagerank(

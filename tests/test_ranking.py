@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphtables import Graph
+from graphtables.datasets import link_graph
 from graphtables.operators import ranking
 from graphtables.operators.converged import converged_pagerank
 from graphtables.operators.hits import hubs_and_authorities
@@ -77,6 +78,23 @@ def test_shares_shuffle_each_edge_once_for_each_end(spark, as_on_a_cluster, tmp_
     assert 0 < moved() < 2.2 * 20_000
 
 
+def test_shares_of_stored_articles_shuffle_each_link_once_for_each_end(
+    spark, as_on_a_cluster, tmp_path
+):
+    ends = [F.pmod(F.hash("id", F.lit(end)), F.lit(100)).cast("string") for end in ("src", "dst")]
+    links = spark.range(20_000).select(*ends).toDF("src", "dst")
+    odd = table(spark, [(None, "1"), ("1", None), ("x", "1"), ("1", "x")], LINKS)
+    links.union(odd).write.parquet(str(tmp_path / "links.parquet"))
+    articles = [(str(i), "title") for i in range(100)] + [("1", None), (None, "title")]
+    articles = table(spark, articles, "id string, title string")
+    articles.write.parquet(str(tmp_path / "articles.parquet"))
+    graph = link_graph(spark, str(tmp_path))
+    with shuffled_rows(spark) as moved:
+        shares = ranking.edge_shares(graph).collect()
+    assert (len(shares), sum(row["share"] for row in shares)) == (20_000, pytest.approx(100))
+    assert 0 < moved() < 2.2 * 20_000
+
+
 @pytest.mark.parametrize(
     "settings",
     [{"reset_prob": 0}, {"reset_prob": 1.1}, {"reset_prob": float("nan")}, {"max_iter": 0}],
