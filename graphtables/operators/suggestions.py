friend_suggestions: merge late candidates in tasks of bounded size

Symptom: adding the candidates who share only hubs ranked the whole result again, in tasks that held more as the graph grew.
Evidence: the plan hashed every stored suggestion as its own group in the scan task, then shuffled them all twice into a fixed number of partitions.
Fix: late candidates are cut to k a person first. One shuffle by id then merges them with the rest, and its partition count follows the number of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1392 -> 1173 s, shuffle 5.10 -> 4.26 GB, spill 1.36 -> 0.00 GB, read 1.43 -> 1.59 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 1040 -> 243 MB; at 6 GB of input CPU 6500 -> 4777 s, shuffle 32.28 -> 26.26 GB, spill 11.13 -> 0.00 GB, read 8.95 -> 9.96 GB, longest task 73 -> 15 s, peak JVM execution memory of a task 2114 -> 738 MB; with hot keys, at 1 GB of input CPU 1445 -> 1020 s, shuffle 5.10 -> 4.26 GB, spill 1.36 -> 0.00 GB, read 1.43 -> 1.59 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 1040 -> 243 MB.

@@ -28,7 +28,7 @@ from graphtables.operators.cohesion import neighbour_counts
 from graphtables.operators.numbering import Numbering
 from graphtables.operators.structure import undirected_edges
 from graphtables.plans.partitioning import shuffle_partitions
-from graphtables.plans.scratch import Scratch
+from graphtables.plans.scratch import Scratch, Stored
 from graphtables.plans.skew import join_list_heads, skew_join, top_k, union_all
 
 POPULAR_ABOVE = 128
@@ -81,9 +81,9 @@ def friend_suggestions(graph: Graph, k: int = 10, popular_above: int = POPULAR_A
         if requests.count:
             late = _shortlists(scratch, requests.rows, pages)
             late = late.join(friends, friends.columns, "left_anti")
-            known = union_all([best.rows, late.where(F.col("id") != F.col("candidate"))])
-            scores = known.groupBy(friends.columns).max("shared_friends")
-            best = scratch.store(_leaders(scores.toDF("id", "candidate", "shared_friends"), k))
+            late = scratch.store(late.where(F.col("id") != F.col("candidate")))
+            late = scratch.store(_distinct_leaders(late.rows, k), replaces=late)
+            best = scratch.store(_merged_leaders(best, late, k))
         return numbering.decode(scratch.keep(best), "id", "candidate")
 
 
@@ -92,6 +92,21 @@ def _leaders(scored: DataFrame, k: int) -> DataFrame:
     return best.select("id", "position", "candidate", "shared_friends")
 
 
+def _distinct_leaders(scored: DataFrame, k: int) -> DataFrame:
+    """As `_leaders`, where a pair may have several scores, of which the highest counts."""
+    score = F.max("shared_friends").alias("shared_friends")
+    return _leaders(scored.groupBy("id", "candidate").agg(score), k)
+
+
+def _merged_leaders(best: Stored, late: Stored, k: int) -> DataFrame:
+    """The leaders of two tables of leaders, by one shuffle into tasks of bounded size.
+
+    Nobody has more than `2 * k` rows in them, so `id` is no hot key.
+    """
+    known = best.plus(late)
+    return _distinct_leaders(_spread(known.rows, known.count / PAIRS_COUNTED, "id"), k)
+
+
 def _mark_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     """Add `is_hub`: true where `id` is a hub, else null."""
     return skew_join(rows, hubs.select("src", F.lit(True)).toDF("id", "is_hub"), "id", "left")
